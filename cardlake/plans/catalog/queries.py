@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.operators.execution import run_together, spread
-from cardlake.plans.catalog import chain, dimensions, history, leaderboard, staging
+from cardlake.plans.catalog import chain, compaction, dimensions, history, leaderboard, staging
 from cardlake.sources.inputs import read_input
 from cardlake.sources.lake import Lake
 from cardlake.tables import CATALOG_FILES, STAGED_CARDS, STAGED_PRICES, WEEKLY_TOP_CARDS
@@ -57,6 +57,17 @@ def price_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices
 
 
+def staging_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staging table and pull: its rows before and after removing exact repeats."""
+    lake = Lake.scratch(spark)
+    cards, prices = run_together(
+        spark,
+        lambda: compaction.compact(lake, STAGED_CARDS, read_input(spark, data_dir, STAGED_CARDS)),
+        lambda: compaction.compact(lake, STAGED_PRICES, read_input(spark, data_dir, STAGED_PRICES)),
+    )
+    return cards.union(prices)
+
+
 def card_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card dimension: each card as it was first pulled, with its printed number."""
     return dimensions.publish_card_master(Lake.scratch(spark), read_input(spark, data_dir, STAGED_CARDS))

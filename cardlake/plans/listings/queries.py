@@ -27,7 +27,7 @@ def input_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_rated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct searched card and title of all past crawls, rated."""
     raw = read_input(spark, data_dir, RAW_LISTINGS)
-    return titles.rate_distinct_titles(raw, input_match_cards(spark, data_dir))
+    return titles.rate_titles(titles.distinct_titles(raw), input_match_cards(spark, data_dir))
 
 
 def input_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,9 +58,9 @@ def rate_titles(rows: DataFrame, cards: DataFrame, how: str = "inner") -> DataFr
     return compared.withColumn("title_match_confidence", confidence)
 
 
-def rate_distinct_titles(listings: DataFrame, cards: DataFrame) -> DataFrame:
-    """``rate_titles`` for each distinct searched card and title."""
-    return rate_titles(listings.fillna({"title": ""}).select("card_id", "title").distinct(), cards)
+def distinct_titles(listings: DataFrame) -> DataFrame:
+    """Each searched card and title once. Listings recur, so these are far fewer than the rows."""
+    return listings.fillna({"title": ""}).select("card_id", "title").distinct()
 
 
 def parse_titles(listings: DataFrame) -> DataFrame:
