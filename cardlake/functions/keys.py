@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,8 +9,8 @@ from pyspark.sql import functions as F
 VARIANT_ID_MODULUS = 10**18
 
 _DIGEST_DIGITS = 40
-# Fifteen hex digits times a weight below the modulus stay within Spark's 38 decimal digits.
 _LIMB_DIGITS = 15
+_HALF = 10**9
 
 
 def card_number(number_in_set: Column, printed_total: Column) -> Column:
@@ -24,9 +22,14 @@ def card_number(number_in_set: Column, printed_total: Column) -> Column:
 def variant_id(card_id: Column, price_type: Column) -> Column:
     """The id of a price variant. It depends on nothing else, so it is stable across runs."""
     digest = F.sha1(F.concat(card_id, F.lit("|"), price_type))
-    total = F.lit(Decimal(0))
+    # The digest is a weighted sum of bigint limbs. Limbs and weights are multiplied in halves of
+    # nine decimal digits: nothing overflows, and the product of two high halves drops out.
+    low = high = F.lit(0)
     for start in range(0, _DIGEST_DIGITS, _LIMB_DIGITS):
-        limb = F.conv(F.substring(digest, start + 1, _LIMB_DIGITS), 16, 10).cast("decimal(19,0)")
+        limb = F.conv(F.substring(digest, start + 1, _LIMB_DIGITS), 16, 10).cast("bigint")
+        limb_high, limb_low = F.call_function("div", limb, F.lit(_HALF)), limb % _HALF
         digits_after = max(_DIGEST_DIGITS - start - _LIMB_DIGITS, 0)
-        total += limb * F.lit(Decimal(pow(16, digits_after, VARIANT_ID_MODULUS)))
-    return (total % F.lit(Decimal(VARIANT_ID_MODULUS))).cast("bigint")
+        weight_high, weight_low = divmod(pow(16, digits_after, VARIANT_ID_MODULUS), _HALF)
+        low = low + limb_low * weight_low
+        high = high + limb_low * weight_high + limb_high * weight_low
+    return (high % _HALF * _HALF + low) % VARIANT_ID_MODULUS

@@ -61,7 +61,8 @@ def _decimal_digits() -> tuple[str, str]:
 
 
 def _first_match(text: Column, pattern: str) -> Column:
-    return F.get(F.regexp_extract_all(_after_space(text), F.lit(pattern)), 0)
+    """The first group of the first match, or null. Unlike ``nullif``, this runs the search once."""
+    return F.get(F.array_remove(F.array(F.regexp_extract(_after_space(text), pattern, 1)), ""), 0)
 
 
 def stated_number(title: Column) -> Column:

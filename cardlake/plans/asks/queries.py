@@ -56,7 +56,8 @@ def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_market_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated low, middle and high USD price per card, per set and overall."""
-    return sketches.price_quantiles(input_snapshots(spark, data_dir), input_cards(spark, data_dir, "set_id"))
+    prices = input_snapshots(spark, data_dir, "price_value", "currency")
+    return sketches.price_quantiles(prices, input_cards(spark, data_dir, "set_id"))
 
 
 def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def run_catalog_chain(lake: Lake, files: DataFrame, size: int = LEADERBOARD_SIZE
     Returns the new leaderboards with each card's name, set, number and count of history rows.
     Every stage is safe to repeat, so a stopped run is simply started again.
     """
-    staged = {(day,) for day in stage_catalog(lake, files)}
+    staged = {(day,) for day in stage_catalog(lake, files).dates}
     new_pulls = staged.intersection(lake.partitions(STAGED_PRICES, FILES_LOAD))
     settled = set(lake.partitions(PRICE_HISTORY)) if lake.has_completed_append(PRICE_HISTORY) else set()
     pending = new_pulls | (set(lake.partitions(STAGED_PRICES)) - settled)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,6 @@ from cardlake.sources.inputs import read_input
 from cardlake.sources.lake import Lake
 from cardlake.tables import CATALOG_FILES, STAGED_CARDS, STAGED_PRICES, WEEKLY_TOP_CARDS
 
-log = logging.getLogger(__name__)
-
 
 def input_cards(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
     """The card dimension of the staged pulls, with the named attributes or all."""
@@ -52,9 +48,7 @@ def price_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated variant prices of all landed catalogue files."""
     lake = Lake.scratch(spark)
     staging.stage_catalog(lake, input_catalog_files(spark, data_dir), [staging.PRICES])
-    prices = lake.read(STAGED_PRICES)
-    log.info("staged prices for %d cards", staging.count_priced_cards(prices))
-    return prices
+    return lake.read(STAGED_PRICES)
 
 
 def staging_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

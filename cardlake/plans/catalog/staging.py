@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +20,8 @@ from cardlake.plans.catalog.files import flatten_cards, flatten_prices, parse_fi
 from cardlake.sources.lake import Lake
 from cardlake.tables import FILES_LOAD, STAGED_CARDS, STAGED_PRICES, Table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -54,14 +57,22 @@ CARDS = Feed(STAGED_CARDS, flatten_cards)
 PRICES = Feed(STAGED_PRICES, flatten_prices)
 
 
+@dataclass(frozen=True)
+class StagingReport:
+    """The dates that a run staged and, if it staged prices, the distinct cards that have one."""
+
+    dates: list[dt.date]
+    priced_cards: int | None
+
+
 def stage_catalog(
     lake: Lake,
     files: DataFrame,
     feeds: Sequence[Feed] = (CARDS, PRICES),
     ingestion_date: dt.date | None = None,
     strict: bool = False,
-) -> list[dt.date]:
-    """Stage the files of one ingestion date, or of all, and return the dates staged.
+) -> StagingReport:
+    """Stage the files of one ingestion date, or of all; fails if there are none.
 
     Each file is parsed once for all ``feeds``. Faults go to the feed's quarantine table; with
     ``strict`` they stop the job before it writes. A rerun replaces its dates and keeps the others.
@@ -82,9 +93,10 @@ def stage_catalog(
                 assert_none(outputs[feed.quarantine], f"{feed.table.name}: faulty files or rows")
         write = partial(lake.replace_partitions, load=FILES_LOAD, covering=partitions)
         run_together(lake.spark, *(partial(write, table, rows) for table, rows in outputs.items()))
-    return sorted(day for (day,) in partitions if day is not None)
-
 
-def count_priced_cards(staged_prices: DataFrame) -> int:
-    """The number of distinct cards that have a price."""
-    return staged_prices.select(F.count_distinct("card_id")).first()[0]
+    priced_cards = None
+    if PRICES in feeds:
+        priced_cards = lake.read(STAGED_PRICES, partitions, FILES_LOAD).select("card_id").distinct().count()
+    report = StagingReport(sorted(day for (day,) in partitions if day is not None), priced_cards)
+    log.info("%s", report)
+    return report

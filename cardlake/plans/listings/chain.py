@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.plans.listings.files import with_place
-from cardlake.plans.listings.snapshots import build_snapshot_history, publish_snapshot_history
+from cardlake.plans.listings.snapshots import publish_snapshot_history, published_listings
 from cardlake.plans.listings.staging import stage_listing_files
 from cardlake.plans.listings.summary import HOME_CURRENCY, publish_summary
 from cardlake.sources.lake import Lake, partitions_of
@@ -33,7 +33,7 @@ def run_listing_chain(lake: Lake, files: DataFrame) -> DataFrame:
     summary = publish_summary(lake)
 
     new_listings = (
-        build_snapshot_history(lake.read(STAGED_LISTINGS, crawls, FILES_LOAD), staged)
+        published_listings(lake.read(STAGED_LISTINGS, crawls, FILES_LOAD), staged)
         .where(F.col("currency") == HOME_CURRENCY)
         .groupBy("card_id")
         .agg(F.count("*").alias("new_listing_count"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.operators.execution import run_together, spread
@@ -10,7 +12,8 @@ from cardlake.plans.catalog.queries import input_cards, store_leaderboard
 from cardlake.plans.listings import chain, snapshots, staging, summary, titles
 from cardlake.sources.inputs import read_input
 from cardlake.sources.lake import Lake
-from cardlake.tables import FX_RATES, LISTING_FILES, RAW_LISTINGS, STAGED_CARDS, STAGED_LISTINGS
+from cardlake.sources.scratch import materialize
+from cardlake.tables import FX_RATES, LISTING_FILES, MARKET_SNAPSHOT, RAW_LISTINGS, STAGED_CARDS, STAGED_LISTINGS
 
 
 def input_match_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +33,9 @@ def input_rated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.rate_titles(titles.distinct_titles(raw), input_match_cards(spark, data_dir))
 
 
-def input_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshots of all past crawls."""
-    return snapshots.build_snapshot_history(input_listings(spark, data_dir))
+def input_snapshots(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The snapshot rows of all past crawls, with their card, day and the named columns."""
+    return snapshots.published_listings(_stored_listings(spark, data_dir, columns))
 
 
 def input_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +44,14 @@ def input_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_snapshots(lake: Lake, data_dir: str) -> DataFrame:
     """Put the snapshots of all past crawls into ``lake``."""
-    return snapshots.publish_snapshot_history(lake, input_listings(lake.spark, data_dir))
+    staged = _stored_listings(lake.spark, data_dir, MARKET_SNAPSHOT.columns)
+    return snapshots.publish_snapshot_history(lake, staged)
+
+
+def _stored_listings(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Snapshots go over the staged listings twice. Storing them matches the titles only once."""
+    needed = dict.fromkeys(["card_id", "listing_id", "title_match_confidence", *snapshots.CRAWL, *columns])
+    return materialize(input_listings(spark, data_dir).select(*needed))
 
 
 def _restage(lake: Lake, data_dir: str) -> DataFrame:
@@ -105,7 +115,8 @@ def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_currency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's daily market in USD, with foreign-currency listings converted."""
-    return summary.summarize_in_usd(input_snapshots(spark, data_dir), read_input(spark, data_dir, FX_RATES))
+    prices = input_snapshots(spark, data_dir, "price_value", "currency")
+    return summary.summarize_in_usd(prices, read_input(spark, data_dir, FX_RATES))
 
 
 def listing_files_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,16 +17,12 @@ def is_well_matched() -> Column:
     return F.isnotnull("listing_id") & F.col("title_match_confidence").isin(*TRUSTED_CONFIDENCES)
 
 
-def snapshot_rows(staged: DataFrame) -> DataFrame:
-    return staged.where(is_well_matched()).select(*MARKET_SNAPSHOT.columns)
-
-
 def publish_snapshot(lake: Lake) -> DataFrame:
     """Publish the latest crawl under the latest price date, and return that day's snapshot.
 
     A rerun replaces that day. If no listing qualifies, nothing is written and the result is empty.
     """
-    current = snapshot_rows(lake.read_latest(STAGED_LISTINGS))
+    current = lake.read_latest(STAGED_LISTINGS).where(is_well_matched()).select(*MARKET_SNAPSHOT.columns)
     lake.replace_partitions(MARKET_SNAPSHOT, current)
     return lake.read(MARKET_SNAPSHOT, partitions_of(current, MARKET_SNAPSHOT))
 
@@ -49,17 +45,18 @@ def current_crawls(staged: DataFrame) -> DataFrame:
     return crawls.select(F.inline(F.filter("crawls", is_current)))
 
 
-def build_snapshot_history(staged: DataFrame, all_staged: DataFrame | None = None) -> DataFrame:
-    """Every snapshot that publishing after each crawl would have given.
+def published_listings(staged: DataFrame, all_staged: DataFrame | None = None) -> DataFrame:
+    """The staged listings that a snapshot after each crawl would have published.
 
     If ``staged`` is only a part of the staging table, ``all_staged`` decides which crawls count.
     """
     crawls = current_crawls(staged if all_staged is None else all_staged)
-    return snapshot_rows(staged.join(F.broadcast(crawls), list(CRAWL), "left_semi"))
+    return staged.where(is_well_matched()).join(F.broadcast(crawls), list(CRAWL), "left_semi")
 
 
 def publish_snapshot_history(lake: Lake, staged: DataFrame, all_staged: DataFrame | None = None) -> DataFrame:
     """Replace the snapshots of the days in ``staged``, and return all stored snapshots."""
     days = partitions_of(staged, MARKET_SNAPSHOT) if lake.exists(MARKET_SNAPSHOT) else ()
-    lake.replace_partitions(MARKET_SNAPSHOT, build_snapshot_history(staged, all_staged), covering=days)
+    published = published_listings(staged, all_staged).select(*MARKET_SNAPSHOT.columns)
+    lake.replace_partitions(MARKET_SNAPSHOT, published, covering=days)
     return lake.read(MARKET_SNAPSHOT)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.operators.joins import join_as_of
@@ -17,7 +17,7 @@ HOME_CURRENCY = "USD"
 
 
 def summarize_market(
-    snapshots: DataFrame, price_date: dt.date | None, currency: str = HOME_CURRENCY
+    snapshots: DataFrame, price_date: dt.date | Column | None, currency: str = HOME_CURRENCY
 ) -> DataFrame:
     """Per card: listing count, lowest, exact median and highest price, and the graded split.
 

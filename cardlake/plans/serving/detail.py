@@ -59,13 +59,18 @@ def card_details(
     )
 
 
-def as_json(details: DataFrame) -> DataFrame:
-    """Each record as nested JSON: ``card``, ``latest_price``, ``price_history`` and ``market``."""
+def nested(details: DataFrame) -> DataFrame:
+    """Each record in four parts: ``card``, ``latest_price``, ``price_history`` and ``market``."""
     market = F.struct(F.col("summary_price_date").alias("price_date"), *MARKET_COLUMNS)
-    record = F.struct(
+    return details.select(
         F.struct(*CARD_COLUMNS).alias("card"),
         F.try_element_at("price_history", F.lit(-1)).alias("latest_price"),
         "price_history",
         F.when(F.isnotnull("listing_count"), market).alias("market"),
     )
-    return details.select("card_id", F.to_json(record, {"ignoreNullFields": "false"}).alias("record"))
+
+
+def as_json(details: DataFrame) -> DataFrame:
+    """Each card's id and its nested ``record`` as JSON text, with nulls spelled out."""
+    record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return nested(details).select("card.card_id", record.alias("record"))

@@ -4,17 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardlake.operators.calendar import latest_date
 from cardlake.operators.execution import run_together
 from cardlake.plans.catalog.dimensions import publish_card_master
 from cardlake.plans.catalog.history import rebuild_history, variant_prices
+from cardlake.plans.catalog.leaderboard import of_known_cards
 from cardlake.plans.catalog.queries import input_cards, input_quotes, store_leaderboard
-from cardlake.plans.listings.queries import input_snapshots, market_summary, store_snapshots
+from cardlake.plans.listings.queries import input_snapshots, store_snapshots
+from cardlake.plans.listings.summary import summarize_market
 from cardlake.plans.serving import detail, listings, search, views
 from cardlake.sources.inputs import read_input
 from cardlake.sources.lake import Lake
 from cardlake.tables import LOOKUP_REQUESTS, STAGED_CARDS, STAGED_PRICES
 
 
+def _offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return input_snapshots(spark, data_dir, "title", "price_value", "currency", "listing_url")
+
+
 def lake_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row, card and date counts of the four published tables, as their SQL views show them."""
     lake = Lake.scratch(spark)
@@ -37,16 +44,18 @@ def card_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail record of every card."""
-    history = variant_prices(input_quotes(spark, data_dir))
-    return detail.card_details(input_cards(spark, data_dir), history, market_summary(spark, data_dir))
+    quotes, staged_cards = input_quotes(spark, data_dir), read_input(spark, data_dir, STAGED_CARDS)
+    snapshots = input_snapshots(spark, data_dir, "price_value", "currency", "is_graded")
+    summary = summarize_market(snapshots, latest_date(of_known_cards(quotes, staged_cards), "price_date"))
+    return detail.card_details(input_cards(spark, data_dir), variant_prices(quotes), summary)
 
 
 def card_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all logged requests for a card's current listings."""
     requests = read_input(spark, data_dir, LOOKUP_REQUESTS)
-    return listings.answer_listing_requests(requests, input_snapshots(spark, data_dir))
+    return listings.answer_listing_requests(requests, _offers(spark, data_dir))
 
 
 def cheapest_listings_per_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 cheapest current listings of every card."""
-    return listings.first_pages(input_snapshots(spark, data_dir))
+    return listings.first_pages(_offers(spark, data_dir))
