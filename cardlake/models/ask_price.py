@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.titles import grade_label
 from cardlake.models.scoring import ErrorReport, from_log, report_errors
+from cardlake.operators.execution import run_together
 from cardlake.operators.joins import join_dimension
 from cardlake.operators.quantiles import describe_groups
 from cardlake.operators.ranking import first_per_key, top_k_per_group
@@ -42,18 +43,20 @@ ANCHOR_PULLS = 3
 def train_ask_model(lake: Lake, asks: DataFrame, quotes: DataFrame) -> DataFrame:
     """Learn from ``asks`` and catalogue ``quotes``, and replace the stored model."""
     examples = asks.select("card_id", _quality().alias("quality"), F.log("ask").alias("log_ask"))
-    anchors = materialize(_anchors(examples, quotes))
-    anchored = join_dimension(examples, anchors, ["card_id"])
+    anchors = _catalog_levels(quotes)
+    anchored = join_dimension(examples, anchors, ["card_id"], "left")
     over_anchor = F.col("log_ask") - F.col("anchor")
-    qualities = anchored.groupBy("quality").agg(_shrunk_median(over_anchor).alias("quality_effect"))
+    qualities = anchored.groupBy("quality").agg((_median(over_anchor) * _trust()).alias("quality_effect"))
 
-    plain = join_dimension(anchored, qualities, ["quality"])
-    corrections = plain.groupBy("card_id").agg(_shrunk_median(over_anchor - F.col("quality_effect")).alias("by"))
-    cards = anchors.join(corrections, "card_id", "left")
+    # A card without a catalogue price has nothing but its asks to go by.
+    unexplained = _median(F.col("log_ask") - F.zeroifnull("anchor") - F.zeroifnull("quality_effect"))
+    correction = unexplained * F.when(F.count("anchor") > 0, _trust()).otherwise(1.0)
+    corrections = join_dimension(anchored, qualities, ["quality"]).groupBy("card_id").agg(correction.alias("by"))
     terms = (
-        cards.select(F.lit("card"), "card_id", F.col("anchor") + F.zeroifnull("by"))
+        corrections.join(anchors, "card_id", "full")
+        .select(F.lit("card"), "card_id", F.zeroifnull("anchor") + F.zeroifnull("by"))
         .union(qualities.select(F.lit("quality"), "quality", "quality_effect"))
-        .union(examples.select(F.lit("unseen_card"), F.lit(None), F.percentile_approx("log_ask", 0.5)))
+        .union(examples.select(F.lit("unseen_card"), F.lit(None), _median(F.col("log_ask"))))
     )
     return lake.replace(ASK_MODEL, terms.toDF(*ASK_MODEL.columns))
 
@@ -79,35 +82,42 @@ def backtest_new_listings(lake: Lake, asks: DataFrame, quotes: DataFrame, days:
     cutoff: dt.date | None = asks.select(F.date_sub(F.max("ingestion_date"), days)).first()[0]
     is_known = F.col("ingestion_date") <= F.lit(cutoff)
     known = asks.where(is_known)
-    model = train_ask_model(lake, known, quotes.where(is_known))
+    model, medians = run_together(
+        lake.spark, lambda: train_ask_model(lake, known, quotes.where(is_known)), lambda: _median_asks(known)
+    )
 
-    unseen = join_dimension(asks.where(~is_known), known.select("listing_id").distinct(), ["listing_id"], "left_anti")
+    seen = known.select("listing_id").distinct()
+    unseen = join_dimension(asks.where(~is_known), seen, ["listing_id"], "left_anti")
     debuts = first_per_key(unseen, PREDICTED_ASKS.key, ["ingestion_date"])
     stored = lake.replace(PREDICTED_ASKS, predict_asks(model, debuts).select(*PREDICTED_ASKS.columns))
-    return report_errors(_with_median_ask(stored, known), "ask", "predicted_ask", "median_ask")
+
+    overall = medians.where(F.isnull("card_id")).select(F.max("median_ask")).scalar()
+    baseline = F.coalesce("median_ask", overall)
+    compared = join_dimension(stored, medians, ["card_id"], "left").withColumn("baseline", baseline)
+    return report_errors(compared, "ask", "predicted_ask", "baseline")
 
 
 def _quality() -> Column:
     return F.coalesce(grade_label(F.col("grade_value")), "condition_label")
 
 
-def _shrunk_median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5, 1000) * F.count(value) / (F.count(value) + SHRINKAGE_ASKS)
+def _median(value: Column) -> Column:
+    """To the nearest 1% of price, which bounds the distinct logarithms that a group must hold."""
+    return F.median(F.rint(value * 100)) / 100
 
 
-def _anchors(examples: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Each card's log price: the median of its last pulls, or without any, of its asks."""
+def _trust() -> Column:
+    return F.count("*") / (F.count("*") + SHRINKAGE_ASKS)
+
+
+def _catalog_levels(quotes: DataFrame) -> DataFrame:
+    """Each card's ``anchor``: the median log price of its last few pulls."""
     prices = card_prices(quotes.where(F.col("market_price") > 0))
     recent = top_k_per_group(prices, ["card_id"], [F.desc("price_date")], ANCHOR_PULLS)
-    listed = recent.groupBy("card_id").agg(F.median(F.log("max_market_price")).alias("listed"))
-    asked = examples.groupBy("card_id").agg(F.percentile_approx("log_ask", 0.5, 1000).alias("asked"))
-    return listed.join(asked, "card_id", "full").select("card_id", F.coalesce("listed", "asked").alias("anchor"))
+    return recent.groupBy("card_id").agg(F.median(F.log("max_market_price")).alias("anchor"))
 
 
-def _with_median_ask(listings: DataFrame, known: DataFrame) -> DataFrame:
-    """Add the exact median of the known asks of each row's card, or of all if it has none."""
-    twice = known.select(F.explode(F.array("card_id", F.lit(None))).alias("card_id"), "ask")
-    medians = materialize(describe_groups(twice, ["card_id"], "ask", {"median_ask": 0.5}))
-    overall = medians.where(F.isnull("card_id")).select(F.max("median_ask")).scalar()
-    compared = join_dimension(listings, medians.select("card_id", "median_ask"), ["card_id"], "left")
-    return compared.withColumn("median_ask", F.coalesce("median_ask", overall))
+def _median_asks(asks: DataFrame) -> DataFrame:
+    """The exact median ask of each card and, under the null card, of all."""
+    twice = asks.select(F.explode(F.array("card_id", F.lit(None))).alias("card_id"), "ask")
+    return materialize(describe_groups(twice, ["card_id"], "ask", {"median_ask": 0.5}).select("card_id", "median_ask"))

@@ -16,11 +16,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.errors import MissingDataError
 from cardlake.functions.text import has_phrase, phrases, words
-from cardlake.operators.execution import cached
+from cardlake.operators.execution import run_together
 from cardlake.operators.joins import join_dimension
 from cardlake.plans.listings.titles import distinct_titles, rate_titles
+from cardlake.sources import folders
 from cardlake.sources.lake import Lake
+from cardlake.sources.scratch import materialize
 
 MODEL_FOLDER = "models/match_classifier"
 
@@ -50,21 +53,30 @@ def train_classifier(
         .agg(F.count("*").alias("weight"))
     )
     usable = join_dimension(verdicts, distinct_titles(listings), ["card_id", "title"], "left_semi")
-    examples = rate_titles(usable, cards).select(_clues().alias("clues"), "label", "weight", "held_out")
+    clued = rate_titles(usable, cards).select(_clues().alias("clues"), "label", "weight", "held_out")
 
     # One example of each verdict without any clue, so that any number of reviews gives a model.
     prior = lake.spark.range(0, 2, 1, 1).select(F.array(), F.col("id").cast("double"), F.lit(1), F.lit(False))
+    # Sorted, so that the same reviews are added up in the same order and give the same model.
+    examples = materialize(clued.union(prior).hint("rebalance").sortWithinPartitions(*clued.columns))
+
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
     regression = LogisticRegression(weightCol="weight", regParam=0.0005, standardization=False, maxIter=25)
-    with cached(examples):
-        model = Pipeline(stages=[hashing, regression]).fit(examples.where(~F.col("held_out")).union(prior))
-        quality = _measure(model, examples.where("held_out"))
-    model.write().overwrite().save(f"{lake.root}/{MODEL_FOLDER}")
+    model = Pipeline(stages=[hashing, regression]).fit(examples.where(~F.col("held_out")))
+    quality, _ = run_together(
+        lake.spark,
+        lambda: _measure(model, examples.where("held_out")),
+        lambda: _save(lake, model),
+    )
     return model, quality
 
 
 def load_classifier(lake: Lake) -> PipelineModel:
-    return PipelineModel.load(f"{lake.root}/{MODEL_FOLDER}")
+    """The model stored last; fails if none has been trained."""
+    folder = folders.current_version(lake.spark, f"{lake.root}/{MODEL_FOLDER}")
+    if folder is None:
+        raise MissingDataError(f"no match classifier is stored under {lake.root}")
+    return PipelineModel.load(folder)
 
 
 def score_titles(model: PipelineModel, rated: DataFrame) -> DataFrame:
@@ -107,6 +119,12 @@ def _clues() -> Column:
     )
 
 
+def _save(lake: Lake, model: PipelineModel) -> None:
+    folder = folders.next_version(lake.spark, f"{lake.root}/{MODEL_FOLDER}")
+    model.save(folder)
+    folders.mark_complete(lake.spark, folder)
+
+
 def _measure(model: PipelineModel, held_out: DataFrame) -> Quality:
     scored = model.transform(held_out)
     is_right = F.col("prediction") == F.col("label")

@@ -10,9 +10,7 @@ A pass consists of aggregations and lookups only. No task gathers a node's neigh
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.operators.joins import join_dimension
@@ -22,30 +20,35 @@ from cardlake.sources.scratch import materialize, working_folder
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node linked to another by the columns ``a`` and ``b``.
 
-    A component is named after its smallest node. Each pass is stored in the shared scratch
+    A component is named after one of its nodes. Each pass is stored in the shared scratch
     folder, so a lost executor costs a few tasks, not the passes before.
     """
     with working_folder(links.sparkSession) as folder:
-        edges = materialize(_simplified(links), folder)
-        passes = []
-        for seed in count():
-            passes.append(materialize(_moves(edges, seed), folder))
-            edges = materialize(_simplified(_moved(_moved(edges, "a", passes[-1]), "b", passes[-1])), folder)
-            if edges.isEmpty():
-                break
+        edges, passes = materialize(_simplified(links), folder), []
+        while not passes or not edges.isEmpty():
+            moves = _moves(edges, seed=len(passes))
+            edges = materialize(_simplified(_moved(_moved(edges, "a", moves), "b", moves)), folder)
+            passes.append(moves)
 
         # From the last and smallest pass back to the first, so that each is joined only once.
         roots = passes.pop()
         for moves in reversed(passes):
             roots = _moved(moves, "target", roots)
-        names = roots.groupBy("target").agg(F.min("node").alias("component"))
-        return materialize(join_dimension(roots, names, ["target"]).drop("target"))
+        return materialize(roots.select("node", F.col("target").alias("component")))
+
 
+def with_group_statistics(nodes: DataFrame, column: str, links: DataFrame, *statistics: Column) -> DataFrame:
+    """Each node in ``column`` with its connected group's ``group_id`` and ``group_size``.
 
-def with_component(nodes: DataFrame, column: str, links: DataFrame, name: str) -> DataFrame:
-    """Add ``name``, the component of the node in ``column``. An unlinked node is its own."""
-    components = connected_components(links).toDF(column, name)
-    return join_dimension(nodes, components, [column], "left").withColumn(name, F.coalesce(name, column))
+    The id is the group's smallest node, and an unlinked node is a group of one. ``nodes`` has one
+    row per node; ``statistics`` are further aggregates over a group's rows.
+    """
+    components = connected_components(links).toDF(column, "_group")
+    members = join_dimension(nodes, components, [column], "left").withColumn("_group", F.coalesce("_group", column))
+    groups = members.groupBy("_group").agg(
+        F.min(column).alias("group_id"), F.count("*").alias("group_size"), *statistics
+    )
+    return join_dimension(members.select(column, "_group"), groups, ["_group"]).drop("_group")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

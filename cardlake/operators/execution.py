@@ -22,13 +22,14 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, by: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits; leave larger scans alone.
 
-    Meant for the start of CPU-heavy work, such as parsing JSON or titles.
+    Meant for the start of CPU-heavy work, such as parsing JSON or titles. Dealing rows out by the
+    column ``by`` saves the sort that dealing them out in turn would need.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 @contextmanager

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.keys import card_number, variant_id
 from cardlake.operators.ranking import first_per_key
+from cardlake.plans.catalog.staging import CARDS, stage_catalog
 from cardlake.sources.lake import Lake
-from cardlake.tables import CARD_MASTER, STAGED_CARDS, VARIANT_MASTER, Table
+from cardlake.tables import CARD_MASTER, FILES_LOAD, STAGED_CARDS, VARIANT_MASTER, Table
 
 Keep = Literal["earliest", "latest"]
 
@@ -80,14 +81,16 @@ def with_variant_id(prices: DataFrame) -> DataFrame:
     return prices.withColumn("card_price_variant_id", variant_id(F.col("card_id"), F.col("price_type")))
 
 
-def upsert_card_master(lake: Lake, incoming_pulls: DataFrame) -> DataFrame:
-    """Merge staged pulls into the stored dimension; return it with each card's ``change_type``.
+def upsert_card_master(lake: Lake, files: DataFrame) -> DataFrame:
+    """Stage landed files and merge them into the dimension; return it with each ``change_type``.
 
-    A card's latest incoming row replaces its whole row, and no card is deleted. Pass all pulls
-    staged since the dimension was built, so that the order of their arrival doesn't matter.
+    A card's latest landed row replaces its whole row, and no card is deleted. Newer pulls that
+    are already staged take part again, so an old pull that arrives late displaces none of them.
     """
     before = lake.read(CARD_MASTER)
-    incoming = build_card_master(incoming_pulls, keep="latest")
+    earliest = min(stage_catalog(lake, files, [CARDS]).dates, default=None)
+    landed = lake.read(STAGED_CARDS, load=FILES_LOAD).where(F.col("ingestion_date") >= earliest)
+    incoming = build_card_master(landed, keep="latest")
     untouched = before.join(incoming, "card_id", "left_anti")
     return label_changes(before, lake.replace(CARD_MASTER, incoming.unionByName(untouched)))
 

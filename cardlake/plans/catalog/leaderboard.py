@@ -35,12 +35,6 @@ def rank_cards(quotes: DataFrame, cards: DataFrame, size: int = LEADERBOARD_SIZE
     return ranked.select("price_date", "card_id", "max_market_price", "rank")
 
 
-def build_leaderboard(history: DataFrame, cards: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
-    """The ranked cards, each date stamped with the earliest pull that its prices came from."""
-    pulls = history.groupBy("price_date").agg(F.min("ingestion_date").alias("ingestion_date"))
-    return rank_cards(history, cards, size).join(pulls, "price_date")
-
-
 def publish_leaderboard(
     lake: Lake,
     history: DataFrame,
@@ -51,15 +45,17 @@ def publish_leaderboard(
 ) -> DataFrame:
     """Rank one price date or all, from the prices of known variants; return the whole table.
 
-    A rerun replaces its dates and keeps the others.
+    Each date is stamped with the earliest pull that its prices came from. A rerun replaces its
+    dates and keeps the others.
     """
     key = ["card_price_variant_id"]
     assert_unique(variants, key, "variant dimension")
     if price_date is not None:
         history = history.where(F.col("price_date") == price_date)
     known = join_dimension(history, variants.select(*key), key, "left_semi")
-    covering = [(price_date,)] if price_date else []
-    lake.replace_partitions(WEEKLY_TOP_CARDS, build_leaderboard(known, cards, size), covering=covering)
+    pulls = history.groupBy("price_date").agg(F.min("ingestion_date").alias("ingestion_date"))
+    ranked = rank_cards(known, cards, size).join(pulls, "price_date")
+    lake.replace_partitions(WEEKLY_TOP_CARDS, ranked, covering=[(price_date,)] if price_date else [])
     return lake.read(WEEKLY_TOP_CARDS)
 
 
@@ -75,12 +71,17 @@ def read_latest_leaderboard(lake: Lake, top_n: int | None = None) -> DataFrame:
     return leaderboard if top_n is None else leaderboard.where(F.col("rank") <= top_n)
 
 
+def latest_ranked_date(quotes: DataFrame, cards: DataFrame) -> Column:
+    """The latest date on which a known card has a price, as a scalar subquery."""
+    last_priced = quotes.groupBy("card_id").agg(F.max("price_date").alias("price_date"))
+    return latest_date(of_known_cards(last_priced, cards), "price_date")
+
+
 def rank_latest(quotes: DataFrame, cards: DataFrame, size: int = PLANNED_LEADERBOARD_SIZE) -> DataFrame:
     """The leaderboard of the latest date on which a known card has a price."""
-    known = of_known_cards(quotes, cards)
-    latest = card_prices(known.where(F.col("price_date") == latest_date(known, "price_date")))
+    latest = card_prices(quotes.where(F.col("price_date") == latest_ranked_date(quotes, cards)))
     rank = F.row_number().over(Window.partitionBy("price_date").orderBy(*dearest_first()))
-    top = latest.orderBy(*dearest_first()).limit(size)
+    top = of_known_cards(latest, cards).orderBy(*dearest_first()).limit(size)
     return top.select("card_id", "price_date", rank.alias("rank"), "max_market_price")
 
 

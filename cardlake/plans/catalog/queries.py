@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.operators.execution import run_together, spread
@@ -27,14 +27,19 @@ def input_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard.rank_cards(input_quotes(spark, data_dir), read_input(spark, data_dir, STAGED_CARDS))
 
 
+def input_latest_price_date(spark: SparkSession, data_dir: str) -> Column:
+    """The date of the latest leaderboard of the staged pulls."""
+    return leaderboard.latest_ranked_date(input_quotes(spark, data_dir), read_input(spark, data_dir, STAGED_CARDS))
+
+
 def input_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_input(spark, data_dir, CATALOG_FILES))
+    return spread(read_input(spark, data_dir, CATALOG_FILES), "file_path")
 
 
 def store_leaderboard(lake: Lake, data_dir: str) -> None:
     """Put the leaderboards of all staged pulls into ``lake``."""
-    quotes, cards = input_quotes(lake.spark, data_dir), read_input(lake.spark, data_dir, STAGED_CARDS)
-    lake.replace_partitions(WEEKLY_TOP_CARDS, leaderboard.build_leaderboard(quotes, cards))
+    ranked = input_leaderboard(lake.spark, data_dir)
+    lake.replace_partitions(WEEKLY_TOP_CARDS, ranked.withColumn("ingestion_date", F.col("price_date")))
 
 
 def card_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +80,8 @@ def variant_master(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card dimension after merging the landed pulls, with what happened to each card."""
     lake = Lake.scratch(spark)
-    run_together(
-        spark,
-        lambda: dimensions.publish_card_master(lake, read_input(spark, data_dir, STAGED_CARDS)),
-        lambda: staging.stage_catalog(lake, input_catalog_files(spark, data_dir), [staging.CARDS]),
-    )
-    return dimensions.upsert_card_master(lake, lake.read(STAGED_CARDS))
+    dimensions.publish_card_master(lake, read_input(spark, data_dir, STAGED_CARDS))
+    return dimensions.upsert_card_master(lake, input_catalog_files(spark, data_dir))
 
 
 def card_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,11 +109,11 @@ def price_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_top_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 dearest cards of every price date."""
-    quotes = input_quotes(spark, data_dir)
+    prices = read_input(spark, data_dir, STAGED_PRICES)
     return leaderboard.publish_leaderboard(
         Lake.scratch(spark),
-        history=dimensions.with_variant_id(quotes),
-        variants=dimensions.build_variant_master(quotes),
+        history=history.history_from_pulls(prices),
+        variants=dimensions.build_variant_master(prices),
         cards=read_input(spark, data_dir, STAGED_CARDS),
     )
 

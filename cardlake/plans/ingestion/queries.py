@@ -59,3 +59,8 @@ def listing_page_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome, item count and price range of every search."""
     return pages.report_searches(read_input(spark, data_dir, SEARCH_PAGES))
+
+
+def search_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many searches passed and failed in each crawl."""
+    return pages.report_totals(search_run_report(spark, data_dir))

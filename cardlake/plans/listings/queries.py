@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.operators.execution import run_together, spread
 from cardlake.plans.catalog.dimensions import publish_card_master
-from cardlake.plans.catalog.queries import input_cards, store_leaderboard
+from cardlake.plans.catalog.queries import input_cards, input_latest_price_date, store_leaderboard
 from cardlake.plans.listings import chain, snapshots, staging, summary, titles
 from cardlake.sources.inputs import read_input
 from cardlake.sources.lake import Lake
@@ -23,7 +23,7 @@ def input_match_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged form of all past crawls."""
-    raw = spread(read_input(spark, data_dir, RAW_LISTINGS))
+    raw = spread(read_input(spark, data_dir, RAW_LISTINGS), "title")
     return staging.build_staged_listings(raw, input_match_cards(spark, data_dir))
 
 
@@ -39,7 +39,7 @@ def input_snapshots(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
 
 
 def input_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_input(spark, data_dir, LISTING_FILES))
+    return spread(read_input(spark, data_dir, LISTING_FILES), "file_path")
 
 
 def store_snapshots(lake: Lake, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def _stored_listings(spark: SparkSession, data_dir: str, columns: Sequence[str])
 
 
 def _restage(lake: Lake, data_dir: str) -> DataFrame:
-    raw = spread(read_input(lake.spark, data_dir, RAW_LISTINGS))
+    raw = spread(read_input(lake.spark, data_dir, RAW_LISTINGS), "title")
     return staging.restage_listings(lake, raw, input_match_cards(lake.spark, data_dir))
 
 
@@ -129,3 +129,9 @@ def listing_files_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: store_leaderboard(lake, data_dir),
     )
     return chain.run_listing_chain(lake, input_listing_files(spark, data_dir))
+
+
+def current_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The card summary of the latest snapshot alone, in which earlier days' asks don't count."""
+    history = input_snapshots(spark, data_dir, "price_value", "currency", "is_graded")
+    return summary.summarize_market(snapshots.latest_snapshot(history), input_latest_price_date(spark, data_dir))

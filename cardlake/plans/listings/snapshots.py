@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.titles import TRUSTED_CONFIDENCES
+from cardlake.operators.calendar import latest_date
 from cardlake.sources.lake import Lake, partitions_of
 from cardlake.tables import MARKET_SNAPSHOT, STAGED_LISTINGS
 
@@ -60,3 +61,8 @@ def publish_snapshot_history(lake: Lake, staged: DataFrame, all_staged: DataFram
     published = published_listings(staged, all_staged).select(*MARKET_SNAPSHOT.columns)
     lake.replace_partitions(MARKET_SNAPSHOT, published, covering=days)
     return lake.read(MARKET_SNAPSHOT)
+
+
+def latest_snapshot(snapshots: DataFrame) -> DataFrame:
+    """The rows of the latest day that has any."""
+    return snapshots.where(F.col("ingestion_date") == latest_date(snapshots, "ingestion_date"))

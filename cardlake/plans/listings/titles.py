@@ -12,6 +12,8 @@ from cardlake.operators.joins import join_dimension
 # The card dimension's columns that matching needs.
 MATCH_ATTRIBUTES = ("card_name", "set_name", "card_number")
 
+OUTCOMES = ("unknown_card", "non_card", *titles.CONFIDENCES)
+
 
 def match_keys(cards: DataFrame) -> DataFrame:
     """Per card, the texts that titles are compared with. Worked out once, not per listing."""
@@ -58,6 +60,16 @@ def rate_titles(rows: DataFrame, cards: DataFrame, how: str = "inner") -> DataFr
     return compared.withColumn("title_match_confidence", confidence)
 
 
+def with_outcome(rows: DataFrame, cards: DataFrame) -> DataFrame:
+    """Add ``outcome``: the first of ``OUTCOMES`` that the rules give a row's card and title."""
+    outcome = (
+        F.when(F.isnull("base_name"), "unknown_card")
+        .when(F.col("is_non_card"), "non_card")
+        .otherwise(F.col("title_match_confidence"))
+    )
+    return with_columns_once(rate_titles(rows, cards, "left"), outcome=outcome).select(*rows.columns, "outcome")
+
+
 def distinct_titles(listings: DataFrame) -> DataFrame:
     """Each searched card and title once. Listings recur, so these are far fewer than the rows."""
     return listings.fillna({"title": ""}).select("card_id", "title").distinct()

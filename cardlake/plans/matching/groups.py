@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.titles import CONFIDENCES, TRUSTED_CONFIDENCES
-from cardlake.operators.components import with_component
+from cardlake.operators.components import with_group_statistics
 from cardlake.operators.joins import join_dimension
 from cardlake.sources.scratch import materialize
 
@@ -50,9 +50,7 @@ def confusable_cards(staged: DataFrame) -> DataFrame:
     accepted = staged.where(F.isnotnull("listing_id") & (F.col("title_match_confidence") != "reject"))
     sightings = materialize(accepted.select("card_id", "listing_id").distinct())
     links = _links_through(sightings, "card_id", "listing_id")
-    cards = with_component(sightings.select("card_id").distinct(), "card_id", links, "group_id")
-    sizes = cards.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return join_dimension(cards, sizes, ["group_id"])
+    return with_group_statistics(sightings.select("card_id").distinct(), "card_id", links)
 
 
 def relistings(raw_listings: DataFrame, max_listings_per_photo: int = MAX_LISTINGS_PER_PHOTO) -> DataFrame:
@@ -65,13 +63,8 @@ def relistings(raw_listings: DataFrame, max_listings_per_photo: int = MAX_LISTIN
     seen = identified.groupBy("listing_id").agg(
         F.min("ingestion_date").alias("first_seen"), F.max("ingestion_date").alias("last_seen")
     )
-    listings = with_component(seen, "listing_id", links, "group_id")
-    groups = listings.groupBy("group_id").agg(
-        F.count("*").alias("group_size"),
-        F.min("first_seen").alias("group_first_seen"),
-        F.max("last_seen").alias("group_last_seen"),
-    )
-    return join_dimension(listings.select("listing_id", "group_id"), groups, ["group_id"])
+    period = F.min("first_seen").alias("group_first_seen"), F.max("last_seen").alias("group_last_seen")
+    return with_group_statistics(seen, "listing_id", links, *period)
 
 
 def _links_through(pairs: DataFrame, member: str, shared: str, max_members: int | None = None) -> DataFrame:

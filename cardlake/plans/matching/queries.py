@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.plans.listings.queries import card_match_keys, input_listings, input_rated_titles
-from cardlake.plans.matching import groups, rejects
+from cardlake.plans.listings.queries import card_match_keys, input_listings, input_match_cards, input_rated_titles
+from cardlake.plans.matching import groups, precision, rejects
 from cardlake.sources.inputs import read_input
-from cardlake.tables import RAW_LISTINGS
+from cardlake.tables import MATCH_REVIEWS, RAW_LISTINGS
 
 
 def catalog_wide_rematch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +38,8 @@ def confusable_card_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def relisting_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings of one physical card, traced by their photos."""
     return groups.relistings(read_input(spark, data_dir, RAW_LISTINGS))
+
+
+def match_rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each outcome of the title rules, how often human verdicts found a true match."""
+    return precision.rule_precision(read_input(spark, data_dir, MATCH_REVIEWS), input_match_cards(spark, data_dir))

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.logic import labels_that_apply
-from cardlake.functions.titles import CONFIDENCES, TRUSTED_CONFIDENCES
-from cardlake.operators.execution import cached, run_together, with_columns_once
+from cardlake.functions.titles import TRUSTED_CONFIDENCES
+from cardlake.operators.execution import cached, run_together
 from cardlake.operators.validation import cast_to, check_columns, null_rules
-from cardlake.plans.listings.titles import rate_titles
+from cardlake.plans.listings.titles import OUTCOMES, with_outcome
 from cardlake.sources.lake import Lake, partitions_of
 from cardlake.tables import CHECKED_LISTINGS, STAGED_LISTINGS, Table
 
@@ -23,18 +23,9 @@ REFUSED_LISTINGS = Table(
 
 def funnel(raw_listings: DataFrame, cards: DataFrame) -> DataFrame:
     """Per crawl: how many listings had an unknown card, were non-cards, or got each confidence."""
-    outcome = (
-        F.when(F.isnull("base_name"), "unknown_card")
-        .when(F.col("is_non_card"), "non_card")
-        .otherwise(F.col("title_match_confidence"))
-    )
-    sorted_out = with_columns_once(rate_titles(raw_listings, cards, "left"), outcome=outcome)
-    return sorted_out.groupBy("price_date", "ingestion_date").agg(
+    return with_outcome(raw_listings, cards).groupBy("price_date", "ingestion_date").agg(
         F.count("*").alias("total_count"),
-        *(
-            F.count_if(F.col("outcome") == name).alias(f"{name}_count")
-            for name in ("unknown_card", "non_card", *CONFIDENCES)
-        ),
+        *(F.count_if(F.col("outcome") == name).alias(f"{name}_count") for name in OUTCOMES),
         (F.count_if(F.col("outcome").isin(*TRUSTED_CONFIDENCES)) / F.count("*")).alias("usable_share"),
     )
 

@@ -57,7 +57,7 @@ def orphan_card_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawl, how many listings were skipped, screened out or rated at each confidence."""
-    raw = spread(read_input(spark, data_dir, RAW_LISTINGS))
+    raw = spread(read_input(spark, data_dir, RAW_LISTINGS), "title")
     return listings.funnel(raw, input_match_cards(spark, data_dir))
 
 

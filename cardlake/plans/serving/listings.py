@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.operators.calendar import latest_date
 from cardlake.operators.joins import join_dimension
 from cardlake.operators.ranking import top_k_per_group
+from cardlake.plans.listings.snapshots import latest_snapshot
 from cardlake.plans.serving.limits import DEFAULT_LIMIT, MAX_LIMIT, check_limit, requests_to
 
 CHEAPEST_FIRST = "price_asc"
@@ -17,8 +17,7 @@ _LISTING_COLUMNS = ("listing_id", "title", "price", "currency", "listing_url", "
 
 
 def _current(snapshots: DataFrame) -> DataFrame:
-    latest = snapshots.where(F.col("ingestion_date") == latest_date(snapshots, "ingestion_date"))
-    return latest.withColumnRenamed("price_value", "price").select("card_id", *_LISTING_COLUMNS)
+    return latest_snapshot(snapshots).withColumnRenamed("price_value", "price").select("card_id", *_LISTING_COLUMNS)
 
 
 def _order(sort_order: Column) -> list[Column]:

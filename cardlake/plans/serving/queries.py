@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.operators.calendar import latest_date
 from cardlake.operators.execution import run_together
 from cardlake.plans.catalog.dimensions import publish_card_master
 from cardlake.plans.catalog.history import rebuild_history, variant_prices
-from cardlake.plans.catalog.leaderboard import of_known_cards
-from cardlake.plans.catalog.queries import input_cards, input_quotes, store_leaderboard
+from cardlake.plans.catalog.queries import input_cards, input_latest_price_date, input_quotes, store_leaderboard
 from cardlake.plans.listings.queries import input_snapshots, store_snapshots
 from cardlake.plans.listings.summary import summarize_market
-from cardlake.plans.serving import detail, listings, search, views
+from cardlake.plans.serving import demand, detail, listings, search, views
 from cardlake.sources.inputs import read_input
 from cardlake.sources.lake import Lake
-from cardlake.tables import LOOKUP_REQUESTS, STAGED_CARDS, STAGED_PRICES
+from cardlake.tables import LOOKUP_REQUESTS, RAW_LISTINGS, STAGED_CARDS, STAGED_PRICES
 
 
 def _offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +42,10 @@ def card_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail record of every card."""
-    quotes, staged_cards = input_quotes(spark, data_dir), read_input(spark, data_dir, STAGED_CARDS)
     snapshots = input_snapshots(spark, data_dir, "price_value", "currency", "is_graded")
-    summary = summarize_market(snapshots, latest_date(of_known_cards(quotes, staged_cards), "price_date"))
-    return detail.card_details(input_cards(spark, data_dir), variant_prices(quotes), summary)
+    summary = summarize_market(snapshots, input_latest_price_date(spark, data_dir))
+    history = variant_prices(input_quotes(spark, data_dir))
+    return detail.card_details(input_cards(spark, data_dir), history, summary)
 
 
 def card_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +57,15 @@ def card_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def cheapest_listings_per_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 cheapest current listings of every card."""
     return listings.first_pages(_offers(spark, data_dir))
+
+
+def unanswered_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search terms that find no card, and how often each was asked."""
+    requests = read_input(spark, data_dir, LOOKUP_REQUESTS)
+    return demand.terms_without_results(requests, input_cards(spark, data_dir, "card_name"))
+
+
+def crawl_demand_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards that people look up but the last week's crawls didn't cover."""
+    tables = (read_input(spark, data_dir, table) for table in (LOOKUP_REQUESTS, RAW_LISTINGS, STAGED_CARDS))
+    return demand.uncrawled_demand(*tables)

@@ -24,19 +24,26 @@ def search_cards(cards: DataFrame, term: str, limit: int = DEFAULT_LIMIT, litera
     return found.orderBy("card_name", "card_id").limit(limit).select("card_id", *RESULT_ATTRIBUTES)
 
 
+def valid_searches(requests: DataFrame) -> DataFrame:
+    """The logged searches with a valid term and limit, the term lower-cased as ``pattern``."""
+    long_enough = requests_to(requests, "search").where(F.length("term") >= MIN_TERM_LENGTH)
+    return long_enough.select("request_id", "row_limit", F.lower("term").alias("pattern"))
+
+
+def matching_names(searches: DataFrame, cards: DataFrame, limit: int) -> DataFrame:
+    """For each distinct ``pattern``, the first ``limit`` distinct card names that it finds."""
+    names = cards.select("card_name").distinct().withColumn("folded", F.lower("card_name"))
+    return first_matches(searches, names, "pattern", "folded", ["card_name"], limit).drop("folded")
+
+
 def answer_searches(requests: DataFrame, cards: DataFrame) -> DataFrame:
     """The results of all valid search requests, numbered from 1.
 
     Each distinct term is answered once, against distinct names, up to the greatest limit that a
     request may have. Requests then take their share of that answer.
     """
-    asked = (
-        requests_to(requests, "search")
-        .where(F.length("term") >= MIN_TERM_LENGTH)
-        .select("request_id", "row_limit", F.lower("term").alias("pattern"))
-    )
-    names = cards.select("card_name").distinct().withColumn("folded", F.lower("card_name"))
-    hits = first_matches(asked, names, "pattern", "folded", ["card_name"], MAX_LIMIT)
+    asked = valid_searches(requests)
+    hits = matching_names(asked, cards, MAX_LIMIT)
     namesakes = top_k_per_group(cards, ["card_name"], ["card_id"], MAX_LIMIT)
     found = join_dimension(hits, namesakes, ["card_name"])
     answers = top_k_per_group(found, ["pattern"], ["card_name", "card_id"], MAX_LIMIT, "result_no")

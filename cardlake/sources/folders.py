@@ -1,4 +1,4 @@
-"""Folder listings on any file system that the session can reach."""
+"""Listings, completion markers and version folders on any file system that the session can reach."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+SUCCESS_MARKER = "_SUCCESS"
+
+# Writer options that leave the marker even on clusters that have turned it off.
+WRITE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of ``path``, and the path in its terms."""
@@ -34,3 +39,25 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme or host."""
     system, location = locate(spark, path)
     return system.makeQualified(location).toUri().getPath()
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write into ``folder`` has run to its end."""
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    system, location = locate(spark, f"{folder}/{SUCCESS_MARKER}")
+    system.createNewFile(location)
+
+
+def next_version(spark: SparkSession, parent: str) -> str:
+    """A version folder under ``parent`` that follows all that were ever begun there."""
+    begun = matching(spark, f"{parent}/v*")
+    return f"{parent}/v{int(begun[-1].rpartition('/v')[2]) + 1 if begun else 1:08d}"
+
+
+def current_version(spark: SparkSession, parent: str) -> str | None:
+    """The newest complete version folder under ``parent``, if any."""
+    markers = matching(spark, f"{parent}/v*/{SUCCESS_MARKER}")
+    return markers[-1].rpartition("/")[0] if markers else None

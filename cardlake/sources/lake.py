@@ -18,8 +18,6 @@ from cardlake.tables import Table
 Partition = tuple[dt.date | None, ...]
 
 LOAD = "load"
-SUCCESS_MARKER = "_SUCCESS"
-WRITE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -89,10 +87,8 @@ class Lake:
         Each call writes a new version folder, and readers take the newest complete one. So
         ``rows`` may derive from the table itself, and a stopped write leaves the old version.
         """
-        begun = folders.matching(self.spark, f"{self.path(table)}/v*")
-        version = int(begun[-1].rpartition("/v")[2]) + 1 if begun else 1
-        writer = check_columns(rows, table).write.format(table.format).options(**WRITE_SUCCESS_MARKER)
-        writer.save(f"{self.path(table)}/v{version:08d}")
+        writer = check_columns(rows, table).write.format(table.format).options(**folders.WRITE_SUCCESS_MARKER)
+        writer.save(folders.next_version(self.spark, self.path(table)))
         return self.read(table)
 
     def replace_partitions(
@@ -119,12 +115,12 @@ class Lake:
         if self.partitions(table):
             stored = self.read(table, partitions_of(rows, table)).select(*table.key)
             rows = join_dimension(rows, stored, table.key, "left_anti")
-        writer = self._partition_writer(table, rows, None).options(**WRITE_SUCCESS_MARKER)
+        writer = self._partition_writer(table, rows, None).options(**folders.WRITE_SUCCESS_MARKER)
         writer.save(self.path(table), mode="append")
 
     def has_completed_append(self, table: Table) -> bool:
         """Whether any append to the table has run to its end."""
-        return folders.exists(self.spark, f"{self.path(table)}/{SUCCESS_MARKER}")
+        return folders.is_complete(self.spark, self.path(table))
 
     def _partition_writer(self, table: Table, rows: DataFrame, load: str | None) -> DataFrameWriter:
         if table.by_load != (load is not None):
@@ -143,8 +139,7 @@ class Lake:
     def _current_folder(self, table: Table) -> str | None:
         if table.partition_by:
             return self.path(table) if folders.exists(self.spark, self.path(table)) else None
-        complete = folders.matching(self.spark, f"{self.path(table)}/v*/{SUCCESS_MARKER}")
-        return complete[-1].rpartition("/")[0] if complete else None
+        return folders.current_version(self.spark, self.path(table))
 
     def _required_folder(self, table: Table) -> str:
         folder = self._current_folder(table)

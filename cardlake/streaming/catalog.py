@@ -33,7 +33,7 @@ def follow_price_history(lake: Lake, files: DataFrame, every: str | None = None)
         return first_per_key(rows, PRICE_HISTORY.key, best_quote_first())
 
     def handle(batch: MicroBatch) -> None:
-        with cached(parse_files(spread(batch.rows))) as parsed:
+        with cached(parse_files(spread(batch.rows, "file_path"))) as parsed:
             quotes = with_variant_id(as_quotes(PRICES.accepted(parsed))).select(*PRICE_HISTORY.columns)
             run_together(
                 batch.lake.spark,

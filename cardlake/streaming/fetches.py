@@ -1,4 +1,4 @@
-"""Watch catalogue pulls live: which failed page requests a retry recovered."""
+"""Watch catalogue pulls live: how the source is doing, and which failures a retry recovered."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlake.functions.dates import MICROS_PER_SECOND, epoch_micros
+from cardlake.operators.execution import cached
 from cardlake.operators.joins import join_dimension
+from cardlake.operators.ranking import first_per_key
 from cardlake.operators.sequences import with_preceding_max
 from cardlake.plans.ingestion.pulls import succeeded
 from cardlake.sources.lake import Lake
@@ -36,6 +38,48 @@ FETCH_RECOVERIES = Table(
     partition_by=("request_month",),
 )
 
+FETCH_HEALTH = Table(
+    "analytics",
+    "fetch_health",
+    """request_date date not null, request_hour int not null, request_count bigint not null,
+    failed_count bigint not null, throttled_count bigint not null, request_month date not null""",
+    key=("request_month", "request_date", "request_hour"),
+    partition_by=("request_month",),
+)
+
+
+def follow_fetch_health(
+    lake: Lake, fetches: DataFrame, every: str | None = None, patience: str = "7 days"
+) -> StreamingQuery:
+    """Count the requests, failures and throttled requests (status 429) of each hour in UTC.
+
+    This is a live gauge, so it keeps Spark's own state: an hour is closed, and its state freed,
+    once the log has moved on by ``patience``.
+    """
+    hours = (
+        fetches.withColumn("requested", F.timestamp_micros(epoch_micros(F.col("requested_at"))))
+        .withWatermark("requested", patience)
+        .dropDuplicates(["fetch_id", "requested"])
+        .groupBy(F.window("requested", "1 hour"))
+        .agg(
+            F.count("*").alias("request_count"),
+            F.count_if(~succeeded()).alias("failed_count"),
+            F.count_if(F.col("http_status") == 429).alias("throttled_count"),
+        )
+        .withColumn("start", F.convert_timezone(None, F.lit("UTC"), F.col("window.start")))
+        .withColumns({"request_date": F.col("start").cast("date"), "request_hour": F.hour("start")})
+        .withColumn("request_month", F.trunc("request_date", "month"))
+    )
+
+    def fullest_count(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, FETCH_HEALTH.key, [F.desc("request_count")])
+
+    def handle(batch: MicroBatch) -> None:
+        with cached(batch.rows) as updated:
+            batch.merge(FETCH_HEALTH, updated, fullest_count)
+
+    return start(hours.select(*FETCH_HEALTH.columns), lake, "fetch_health", handle, every)
+
 
 def follow_fetch_recoveries(lake: Lake, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep one row per failed fetch, with the success that recovered it within an hour, if any."""

@@ -60,7 +60,7 @@ def follow_listing_files(
     """Stage each file of a stream of marketplace files once; quarantine the unreadable ones."""
 
     def handle(batch: MicroBatch) -> None:
-        load_listing_files(batch.lake, spread(batch.rows), cards, batch.load)
+        load_listing_files(batch.lake, spread(batch.rows, "file_path"), cards, batch.load)
 
     return start(files.select("file_path", "payload"), lake, "listing_files", handle, every)
 
@@ -94,7 +94,7 @@ def follow_weekly_market(
     """
 
     def handle(batch: MicroBatch) -> None:
-        staged = build_staged_listings(spread(batch.rows), cards, "landed_at")
+        staged = build_staged_listings(spread(batch.rows, "title"), cards, "landed_at")
         batch.add(WEEKLY_MARKET_PARTS, _weekly_parts(staged))
         weeks = batch.lake.partitions(WEEKLY_MARKET_PARTS, batch.load)
         batch.lake.replace_partitions(WEEKLY_MARKET, _weekly_figures(batch.lake.read(WEEKLY_MARKET_PARTS, weeks)))

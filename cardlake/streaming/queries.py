@@ -85,3 +85,10 @@ def stream_fetch_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     fetches.follow_fetch_recoveries(lake, stream_input(spark, data_dir, CATALOG_FETCHES)).awaitTermination()
     return lake.read_or_empty(fetches.FETCH_RECOVERIES).drop("request_month")
+
+
+def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue requests, failures and throttled requests of each hour."""
+    lake = Lake.scratch(spark)
+    fetches.follow_fetch_health(lake, stream_input(spark, data_dir, CATALOG_FETCHES)).awaitTermination()
+    return lake.read_or_empty(fetches.FETCH_HEALTH).drop("request_month")

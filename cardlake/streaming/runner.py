@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardlake.operators.joins import join_dimension
 from cardlake.sources import folders
-from cardlake.sources.lake import SUCCESS_MARKER, WRITE_SUCCESS_MARKER, Lake, partitions_of
+from cardlake.sources.lake import Lake, partitions_of
 from cardlake.tables import Table
 
 
@@ -46,7 +46,9 @@ class MicroBatch:
         key). Folding a row in twice must change nothing, and each result must stay in the
         partition of one of its inputs. ``reach`` rules out stored rows that can't be affected.
         """
-        if not self.lake.partitions(table):
+        spark, saved = self.lake.spark, f"{self.checkpoint}/merged/{table.name}/{self.number}"
+        is_repeat = folders.is_complete(spark, saved)
+        if not is_repeat and not self.lake.partitions(table):
             self.lake.replace_partitions(table, combine(changes))
             return
         on = on or table.key
@@ -59,10 +61,8 @@ class MicroBatch:
 
         # The merged rows are saved before any partition is replaced. If the job stops halfway
         # through replacing, the repeat finishes from the saved rows and no stored row is lost.
-        spark, saved = self.lake.spark, f"{self.checkpoint}/merged/{table.name}/{self.number}"
-        is_repeat = folders.exists(spark, f"{saved}/{SUCCESS_MARKER}")
         if not is_repeat:
-            merged.write.options(**WRITE_SUCCESS_MARKER).parquet(saved, mode="overwrite")
+            merged.write.options(**folders.WRITE_SUCCESS_MARKER).parquet(saved, mode="overwrite")
         self.lake.replace_partitions(table, spark.read.schema(table.schema).parquet(saved), covering=touched)
         if not is_repeat:
             system, location = folders.locate(spark, saved)
@@ -84,4 +84,4 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).start()
+    return writer.outputMode("update").trigger(**trigger).start()

@@ -158,20 +158,23 @@ CATALOG_FILES = [
     landed("a.json", []),
 ]
 
+_NO_LISTINGS = ["", "[]", "{}", '{"itemSummaries": null}', "{} x"]
+
 LISTING_FILES = [
     listing_file("c1", 21, [json_item(f"n{n}", title) for n, title in enumerate(_TITLES)] + [json_item(None), {}]),
     listing_file("c1", 17, [json_item("same crawl", thumbnailImages=[None, {"imageUrl": "u"}], conditionId="12")] * 2),
     listing_file("c1", 21, [json_item("outdated", image={"imageUrl": "u"}, price=None)], price_on=14),
     listing_file("c6", 15, [json_item("overtakes", "Moss Golem 7/102")], price_on=14),
     listing_file("ghost", 21, "{"),
-    *(listing_file(f"kin{n:02}", 21, text) for n, text in enumerate(["", "[]", "{}", '{"itemSummaries": null}', "{} x"])),
+    *(listing_file(f"kin{n:02}", 21, text) for n, text in enumerate(_NO_LISTINGS)),
     landed("price_date=2025-13-01/ingestion_date=2025-01-27/c1.json", {}),
     landed("xprice_date=2025-01-27/ingestion_date=2025-01-27/c1.json", {}),
     landed("price_date=2025-01-27/ingestion_date=2025-01-27/c1.json.tmp", {}),
     landed("c1.json", {}),
 ]
 
-_TERMS = [None, "e", "😀", "EMBER", "flÂmbé", "flambe", "twin", "in", "%%", "__", "_" * 12, "a\\b", "e%g", " kin", "(_)_n"]
+_TERMS = [None, "e", "😀", "EMBER", "flÂmbé", "flambe", "twin", "in", " kin", "a\\b"]
+_TERMS += ["%%", "__", "_" * 12, "e%g", "(_)_n"]
 
 _REQUESTS = [
     *({"endpoint": "search", "term": term, "row_limit": limit} for term in _TERMS for limit in (None, 0, 1, 50, 51)),

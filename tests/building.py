@@ -33,7 +33,7 @@ def _arrow(table: Table, rows: Iterable[Mapping[str, Any]]) -> pa.Table:
 
 def frame(spark: SparkSession, table: Table, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
     """``rows`` with the table's columns; those that a row leaves out are null."""
-    return spark.createDataFrame(_arrow(table, rows))
+    return spark.createDataFrame(_arrow(table, rows), table.ddl.replace(" not null", ""))
 
 
 def rows_of(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
@@ -70,7 +70,9 @@ def price(card_id: str, market: float, on: int = 0, price_type: str = "normal",
     }
 
 
-def listing(listing_id: str | None, on: int = 0, value: str | None = "10", currency: str | None = "USD", **more) -> dict:
+def listing(
+    listing_id: str | None, on: int = 0, value: str | None = "10", currency: str | None = "USD", **more: Any
+) -> dict:
     return {
         "listing_id": listing_id,
         "card_id": "c1",
@@ -91,7 +93,7 @@ def fetch(fetch_id: int, page_no: int, status: int | None, seconds: float = 0, *
 
 def page(response_id: int, card_id: str, page_no: int, size: int | None, status: int | None = 200) -> dict:
     entries = [
-        {"listing_id": f"{response_id}-{n}", "title": "Emberwing 4/102", "price": {"value": f"{n}.5", "currency": "USD"}}
+        {"listing_id": f"{response_id}-{n}", "title": "Emberwing", "price": {"value": f"{n}.5", "currency": "USD"}}
         for n in range(size or 0)
     ]
     return {

@@ -56,12 +56,16 @@ def test_restaging_a_date_replaces_its_rows_and_its_quarantine(lake, files, faul
     assert_rows(lake.read(staging.CARDS.quarantine).select("reason"), [("no_date",)])
 
 
-def test_upsert_twice_changes_nothing_more(spark, lake):
+def test_upsert_is_indifferent_to_order_and_repeats(spark, lake, files):
+    def upsert(*pulls):
+        return dimensions.upsert_card_master(lake, files(*pulls)).select("card_id", "rarity", "change_type")
+
     dimensions.publish_card_master(lake, frame(spark, STAGED_CARDS, [card("a"), card("b", rarity="Rare")]))
-    pulls = frame(spark, STAGED_CARDS, [card("b", 7, rarity="Common"), card("b", 14), card("c", 7)])
-    first = dimensions.upsert_card_master(lake, pulls).select("card_id", "rarity", "change_type")
-    assert_rows(first, [("a", None, "unchanged"), ("b", None, "updated"), ("c", None, "inserted")])
-    assert_rows(dimensions.upsert_card_master(lake, pulls).select("change_type"), [("unchanged",)] * 3)
+    older = catalog_file(7, [json_card("b", rarity="Common"), json_card("c")])
+    newer = catalog_file(14, [json_card("b")])
+    assert_rows(upsert(newer), [("a", None, "unchanged"), ("b", None, "updated")])
+    assert_rows(upsert(older), [("a", None, "unchanged"), ("b", None, "unchanged"), ("c", None, "inserted")])
+    assert_rows(upsert(older, newer).select("change_type"), [("unchanged",)] * 3)
 
 
 def test_price_runs_never_change_stored_rows(spark, lake):

@@ -53,7 +53,8 @@ def test_classifier_does_well_on_reviews_that_it_never_saw(spark, lake, small_ta
     cards = input_match_cards(spark, small_tables)
     model, quality = match_classifier.train_classifier(lake, reviews, raw, cards)
 
-    scores = match_classifier.score_titles(match_classifier.load_classifier(lake), input_rated_titles(spark, small_tables))
+    stored = match_classifier.load_classifier(lake)
+    scores = match_classifier.score_titles(stored, input_rated_titles(spark, small_tables))
     held_out = reviews.where("review_id % 5 = 0 AND is_match IS NOT NULL").fillna({"title": ""})
     judged = held_out.join(scores, ["card_id", "title"]).toPandas()
     matches, others = (judged.match_probability[judged.is_match == verdict].to_numpy() for verdict in (True, False))
@@ -101,7 +102,8 @@ def test_forecast_beats_the_last_price(spark, small_tables, select):
     )
     assert_rows(found.select(*expected.columns), expected.replace(np.nan, None).values.tolist())
     tested = found.dropna().toPandas()
-    assert log_error(tested.predicted_price, tested.actual_price) <= 0.9 * log_error(tested.last_price, tested.actual_price)
+    baseline = log_error(tested.last_price, tested.actual_price)
+    assert log_error(tested.predicted_price, tested.actual_price) <= 0.9 * baseline
 
 
 def test_forecast_follows_a_trend_and_ignores_spikes_and_the_target_day(spark):
@@ -113,12 +115,14 @@ def test_forecast_follows_a_trend_and_ignores_spikes_and_the_target_day(spark):
 
 def test_trend_clusters_are_tight_and_their_distances_true(spark, small_tables, select):
     found = queries.price_trend_clusters(spark, small_tables).toPandas().set_index("card_id").sort_index()
-    prices = select("SELECT * FROM staged_prices WHERE market > 0").pivot_table("market", "card_id", "ingestion_date", "max")
+    quotes = select("SELECT * FROM staged_prices WHERE market > 0")
+    prices = quotes.pivot_table("market", "card_id", "ingestion_date", "max")
     prices = prices[2 * prices.count(axis=1) >= prices.shape[1]]
     paths = np.log(prices.div(prices.median(axis=1), axis=0)).clip(-0.5, 0.5).ffill(axis=1).bfill(axis=1)
     assert found.observed_count.to_dict() == prices.count(axis=1).to_dict()
     assert set(found.cluster_id) == {0, 1, 2, 3}
-    assert np.allclose(found.squared_distance, ((paths - paths.groupby(found.cluster_id).transform("mean")) ** 2).sum(axis=1))
+    centres = paths.groupby(found.cluster_id).transform("mean")
+    assert np.allclose(found.squared_distance, ((paths - centres) ** 2).sum(axis=1))
     assert found.squared_distance.sum() <= 0.3 * ((paths - paths.mean()) ** 2).to_numpy().sum()
 
 
@@ -145,12 +149,11 @@ def test_estimated_quantiles_are_close_in_rank(spark, small_tables, select):
 
 
 def test_distinct_listings_are_close_for_large_and_exact_for_tiny_sets(spark):
-    weeks = spark.range(150_000).select(
-        F.lit("a").alias("card_id"),
-        F.explode(F.array(F.lit(0), F.lit(7))).alias("on"),
-        "id",
-    )
-    listed = weeks.select("card_id", F.date_add(F.lit(day(0)), "on"), (F.col("id") + F.col("on") * 10_000).cast("string"))
+    def week(on, first_id):
+        ids = spark.range(first_id, first_id + 150_000)
+        return ids.select(F.lit("a"), F.lit(day(on)), F.col("id").cast("string"))
+
+    listed = week(0, 0).union(week(7, 70_000))
     few = [("b", day(0), ""), ("b", day(0), ""), ("b", day(0), None), ("b", day(7), "x"), ("ghost", day(7), "x")]
     raw = rows_of(spark, "card_id string, price_date date, listing_id string", few).union(listed)
     cards = rows_of(spark, "card_id string, set_id string", [("a", "large"), ("b", "tiny")])

@@ -18,7 +18,7 @@ from tests.comparing import assert_rows
 
 # Made up for the test: pieces of titles, and characters that regex engines disagree on.
 PIECES = [
-    *"psa PSA ex V vmax gold foil Blue print fan art 1 23 456 / / - _ . δ Δ é İ ß ½ ² ① ９ ٣ 𝟗 𝐀 😀 ピ".split(),
+    *"psa PSA ex V vmax gold foil Blue print fan art 1 23 456 / 4/10 - _ . δ Δ é İ ß ½ ² ① ９ ٣ 𝟗 𝐀 😀 ピ".split(),
     *(" ", " ", " ", "\t", "\n", " ", "　", "́", "‍"),
 ]
 
@@ -49,7 +49,7 @@ def test_normalization_agrees_with_python(spark, random_texts):
 
 def test_stated_number_agrees_with_python(spark, random_texts):
     expected = [next(iter(re.findall(r"(?<!\w)\d{1,3}/\d{1,3}(?!\w)", value)), None) for value in random_texts]
-    assert sum(map(bool, expected)) > 20
+    assert sum(map(bool, expected)) > 500
     assert apply(spark, titles.stated_number, random_texts) == expected
 
 

@@ -7,7 +7,6 @@ import random
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from cardlake.errors import DataQualityError
 from cardlake.plans.ingestion import archive, pages, pulls, requests

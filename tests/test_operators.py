@@ -5,13 +5,13 @@ from __future__ import annotations
 import fnmatch
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardlake.operators.components import connected_components
+from cardlake.operators.components import with_group_statistics
 from cardlake.operators.execution import run_together, with_columns_once
 from cardlake.operators.joins import join_as_of, join_dimension
 from cardlake.operators.quantiles import describe_groups
@@ -78,6 +78,7 @@ def test_hot_key_is_split_in_a_join_between_aggregations(spark, configure, final
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "32",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
@@ -134,7 +135,10 @@ def test_components_agree_with_flooding(spark, chance):
         while frontier := frontier - expected.keys():
             expected |= dict.fromkeys(frontier, smallest)
             frontier = set().union(*map(neighbours.get, frontier))
-    assert_rows(connected_components(rows_of(spark, "a int, b int", links)), expected.items())
+    expected[5000] = 5000
+    found = with_group_statistics(rows_of(spark, "id int", zip(expected)), "id", rows_of(spark, "a int, b int", links))
+    sizes = Counter(expected.values())
+    assert_rows(found, [(node, group, sizes[group]) for node, group in expected.items()])
 
 
 def test_first_matches_agree_with_trying_every_pair(spark, chance):

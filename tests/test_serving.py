@@ -60,7 +60,10 @@ def test_command_line_from_landed_files_to_answers(lake, tmp_path, capsys):
         cli.main(["--lake", lake.root, *arguments])
         return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
-    pulls = [catalog_file(0, [json_card("c1", 5), json_card("c2", 7, name="Golem")]), catalog_file(7, [json_card("c1", 6)])]
+    pulls = [
+        catalog_file(0, [json_card("c1", 5), json_card("c2", 7, name="Golem")]),
+        catalog_file(7, [json_card("c1", 6)]),
+    ]
     crawls = [listing_file("c1", 3, [json_item("a", value="4")]), listing_file("c1", 10, [json_item("b", value="8")])]
     run("run-catalog", land(tmp_path / "catalog", pulls[:1]))
     run("run-listings", land(tmp_path / "market", crawls[:1]))

@@ -110,7 +110,8 @@ def test_only_one_strict_json_value_is_a_document(spark):
 
 def test_scratch_space_is_the_shared_folder_or_an_error():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch.shared_folder(cluster({scratch.CHECKPOINT_SETTING: "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):

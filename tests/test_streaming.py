@@ -119,6 +119,16 @@ def test_fetch_recoveries(lake, feeder):
     assert_matches_sql(recoveries, "stream_fetch_recovery", feeder.folder)
 
 
+def test_fetch_health_keeps_its_counts_across_batches(lake, feeder):
+    feeder.deliver(tables.CATALOG_FETCHES, [fetch(1, 1, 429, 10), fetch(2, 1, 200, 3600)])
+    feeder.run(fetches.follow_fetch_health, tables.CATALOG_FETCHES)
+    feeder.deliver(tables.CATALOG_FETCHES, [fetch(1, 1, 429, 10), fetch(3, 2, None, 3599)])
+    with stopped_after_writing(fetches.FETCH_HEALTH):
+        feeder.run(fetches.follow_fetch_health, tables.CATALOG_FETCHES)
+    feeder.run(fetches.follow_fetch_health, tables.CATALOG_FETCHES)
+    assert_rows(lake.read(fetches.FETCH_HEALTH).drop("request_month"), [(day(0), 0, 2, 2, 1), (day(0), 1, 1, 0, 0)])
+
+
 def test_late_row_withdraws_the_only_alert_of_a_day(lake, feeder):
     for rows, alerts in [([listing("a", 0, "100"), listing("a", 7, "89")], 1), ([listing("a", 3, "95")], 0)]:
         feeder.deliver(tables.RAW_LISTINGS, rows)
