@@ -18,11 +18,14 @@ from cardlake.plans.ingestion import archive, requests
 from cardlake.plans.listings import chain as listing_chain
 from cardlake.plans.listings import snapshots, summary
 from cardlake.plans.listings import staging as listing_staging
+from cardlake.plans.listings.files import files_of_crawl
 from cardlake.plans.serving import detail, listings, search, views
 from cardlake.plans.serving.limits import DEFAULT_LIMIT
 from cardlake.session import build_session
 from cardlake.sources.lake import Lake
-from cardlake.sources.landed import read_landing_folder
+from cardlake.sources.landed import read_landing_folder, stream_landing_folder
+from cardlake.streaming.catalog import follow_price_history
+from cardlake.streaming.listings import follow_listing_files
 from cardlake.tables import (
     CARD_MASTER,
     MARKET_SNAPSHOT,
@@ -34,14 +37,30 @@ from cardlake.tables import (
 )
 
 
-def run_catalog(lake: Lake, landing: str, size: int = leaderboard.LEADERBOARD_SIZE) -> None:
+def run_catalog(
+    lake: Lake, landing: str, ingestion_date: dt.date | None = None, size: int = leaderboard.LEADERBOARD_SIZE
+) -> None:
     """Run all catalogue stages, from landed files to the leaderboard."""
-    catalog_chain.run_catalog_chain(lake, read_landing_folder(lake.spark, landing), size)
+    catalog_chain.run_catalog_chain(lake, read_landing_folder(lake.spark, landing), ingestion_date, size)
 
 
-def run_listings(lake: Lake, landing: str) -> None:
+def run_listings(
+    lake: Lake, landing: str, price_date: dt.date | None = None, ingestion_date: dt.date | None = None
+) -> None:
     """Run all marketplace stages, from landed files to the card summary."""
-    listing_chain.run_listing_chain(lake, read_landing_folder(lake.spark, landing))
+    files = files_of_crawl(read_landing_folder(lake.spark, landing), price_date, ingestion_date)
+    listing_chain.run_listing_chain(lake, files)
+
+
+def follow_catalog(lake: Lake, landing: str, every: str | None = None) -> None:
+    """Upsert the prices of catalogue files not seen before into the history."""
+    follow_price_history(lake, stream_landing_folder(lake.spark, landing), every).awaitTermination()
+
+
+def follow_listings(lake: Lake, landing: str, every: str | None = None) -> None:
+    """Stage the marketplace files not seen before."""
+    files = stream_landing_folder(lake.spark, landing)
+    follow_listing_files(lake, files, lake.read(CARD_MASTER), every).awaitTermination()
 
 
 def archive_catalog(lake: Lake, landing: str) -> None:
@@ -129,6 +148,8 @@ def describe(lake: Lake) -> DataFrame:
 COMMANDS = (
     run_catalog,
     run_listings,
+    follow_catalog,
+    follow_listings,
     archive_catalog,
     stage_catalog,
     publish_dimensions,
@@ -154,6 +175,7 @@ PARAMETERS = {
     "ingestion_date": {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "keep": {"choices": ("earliest", "latest"), "help": "which staged pull counts"},
     "sort_order": {"choices": (listings.CHEAPEST_FIRST, listings.DEAREST_FIRST)},
+    "every": {"help": "keep running and look for files this often, as in '5 minutes'"},
     "currency": {"help": "the only currency to count"},
     "size": {"type": int, "help": "cards per leaderboard"},
     "top_n": {"type": int, "help": "number of ranks"},

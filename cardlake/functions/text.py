@@ -38,8 +38,14 @@ def has_phrase(normalized: Column, phrase: Column) -> Column:
     return F.concat(space, normalized, space).contains(F.concat(space, phrase, space))
 
 
-def phrases(word_list: Column, length: Column) -> Column:
-    """Every run of ``length`` consecutive words, in order; null if there are too few words."""
-    count = F.size(word_list) - length + 1
-    starts = F.when(count > 0, F.sequence(F.lit(1), count))
-    return F.transform(starts, lambda start: F.array_join(F.slice(word_list, start, length), " "))
+def phrases_like(normalized: Column, model: Column) -> Column:
+    """Every run of as many consecutive words as ``model`` has, in order; null if there are too few."""
+
+    def runs(text: Column) -> Column:
+        count = F.size(text["words"]) - text["length"] + 1
+        starts = F.when(count > 0, F.sequence(F.lit(1), count))
+        return F.transform(starts, lambda start: F.array_join(F.slice(text["words"], start, text["length"]), " "))
+
+    # As the argument of a function the text is split once, not again for every run.
+    split = F.struct(words(normalized).alias("words"), F.size(words(model)).alias("length"))
+    return F.get(F.transform(F.array(split), runs), 0)

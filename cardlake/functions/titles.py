@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 from functools import cache
 
 from pyspark.sql import Column
@@ -43,6 +44,7 @@ FOIL_COLOURS = ("gold", "silver", "orange", "blue", "red", "green", "pink", "pur
 CONFIDENCES = ("reject", "low", "medium", "high")
 TRUSTED_CONFIDENCES = ("medium", "high")
 
+_COMMON_FRAGMENTS = ("foil", "fan", "case", "print")
 _CARD_NUMBER = rf"[^{WORD_CHARACTERS}](\p{{Nd}}{{1,3}}/\p{{Nd}}{{1,3}})(?![{WORD_CHARACTERS}])"
 _GRADE = r" psa ?(\p{Nd}{1,2})(?: |\z)"
 _COLOURED_FOIL = rf" (?:{'|'.join(FOIL_COLOURS)}) ?foil(?: |\z)"
@@ -97,8 +99,13 @@ def has_coloured_foil(normalized: Column) -> Column:
 
 def is_non_card(normalized: Column) -> Column:
     """Whether a normalized title advertises a fake or merchandise."""
-    # Separate substring tests run on the UTF-8 bytes, about three times as fast as one alternation.
-    return any_of(map(normalized.contains, NON_CARD_KEYWORDS)) | has_coloured_foil(normalized)
+    # Substring tests run on the UTF-8 bytes, several times as fast as one regex of all keywords.
+    # Keywords with a common fragment are looked for only in the few titles that hold it.
+    families = defaultdict(list)
+    for keyword in NON_CARD_KEYWORDS:
+        families[next((part for part in _COMMON_FRAGMENTS if part in keyword), keyword)].append(keyword)
+    found = (normalized.contains(part) & any_of(map(normalized.contains, family)) for part, family in families.items())
+    return any_of(found) | has_coloured_foil(normalized)
 
 
 def match_confidence(name_match: Column, number_match: Column, set_match: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.errors import MissingDataError
-from cardlake.functions.text import has_phrase, phrases, words
+from cardlake.functions.text import has_phrase, phrases_like, words
 from cardlake.operators.execution import run_together
 from cardlake.operators.joins import join_dimension
 from cardlake.plans.listings.titles import distinct_titles, rate_titles
@@ -94,7 +94,7 @@ def score_titles(model: PipelineModel, rated: DataFrame) -> DataFrame:
 def _clues() -> Column:
     """What a rated title shows, as a list of labels and words."""
     normalized, name = F.col("title_normalized"), F.col("base_name")
-    near_name = F.exists(phrases(words(normalized), F.size(words(name))), lambda p: F.levenshtein(p, name, 2) >= 0)
+    near_name = F.exists(phrases_like(normalized, name), lambda phrase: F.levenshtein(phrase, name) <= 2)
     name_clue = (
         F.when(has_phrase(normalized, name), "name:whole")
         .when(F.col("name_match"), "name:inside")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.text import has_phrase, words
+from cardlake.operators.execution import with_columns_once
 from cardlake.operators.joins import join_dimension
 from cardlake.operators.ranking import top_k_per_group
 
@@ -41,7 +42,7 @@ def first_matches(
     index = texts.withColumn("_gram", F.explode(_grams(F.col(text)))).unionByName(
         by_length.select(*texts.columns, F.lit("").alias("_gram"))
     )
-    found = join_dimension(index, probes, ["_gram"], where=contains_pattern(F.col(text), F.col(pattern)))
+    found = _look_up(index, probes, ["_gram"], contains_pattern(F.col(text), F.col(pattern)))
     return top_k_per_group(found, [pattern], order, k).select(pattern, *texts.columns)
 
 
@@ -55,7 +56,17 @@ def join_on_phrase(
     text_words = texts.withColumn("_word", F.explode(F.array_distinct(words(F.col(text)))))
     anchored = phrases.withColumn("_word", _longest(words(F.col(phrase))))
     holds_phrase = has_phrase(F.col(text), F.col(phrase))
-    return join_dimension(text_words, anchored, [*keys, "_word"], where=holds_phrase).drop("_word")
+    return _look_up(text_words, anchored, [*keys, "_word"], holds_phrase).drop("_word")
+
+
+def _look_up(index: DataFrame, probes: DataFrame, keys: Sequence[str], where: Column) -> DataFrame:
+    """An inner join that never broadcasts ``index``.
+
+    Spark estimates an exploded table at its size before exploding, and may take a huge index for
+    a small one. It can't broadcast the left side of an outer join, nor see that this one is inner.
+    """
+    joined = join_dimension(index, probes.withColumn("_probe", F.lit(True)), keys, "left", where)
+    return with_columns_once(joined, _is_hit=F.isnotnull("_probe")).where("_is_hit").drop("_probe", "_is_hit")
 
 
 def _longest(parts: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +27,17 @@ def import_staged_pulls(lake: Lake, staged_cards: DataFrame, staged_prices: Data
     )
 
 
-def run_catalog_chain(lake: Lake, files: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
-    """Stage ``files``, refresh the dimensions, extend the history and rank the new price dates.
+def run_catalog_chain(
+    lake: Lake, files: DataFrame, ingestion_date: dt.date | None = None, size: int = LEADERBOARD_SIZE
+) -> DataFrame:
+    """Stage the files of one date or all, refresh the dimensions, extend the history and rank the new dates.
 
     Returns the new leaderboards with each card's name, set, number and count of history rows.
     Every stage is safe to repeat, so a stopped run is simply started again.
     """
-    staged = {(day,) for day in stage_catalog(lake, files).dates}
+    staged = {(day,) for day in stage_catalog(lake, files, ingestion_date=ingestion_date).dates}
     new_pulls = staged.intersection(lake.partitions(STAGED_PRICES, FILES_LOAD))
+    # Older pulls are appended too until one run has seen that through, as after an import.
     settled = set(lake.partitions(PRICE_HISTORY)) if lake.has_completed_append(PRICE_HISTORY) else set()
     pending = new_pulls | (set(lake.partitions(STAGED_PRICES)) - settled)
 

@@ -14,6 +14,10 @@ from cardlake.tables import Table
 
 SEARCH = ("card_id", "price_date", "ingestion_date")
 
+# The line that sums up a search in the crawl's log, with and without valid prices.
+PRICED_LINE = "Listings: %d | min: $%.2f | max: $%.2f"
+UNPRICED_LINE = "Listings: 0 | no valid prices"
+
 _ITEMS_DDL = "array<struct<itemId string, title string, price struct<value string, currency string>>>"
 
 # One JSON line per search. itemPages holds the page that each item came from.
@@ -129,8 +133,8 @@ def report_searches(pages: DataFrame, paging: Paging = Paging()) -> DataFrame:
 
 def report_lines(report: DataFrame) -> DataFrame:
     """A line of text for each passed search, with its priced count and price range."""
-    priced = F.format_string("Listings: %d | min: $%.2f | max: $%.2f", "priced_count", "min_price", "max_price")
-    line = F.when(F.col("priced_count") > 0, priced).otherwise("Listings: 0 | no valid prices")
+    priced = F.format_string(PRICED_LINE, "priced_count", "min_price", "max_price")
+    line = F.when(F.col("priced_count") > 0, priced).otherwise(UNPRICED_LINE)
     return report.where("passed").select(*SEARCH, line.alias("line"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,13 @@ def with_place(files: DataFrame) -> DataFrame:
     return files.withColumns(place).withColumns({name: F.when(is_placed, F.col(name)) for name in place})
 
 
+def files_of_crawl(files: DataFrame, price_date: dt.date | None, ingestion_date: dt.date | None) -> DataFrame:
+    """The files placed under the given dates. A date that isn't given rules nothing out."""
+    wanted = {"price_date": price_date, "ingestion_date": ingestion_date}
+    is_wanted = all_of(F.col(name) == day for name, day in wanted.items() if day is not None)
+    return with_place(files).where(is_wanted).select(*files.columns)
+
+
 def parse_files(files: DataFrame, cards: DataFrame) -> DataFrame:
     """One row per landed file: its place, ``status``, ``item_count`` and ``items``.
 

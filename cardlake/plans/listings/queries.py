@@ -84,8 +84,8 @@ def title_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged listings of all landed marketplace files."""
     lake = Lake.scratch(spark)
-    files = input_listing_files(spark, data_dir)
-    staging.stage_listing_files(lake, files, input_match_cards(spark, data_dir))
+    cards = materialize(input_match_cards(spark, data_dir))
+    staging.stage_listing_files(lake, input_listing_files(spark, data_dir), cards)
     return lake.read(STAGED_LISTINGS)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardlake.errors import MissingDataError
 from cardlake.functions.parsing import parse_code, parse_price
 from cardlake.operators.execution import cached, run_together
-from cardlake.plans.listings.files import UNREADABLE, parse_files, unpack_listings, with_place
+from cardlake.plans.listings.files import UNREADABLE, files_of_crawl, parse_files, unpack_listings
 from cardlake.plans.listings.titles import rate_titles
 from cardlake.sources.lake import Lake, partitions_of
 from cardlake.tables import FILES_LOAD, STAGED_LISTINGS, Table
@@ -75,11 +75,10 @@ def stage_listing_files(
 
     A rerun replaces its crawls and keeps the others.
     """
-    for name, wanted in {"price_date": price_date, "ingestion_date": ingestion_date}.items():
-        if wanted is not None:
-            files = with_place(files).where(F.col(name) == wanted).select(*files.columns)
+    files = files_of_crawl(files, price_date, ingestion_date)
     if files.isEmpty():
-        raise MissingDataError(f"no marketplace files for {price_date=}, {ingestion_date=}")
+        folder = f"price_date={price_date or '*'}/ingestion_date={ingestion_date or '*'}"
+        raise MissingDataError(f"no marketplace files under {folder}")
     return load_listing_files(lake, files, cards, FILES_LOAD)
 
 

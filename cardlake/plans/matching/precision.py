@@ -10,8 +10,8 @@ from cardlake.plans.listings.titles import with_outcome
 
 def rule_precision(reviews: DataFrame, cards: DataFrame) -> DataFrame:
     """Per outcome of the rules: its decided reviews, and how many of them found a true match."""
-    judged = with_outcome(reviews.where(F.isnotnull("is_match")), cards)
-    counts = judged.groupBy("outcome").agg(
+    verdicts = with_outcome(reviews.where(F.isnotnull("is_match")), cards)
+    counts = verdicts.groupBy("outcome").agg(
         F.count("*").alias("review_count"), F.count_if("is_match").alias("match_count")
     )
     return counts.withColumn("match_share", F.col("match_count") / F.col("review_count"))

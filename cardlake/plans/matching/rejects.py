@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.text import phrases, words
+from cardlake.functions.text import phrases_like, words
 from cardlake.functions.titles import match_confidence
 from cardlake.operators.execution import with_columns_once
 from cardlake.operators.joins import join_dimension
@@ -51,7 +51,7 @@ def rescue_misspelled(rated: DataFrame, max_edits: int = 2, min_name_length: int
         distance = F.levenshtein(phrase, name).alias("edit_distance")
         return F.struct(distance, index.alias("index"), phrase.alias("matched_phrase"))
 
-    candidates = phrases(words(F.col("title_normalized")), F.size(words(name)))
+    candidates = phrases_like(F.col("title_normalized"), name)
     closest = with_columns_once(near_misses, best=F.array_min(F.transform(candidates, measured)))
     confidence = match_confidence(F.lit(True), F.col("number_match"), F.col("set_match"))
     return closest.where(F.col("best.edit_distance") <= max_edits).select(

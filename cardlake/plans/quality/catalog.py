@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.operators.validation import null_report
-from cardlake.plans.catalog.files import CARD_FIELDS, inspect_files, parse_files
+from cardlake.plans.catalog.files import CARD_FIELDS, inspect_files
 from cardlake.plans.catalog.staging import CARDS, PRICES
 
 
-def report_nulls(files: DataFrame) -> DataFrame:
-    """Per staging table, pull and column: the nulls in freshly flattened rows, before quarantine."""
-    parsed = parse_files(files)
+def report_nulls(parsed: DataFrame) -> DataFrame:
+    """Per staging table, pull and column: the nulls in the rows of parsed files, before quarantine."""
     cards, prices = (
         null_report(feed.flatten(parsed), feed.table, ["ingestion_date"]).select(
             F.lit(name).alias("table_name"), "*"

@@ -9,7 +9,7 @@ WITH split AS (
         priced IS NOT NULL AND crawled IS NOT NULL AS is_good,
         coalesce(json_array_length(document, '$.itemSummaries'), 0)::BIGINT AS items
     FROM split
-), judged AS (
+), classed AS (
     SELECT *, CASE WHEN NOT ends_with(file_path, '.json') THEN 'ignored'
         WHEN NOT is_good THEN 'bad_path'
         WHEN place.name NOT IN (SELECT card_id FROM staged_cards) THEN 'unknown_card'
@@ -21,4 +21,4 @@ WITH split AS (
 )
 SELECT file_path, if(is_good, place.name, NULL) AS card_id, if(is_good, priced, NULL) AS price_date,
     if(is_good, crawled, NULL) AS ingestion_date, status, if(status IN ('ok', 'no_items'), items, NULL) AS item_count
-FROM judged
+FROM classed

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.logic import labels_that_apply
+from cardlake.functions.logic import any_of, labels_that_apply
 from cardlake.functions.titles import TRUSTED_CONFIDENCES
-from cardlake.operators.execution import cached, run_together
+from cardlake.operators.execution import run_together
 from cardlake.operators.validation import cast_to, check_columns, null_rules
 from cardlake.plans.listings.titles import OUTCOMES, with_outcome
 from cardlake.sources.lake import Lake, partitions_of
@@ -20,6 +20,8 @@ REFUSED_LISTINGS = Table(
     partition_by=STAGED_LISTINGS.partition_by,
 )
 
+RULE_ORDER = ("listing_id_null", "price_value_null", "price_value_overflow", "currency_null", "listing_url_null")
+
 
 def funnel(raw_listings: DataFrame, cards: DataFrame) -> DataFrame:
     """Per crawl: how many listings had an unknown card, were non-cards, or got each confidence."""
@@ -30,16 +32,12 @@ def funnel(raw_listings: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
-def violations() -> Column:
-    """The rules of the checked table that a staged listing breaks, in the order of its columns."""
-    price = F.col("price_value")
-    overflows = price.isNotNull() & price.try_cast(CHECKED_LISTINGS.schema["price_value"].dataType).isNull()
-    rules = {}
-    for rule, is_broken in null_rules(CHECKED_LISTINGS).items():
-        rules[rule] = is_broken
-        if rule == "price_value_null":
-            rules["price_value_overflow"] = overflows
-    return labels_that_apply(rules)
+def seller_rules() -> dict[str, Column]:
+    """The checked table's rules that sellers' data can break. Staging fills its other required columns."""
+    price, nulls = F.col("price_value"), null_rules(CHECKED_LISTINGS)
+    as_declared = price.try_cast(CHECKED_LISTINGS.schema["price_value"].dataType)
+    rules = {**nulls, "price_value_overflow": price.isNotNull() & as_declared.isNull()}
+    return {name: rules[name] for name in RULE_ORDER}
 
 
 def enforce_listing_types(lake: Lake, staged: DataFrame) -> DataFrame:
@@ -47,14 +45,13 @@ def enforce_listing_types(lake: Lake, staged: DataFrame) -> DataFrame:
 
     Returns the quarantine table. A rerun replaces the crawls in ``staged`` in both tables.
     """
-    judged = check_columns(staged, STAGED_LISTINGS).withColumn("violations", violations())
-    with cached(judged):
-        crawls = partitions_of(judged, CHECKED_LISTINGS)
-        passes = F.size("violations") == 0
-        passing, failing = cast_to(judged.where(passes), CHECKED_LISTINGS), judged.where(~passes)
-        run_together(
-            lake.spark,
-            lambda: lake.replace_partitions(CHECKED_LISTINGS, passing, covering=crawls),
-            lambda: lake.replace_partitions(REFUSED_LISTINGS, failing, covering=crawls),
-        )
+    staged, rules = check_columns(staged, STAGED_LISTINGS), seller_rules()
+    passing = cast_to(staged.where(~any_of(rules.values())), CHECKED_LISTINGS)
+    failing = staged.where(any_of(rules.values())).withColumn("violations", labels_that_apply(rules))
+    crawls = partitions_of(staged, STAGED_LISTINGS) if lake.exists(CHECKED_LISTINGS) else ()
+    run_together(
+        lake.spark,
+        lambda: lake.replace_partitions(CHECKED_LISTINGS, passing, covering=crawls),
+        lambda: lake.replace_partitions(REFUSED_LISTINGS, failing, covering=crawls),
+    )
     return lake.read(REFUSED_LISTINGS)

@@ -12,6 +12,7 @@ from cardlake.plans.listings.queries import input_listing_files, input_listings,
 from cardlake.plans.quality import catalog, keys, listings
 from cardlake.sources.inputs import read_input
 from cardlake.sources.lake import Lake
+from cardlake.sources.scratch import materialize
 from cardlake.tables import RAW_LISTINGS, SEARCH_PAGES, STAGED_CARDS, STAGED_PRICES
 
 
@@ -28,7 +29,7 @@ def listing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pull and column, whether the landed cards and prices have their required values."""
-    return catalog.report_nulls(input_catalog_files(spark, data_dir))
+    return catalog.report_nulls(materialize(catalog_files.parse_files(input_catalog_files(spark, data_dir))))
 
 
 def catalog_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.errors import MissingDataError
@@ -48,14 +48,17 @@ class Lake:
         self, table: Table, partitions: Iterable[Partition] | None = None, load: str | None = None
     ) -> DataFrame:
         """A stored table, or chosen partitions or one load of it; fails if it is missing."""
-        folder = self._required_folder(table)
-        ddl = f"{table.ddl}, {LOAD} string" if table.by_load else table.ddl
-        rows = self.spark.read.schema(ddl).format(table.format).option("mode", "FAILFAST").load(folder)
+        base = self._required_folder(table)
+        chosen = [base]
         if partitions is not None:
-            rows = rows.where(_in_partitions(table, partitions))
-        if load is not None:
-            rows = rows.where(F.col(LOAD) == load)
-        return rows.select(*table.columns)
+            # Naming their folders spares Spark from listing the files of all other partitions.
+            named = (self._partition_folder(table, partition, load) for partition in set(partitions))
+            chosen = sorted(folder for folder in named if folders.exists(self.spark, folder))
+        if not chosen:
+            return self._no_rows(table)
+        reader = self.spark.read.schema(f"{table.ddl}, {LOAD} string" if table.by_load else table.ddl)
+        rows = reader.load(chosen, table.format, basePath=base, mode="FAILFAST")
+        return (rows if load is None else rows.where(F.col(LOAD) == load)).select(*table.columns)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """A stored table, or no rows if it has never been written."""
@@ -73,13 +76,9 @@ class Lake:
 
     def partitions(self, table: Table, load: str = "*") -> list[Partition]:
         """The partitions that hold rows, in date order, from folder names alone."""
-        levels = [f"{name}=*" for name in table.partition_by] + [f"{LOAD}={load}"] * table.by_load
-        found = (
-            folder.split("/")[-len(levels) :][: len(table.partition_by)]
-            for folder in folders.matching(self.spark, "/".join([self.path(table), *levels]))
-            if folders.holds_data(self.spark, folder)
-        )
-        return list(dict.fromkeys(tuple(map(_folder_date, names)) for names in found))
+        pattern = self._partition_folder(table, ["*"] * len(table.partition_by), load)
+        filled = (folder for folder in folders.matching(self.spark, pattern) if folders.holds_data(self.spark, folder))
+        return list(dict.fromkeys(_partition_at(folder, table) for folder in filled))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the whole of an unpartitioned table, and return it as stored.
@@ -98,8 +97,9 @@ class Lake:
 
         ``covering`` names partitions that are to be replaced even if no row falls into them.
         """
-        covered = set(covering)
-        vacated = covered and covered.intersection(self.partitions(table, load or "*"))
+        vacated = set(covering)
+        if vacated:
+            vacated &= set(self.partitions(table, load or "*"))
         if vacated:
             vacated -= partitions_of(rows, table)
         writer = self._partition_writer(table, rows, load).option("partitionOverwriteMode", "dynamic")
@@ -132,9 +132,11 @@ class Lake:
             arranged, levels = arranged.withColumn(LOAD, F.lit(load)), [*levels, LOAD]
         return arranged.write.format(table.format).partitionBy(*levels)
 
-    def _partition_folder(self, table: Table, partition: Partition, load: str | None) -> str:
+    def _partition_folder(self, table: Table, partition: Iterable[dt.date | str | None], load: str | None) -> str:
         levels = [f"{name}={day or _NULL_PARTITION}" for name, day in zip(table.partition_by, partition)]
-        return "/".join([self.path(table), *levels] + [f"{LOAD}={load}"] * table.by_load)
+        if table.by_load and load is not None:
+            levels.append(f"{LOAD}={load}")
+        return "/".join([self.path(table), *levels])
 
     def _current_folder(self, table: Table) -> str | None:
         if table.partition_by:
@@ -157,13 +159,7 @@ def partitions_of(rows: DataFrame, table: Table) -> set[Partition]:
     return {tuple(row) for row in rows.select(*table.partition_by).distinct().collect()}
 
 
-def _in_partitions(table: Table, partitions: Iterable[Partition]) -> Column:
-    """A condition on partition columns alone, which Spark settles before it opens any file."""
-    days = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in table.partition_by)
-    wanted = ["/".join(str(day or "") for day in partition) for partition in partitions]
-    return F.concat_ws("/", *days).isin(wanted)
-
-
-def _folder_date(name: str) -> dt.date | None:
-    value = name.partition("=")[2]
-    return None if value == _NULL_PARTITION else dt.date.fromisoformat(value)
+def _partition_at(folder: str, table: Table) -> Partition:
+    values = dict(segment.split("=", 1) for segment in folder.split("/") if "=" in segment)
+    days = (values[name] for name in table.partition_by)
+    return tuple(None if day == _NULL_PARTITION else dt.date.fromisoformat(day) for day in days)

@@ -22,7 +22,7 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     landed = _as_landed(files, root)
     # Scans skip files of zero bytes. Their names are in the listing that Spark has already made.
-    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
+    listed = folders.listed_files(files)
     empty = (
         listed.select(_relative_path(spark, F.col("uri"), root).alias("file_path"))
         .join(landed.select("file_path"), "file_path", "left_anti")

@@ -14,6 +14,8 @@ from cardlake.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RUN_FOLDER = f"cardlake-{uuid.uuid4().hex}"
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -33,7 +35,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/cardlake-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{uuid.uuid4().hex}"
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the scratch data that this process has written. Results that read it become invalid."""
+    system, location = folders.locate(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
+    system.delete(location, True)
 
 
 @contextmanager

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardlake.operators.execution import cached, run_together, spread
+from cardlake.operators.execution import cached, spread
 from cardlake.operators.ranking import first_per_key
 from cardlake.plans.catalog.dimensions import with_variant_id
 from cardlake.plans.catalog.files import parse_files
@@ -35,11 +35,8 @@ def follow_price_history(lake: Lake, files: DataFrame, every: str | None = None)
     def handle(batch: MicroBatch) -> None:
         with cached(parse_files(spread(batch.rows, "file_path"))) as parsed:
             quotes = with_variant_id(as_quotes(PRICES.accepted(parsed))).select(*PRICE_HISTORY.columns)
-            run_together(
-                batch.lake.spark,
-                lambda: batch.merge(PRICE_HISTORY, quotes, best_quotes),
-                lambda: batch.add(PRICES.quarantine, PRICES.refused(parsed)),
-            )
+            batch.merge(PRICE_HISTORY, quotes, best_quotes)
+            batch.add(PRICES.quarantine, PRICES.refused(parsed))
 
     return start(files.select("file_path", "payload"), lake, "price_history", handle, every)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardlake.plans.listings.queries import input_match_cards
 from cardlake.sources.inputs import stream_input
 from cardlake.sources.lake import Lake
+from cardlake.sources.scratch import materialize
 from cardlake.streaming import catalog, fetches, lifecycle, listings
 from cardlake.tables import (
     CATALOG_FETCHES,
@@ -26,7 +27,7 @@ log = logging.getLogger(__name__)
 def stream_listing_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged listings after every landed marketplace file has been streamed in."""
     lake, files = Lake.scratch(spark), stream_input(spark, data_dir, LISTING_FILES)
-    listings.follow_listing_files(lake, files, input_match_cards(spark, data_dir)).awaitTermination()
+    listings.follow_listing_files(lake, files, materialize(input_match_cards(spark, data_dir))).awaitTermination()
     return lake.read_or_empty(STAGED_LISTINGS)
 
 

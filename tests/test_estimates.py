@@ -56,12 +56,12 @@ def test_classifier_does_well_on_reviews_that_it_never_saw(spark, lake, small_ta
     stored = match_classifier.load_classifier(lake)
     scores = match_classifier.score_titles(stored, input_rated_titles(spark, small_tables))
     held_out = reviews.where("review_id % 5 = 0 AND is_match IS NOT NULL").fillna({"title": ""})
-    judged = held_out.join(scores, ["card_id", "title"]).toPandas()
-    matches, others = (judged.match_probability[judged.is_match == verdict].to_numpy() for verdict in (True, False))
+    verdicts = held_out.join(scores, ["card_id", "title"]).toPandas()
+    matches, others = (verdicts.match_probability[verdicts.is_match == verdict].to_numpy() for verdict in (True, False))
     area = (np.sign(matches[:, None] - others).mean() + 1) / 2
-    accuracy = (judged.predicted_match == judged.is_match).mean()
+    accuracy = (verdicts.predicted_match == verdicts.is_match).mean()
     assert area >= 0.9 and accuracy >= 0.87
-    assert (quality.reviews, quality.area_under_roc, quality.accuracy) == pytest.approx((len(judged), area, accuracy))
+    assert (quality.reviews, quality.area_under_roc, quality.accuracy) == pytest.approx((len(verdicts), area, accuracy))
 
     flipped = reviews.withColumn("is_match", F.col("is_match") != (F.col("review_id") % 5 == 0))
     retrained, _ = match_classifier.train_classifier(lake, flipped, raw, cards)

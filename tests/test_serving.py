@@ -8,7 +8,7 @@ import pytest
 
 from cardlake import cli
 from cardlake.plans.serving import detail, listings, search
-from cardlake.tables import CARD_MASTER, MARKET_SNAPSHOT, MARKET_SUMMARY, PRICE_HISTORY
+from cardlake.tables import CARD_MASTER, MARKET_SNAPSHOT, MARKET_SUMMARY, PRICE_HISTORY, STAGED_LISTINGS
 from tests.building import card, catalog_file, day, frame, json_card, json_item, land, listing_file
 
 
@@ -86,3 +86,14 @@ def test_command_line_from_landed_files_to_answers(lake, tmp_path, capsys):
     (record,) = run("card-detail", "c1")
     assert record["latest_price"] == {"price_date": str(day(7)), "market_price": 6}
     assert record["market"]["median_price"] == 6
+
+
+def test_command_line_follows_landing_folders(spark, lake, tmp_path):
+    lake.replace(CARD_MASTER, frame(spark, CARD_MASTER, [card("c1")]))
+    landings = {
+        "follow-catalog": land(tmp_path / "catalog", [catalog_file(0, [json_card("c1")])]),
+        "follow-listings": land(tmp_path / "market", [listing_file("c1", 0, [json_item("a")])]),
+    }
+    for command, landing in 2 * list(landings.items()):
+        cli.main(["--lake", lake.root, command, landing])
+    assert [lake.read(table).count() for table in (PRICE_HISTORY, STAGED_LISTINGS)] == [1, 1]

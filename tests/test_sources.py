@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,7 +14,7 @@ from cardlake.errors import DataQualityError, MissingDataError, SchemaError
 from cardlake.operators.validation import check_columns, validate
 from cardlake.sources import scratch
 from cardlake.sources.inputs import read_input
-from cardlake.sources.landed import read_landing_folder, with_document
+from cardlake.sources.landed import element_count, read_landing_folder, with_document
 from cardlake.tables import STAGED_CARDS, Table
 from tests.building import day, land, landed, rows_of
 from tests.comparing import assert_rows
@@ -122,3 +123,17 @@ def test_working_folder_is_gone_after_use(spark):
     with scratch.working_folder(spark) as folder:
         assert scratch.materialize(spark.range(3), folder).count() == 3
     assert not Path(folder.removeprefix("file:")).exists()
+
+
+def test_releasing_scratch_space_spares_everything_else(spark):
+    neighbour = Path(scratch.shared_folder(spark).removeprefix("file:"), "another job")
+    neighbour.mkdir()
+    (written,) = scratch.materialize(spark.range(3).coalesce(1)).inputFiles()
+    scratch.release_scratch(spark)
+    assert neighbour.exists() and not Path(written.removeprefix("file:")).exists()
+
+
+def test_large_file_is_parsed_whole(spark):
+    element = json.dumps({"id": "x" * 100})
+    payload = F.concat(F.lit("["), F.repeat(F.lit(element + ","), 249_999), F.lit(element + "]"))
+    assert_rows(with_document(spark.range(1).select(payload.alias("payload"))).select(element_count("$")), [(250_000,)])
