@@ -38,7 +38,7 @@ def holds_data(spark: SparkSession, folder: str) -> bool:
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``uri`` of each file that Spark has listed for a scan. The names stay in the JVM."""
     spark = scan.sparkSession
-    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     names = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(names.toDF(), spark).toDF("uri")
 
