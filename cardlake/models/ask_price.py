@@ -52,11 +52,12 @@ def train_ask_model(lake: Lake, asks: DataFrame, quotes: DataFrame) -> DataFrame
     unexplained = _median(F.col("log_ask") - F.zeroifnull("anchor") - F.zeroifnull("quality_effect"))
     correction = unexplained * F.when(F.count("anchor") > 0, _trust()).otherwise(1.0)
     corrections = join_dimension(anchored, qualities, ["quality"]).groupBy("card_id").agg(correction.alias("by"))
+    unseen = describe_groups(examples.withColumn("kind", F.lit("unseen_card")), ["kind"], "log_ask", {"median": 0.5})
     terms = (
         corrections.join(anchors, "card_id", "full")
         .select(F.lit("card"), "card_id", F.zeroifnull("anchor") + F.zeroifnull("by"))
         .union(qualities.select(F.lit("quality"), "quality", "quality_effect"))
-        .union(examples.select(F.lit("unseen_card"), F.lit(None), _median(F.col("log_ask"))))
+        .union(unseen.select("kind", F.lit(None), "median"))
     )
     return lake.replace(ASK_MODEL, terms.toDF(*ASK_MODEL.columns))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -116,6 +117,9 @@ class Lake:
             stored = self.read(table, partitions_of(rows, table)).select(*table.key)
             rows = join_dimension(rows, stored, table.key, "left_anti")
         writer = self._partition_writer(table, rows, None).options(**folders.WRITE_SUCCESS_MARKER)
+        # Appends would otherwise share one folder of pending files, and this one would commit
+        # whatever a killed one had left there.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.save(self.path(table), mode="append")
 
     def has_completed_append(self, table: Table) -> bool:

@@ -6,7 +6,6 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +13,7 @@ from cardlake.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_RUN_FOLDER = f"cardlake-{uuid.uuid4().hex}"
-
-
-@cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    """Made on first use and removed when this process ends."""
-    return tempfile.TemporaryDirectory(prefix="cardlake-", ignore_cleanup_errors=True)
+_RUN_ID = uuid.uuid4().hex
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,17 +23,26 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _local_folder().name
+    return tempfile.gettempdir()
+
+
+def _run_folder(spark: SparkSession) -> str:
+    """This process's own folder in the shared one. Hadoop removes it when the JVM ends."""
+    folder = f"{shared_folder(spark)}/cardlake-{_RUN_ID}"
+    system, location = folders.locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
 
 
 def new_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used before, kept until this process ends."""
+    return f"{_run_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch data that this process has written. Results that read it become invalid."""
-    system, location = folders.locate(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
+    """Remove this process's scratch data early. Results that read it become invalid."""
+    system, location = folders.locate(spark, _run_folder(spark))
     system.delete(location, True)
 
 

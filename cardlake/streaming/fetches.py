@@ -18,6 +18,7 @@ from cardlake.sources.lake import Lake
 from cardlake.streaming.runner import MicroBatch, start
 from cardlake.tables import Table
 
+PAGE = ("run_id", "page_no")
 MAX_WAIT_SECONDS = 3600
 
 FETCH_LOG = Table(
@@ -34,7 +35,7 @@ FETCH_RECOVERIES = Table(
     "fetch_recoveries",
     """fetch_id bigint not null, run_id string not null, page_no int not null, http_status int,
     recovery_fetch_id bigint, wait_seconds double, request_month date not null""",
-    key=("fetch_id",),
+    key=("request_month", "fetch_id"),
     partition_by=("request_month",),
 )
 
@@ -90,35 +91,36 @@ def follow_fetch_recoveries(lake: Lake, fetches: DataFrame, every: str | None =
         }
     ).select(*FETCH_LOG.columns)
 
+    def soonest_recovery(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, FETCH_RECOVERIES.key, [F.asc_nulls_last("wait_seconds"), "recovery_fetch_id"])
+
     def handle(batch: MicroBatch) -> None:
         batch.add(FETCH_LOG, batch.rows)
         # A failure at the end of one month may be recovered at the start of the next.
-        touched = {month for (month,) in batch.lake.partitions(FETCH_LOG, batch.load)}
-        reopened = touched | {_month_after(month, -1) for month in touched}
-        consulted = reopened | {_month_after(month, 31) for month in touched}
-        paired = pair_recoveries(batch.lake.read(FETCH_LOG, [(month,) for month in consulted]))
-        batch.lake.replace_partitions(FETCH_RECOVERIES, paired.where(F.col("request_month").isin(*reopened)))
+        touched = batch.lake.partitions(FETCH_LOG, batch.load)
+        nearby = batch.lake.read(FETCH_LOG, [(near,) for (month,) in touched for near in _months_around(month)])
+        same_pages = join_dimension(nearby, batch.rows.select(*PAGE).distinct(), PAGE, "left_semi")
+        batch.merge(FETCH_RECOVERIES, pair_recoveries(same_pages), soonest_recovery)
 
     return start(log, lake, "fetch_recoveries", handle, every)
 
 
 def pair_recoveries(log: DataFrame, max_wait_seconds: int = MAX_WAIT_SECONDS) -> DataFrame:
     """Each failed fetch with the first later success for its run and page, if that came in time."""
-    page = ["run_id", "page_no"]
     # With time running backwards, the next success is the greatest one that precedes.
     fetches = log.withColumn("moment", -F.col("requested_micros"))
-    moments = fetches.groupBy(*page, "moment").agg(F.min(F.when(succeeded(), F.col("fetch_id"))).alias("id"))
+    moments = fetches.groupBy(*PAGE, "moment").agg(F.min(F.when(succeeded(), F.col("fetch_id"))).alias("id"))
     success = F.when(F.isnotnull("id"), F.struct("moment", "id"))
-    followed = with_preceding_max(moments, page, "moment", success, "next", block_size=10 * MICROS_PER_SECOND)
+    followed = with_preceding_max(moments, PAGE, "moment", success, "next", block_size=10 * MICROS_PER_SECOND)
 
     wait = (F.col("moment") - F.col("next.moment")) / MICROS_PER_SECOND
     recoveries = followed.where(wait <= max_wait_seconds).select(
-        *page, "moment", F.col("next.id").alias("recovery_fetch_id"), wait.alias("wait_seconds")
+        *PAGE, "moment", F.col("next.id").alias("recovery_fetch_id"), wait.alias("wait_seconds")
     )
     failures = fetches.where(~succeeded()).distinct()
-    return join_dimension(failures, recoveries, [*page, "moment"], "left").select(*FETCH_RECOVERIES.columns)
+    return join_dimension(failures, recoveries, [*PAGE, "moment"], "left").select(*FETCH_RECOVERIES.columns)
 
 
-def _month_after(month: dt.date, days: int) -> dt.date:
-    """The month that holds the day ``days`` after the first of ``month``."""
-    return (month + dt.timedelta(days)).replace(day=1)
+def _months_around(month: dt.date) -> list[dt.date]:
+    """The first days of the month before, of ``month`` itself and of the month after."""
+    return [(month + dt.timedelta(days)).replace(day=1) for days in (-1, 0, 31)]

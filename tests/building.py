@@ -46,6 +46,13 @@ def write_rows(path: Path, table: Table, rows: Iterable[Mapping[str, Any]]) -> N
     pq.write_table(_arrow(table, rows), path)
 
 
+def write_tables(folder: Path, tables: Mapping[Table, Iterable[Mapping[str, Any]]]) -> str:
+    """Make ``folder`` a folder of input tables."""
+    for table, rows in tables.items():
+        write_rows(folder / f"{table.name}.parquet", table, rows)
+    return str(folder)
+
+
 def land(root: Path, files: Iterable[Mapping[str, Any]]) -> str:
     """Write landed-file rows as real files under ``root``."""
     for file in files:

@@ -7,14 +7,17 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cardlake import Lake, build_session
+from cardlake.session import LOCAL_JVM_OPTIONS
 from cardlake.sources.scratch import CHECKPOINT_SETTING
+from tests import awkward_rows
+from tests.building import write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
 # The tables are tiny, so the JVM's optimizing compiler would cost more time than it saves.
 SETTINGS = {
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": " ".join(["-XX:TieredStopAtLevel=1", *LOCAL_JVM_OPTIONS]),
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.artifact.isolation.enabled": "false",
 }
@@ -39,6 +42,16 @@ def small_tables() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows.TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_rows.TABLES, ()))
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

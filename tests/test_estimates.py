@@ -15,9 +15,10 @@ from cardlake.plans.asks import queries as asks
 from cardlake.plans.asks import sketches
 from cardlake.plans.catalog.history import as_quotes
 from cardlake.plans.listings.queries import input_match_cards, input_rated_titles
+from cardlake.plans.listings.titles import rate_titles
 from cardlake.sources.inputs import read_input
-from cardlake.tables import MATCH_REVIEWS, RAW_LISTINGS, STAGED_PRICES
-from tests.building import day, frame, price, rows_of
+from cardlake.tables import CARD_MASTER, MATCH_REVIEWS, RAW_LISTINGS, STAGED_PRICES
+from tests.building import card, day, frame, listing, price, rows_of
 from tests.comparing import assert_rows, connect
 
 ASKS_DDL = """card_id string, listing_id string, ingestion_date date, ask double, grade_value int,
@@ -25,8 +26,16 @@ ASKS_DDL = """card_id string, listing_id string, ingestion_date date, ask double
 
 
 @pytest.fixture
-def select(small_tables):
-    with connect(small_tables) as connection:
+def data_dir(request):
+    return request.getfixturevalue(getattr(request, "param", "small_tables"))
+
+
+also_on_awkward_rows = pytest.mark.parametrize("data_dir", ["small_tables", "awkward_tables"], indirect=True)
+
+
+@pytest.fixture
+def select(data_dir):
+    with connect(data_dir) as connection:
         yield lambda sql: connection.execute(sql).df()
 
 
@@ -36,25 +45,25 @@ def log_error(guess, actual):
 
 def test_grade_values_agree_with_full_least_squares(spark):
     chance, cards, grades = random.Random(2), list("abcdefgh"), [0, 9, 10, 99]
-    fitted = [(card, None, 1.0) for card in cards] + [("a", 9, 1e8)]
+    fitted = [(card_id, None, 1.0) for card_id in cards] + [("a", 9, 1e8)]
     fitted += [(chance.choice(cards), chance.choice([None, *grades]), chance.lognormvariate(3, 2)) for _ in range(150)]
-    design = [[card == c for c in cards] + [grade == g for g in grades] for card, grade, _ in fitted]
+    design = [[card_id == c for c in cards] + [grade == g for g in grades] for card_id, grade, _ in fitted]
     solution = np.linalg.lstsq(np.array(design, float), np.log([ask for *_, ask in fitted]), rcond=None)[0]
     value = dict(zip([*cards, *grades], np.exp(solution).tolist())) | {None: 1.0}
 
-    rows = [(card, "x", day(0), ask, grade, "", True) for card, grade, ask in [*fitted, ("graded only", 9, 5.0)]]
+    rows = [(card_id, "x", day(0), ask, grade, "", True) for card_id, grade, ask in [*fitted, ("graded only", 9, 5.0)]]
     found = grade_values.fit_grade_values(rows_of(spark, ASKS_DDL, [*rows, ("a", "x", day(0), 7.0, 3, "", False)]))
     expected = {(c, "UNGRADED" if g is None else f"PSA_{g}", value[c], value[g]) for c, g, _ in fitted}
     assert_rows(found.drop("listing_count"), expected)
 
 
-def test_classifier_does_well_on_reviews_that_it_never_saw(spark, lake, small_tables):
-    reviews, raw = (read_input(spark, small_tables, table) for table in (MATCH_REVIEWS, RAW_LISTINGS))
-    cards = input_match_cards(spark, small_tables)
+def test_classifier_does_well_on_reviews_that_it_never_saw(spark, lake, data_dir):
+    reviews, raw = (read_input(spark, data_dir, table) for table in (MATCH_REVIEWS, RAW_LISTINGS))
+    cards = input_match_cards(spark, data_dir)
     model, quality = match_classifier.train_classifier(lake, reviews, raw, cards)
 
     stored = match_classifier.load_classifier(lake)
-    scores = match_classifier.score_titles(stored, input_rated_titles(spark, small_tables))
+    scores = match_classifier.score_titles(stored, input_rated_titles(spark, data_dir))
     held_out = reviews.where("review_id % 5 = 0 AND is_match IS NOT NULL").fillna({"title": ""})
     verdicts = held_out.join(scores, ["card_id", "title"]).toPandas()
     matches, others = (verdicts.match_probability[verdicts.is_match == verdict].to_numpy() for verdict in (True, False))
@@ -68,8 +77,24 @@ def test_classifier_does_well_on_reviews_that_it_never_saw(spark, lake, small_ta
     assert np.allclose(retrained.stages[-1].coefficients.toArray(), model.stages[-1].coefficients.toArray(), atol=1e-6)
 
 
-def test_ask_model_beats_the_median_ask_on_new_listings(spark, small_tables, select):
-    predicted = queries.ask_price_model(spark, small_tables).toPandas()
+def test_classifier_learns_a_word_that_the_rules_do_not_know(spark, lake):
+    verdicts = [("Emberwing 4/102", True), ("Emberwing 4/102 keychain", False), (None, False)] * 7
+    verdicts += [("Emberwing 4/102", False), ("Emberwing 4/102 keychain", None), *[("unlisted keychain", True)] * 50]
+    reviews = [
+        {"review_id": n, "card_id": "c1", "title": title, "is_match": is_match}
+        for n, (title, is_match) in enumerate(verdicts)
+    ]
+    expected = {"Emberwing 4/102": True, "Emberwing 4/102 keychain": False, "": False}
+    expected |= {"4/102 EMBERWING 😀 mint": True, "KEYCHAIN! Emberwing 4/102 mint": False}
+    raw = frame(spark, RAW_LISTINGS, [listing("x", title=title or None) for title in expected])
+    cards = frame(spark, CARD_MASTER, [card("c1", card_number="4/102")])
+    model, _ = match_classifier.train_classifier(lake, frame(spark, MATCH_REVIEWS, reviews), raw, cards)
+    scores = match_classifier.score_titles(model, rate_titles(raw, cards))
+    assert_rows(scores.select("title", "predicted_match"), expected.items())
+
+
+def test_ask_model_beats_the_median_ask_on_new_listings(spark, data_dir, select):
+    predicted = queries.ask_price_model(spark, data_dir).toPandas()
     all_asks = select(load_sql("daily_asks"))
     known = all_asks[all_asks.ingestion_date <= all_asks.ingestion_date.max() - pd.Timedelta(days=7)]
     new = all_asks[~all_asks.listing_id.isin(known.listing_id)].sort_values("ingestion_date")
@@ -92,8 +117,8 @@ def test_ask_model_ignores_the_last_week_and_copes_with_the_unseen(spark, lake):
         assert_rows(predictions(recent_price), [(11.0,)] * 4)
 
 
-def test_forecast_beats_the_last_price(spark, small_tables, select):
-    found = queries.price_forecast(spark, small_tables)
+def test_forecast_beats_the_last_price(spark, data_dir, select):
+    found = queries.price_forecast(spark, data_dir)
     expected = select(
         f"""SELECT card_id, price_type, arg_max(market_price, price_date) FILTER (price_date < target) AS last_price,
             max(market_price) FILTER (price_date = target) AS actual_price
@@ -113,8 +138,8 @@ def test_forecast_follows_a_trend_and_ignores_spikes_and_the_target_day(spark):
     assert_rows(found.select("card_id", "predicted_price"), [("rising", 1.1**8), ("spiked", 4.0), ("once", 3.0)])
 
 
-def test_trend_clusters_are_tight_and_their_distances_true(spark, small_tables, select):
-    found = queries.price_trend_clusters(spark, small_tables).toPandas().set_index("card_id").sort_index()
+def test_trend_clusters_are_tight_and_their_distances_true(spark, data_dir, select):
+    found = queries.price_trend_clusters(spark, data_dir).toPandas().set_index("card_id").sort_index()
     quotes = select("SELECT * FROM staged_prices WHERE market > 0")
     prices = quotes.pivot_table("market", "card_id", "ingestion_date", "max")
     prices = prices[2 * prices.count(axis=1) >= prices.shape[1]]
@@ -132,14 +157,15 @@ def test_equal_shapes_at_different_levels_form_one_cluster(spark):
     assert_rows(found.select("cluster_id", "squared_distance"), [(0, 0.0)] * 3)
 
 
-def test_estimated_quantiles_are_close_in_rank(spark, small_tables, select):
+@also_on_awkward_rows
+def test_estimated_quantiles_are_close_in_rank(spark, data_dir, select):
     rows = select(
         f"""SELECT card_id AS card, set_id AS "set", '' AS "all", price_value
         FROM ({load_sql("snapshot_history")}) JOIN ({load_sql("card_master")}) USING (card_id)
         WHERE currency = 'USD' AND price_value IS NOT NULL"""
     )
     groups = {(level, key): group.price_value for level in ("card", "set", "all") for key, group in rows.groupby(level)}
-    found = asks.approx_market_quantiles(spark, small_tables).collect()
+    found = asks.approx_market_quantiles(spark, data_dir).collect()
     assert sorted(row[:3] for row in found) == sorted((*key, len(prices)) for key, prices in groups.items())
     for row in found:
         prices = groups[row[:2]]
@@ -148,6 +174,20 @@ def test_estimated_quantiles_are_close_in_rank(spark, small_tables, select):
             assert (prices <= row[name]).sum() >= (share - 0.002) * len(prices) - 1
 
 
+@also_on_awkward_rows
+def test_estimated_distinct_listings_are_close(spark, data_dir, select):
+    rows = select(
+        f"""SELECT set_id, price_date, listing_id FROM raw_listings JOIN ({load_sql("card_master")}) USING (card_id)
+        WHERE listing_id IS NOT NULL"""
+    )
+    expected = {}
+    for (set_id, week), group in rows.groupby(["set_id", "price_date"]):
+        so_far = rows.listing_id[(rows.set_id == set_id) & (rows.price_date <= week)]
+        counts = group.listing_id.nunique(), so_far.nunique()
+        expected[set_id, week.date(), len(group)] = pytest.approx(counts, rel=0.04)
+    assert {row[:3]: row[3:] for row in asks.approx_distinct_listings(spark, data_dir).collect()} == expected
+
+
 def test_distinct_listings_are_close_for_large_and_exact_for_tiny_sets(spark):
     def week(on, first_id):
         ids = spark.range(first_id, first_id + 150_000)

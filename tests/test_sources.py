@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import tempfile
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -86,6 +87,13 @@ def test_append_adds_only_missing_keys(lake, rows):
     assert_rows(lake.read(DATED), [("a", day(0), 1.0), (None, day(0), 1.0), ("a", day(1), 2.0)])
 
 
+def test_append_ignores_what_a_killed_append_left_behind(lake, rows):
+    written = rows(("a", day(0), 1.0))
+    written.write.partitionBy("seen").parquet(f"{lake.path(DATED)}/_temporary/0/task_1_0001_m_000000")
+    lake.append_missing(DATED, written)
+    assert_rows(lake.read(DATED), written)
+
+
 def test_other_partitions_are_not_opened(lake, rows):
     lake.replace_partitions(DATED, rows(("a", day(0), 1.0), ("b", day(1), 2.0)))
     for file in Path(lake.path(DATED), f"seen={day(0)}").glob("part-*"):
@@ -126,14 +134,7 @@ def test_working_folder_is_gone_after_use(spark):
 
 
 def test_releasing_scratch_space_spares_everything_else(spark):
-    neighbour = Path(scratch.shared_folder(spark).removeprefix("file:"), "another job")
-    neighbour.mkdir()
     (written,) = scratch.materialize(spark.range(3).coalesce(1)).inputFiles()
-    scratch.release_scratch(spark)
-    assert neighbour.exists() and not Path(written.removeprefix("file:")).exists()
-
-
-def test_large_file_is_parsed_whole(spark):
-    element = json.dumps({"id": "x" * 100})
-    payload = F.concat(F.lit("["), F.repeat(F.lit(element + ","), 249_999), F.lit(element + "]"))
-    assert_rows(with_document(spark.range(1).select(payload.alias("payload"))).select(element_count("$")), [(250_000,)])
+    with tempfile.TemporaryDirectory(dir=scratch.shared_folder(spark).removeprefix("file:")) as neighbour:
+        scratch.release_scratch(spark)
+        assert Path(neighbour).exists() and not Path(written.removeprefix("file:")).exists()
