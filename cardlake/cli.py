@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.errors import MissingDataError
 from cardlake.plans.catalog import chain as catalog_chain
 from cardlake.plans.catalog import dimensions, history, leaderboard
 from cardlake.plans.catalog import staging as catalog_staging
@@ -206,7 +207,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cardlake").setLevel(logging.INFO)
     command, root = arguments.pop("command"), arguments.pop("lake")
-    result = command(Lake(build_session(), root), **arguments)
+    try:
+        result = command(Lake(build_session(), root), **arguments)
+    except (MissingDataError, ValueError) as refusal:
+        raise SystemExit(f"cardlake: {refusal}") from refusal
     if result is not None:
         for (line,) in result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect():
             print(line)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.paths import first_date_segment, is_json_file
-from cardlake.sources.landed import element_count, opens_with, with_document
+from cardlake.operators.execution import with_columns_once
+from cardlake.sources.landed import is_one_json_value, opens_with
 
-# The top-level fields of a card in the catalogue's JSON, and their types.
+# The top-level fields of a card in the catalogue's JSON, and their types. A price entry is
+# read as a variant, so that one that is no object doesn't spoil its neighbours.
 CARD_FIELDS = {
     "id": "string",
     "name": "string",
@@ -17,39 +19,37 @@ CARD_FIELDS = {
     "rarity": "string",
     "set": "struct<id string, name string, printedTotal int, releaseDate string>",
     "images": "struct<small string, large string>",
-    "tcgplayer": "struct<updatedAt string, prices map<string, struct<market double>>>",
+    "tcgplayer": "struct<updatedAt string, prices map<string, variant>>",
 }
 
 _FILE_DDL = f"array<struct<{', '.join(f'`{name}` {kind}' for name, kind in CARD_FIELDS.items())}>>"
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
-    """Each file's ``ingestion_date``, ``status`` and parsed ``document``.
+    """Each file with its ``ingestion_date`` and ``status``, and its ``payload`` only if that is ok.
 
     The status is ``ignored`` (no .json file), ``no_date``, ``bad_json``, ``not_array`` or ``ok``.
     """
-    path = F.col("file_path")
+    path, payload = F.col("file_path"), F.col("payload")
     status = (
         F.when(~is_json_file(path), "ignored")
         .when(F.isnull("ingestion_date"), "no_date")
-        .when(F.isnull("document"), "bad_json")
-        .when(~opens_with("["), "not_array")
+        .when(~is_one_json_value(payload), "bad_json")
+        .when(~opens_with(payload, "["), "not_array")
         .otherwise("ok")
     )
-    dated = files.withColumn("ingestion_date", first_date_segment(path))
-    return with_document(dated).select("file_path", "ingestion_date", status.alias("status"), "document")
+    inspected = with_columns_once(files.withColumn("ingestion_date", first_date_segment(path)), status=status)
+    return inspected.select(path, "ingestion_date", "status", F.when(F.col("status") == "ok", payload).alias("payload"))
 
 
 def audit_files(files: DataFrame) -> DataFrame:
     """One row per landed file: its status and, if it can be loaded, its number of cards."""
-    card_count = F.when(F.col("status") == "ok", element_count("$"))
-    return inspect_files(files).withColumn("card_count", card_count).drop("document")
+    return inspect_files(files).withColumn("card_count", F.json_array_length("payload").cast("bigint")).drop("payload")
 
 
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per landed file, with its ``cards`` read by the declared schema; null unless ok."""
-    cards = F.when(F.col("status") == "ok", F.try_variant_get("document", "$", _FILE_DDL))
-    return inspect_files(files).withColumn("cards", cards).drop("document")
+    return with_columns_once(inspect_files(files), cards=F.from_json("payload", _FILE_DDL)).drop("payload")
 
 
 def flatten_cards(parsed: DataFrame) -> DataFrame:
@@ -77,11 +77,12 @@ def flatten_prices(parsed: DataFrame) -> DataFrame:
     return (
         _each_card(parsed)
         .select("*", entries)
-        .where(F.isnotnull("entry.market"))
+        .withColumn("market", F.try_variant_get("entry", "$.market", "double"))
+        .where(F.isnotnull("market"))
         .select(
             F.col("card.id").alias("card_id"),
             "price_type",
-            "entry.market",
+            "market",
             F.col("card.tcgplayer.updatedAt").alias("tcg_update_date"),
             "ingestion_date",
             "file_path",

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from cardlake.functions import paths
 from cardlake.functions.logic import all_of
+from cardlake.operators.execution import with_columns_once
 from cardlake.operators.joins import join_dimension
-from cardlake.sources.landed import element_count, opens_with, with_document
+from cardlake.sources.landed import is_one_json_value, opens_with
 
-# Where a search result holds its listings, and the fields of one listing.
-ITEMS_PATH = "$.itemSummaries"
-ITEM_DDL = """struct<itemId string, title string, price struct<value string, currency string>,
-    condition string, conditionId string, image struct<imageUrl string>,
-    thumbnailImages array<struct<imageUrl string>>, itemWebUrl string>"""
+# The fields of a search result in the marketplace's JSON.
+RESULT_DDL = """itemSummaries array<struct<itemId string, title string,
+    price struct<value string, currency string>, condition string, conditionId string,
+    image struct<imageUrl string>, thumbnailImages array<struct<imageUrl string>>, itemWebUrl string>>"""
 
 UNREADABLE = ("bad_path", "bad_json", "not_object")
 
@@ -49,15 +49,12 @@ def parse_files(files: DataFrame, cards: DataFrame) -> DataFrame:
     The status is ``ignored`` (no .json file), ``bad_path``, ``unknown_card``, ``bad_json``,
     ``not_object``, ``no_items`` or ``ok``.
     """
-    content = with_document(with_place(files)).select(
-        "file_path",
-        "card_id",
-        "price_date",
-        "ingestion_date",
-        F.when(F.isnull("document"), "bad_json").when(~opens_with("{"), "not_object").alias("fault"),
-        F.coalesce(element_count(ITEMS_PATH), F.lit(0)).alias("item_count"),
-        F.try_variant_get("document", ITEMS_PATH, f"array<{ITEM_DDL}>").alias("items"),
-    )
+    payload = F.col("payload")
+    content = with_columns_once(
+        with_place(files),
+        fault=F.when(~is_one_json_value(payload), "bad_json").when(~opens_with(payload, "{"), "not_object"),
+        items=F.from_json(payload, RESULT_DDL)["itemSummaries"],
+    ).withColumn("item_count", F.zeroifnull(F.array_size("items")).cast("bigint"))
     known = cards.select("card_id").distinct().withColumn("is_known", F.lit(True))
     status = (
         F.when(~paths.is_json_file(F.col("file_path")), "ignored")

@@ -24,7 +24,7 @@ def report_nulls(parsed: DataFrame) -> DataFrame:
 def field_drift(files: DataFrame) -> DataFrame:
     """Per pull and top-level card field, expected or not: how often it is filled, null or missing."""
     expected, field = F.lit(list(CARD_FIELDS)), F.col("field_name")
-    cards = F.when(F.col("status") == "ok", F.try_variant_get("document", "$", "array<map<string, string>>"))
+    cards = F.from_json("payload", "array<map<string, string>>")
     state = (
         F.when(~F.map_contains_key("card", field), "missing")
         .when(F.try_element_at("card", field).isNull(), "null")

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.errors import MissingDataError
-from cardlake.operators.execution import with_columns_once
 from cardlake.sources import folders
 
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
@@ -40,29 +39,23 @@ def stream_landing_folder(spark: SparkSession, root: str, files_per_batch: int |
     return _as_landed(reader.option("recursiveFileLookup", True).load(root), root)
 
 
-def with_document(files: DataFrame) -> DataFrame:
-    """Add ``document``: the payload as a variant, or null unless it is exactly one JSON value.
-
-    Spark's parsers stop after the first value and overlook whatever follows it. So the payload
-    is parsed as the first element of a list whose second element must be the payload's hash.
-    """
-    seal = F.xxhash64("payload").cast("string")
-    text = F.concat(F.lit("["), F.col("payload"), F.lit(',"'), seal, F.lit('"]'))
-    parsed = with_columns_once(files, _sealed=F.try_parse_json(text))
-    is_whole = F.try_variant_get("_sealed", "$[1]", "string") == seal
-    document = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return with_columns_once(parsed, document=document).drop("_sealed")
+def is_one_json_value(payload: Column) -> Column:
+    """Whether a text is exactly one value in strict JSON.
 
+    Spark's parsers stop after the first value and overlook whatever follows it. So the text is
+    parsed as the first element of a list whose second element must be the text's hash.
 
-def opens_with(bracket: str) -> Column:
-    """Whether the payload's root is an array (``[``) or an object (``{``)."""
-    return F.col("payload").rlike(rf"\A\s*\{bracket}")
+    The variant parser is the strict one, but content is best read with ``from_json``: Spark 4.1
+    decodes a variant's strings in the JVM's default charset.
+    """
+    seal = F.xxhash64(payload).cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), seal, F.lit('"]')))
+    return F.try_variant_get(sealed, "$[1]", "string").eqNullSafe(seal)
 
 
-def element_count(path: str) -> Column:
-    """The length of the document's array at ``path``; null if there is none."""
-    # Objects cast to boolean become null without being read.
-    return F.array_size(F.try_variant_get("document", path, "array<boolean>")).cast("bigint")
+def opens_with(payload: Column, bracket: str) -> Column:
+    """Whether the root of a JSON text is an array (``[``) or an object (``{``)."""
+    return payload.rlike(rf"\A\s*\{bracket}")
 
 
 def _require(spark: SparkSession, root: str) -> None:

@@ -142,10 +142,12 @@ PAGES = [
     {**page(70, "c1", 0, 0), "summaries": [None, {}, {"price": {"value": "NaN"}}, {"price": {"value": " 1e1"}}]},
 ]
 
-_PRICE_MAP = {"normal": {"market": 0}, "a.b": {"market": 1e3}, "x": 5, "y": None, "z": '{"market": 3}', "w": {}}
+_PRICE_MAP = {"normal": {"market": 0}, "a.b": {"market": 1e3}, "é": {"é": "é", "market": 0.1}}
+_PRICE_MAP |= {"number": 5, "null": None, "text": '{"market": 3}', "hollow": {}, "list": [{"market": 1}]}
 
 CATALOG_FILES = [
-    catalog_file(49, [json_card("c1"), json_card("c1"), json_card("new", 8, extra={}, Name=None), json_card(None)]),
+    catalog_file(49, [json_card("c1"), json_card("c1"), json_card(None)]),
+    catalog_file(49, [json_card("new", 8, extra={}, Name=None, größe=[1])], "b_full.json"),
     catalog_file(49, [json_card("c1", 6, rarity="Rare"), json_card("c9", set=None), {}], "a_backfill.json"),
     catalog_file(56, [json_card("c2", tcgplayer={"updatedAt": "", "prices": _PRICE_MAP}, name='é"\\😀')]),
     catalog_file(56, [json_card("c3", tcgplayer={"prices": _PRICE_MAP}), json_card("c4", tcgplayer=None)], "x/b.json"),

@@ -83,6 +83,8 @@ def test_command_line_from_landed_files_to_answers(lake, tmp_path, capsys):
     assert [row["search_text"] for row in run("plan-searches")] == ["Golem 4/102 First Light"]
     assert [row["card_id"] for row in run("search-cards", "EMBER")] == ["c1"]
     assert [row["listing_id"] for row in run("card-listings", "c1")] == ["b"]
+    with pytest.raises(SystemExit, match="at least 2"):
+        run("search-cards", "x")
     (record,) = run("card-detail", "c1")
     assert record["latest_price"] == {"price_date": str(day(7)), "market_price": 6}
     assert record["market"]["median_price"] == 6

@@ -15,7 +15,7 @@ from cardlake.errors import DataQualityError, MissingDataError, SchemaError
 from cardlake.operators.validation import check_columns, validate
 from cardlake.sources import scratch
 from cardlake.sources.inputs import read_input
-from cardlake.sources.landed import element_count, read_landing_folder, with_document
+from cardlake.sources.landed import is_one_json_value, read_landing_folder
 from cardlake.tables import STAGED_CARDS, Table
 from tests.building import day, land, landed, rows_of
 from tests.comparing import assert_rows
@@ -109,12 +109,18 @@ def test_landing_folder_gives_every_file_unchanged(spark, tmp_path):
         read_landing_folder(spark, f"{root}/absent")
 
 
-def test_only_one_strict_json_value_is_a_document(spark):
+def test_only_one_strict_json_value_is_valid(spark):
     # The broken payloads are made up for the test.
     valid = ["[]", ' {"a": "]\\u00e9"}\n', "null", "1", '""']
     broken = ["", " ", "[", "[1,]", "[NaN]", "['a']", '["a\tb"]', "[] x", "[],[]", "[]]", '[],"1"]', "{}{}", "[01]"]
-    parsed = with_document(rows_of(spark, "payload string", zip(valid + broken)))
-    assert_rows(parsed.where(F.isnotnull("document")).select("payload"), zip(valid))
+    payloads = rows_of(spark, "payload string", zip(valid + broken))
+    assert_rows(payloads.where(is_one_json_value(F.col("payload"))), zip(valid))
+
+
+def test_file_of_tens_of_megabytes_is_valid(spark):
+    element = json.dumps({"id": "x" * 100})
+    payload = F.concat(F.lit("["), F.repeat(F.lit(f"{element},"), 250_000), F.lit("{}]"))
+    assert_rows(spark.range(1).select(is_one_json_value(payload)), [(True,)])
 
 
 def test_scratch_space_is_the_shared_folder_or_an_error():
