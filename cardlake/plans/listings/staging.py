@@ -39,11 +39,8 @@ class StagingReport:
     unreadable_files: int
 
 
-def build_staged_listings(raw_listings: DataFrame, cards: DataFrame, *carried: str) -> DataFrame:
-    """The staged form of every raw listing of a known card, except non-cards.
-
-    Repeats and poor matches stay. ``carried`` names further columns to pass through.
-    """
+def build_staged_listings(raw_listings: DataFrame, cards: DataFrame) -> DataFrame:
+    """The staged form of every raw listing of a known card, except non-cards. Poor matches stay."""
     cleaned = {
         "image_url": F.col("image.image_url"),
         "thumbnail_url": F.get("thumbnails", 0)["image_url"],
@@ -53,7 +50,7 @@ def build_staged_listings(raw_listings: DataFrame, cards: DataFrame, *carried: s
         "card_number_match": F.col("number_match").eqNullSafe(True),
     }
     genuine = rate_titles(raw_listings, cards).where(~F.col("is_non_card"))
-    return genuine.withColumns(cleaned).select(*STAGED_LISTINGS.columns, *carried)
+    return genuine.withColumns(cleaned).select(*STAGED_LISTINGS.columns)
 
 
 def restage_listings(lake: Lake, raw_listings: DataFrame, cards: DataFrame) -> DataFrame:

@@ -41,6 +41,8 @@ def local_session(cores: int, memory: str = "4g") -> SparkSession:
         "spark.driver.extraJavaOptions": " ".join(LOCAL_JVM_OPTIONS),
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.artifact.isolation.enabled": "false",
     }
     return build_session(f"local[{cores}]", settings)

@@ -8,6 +8,9 @@ from cardlake.errors import MissingDataError
 from cardlake.sources import folders
 from cardlake.tables import Table
 
+# A long backlog is worked off in steps of this many files, so that a stop loses one step at most.
+FILES_PER_BATCH = 10_000
+
 
 def _input_path(spark: SparkSession, data_dir: str, table: Table) -> str:
     path = f"{data_dir}/{table.name}.parquet"
@@ -22,12 +25,10 @@ def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def stream_input(
-    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream of its files, with the declared schema."""
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the plain path of a single file, but takes a glob that matches it.
     stem = _input_path(spark, data_dir, table).removesuffix("parquet")
     return reader.parquet(stem + "{parquet}")

@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 
 from cardlake.errors import MissingDataError
 from cardlake.sources import folders
+from cardlake.sources.inputs import FILES_PER_BATCH
 
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A larger text might not fit a variant. It is checked by a parser without a size limit, which
+# lets single quotes and raw control characters pass.
+_STRICT_BYTES = 16 * 2**20
+
 
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root``, empty ones included, with its path relative to ``root``."""
@@ -30,13 +35,11 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     return landed.unionByName(empty, allowMissingColumns=True)
 
 
-def stream_landing_folder(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_landing_folder(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The non-empty files under ``root`` as they land."""
     _require(spark, root)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_DDL)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_landed(reader.option("recursiveFileLookup", True).load(root), root)
+    return _as_landed(reader.load(root, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch), root)
 
 
 def is_one_json_value(payload: Column) -> Column:
@@ -49,8 +52,10 @@ def is_one_json_value(payload: Column) -> Column:
     decodes a variant's strings in the JVM's default charset.
     """
     seal = F.xxhash64(payload).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), seal, F.lit('"]')))
-    return F.try_variant_get(sealed, "$[1]", "string").eqNullSafe(seal)
+    sealed = F.concat(F.lit("["), payload, F.lit(',"'), seal, F.lit('"]'))
+    strictly = F.try_variant_get(F.try_parse_json(sealed), "$[1]", "string")
+    found = F.when(F.octet_length(payload) <= _STRICT_BYTES, strictly).otherwise(F.get_json_object(sealed, "$[1]"))
+    return found.eqNullSafe(seal)
 
 
 def opens_with(payload: Column, bracket: str) -> Column:

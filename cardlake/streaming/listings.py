@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlake.functions.dates import week_start
+from cardlake.functions.parsing import parse_price
 from cardlake.operators.execution import run_together, spread
 from cardlake.plans.listings.snapshots import is_well_matched
-from cardlake.plans.listings.staging import build_staged_listings, load_listing_files
+from cardlake.plans.listings.staging import load_listing_files
 from cardlake.plans.listings.summary import HOME_CURRENCY
+from cardlake.plans.listings.titles import rate_titles
 from cardlake.sources.lake import Lake
 from cardlake.streaming.runner import MicroBatch, start
 from cardlake.tables import RAW_LISTINGS, Table
@@ -92,14 +94,21 @@ def follow_weekly_market(
     Sums can't absorb a repeated micro-batch, so each stores its own part, and the weeks that it
     touches are added up again from their parts.
     """
+    offers = raw_listings.where(F.col("price.currency") == HOME_CURRENCY).select(
+        "listing_id",
+        "card_id",
+        "title",
+        parse_price(F.col("price.value")).alias("price_value"),
+        week_start(F.col("ingestion_date")).alias("week_start"),
+        is_late().alias("is_late"),
+    )
 
     def handle(batch: MicroBatch) -> None:
-        staged = build_staged_listings(spread(batch.rows), cards, "landed_at")
-        batch.add(WEEKLY_MARKET_PARTS, _weekly_parts(staged))
+        batch.add(WEEKLY_MARKET_PARTS, _weekly_parts(rate_titles(spread(batch.rows), cards)))
         weeks = batch.lake.partitions(WEEKLY_MARKET_PARTS, batch.load)
         batch.lake.replace_partitions(WEEKLY_MARKET, _weekly_figures(batch.lake.read(WEEKLY_MARKET_PARTS, weeks)))
 
-    return start(raw_listings, lake, "weekly_market", handle, every)
+    return start(offers, lake, "weekly_market", handle, every)
 
 
 def count_late_market_rows(lake: Lake) -> int:
@@ -108,11 +117,11 @@ def count_late_market_rows(lake: Lake) -> int:
     return late.select(F.sum("listing_count")).first()[0] or 0
 
 
-def _weekly_parts(staged: DataFrame) -> DataFrame:
+def _weekly_parts(rated: DataFrame) -> DataFrame:
     return (
-        staged.where(is_well_matched() & (F.col("currency") == HOME_CURRENCY))
+        rated.where(is_well_matched() & ~F.col("is_non_card"))
         .withColumn("price", F.when(F.col("price_value") > 0, F.col("price_value")))
-        .groupBy("card_id", week_start(F.col("ingestion_date")).alias("week_start"), is_late().alias("is_late"))
+        .groupBy("card_id", "week_start", "is_late")
         .agg(
             F.count("*").alias("listing_count"),
             F.count_if("is_graded").alias("graded_listing_count"),

@@ -14,12 +14,13 @@ from tests.building import write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
-# The tables are tiny, so the JVM's optimizing compiler would cost more time than it saves.
 # Executors often run without a UTF-8 locale, and no result may depend on one.
 SETTINGS = {
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": " ".join(["-XX:TieredStopAtLevel=1", "-Dfile.encoding=ASCII", *LOCAL_JVM_OPTIONS]),
+    "spark.driver.extraJavaOptions": " ".join(["-Dfile.encoding=ASCII", *LOCAL_JVM_OPTIONS]),
     "spark.sql.shuffle.partitions": "4",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.artifact.isolation.enabled": "false",
 }
 

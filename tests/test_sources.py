@@ -117,10 +117,12 @@ def test_only_one_strict_json_value_is_valid(spark):
     assert_rows(payloads.where(is_one_json_value(F.col("payload"))), zip(valid))
 
 
-def test_file_of_tens_of_megabytes_is_valid(spark):
-    element = json.dumps({"id": "x" * 100})
-    payload = F.concat(F.lit("["), F.repeat(F.lit(f"{element},"), 250_000), F.lit("{}]"))
-    assert_rows(spark.range(1).select(is_one_json_value(payload)), [(True,)])
+@pytest.mark.parametrize("elements", [130_000, 250_000])
+def test_files_of_many_megabytes_are_checked_to_their_end(spark, elements):
+    body = F.repeat(F.lit(json.dumps({"id": "x" * 100}) + ","), F.col("elements"))
+    endings = {"{}]": True, "{}": False, "{}] x": False, "{},]": False}
+    files = rows_of(spark, "ending string, elements int", [(ending, elements) for ending in endings])
+    assert_rows(files.select("ending", is_one_json_value(F.concat(F.lit("["), body, "ending"))), endings.items())
 
 
 def test_scratch_space_is_the_shared_folder_or_an_error():
