@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.plans.listings.files import with_place
 from cardlake.plans.listings.snapshots import publish_snapshot_history, published_listings
 from cardlake.plans.listings.staging import stage_listing_files
 from cardlake.plans.listings.summary import HOME_CURRENCY, publish_summary
-from cardlake.sources.lake import Lake, partitions_of
+from cardlake.sources.lake import Lake
 from cardlake.tables import CARD_MASTER, FILES_LOAD, MARKET_SUMMARY, STAGED_LISTINGS
 
 
@@ -20,8 +19,7 @@ def run_listing_chain(lake: Lake, files: DataFrame) -> DataFrame:
     of each card's listings came from ``files``. Every stage is safe to repeat, so a stopped run
     is simply started again.
     """
-    stage_listing_files(lake, files, lake.read(CARD_MASTER))
-    crawls = partitions_of(with_place(files).where(F.isnotnull("card_id")), STAGED_LISTINGS)
+    crawls = stage_listing_files(lake, files, lake.read(CARD_MASTER)).crawls
 
     # A crawl can change only the snapshots from its own day on. Earlier ones stand, provided
     # that an earlier run got past them, which the summary shows.

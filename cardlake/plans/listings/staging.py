@@ -14,7 +14,7 @@ from cardlake.functions.parsing import parse_code, parse_price
 from cardlake.operators.execution import cached, run_together
 from cardlake.plans.listings.files import UNREADABLE, files_of_crawl, parse_files, unpack_listings
 from cardlake.plans.listings.titles import rate_titles
-from cardlake.sources.lake import Lake, partitions_of
+from cardlake.sources.lake import Lake, Partition, partitions_of
 from cardlake.tables import FILES_LOAD, STAGED_LISTINGS, Table
 
 log = logging.getLogger(__name__)
@@ -34,6 +34,7 @@ UNREADABLE_LISTING_FILES = Table(
 class StagingReport:
     """What became of the listings and files of one staging run."""
 
+    crawls: set[Partition]
     accepted: int
     non_card: int
     unreadable_files: int
@@ -72,17 +73,18 @@ def stage_listing_files(
 
     A rerun replaces its crawls and keeps the others.
     """
-    files = files_of_crawl(files, price_date, ingestion_date)
-    if files.isEmpty():
+    report = load_listing_files(lake, files_of_crawl(files, price_date, ingestion_date), cards, FILES_LOAD)
+    if report is None:
         folder = f"price_date={price_date or '*'}/ingestion_date={ingestion_date or '*'}"
         raise MissingDataError(f"no marketplace files under {folder}")
-    return load_listing_files(lake, files, cards, FILES_LOAD)
+    return report
 
 
-def load_listing_files(lake: Lake, files: DataFrame, cards: DataFrame, load: str) -> StagingReport:
+def load_listing_files(lake: Lake, files: DataFrame, cards: DataFrame, load: str) -> StagingReport | None:
     """Write the listings of ``files`` as one load, and quarantine the unreadable files.
 
-    Files of unknown cards and files without listings are skipped.
+    Files of unknown cards and files without listings are skipped. Without any file, nothing is
+    written or reported.
     """
     is_unreadable = F.col("status").isin(*UNREADABLE)
     with cached(parse_files(files, cards)) as parsed:
@@ -91,7 +93,9 @@ def load_listing_files(lake: Lake, files: DataFrame, cards: DataFrame, load: str
             .agg(F.sum("item_count").alias("listings"), F.count_if(is_unreadable).alias("unreadable"))
             .collect()
         )
-        crawls = [(crawl.price_date, crawl.ingestion_date) for crawl in tally]
+        if not tally:
+            return None
+        crawls = {(crawl.price_date, crawl.ingestion_date) for crawl in tally}
         staged = build_staged_listings(unpack_listings(parsed), cards)
         unreadable = parsed.where(is_unreadable).select(
             "file_path", F.col("status").alias("reason"), "price_date", "ingestion_date"
@@ -103,6 +107,7 @@ def load_listing_files(lake: Lake, files: DataFrame, cards: DataFrame, load: str
         )
     accepted = lake.read(STAGED_LISTINGS, crawls, load).count()
     report = StagingReport(
+        crawls={crawl for crawl in crawls if None not in crawl},
         accepted=accepted,
         non_card=sum(crawl.listings or 0 for crawl in tally) - accepted,
         unreadable_files=sum(crawl.unreadable for crawl in tally),

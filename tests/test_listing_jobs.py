@@ -46,7 +46,8 @@ def test_staging_reports_quarantines_and_replaces(spark, lake, cards):
         landed("stray/c1.json", {}),
     ]
     report = staging.stage_listing_files(lake, frame(spark, LISTING_FILES, files), cards)
-    assert report == staging.StagingReport(accepted=2, non_card=1, unreadable_files=2)
+    crawls = {(day(0), day(0)), (day(0), day(3))}
+    assert report == staging.StagingReport(crawls, accepted=2, non_card=1, unreadable_files=2)
     assert_rows(lake.read(staging.UNREADABLE_LISTING_FILES).select("reason"), zip(["bad_json", "bad_path"]))
 
     again = frame(spark, LISTING_FILES, [listing_file("c1", on, [json_item("z")]) for on in (0, 3)])
