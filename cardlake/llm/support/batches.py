@@ -45,15 +45,18 @@ def annotate(
     """
     new = StructType.fromDDL(added)
     kept = rows.drop(*new.names, *([] if keep_source else [source])).schema
+    # Columns go by position, because ``mapInArrow`` would take a dot in a name for a nested field.
+    source_at, kept_at = rows.columns.index(source), list(map(rows.columns.index, kept.names))
 
     def annotated(batches: Batches) -> Batches:
-        for part in slices(batches, source, slice_size):
-            yield pa.record_batch([*part.select(kept.names).columns, *derive(part[source])], kept.names + new.names)
+        for part in slices(batches, source_at, slice_size):
+            yield pa.record_batch([*part.select(kept_at).columns, *derive(part[source_at])], kept.names + new.names)
 
-    return map_batches(rows, annotated, StructType([*kept, *new]))
+    numbered = rows.toDF(*(f"column_{at}" for at in range(len(rows.columns))))
+    return map_batches(numbered, annotated, StructType([*kept, *new]))
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_SIZE) -> Batches:
+def slices(batches: Iterable[pa.RecordBatch], column: str | int, size: int = SLICE_SIZE) -> Batches:
     """The same rows in slices with about ``size`` bytes or list items in ``column``. No row is cut."""
     for batch in batches:
         measure = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length

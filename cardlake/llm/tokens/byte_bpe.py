@@ -43,7 +43,7 @@ class Vocabulary:
             raise ValueError(f"ranks must be distinct and lie between 0 and {MAX_RANK}")
         self.no_token = max(tokens) + 1
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._tokens = pa.array([tokens.get(rank, "�".encode()) for rank in range(self.no_token + 1)])
+        self._tokens = pa.array([tokens.get(rank) for rank in range(self.no_token + 1)], pa.binary())
         pairs = sorted(
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
             for token, rank in ranks.items()
@@ -71,7 +71,7 @@ class Vocabulary:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten().fill_null(self.no_token).to_numpy()
         known = np.where((flat >= 0) & (flat < self.no_token), flat, self.no_token)
-        data, token_offsets = bytes_of(self._tokens.take(known))
+        data, token_offsets = bytes_of(self._tokens.fill_null("\ufffd".encode()).take(known))
         ends = np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy())
         return binaries_of(data, token_offsets[np.append(0, ends)])
 
@@ -82,7 +82,14 @@ class Vocabulary:
     def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
         split = regex.compile(SPLIT_PATTERN).findall
         pre_tokens = pa.array(map(split, pieces), pa.list_(pa.string()), size=len(pieces))
-        return encode_distinct(pre_tokens, lambda distinct: _TokenChain(self, distinct).merged())
+        return encode_distinct(pre_tokens, self._encode_pre_tokens)
+
+    def _encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.ListArray:
+        """A pre-token that is a token itself gets that id, whether or not merges would lead to it."""
+        own_ids = pc.index_in(pre_tokens.cast(pa.binary()), self._tokens)
+        whole = lists_of(own_ids, np.arange(len(pre_tokens) + 1))
+        choice = np.arange(len(pre_tokens)) + len(pre_tokens) * own_ids.is_null().to_numpy(zero_copy_only=False)
+        return pa.concat_arrays([whole, _TokenChain(self, pre_tokens).merged()]).take(choice)
 
 
 class _TokenChain:
