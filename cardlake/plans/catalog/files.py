@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.paths import first_date_segment, is_json_file
 from cardlake.operators.execution import with_columns_once
-from cardlake.sources.landed import is_one_json_value, opens_with
+from cardlake.sources.landed import STRICT_JSON, is_one_json_value, opens_with
+from cardlake.tables import BACKFILL_LOAD, FILES_LOAD
 
 # The top-level fields of a card in the catalogue's JSON, and their types. A price entry is
 # read as a variant, so that one that is no object doesn't spoil its neighbours.
@@ -25,6 +28,21 @@ CARD_FIELDS = {
 _FILE_DDL = f"array<struct<{', '.join(f'`{name}` {kind}' for name, kind in CARD_FIELDS.items())}>>"
 
 
+def is_backfill() -> Column:
+    """Whether a ``file_path`` belongs to the second go at a pull's failed pages."""
+    return F.col("file_path").endswith("_backfill.json")
+
+
+def load_of_file() -> Column:
+    """A pull and its backfill are separate loads, so either can be staged again without the other."""
+    return F.when(is_backfill(), BACKFILL_LOAD).otherwise(FILES_LOAD)
+
+
+def files_of_pull(files: DataFrame, ingestion_date: dt.date | None) -> DataFrame:
+    """The files under one date, or all if none is given."""
+    return files if ingestion_date is None else files.where(first_date_segment(F.col("file_path")) == ingestion_date)
+
+
 def inspect_files(files: DataFrame) -> DataFrame:
     """Each file with its ``ingestion_date`` and ``status``, and its ``payload`` only if that is ok.
 
@@ -49,7 +67,7 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per landed file, with its ``cards`` read by the declared schema; null unless ok."""
-    return with_columns_once(inspect_files(files), cards=F.from_json("payload", _FILE_DDL)).drop("payload")
+    return with_columns_once(inspect_files(files), cards=F.from_json("payload", _FILE_DDL, STRICT_JSON)).drop("payload")
 
 
 def flatten_cards(parsed: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardlake.operators.validation import null_report
 from cardlake.plans.catalog.files import CARD_FIELDS, inspect_files
 from cardlake.plans.catalog.staging import CARDS, PRICES
+from cardlake.sources.landed import STRICT_JSON
 
 
 def report_nulls(parsed: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def report_nulls(parsed: DataFrame) -> DataFrame:
 def field_drift(files: DataFrame) -> DataFrame:
     """Per pull and top-level card field, expected or not: how often it is filled, null or missing."""
     expected, field = F.lit(list(CARD_FIELDS)), F.col("field_name")
-    cards = F.from_json("payload", "array<map<string, string>>")
+    cards = F.from_json("payload", "array<map<string, string>>", STRICT_JSON)
     state = (
         F.when(~F.map_contains_key("card", field), "missing")
         .when(F.try_element_at("card", field).isNull(), "null")

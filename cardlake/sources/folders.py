@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from typing import Any
+from collections.abc import Iterator
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -12,6 +13,17 @@ SUCCESS_MARKER = "_SUCCESS"
 WRITE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+# A table that is replaced whole has a folder per version, and a record of each one that is complete.
+VERSION = "version"
+_RECORDS_SUFFIX = ".published"
+
+
+class Entry(NamedTuple):
+    name: str
+    is_folder: bool
+    size: int
+
+
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of ``path``, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -29,18 +41,56 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
-def holds_data(spark: SparkSession, folder: str) -> bool:
-    """Whether Spark has written a data file straight into ``folder``."""
+def data_file(spark: SparkSession, folder: str) -> str | None:
+    """One of the data files that Spark has written straight into ``folder``, if there is any."""
     system, location = locate(spark, f"{folder}/part-*")
-    return bool(system.globStatus(location))
-
-
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of each file that Spark has listed for a scan. The names stay in the JVM."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    names = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(names.toDF(), spark).toDF("uri")
+    found = system.globStatus(location)
+    return found[0].getPath().toString() if found else None
+
+
+def entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """What lies straight in ``folder``. Each property crosses from the JVM in one call, not one per file."""
+    system, location = locate(spark, folder)
+    collections, iterators, transformers = (
+        getattr(spark._jvm, f"org.apache.commons.collections4.{name}Utils")
+        for name in ("Collection", "Iterator", "Transformer")
+    )
+    strings = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils")
+    statuses = iterators.toList(iterators.getIterator(system.listStatus(location)))
+
+    def each(getter: str) -> list[str]:
+        joined = strings.join(collections.collect(statuses, transformers.invokerTransformer(getter)), "\0")
+        return joined.split("\0") if joined else []
+
+    described = zip(each("getPath"), each("isDirectory"), each("getLen"))
+    return [Entry(path.rpartition("/")[2], is_folder == "true", int(size)) for path, is_folder, size in described]
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The path and size of every file below ``folder``. One folder's listing is held at a time."""
+    for entry in entries(spark, folder):
+        path = f"{folder}/{entry.name}"
+        yield from walk(spark, path) if entry.is_folder else [(path, entry.size)]
+
+
+def write_whole(spark: SparkSession, path: str, head: bytes, rest: str | None = None) -> None:
+    """Write ``head``, and then the file ``rest`` if given, to a file that appears only once it is complete."""
+    folder, _, name = path.rpartition("/")
+    (system, final), (_, pending) = locate(spark, path), locate(spark, f"{folder}/.{name}")
+    target = system.create(pending)
+    target.write(head)
+    if rest is None:
+        target.close()
+    else:
+        source_system, source = locate(spark, rest)
+        getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes(source_system.open(source), target, 2**16, True)
+        system.setTimes(pending, source_system.getFileStatus(source).getModificationTime(), -1)
+    system.rename(pending, final)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = locate(spark, path)
+    system.rename(location, locate(spark, new_path)[1])
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
@@ -54,18 +104,24 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    system, location = locate(spark, f"{folder}/{SUCCESS_MARKER}")
-    system.createNewFile(location)
-
-
 def next_version(spark: SparkSession, parent: str) -> str:
     """A version folder under ``parent`` that follows all that were ever begun there."""
-    begun = matching(spark, f"{parent}/v*")
-    return f"{parent}/v{int(begun[-1].rpartition('/v')[2]) + 1 if begun else 1:08d}"
+    begun = matching(spark, f"{parent}/{VERSION}=*")
+    return f"{parent}/{VERSION}={int(begun[-1].rpartition('=')[2]) + 1 if begun else 1:08d}"
+
+
+def publish_version(spark: SparkSession, folder: str) -> None:
+    """Record that a version folder is complete."""
+    parent, _, number = folder.rpartition(f"/{VERSION}=")
+    write_whole(spark, f"{version_records(parent)}/{number}", number.encode())
+
+
+def version_records(parent: str) -> str:
+    """The folder with a text file for each complete version, which holds its number."""
+    return parent + _RECORDS_SUFFIX
 
 
 def current_version(spark: SparkSession, parent: str) -> str | None:
     """The newest complete version folder under ``parent``, if any."""
-    markers = matching(spark, f"{parent}/v*/{SUCCESS_MARKER}")
-    return markers[-1].rpartition("/")[0] if markers else None
+    records = matching(spark, f"{version_records(parent)}/[0-9]*")
+    return f"{parent}/{VERSION}={records[-1].rpartition('/')[2]}" if records else None

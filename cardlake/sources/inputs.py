@@ -24,11 +24,16 @@ def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(_input_path(spark, data_dir, table))
 
 
+def stream_options(files_per_batch: int) -> dict[str, str]:
+    """Options of a file stream. By default Spark would skip files stamped a week before the newest one."""
+    return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream of its files, with the declared schema."""
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(table.schema).options(**stream_options(files_per_batch))
     # A file stream refuses the plain path of a single file, but takes a glob that matches it.
     stem = _input_path(spark, data_dir, table).removesuffix("parquet")
     return reader.parquet(stem + "{parquet}")

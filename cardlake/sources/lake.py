@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import secrets
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.errors import MissingDataError
@@ -42,28 +43,47 @@ class Lake:
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.zone}/{table.name}"
 
+    def folder_of(self, table: Table, partition: Iterable[dt.date | str | None], load: str | None = None) -> str:
+        levels = [f"{name}={day or _NULL_PARTITION}" for name, day in zip(table.partition_by, partition)]
+        if table.by_load and load is not None:
+            levels.append(f"{LOAD}={load}")
+        return "/".join([self.path(table), *levels])
+
+    def no_rows(self, table: Table) -> DataFrame:
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema)
+        return self.spark.range(0).select(*nulls)
+
     def exists(self, table: Table) -> bool:
         return self._current_folder(table) is not None
 
     def read(
-        self, table: Table, partitions: Iterable[Partition] | None = None, load: str | None = None
+        self,
+        table: Table,
+        partitions: Iterable[Partition] | None = None,
+        load: str | Collection[str] | None = None,
+        with_load: bool = False,
     ) -> DataFrame:
-        """A stored table, or chosen partitions or one load of it; fails if it is missing."""
+        """A stored table, or chosen partitions or loads of it; fails if it is missing.
+
+        ``with_load`` adds each row's load as a column.
+        """
         base = self._required_folder(table)
         chosen = [base]
         if partitions is not None:
             # Naming their folders spares Spark from listing the files of all other partitions.
-            named = (self._partition_folder(table, partition, load) for partition in set(partitions))
+            named = (self.folder_of(table, partition) for partition in set(partitions))
             chosen = sorted(folder for folder in named if folders.exists(self.spark, folder))
-        if not chosen:
-            return self._no_rows(table)
-        reader = self.spark.read.schema(f"{table.ddl}, {LOAD} string" if table.by_load else table.ddl)
-        rows = reader.load(chosen, table.format, basePath=base, mode="FAILFAST")
-        return (rows if load is None else rows.where(F.col(LOAD) == load)).select(*table.columns)
+        if chosen:
+            reader = self.spark.read.schema(f"{table.ddl}, {LOAD} string" if table.by_load else table.ddl)
+            rows = reader.load(chosen, table.format, basePath=base, mode="FAILFAST")
+        else:
+            rows = self.no_rows(table).withColumn(LOAD, F.lit(""))
+        rows = rows if load is None else rows.where(F.col(LOAD).isin([load] if isinstance(load, str) else [*load]))
+        return rows.select(*table.columns, *([LOAD] if with_load else []))
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """A stored table, or no rows if it has never been written."""
-        return self.read(table) if self.exists(table) else self._no_rows(table)
+        return self.read(table) if self.exists(table) else self.no_rows(table)
 
     def read_latest(self, table: Table) -> DataFrame:
         """The latest partition of a stored table; no rows if it has none."""
@@ -77,9 +97,12 @@ class Lake:
 
     def partitions(self, table: Table, load: str = "*") -> list[Partition]:
         """The partitions that hold rows, in date order, from folder names alone."""
-        pattern = self._partition_folder(table, ["*"] * len(table.partition_by), load)
-        filled = (folder for folder in folders.matching(self.spark, pattern) if folders.holds_data(self.spark, folder))
-        return list(dict.fromkeys(_partition_at(folder, table) for folder in filled))
+        return list(dict.fromkeys(partition for partition, _ in self.loads(table, load)))
+
+    def loads(self, table: Table, load: str = "*") -> list[tuple[Partition, str | None]]:
+        """Each partition with each of its loads that holds rows and matches the glob ``load``."""
+        filled = self._filled(table, ["*"] * len(table.partition_by), load)
+        return [_place_at(folder, table) for folder in filled]
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the whole of an unpartitioned table, and return it as stored.
@@ -87,29 +110,50 @@ class Lake:
         Each call writes a new version folder, and readers take the newest complete one. So
         ``rows`` may derive from the table itself, and a stopped write leaves the old version.
         """
-        writer = check_columns(rows, table).write.format(table.format).options(**folders.WRITE_SUCCESS_MARKER)
-        writer.save(folders.next_version(self.spark, self.path(table)))
+        arranged = check_columns(rows, table)
+        version = folders.next_version(self.spark, self.path(table))
+        (arranged.sortWithinPartitions(*table.sort_by) if table.sort_by else arranged).write.save(version, table.format)
+        folders.publish_version(self.spark, version)
         return self.read(table)
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, load: str | None = None, covering: Iterable[Partition] = ()
+        self,
+        table: Table,
+        rows: DataFrame,
+        load: str | Column | None = None,
+        covering: Iterable[Partition] = (),
+        superseding: Iterable[tuple[Partition, str]] = (),
     ) -> None:
         """Replace the partitions that ``rows`` fall into, and keep all others.
 
+        In a table that is written by load, that goes for the rows' own ``load`` alone. It is a name,
+        or an expression over the rows, which may bring it along in a column ``load``.
+
         ``covering`` names partitions that are to be replaced even if no row falls into them.
+        ``superseding`` does the same for pairs of a partition and a glob of loads.
         """
-        vacated = set(covering)
-        if vacated:
-            vacated &= set(self.partitions(table, load or "*"))
-        if vacated:
-            vacated -= partitions_of(rows, table)
+        places = {*((partition, load) for partition in covering), *superseding}
+        earlier = {folder: file for place in places for folder, file in self._filled(table, *place).items()}
         writer = self._partition_writer(table, rows, load).option("partitionOverwriteMode", "dynamic")
         writer.save(self.path(table), mode="overwrite")
-        for partition in vacated:
-            # A partitioned write of no rows leaves a folder without data files.
-            writer = self._partition_writer(table, self._no_rows(table), load)
-            writer.option("partitionOverwriteMode", "static")
-            writer.save(self._partition_folder(table, partition, load), mode="overwrite")
+        # A folder that still has its old file got no new rows.
+        for folder in (folder for folder, file in earlier.items() if folders.exists(self.spark, file)):
+            self._empty(folder)
+
+    @contextmanager
+    def saved_first(self, table: Table, step: str, rows: DataFrame) -> Iterator[DataFrame]:
+        """A safe copy of ``rows``, for a block that replaces the very partitions that they derive from.
+
+        A job that stops halfway through replacing may have lost stored rows. So when the same
+        ``step`` is run again, it gets the copy of its first attempt and finishes from that.
+        """
+        folder = f"{self.root}/pending/{table.zone}/{table.name}"
+        marker = f"{folder}/_{step}"
+        if not folders.exists(self.spark, marker):
+            rows.write.parquet(folder, mode="overwrite")
+            folders.write_whole(self.spark, marker, b"")
+        yield self.spark.read.schema(rows.schema).parquet(folder)
+        self._empty(folder)
 
     def append_missing(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key isn't stored yet. Stored rows are never changed."""
@@ -126,24 +170,30 @@ class Lake:
         """Whether any append to the table has run to its end."""
         return folders.is_complete(self.spark, self.path(table))
 
-    def _partition_writer(self, table: Table, rows: DataFrame, load: str | None) -> DataFrameWriter:
+    def _partition_writer(self, table: Table, rows: DataFrame, load: str | Column | None) -> DataFrameWriter:
         if table.by_load != (load is not None):
             raise ValueError(f"{table.name} is {'' if table.by_load else 'not '}written by load")
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        arranged = check_columns(rows, table).hint("rebalance", *table.partition_by)
-        levels = list(table.partition_by)
+        arranged, levels = check_columns(rows.drop(LOAD), table), list(table.partition_by)
         if table.by_load:
-            arranged, levels = arranged.withColumn(LOAD, F.lit(load)), [*levels, LOAD]
+            arranged, levels = rows.select(*table.columns, F.lit(load).alias(LOAD)), [*levels, LOAD]
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        arranged = arranged.hint("rebalance", *table.partition_by)
+        if table.sort_by:
+            arranged = arranged.sortWithinPartitions(*levels, *table.sort_by)
         return arranged.write.format(table.format).partitionBy(*levels)
 
-    def _partition_folder(self, table: Table, partition: Iterable[dt.date | str | None], load: str | None) -> str:
-        levels = [f"{name}={day or _NULL_PARTITION}" for name, day in zip(table.partition_by, partition)]
-        if table.by_load and load is not None:
-            levels.append(f"{LOAD}={load}")
-        return "/".join([self.path(table), *levels])
+    def _empty(self, folder: str) -> None:
+        """Replace a folder's rows by none. A partitioned write of no rows leaves no data file."""
+        nothing = self.spark.range(0).withColumn("level", F.col("id")).write.partitionBy("level")
+        nothing.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+
+    def _filled(self, table: Table, partition: Iterable[dt.date | str | None], load: str | None) -> dict[str, str]:
+        """The folders that match and hold rows, each with one of its files."""
+        matching = folders.matching(self.spark, self.folder_of(table, partition, load))
+        return {folder: file for folder in matching if (file := folders.data_file(self.spark, folder))}
 
     def _current_folder(self, table: Table) -> str | None:
-        if table.partition_by:
+        if table.partition_by or table.by_load:
             return self.path(table) if folders.exists(self.spark, self.path(table)) else None
         return folders.current_version(self.spark, self.path(table))
 
@@ -153,17 +203,13 @@ class Lake:
             raise MissingDataError(f"table {table.name} is missing at {self.path(table)}")
         return folder
 
-    def _no_rows(self, table: Table) -> DataFrame:
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema)
-        return self.spark.range(0).select(*nulls)
-
 
 def partitions_of(rows: DataFrame, table: Table) -> set[Partition]:
     """The partitions that ``rows`` fall into. They are dates, so the calendar bounds their number."""
     return {tuple(row) for row in rows.select(*table.partition_by).distinct().collect()}
 
 
-def _partition_at(folder: str, table: Table) -> Partition:
+def _place_at(folder: str, table: Table) -> tuple[Partition, str | None]:
     values = dict(segment.split("=", 1) for segment in folder.split("/") if "=" in segment)
     days = (values[name] for name in table.partition_by)
-    return tuple(None if day == _NULL_PARTITION else dt.date.fromisoformat(day) for day in days)
+    return tuple(None if day == _NULL_PARTITION else dt.date.fromisoformat(day) for day in days), values.get(LOAD)

@@ -6,40 +6,76 @@ folder or from a table that packs many small files.
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.errors import MissingDataError
-from cardlake.sources import folders
-from cardlake.sources.inputs import FILES_PER_BATCH
+from cardlake.functions.paths import JSON_SUFFIX
+from cardlake.sources import folders, scratch
+from cardlake.sources.inputs import FILES_PER_BATCH, stream_options
+from cardlake.sources.lake import Lake
+
+# Parser options for JSON as its standard defines it, with strings and numbers of any length.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
 
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+_DATED_FOLDER = re.compile(r"(\w+=)?\d{4}-\d\d-\d\d")
+
+# Spark's scans pass over empty files, and over all at or below a name that starts with _ or a dot.
+# Such a file is read through a stand-in: a copy with a mark before its content and each part of its path.
+_HIDDEN = r"(^|/)[_.]"
+_MARK = "+"
 
-# A larger text might not fit a variant. It is checked by a parser without a size limit, which
-# lets single quotes and raw control characters pass.
-_STRICT_BYTES = 16 * 2**20
 
+def read_landing_folder(spark: SparkSession, root: str, dated: Sequence[str] = ()) -> DataFrame:
+    """Every file under ``root``, empty and hidden ones included, with its path relative to ``root``.
 
-def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root``, empty ones included, with its path relative to ``root``."""
-    _require(spark, root)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    landed = _as_landed(files, root)
-    # Scans skip files of zero bytes. Their names are in the listing that Spark has already made.
-    listed = folders.listed_files(files)
-    empty = (
-        listed.select(_relative_path(spark, F.col("uri"), root).alias("file_path"))
-        .join(landed.select("file_path"), "file_path", "left_anti")
-        .withColumn("payload", F.lit(""))
-    )
-    return landed.unionByName(empty, allowMissingColumns=True)
+    ``dated`` has a glob for each level of dated folders, such as ``["price_date=*", "ingestion_date=2025-05-26"]``.
+    Only the folders that match are then listed.
+    """
+    root = _required(spark, root)
+    chosen = list(_dated_folders(spark, root, dated))
+    if not chosen:
+        raise MissingDataError(f"no folder {'/'.join(dated)} under {root}")
+    landed = _as_landed(spark.read.load(chosen, "binaryFile", recursiveFileLookup=True), root)
+    stand_ins = scratch.new_folder(spark)
+    for folder in chosen:
+        _write_stand_ins(spark, root, folder, stand_ins)
+    if not folders.exists(spark, stand_ins):
+        return landed
+    return landed.union(_from_stand_ins(spark.read.load(stand_ins, "binaryFile", recursiveFileLookup=True), stand_ins))
+
+
+def stream_landing_folder(lake: Lake, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The files under ``root`` as they land.
+
+    Empty and hidden files that land while the stream runs join it after the next ``relay_unseen_files``.
+    """
+    root, stand_ins = _required(lake.spark, root), relay_unseen_files(lake, root)
+    reader = lake.spark.readStream.format("binaryFile").schema(_BINARY_FILE_DDL)
+    reader.options(recursiveFileLookup=True, **stream_options(files_per_batch))
+    return _as_landed(reader.load(root), root).union(_from_stand_ins(reader.load(stand_ins), stand_ins))
 
 
-def stream_landing_folder(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The non-empty files under ``root`` as they land."""
-    _require(spark, root)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_DDL)
-    return _as_landed(reader.load(root, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch), root)
+def relay_unseen_files(lake: Lake, root: str) -> str:
+    """Give each empty or hidden file under ``root`` a stand-in in the lake, and return their folder."""
+    spark, root = lake.spark, _required(lake.spark, root)
+    stand_ins = f"{lake.root}/raw/stand_ins/{hashlib.sha256(folders.absolute_path(spark, root).encode()).hexdigest()}"
+    system, location = folders.locate(spark, stand_ins)
+    system.mkdirs(location)
+    _write_stand_ins(spark, root, root, stand_ins)
+    return stand_ins
 
 
 def is_one_json_value(payload: Column) -> Column:
@@ -47,15 +83,10 @@ def is_one_json_value(payload: Column) -> Column:
 
     Spark's parsers stop after the first value and overlook whatever follows it. So the text is
     parsed as the first element of a list whose second element must be the text's hash.
-
-    The variant parser is the strict one, but content is best read with ``from_json``: Spark 4.1
-    decodes a variant's strings in the JVM's default charset.
     """
     seal = F.xxhash64(payload).cast("string")
     sealed = F.concat(F.lit("["), payload, F.lit(',"'), seal, F.lit('"]'))
-    strictly = F.try_variant_get(F.try_parse_json(sealed), "$[1]", "string")
-    found = F.when(F.octet_length(payload) <= _STRICT_BYTES, strictly).otherwise(F.get_json_object(sealed, "$[1]"))
-    return found.eqNullSafe(seal)
+    return F.get(F.from_json(sealed, "array<string>", STRICT_JSON), 1).eqNullSafe(seal)
 
 
 def opens_with(payload: Column, bracket: str) -> Column:
@@ -63,9 +94,35 @@ def opens_with(payload: Column, bracket: str) -> Column:
     return payload.rlike(rf"\A\s*\{bracket}")
 
 
-def _require(spark: SparkSession, root: str) -> None:
+def _required(spark: SparkSession, root: str) -> str:
     if not folders.exists(spark, root):
         raise MissingDataError(f"landing folder {root} is missing")
+    return root.rstrip("/")
+
+
+def _dated_folders(spark: SparkSession, folder: str, levels: Sequence[str]) -> Iterator[str]:
+    if not levels:
+        yield folder
+        return
+    for name in (entry.name for entry in folders.entries(spark, folder) if entry.is_folder):
+        if fnmatchcase(name, levels[0]):
+            yield from _dated_folders(spark, f"{folder}/{name}", levels[1:])
+        elif not _DATED_FOLDER.fullmatch(name):
+            yield from _dated_folders(spark, f"{folder}/{name}", levels)
+
+
+def _write_stand_ins(spark: SparkSession, root: str, scanned: str, stand_ins: str) -> None:
+    for path, size in folders.walk(spark, scanned):
+        if size == 0 or re.search(_HIDDEN, path.removeprefix(root)):
+            stand_in = stand_ins + quote(path.removeprefix(root)).replace("/", f"/{_MARK}")
+            if not folders.exists(spark, stand_in):
+                # No job reads other files than JSON, and a hidden one may be a transfer in progress.
+                folders.write_whole(spark, stand_in, _MARK.encode(), path if path.endswith(JSON_SUFFIX) else None)
+
+
+def _from_stand_ins(files: DataFrame, folder: str) -> DataFrame:
+    path = F.url_decode(F.translate("file_path", _MARK, ""))
+    return _as_landed(files, folder).withColumns({"file_path": path, "payload": F.substr("payload", F.lit(2))})
 
 
 def _relative_path(spark: SparkSession, uri: Column, root: str) -> Column:
@@ -79,4 +136,4 @@ def _as_landed(files: DataFrame, root: str) -> DataFrame:
         _relative_path(files.sparkSession, F.col("_metadata.file_path"), root).alias("file_path"),
         F.col("content").cast("string").alias("payload"),
         F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime")).alias("landed_at"),
-    )
+    ).where(~F.col("file_path").rlike(_HIDDEN))

@@ -19,7 +19,8 @@ class Table:
     """A declared table, stored in the lake under ``zone/name``.
 
     With ``by_load`` several writers share a partition. Each names its *load* and gets its own
-    subfolder there, so repeating a load replaces that load's rows and nobody else's.
+    subfolder there, so repeating a load replaces that load's rows and nobody else's. Files are
+    sorted by ``sort_by``, so that a lookup can skip most of their row groups.
     """
 
     zone: str
@@ -29,6 +30,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     by_load: bool = False
     format: str = "parquet"
+    sort_by: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not self.ddl.strip():
@@ -106,8 +108,10 @@ FX_RATES = Table(
 
 # Staging zone: flat and typed, repeats kept.
 
-# The load that batch staging of landed files writes.
+# The loads that batch staging of landed files writes, and a glob for all those that streams write.
 FILES_LOAD = "files"
+BACKFILL_LOAD = "backfill"
+STREAM_LOADS = "stream*"
 
 STAGED_CARDS = Table(
     "staging",
@@ -163,6 +167,7 @@ CARD_MASTER = Table(
     set_printed_total int, image_small_url string, image_large_url string, release_date string,
     card_number string""",
     key=("card_id",),
+    sort_by=("card_id",),
 )
 
 VARIANT_MASTER = Table(
@@ -179,6 +184,7 @@ PRICE_HISTORY = Table(
     tcg_update_date string not null, market_price double not null, ingestion_date date not null""",
     key=("card_id", "card_price_variant_id", "price_date"),
     partition_by=("price_date",),
+    sort_by=("card_id",),
 )
 
 # Analytics zone: what the read side serves.
@@ -199,6 +205,7 @@ MARKET_SNAPSHOT = Table(
     item_condition string, is_graded boolean not null, title_match_confidence string not null,
     title string not null, listing_url string, ingestion_date date not null""",
     partition_by=("ingestion_date",),
+    sort_by=("card_id",),
 )
 
 MARKET_SUMMARY = Table(
@@ -208,4 +215,5 @@ MARKET_SUMMARY = Table(
     median_price double, max_price double, graded_listing_count bigint not null,
     ungraded_listing_count bigint not null""",
     key=("card_id",),
+    sort_by=("card_id",),
 )

@@ -35,13 +35,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def tiny_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def generated_tables() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def tiny_tables(generated_tables: str) -> str:
+    return f"{generated_tables}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def small_tables(generated_tables: str) -> str:
+    return f"{generated_tables}/sf0.01"
 
 
 @pytest.fixture(scope="session")

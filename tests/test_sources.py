@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardlake.errors import DataQualityError, MissingDataError, SchemaError
 from cardlake.operators.validation import check_columns, validate
-from cardlake.sources import scratch
+from cardlake.sources import folders, scratch
 from cardlake.sources.inputs import read_input
 from cardlake.sources.landed import is_one_json_value, read_landing_folder
 from cardlake.tables import STAGED_CARDS, Table
@@ -103,12 +103,25 @@ def test_other_partitions_are_not_opened(lake, rows):
 
 def test_landing_folder_gives_every_file_unchanged(spark, tmp_path):
     files = {"2025-01-06/a.json": '["é😀"]\r\n', "k=v/second try/1+1 100% é.json": "{}", "2025-01-06/void é.json": ""}
+    files |= {"2025-01-06/_x.json": '["é"]', "2025-01-06/.x.json": "[1]", "_retry/+y.json": "+", "_metadata.json": ""}
     root = land(tmp_path / "landing zone", [landed(*file) for file in files.items()])
     assert_rows(read_landing_folder(spark, root).select("file_path", "payload"), files.items())
     with pytest.raises(MissingDataError):
         read_landing_folder(spark, f"{root}/absent")
 
 
+def test_one_date_lists_only_its_own_folders(spark, tmp_path, monkeypatch):
+    wanted = [f"raw/price_date={day(on)}/ingestion_date={day(8)}/{name}" for on, name in [(0, "a.json"), (7, "_b.json")]]
+    root = land(tmp_path, [landed(path, "{}") for path in [*wanted, f"raw/price_date={day(0)}/ingestion_date={day(1)}/c.json"]])
+    listed, entries = [], folders.entries
+    monkeypatch.setattr(folders, "entries", lambda session, folder: listed.append(folder) or entries(session, folder))
+    files = read_landing_folder(spark, root, ["price_date=*", f"ingestion_date={day(8)}"])
+    assert_rows(files.select("file_path"), zip(wanted))
+    assert not [path for path in [*listed, *files.inputFiles()] if str(day(1)) in path]
+    with pytest.raises(MissingDataError):
+        read_landing_folder(spark, root, [str(day(8))])
+
+
 def test_only_one_strict_json_value_is_valid(spark):
     # The broken payloads are made up for the test.
     valid = ["[]", ' {"a": "]\\u00e9"}\n', "null", "1", '""']
@@ -117,10 +130,10 @@ def test_only_one_strict_json_value_is_valid(spark):
     assert_rows(payloads.where(is_one_json_value(F.col("payload"))), zip(valid))
 
 
-@pytest.mark.parametrize("elements", [130_000, 250_000])
-def test_files_of_many_megabytes_are_checked_to_their_end(spark, elements):
+@pytest.mark.parametrize("elements", [10, 250_000])
+def test_small_and_huge_files_are_checked_alike(spark, elements):
     body = F.repeat(F.lit(json.dumps({"id": "x" * 100}) + ","), F.col("elements"))
-    endings = {"{}]": True, "{}": False, "{}] x": False, "{},]": False}
+    endings = {"{}]": True} | dict.fromkeys(["{}", "{}] x", "{},]", "'a']", '"a\tb"]', "NaN]"], False)
     files = rows_of(spark, "ending string, elements int", [(ending, elements) for ending in endings])
     assert_rows(files.select("ending", is_one_json_value(F.concat(F.lit("["), body, "ending"))), endings.items())
 
