@@ -7,7 +7,7 @@ and only that band is then sorted.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from cardlake.operators.joins import join_dimension
 # A band is 1/4096 of its values wide, so prices up to a billion fall into about 85,000 bands.
 BANDS_PER_LOG_UNIT = 4096
 
+# Above the logarithm of any finite double. It gives the infinities bands of their own.
+_LOG_OF_INFINITY = 710.0
+
 
 def describe_groups(
     rows: DataFrame,
@@ -25,12 +28,16 @@ def describe_groups(
     value: str,
     quantiles: Mapping[str, float],
     tallies: Mapping[str, Column] | None = None,
+    continuous: bool = False,
 ) -> DataFrame:
-    """One row per group with exact statistics of the finite double column ``value``.
+    """One row per group with exact statistics of the double column ``value``, which holds no NaN.
 
     Returns ``keys``, ``row_count``, ``value_count`` (non-null values), ``min_value``,
     ``max_value``, ``sum_value``, a row count for each condition in ``tallies``, and each of
     ``quantiles``. Quantile p of n sorted values lies at position p*(n-1), interpolated linearly.
+
+    A band holds few distinct prices. Set ``continuous`` for values such as ratios, of which it can
+    hold any number: each wanted band is then cut into 4,096 finer ones before anything is sorted.
     """
     tallies = tallies or {}
     flags = [condition.alias(name) for name, condition in tallies.items()]
@@ -41,6 +48,14 @@ def describe_groups(
     )
     bands = _wanted_bands(histogram, keys, list(quantiles.values()), list(tallies))
     statistics = ["row_count", "value_count", "min_value", "max_value", "sum_value", *tallies]
+    if continuous:
+        fine_band = _band(F.col("_value"), BANDS_PER_LOG_UNIT**2)
+        parts = join_dimension(histogram.drop(*tallies), bands, [*keys, "_band"])
+        parts = parts.groupBy(*keys, *statistics, "_band_start", fine_band.alias("_band"))
+        parts = parts.agg(F.sum(F.when(F.isnotnull("_value"), F.col("_copies")).otherwise(0)).alias("_band_size"))
+        before = F.sum("_band_size").over(Window.partitionBy(*keys, "_band_start").orderBy("_band")) - F.col("_band_size")
+        bands = _holding_targets(parts.withColumn("_band_start", F.col("_band_start") + before), quantiles.values())
+        histogram = histogram.withColumn("_band", fine_band)
 
     in_band = Window.partitionBy(*keys, "_band").orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
     first_position = F.col("_band_start") + F.sum("_copies").over(in_band) - F.col("_copies")
@@ -56,9 +71,9 @@ def describe_groups(
     )
 
 
-def _band(value: Column) -> Column:
+def _band(value: Column, per_log_unit: int = BANDS_PER_LOG_UNIT) -> Column:
     """A band number that never decreases as the value grows; null for null."""
-    return (F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT).cast("int")
+    return (F.signum(value) * F.least(F.log1p(F.abs(value)), F.lit(_LOG_OF_INFINITY)) * per_log_unit).cast("bigint")
 
 
 def _target(share: float, count: Column) -> Column:
@@ -94,12 +109,16 @@ def _wanted_bands(
             **{name: F.sum(name).over(group) for name in ("row_count", "sum_value", *tallies)},
         }
     )
+    return _holding_targets(placed, shares)
+
+
+def _holding_targets(bands: DataFrame, shares: Iterable[float]) -> DataFrame:
     count, start = F.col("value_count"), F.col("_band_start")
     holds_target = any_of(
         (_target(share, count) > start - 1) & (_target(share, count) < start + F.col("_band_size"))
         for share in shares
     )
-    return placed.where(F.when(count == 0, True).otherwise(holds_target & F.col("_band").isNotNull()))
+    return bands.where(F.when(count == 0, True).otherwise(holds_target & F.col("_band").isNotNull()))
 
 
 def _interpolated(share: float) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.operators.joins import join_dimension
+from cardlake.sources.scratch import materialize
 
 
 def with_preceding_max(
@@ -36,3 +37,21 @@ def with_preceding_max(
         .withColumn(name, F.greatest("_within", "_carried"))
         .drop("_value", "_block", "_within", "_carried")
     )
+
+
+def with_preceding_sum(rows: DataFrame, keys: Sequence[str], order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same key that come earlier by ``order``.
+
+    ``order`` is unique within a key, and of any type. Blocks are the parts of a range partitioning,
+    which is stored so that both windows see the same one.
+    """
+    blocked = materialize(rows.repartitionByRange(*keys, order).withColumn("_block", F.spark_partition_id()))
+
+    def earlier(group: Sequence[str], by: str) -> Column:
+        window = Window.partitionBy(*group).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum(value).over(window))
+
+    totals = blocked.groupBy(*keys, "_block").agg(F.sum(value).alias(value))
+    carried = totals.select(*keys, "_block", earlier(keys, "_block").alias("_carried"))
+    placed = join_dimension(blocked, carried, [*keys, "_block"])
+    return placed.withColumn(name, earlier([*keys, "_block"], order) + F.col("_carried")).drop("_block", "_carried")

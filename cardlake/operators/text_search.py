@@ -20,8 +20,10 @@ _WILDCARD = "[%_]"
 
 def contains_pattern(text: Column, pattern: Column) -> Column:
     """Whether ``text`` contains ``pattern``, where % is any run of characters and _ any one."""
-    escaped = F.regexp_replace(pattern, r"[\p{Punct}&&[^%_]]", r"\\$0")
-    regex = F.concat(F.lit("(?s)"), F.regexp_replace(F.translate(escaped, "_", "."), "%+", ".*"))
+    escaped = F.translate(F.regexp_replace(pattern, r"[\p{Punct}&&[^%_]]", r"\\$0"), "_", ".")
+    # Each piece between two % is taken where it first fits and never tried elsewhere. That misses
+    # no match, and no pattern can make the search backtrack exponentially.
+    regex = F.concat(F.lit(r"(?s)\A(?>.*?"), F.regexp_replace(escaped, "%+", ")(?>.*?"), F.lit(")"))
     has_wildcard = pattern.contains("%") | pattern.contains("_")
     return F.when(has_wildcard, F.regexp_like(text, regex)).otherwise(text.contains(pattern))
 
@@ -32,16 +34,14 @@ def first_matches(
     """For each distinct pattern, the first ``k`` rows of ``texts`` by ``order`` that contain it.
 
     A text can contain a pattern only if it contains the pattern's literal parts. So texts are
-    indexed by their grams, each pattern looks up one gram of its longest literal part, and the
-    whole pattern is then tested on the whole of each text found. A pattern of wildcards alone
-    asks only for a minimum length, so the first ``k`` texts of each length hold its answer.
+    indexed by their grams, each pattern looks up the rarest gram that its literal parts start with,
+    and the whole pattern is then tested on the whole of each text found. A pattern of wildcards
+    alone asks only for a minimum length, so the first ``k`` texts of each length hold its answer.
     """
-    literal = _longest(F.split(pattern, _WILDCARD))
-    probes = patterns.select(pattern).distinct().withColumn("_gram", F.left(literal, F.lit(MAX_GRAM_LENGTH)))
     by_length = top_k_per_group(texts.withColumn("_length", F.length(text)), ["_length"], order, k)
-    index = texts.withColumn("_gram", F.explode(_grams(F.col(text)))).unionByName(
-        by_length.select(*texts.columns, F.lit("").alias("_gram"))
-    )
+    by_gram = texts.withColumn("_gram", F.explode(_grams(F.col(text))))
+    index = by_gram.unionByName(by_length.select(*texts.columns, F.lit("").alias("_gram")))
+    probes = _rarest_grams(patterns.select(pattern).distinct(), pattern, by_gram)
     found = _look_up(index, probes, ["_gram"], contains_pattern(F.col(text), F.col(pattern)))
     return top_k_per_group(found, [pattern], order, k).select(pattern, *texts.columns)
 
@@ -59,6 +59,18 @@ def join_on_phrase(
     return _look_up(text_words, anchored, [*keys, "_word"], holds_phrase).drop("_word")
 
 
+def _rarest_grams(patterns: DataFrame, pattern: str, index: DataFrame) -> DataFrame:
+    """Each pattern with the ``_gram`` of its literal parts that the fewest texts hold; empty without any."""
+    literals = F.array_remove(F.split(pattern, _WILDCARD), "")
+    grams = F.array_distinct(F.transform(literals, lambda part: F.left(part, F.lit(MAX_GRAM_LENGTH))))
+    without_choice = patterns.where(F.size(grams) <= 1).withColumn("_gram", F.array_join(grams, ""))
+    choices = patterns.where(F.size(grams) > 1).withColumn("_gram", F.explode(grams))
+    asked_for = join_dimension(index.select("_gram"), choices.select("_gram").distinct(), ["_gram"], "left_semi")
+    counted = join_dimension(choices, asked_for.groupBy("_gram").agg(F.count("*").alias("_texts")), ["_gram"], "left")
+    rarest = counted.groupBy(pattern).agg(F.min(F.struct("_texts", "_gram"))["_gram"].alias("_gram"))
+    return without_choice.union(rarest)
+
+
 def _look_up(index: DataFrame, probes: DataFrame, keys: Sequence[str], where: Column) -> DataFrame:
     """An inner join that never broadcasts ``index``.
 

@@ -42,7 +42,7 @@ def compare_conditions(asks: DataFrame, cards: DataFrame) -> DataFrame:
         "ratio", F.col("ask") / F.col("card_median")
     )
     group = ["rarity", "condition_label"]
-    spread = describe_groups(relative, group, "ratio", {**QUARTILES, "median_ratio": 0.5})
+    spread = describe_groups(relative, group, "ratio", {**QUARTILES, "median_ratio": 0.5}, continuous=True)
     card_counts = (
         join_dimension(offers.select("card_id", "condition_label").distinct(), rarities, ["card_id"])
         .groupBy(*group)

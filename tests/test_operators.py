@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import fnmatch
 import itertools
+import math
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -16,8 +18,8 @@ from cardlake.operators.execution import run_together, with_columns_once
 from cardlake.operators.joins import join_as_of, join_dimension
 from cardlake.operators.quantiles import describe_groups
 from cardlake.operators.ranking import top_k_per_group
-from cardlake.operators.sequences import with_preceding_max
-from cardlake.operators.text_search import first_matches, join_on_phrase
+from cardlake.operators.sequences import with_preceding_max, with_preceding_sum
+from cardlake.operators.text_search import contains_pattern, first_matches, join_on_phrase
 from tests.building import day, rows_of
 from tests.comparing import assert_rows
 
@@ -37,7 +39,8 @@ def final_plan(capsys):
     return run
 
 
-def test_group_statistics_agree_with_numpy(spark, chance):
+@pytest.mark.parametrize("continuous", [False, True])
+def test_group_statistics_agree_with_numpy(spark, chance, continuous):
     draws = [
         lambda: float(chance.randrange(-3, 4)),
         lambda: chance.lognormvariate(0, 9) * chance.choice([-1, 1]),
@@ -54,13 +57,34 @@ def test_group_statistics_agree_with_numpy(spark, chance):
         return key, len(values), len(known), sum(value > 0 for value in known), *figures
 
     rows = rows_of(spark, "key int, value double", [(key, v) for key, values in groups.items() for v in values])
-    found = describe_groups(rows, ["key"], "value", shares, {"positive": F.col("value") > 0})
+    found = describe_groups(rows, ["key"], "value", shares, {"positive": F.col("value") > 0}, continuous)
     assert_rows(
         found.select("key", "row_count", "value_count", "positive", "min_value", "max_value", *shares),
         itertools.starmap(expected, groups.items()),
     )
 
 
+@pytest.mark.parametrize("continuous", [False, True])
+def test_infinite_values_take_their_place_in_quantiles(spark, continuous):
+    rows = rows_of(spark, "key int, value double", [(1, value) for value in (math.inf, 1.7e308, 2.0, -math.inf, 1.0)])
+    found = describe_groups(rows, ["key"], "value", {"p0": 0, "p50": 0.5, "p75": 0.75, "p90": 0.9}, None, continuous)
+    assert_rows(found.select("p0", "p50", "p75", "p90"), [(-math.inf, 2.0, 1.7e308, math.inf)])
+
+
+def test_many_wildcards_cost_no_more_than_a_few(spark):
+    rows = rows_of(spark, "name string, term string", [("x" * 200 + end, "%_" * 25 + "#") for end in ("", "#")])
+    started = time.monotonic()
+    assert_rows(rows.select(contains_pattern(F.col("name"), F.col("term"))), [(False,), (True,)])
+    assert time.monotonic() - started < 20
+
+
+def test_preceding_sum_carries_over_blocks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(key, f"{n:03d}", n) for key, count in [("hot", 300), (None, 3)] for n in range(count)]
+    found = with_preceding_sum(rows_of(spark, "key string, name string, n int", rows[::-1]), ["key"], "name", "n", "sum")
+    assert_rows(found, [(key, name, n, n * (n - 1) // 2) for key, name, n in rows])
+
+
 @pytest.mark.parametrize("k", [1, 7, 1500])
 def test_top_k_agrees_with_sorting(spark, chance, k):
     groups = {"hot": [chance.randrange(900) for _ in range(4000)], "small": [3, 3], None: [5]}
