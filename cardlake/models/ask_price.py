@@ -37,19 +37,28 @@ PREDICTED_ASKS = Table(
 
 # An effect seen in this many asks is trusted by half.
 SHRINKAGE_ASKS = 5
-ANCHOR_PULLS = 3
 
 
-def train_ask_model(lake: Lake, asks: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Learn from ``asks`` and catalogue ``quotes``, and replace the stored model."""
+def train_ask_model(
+    lake: Lake, asks: DataFrame, quotes: DataFrame, anchor_pulls: int = 3, resolution: float = 0.01
+) -> DataFrame:
+    """Learn from ``asks`` and catalogue ``quotes``, and replace the stored model.
+
+    A card's catalogue level is the median of its last ``anchor_pulls`` prices. Effects are learned
+    in steps of ``resolution`` (a share of the price), which bounds the distinct values of a group.
+    """
+
+    def median(log_value: Column) -> Column:
+        return F.median(F.rint(log_value / resolution)) * resolution
+
     examples = asks.select("card_id", _quality().alias("quality"), F.log("ask").alias("log_ask"))
-    anchors = _catalog_levels(quotes)
+    anchors = _catalog_levels(quotes, anchor_pulls)
     anchored = join_dimension(examples, anchors, ["card_id"], "left")
     over_anchor = F.col("log_ask") - F.col("anchor")
-    qualities = anchored.groupBy("quality").agg((_median(over_anchor) * _trust()).alias("quality_effect"))
+    qualities = anchored.groupBy("quality").agg((median(over_anchor) * _trust()).alias("quality_effect"))
 
     # A card without a catalogue price has nothing but its asks to go by.
-    unexplained = _median(F.col("log_ask") - F.zeroifnull("anchor") - F.zeroifnull("quality_effect"))
+    unexplained = median(F.col("log_ask") - F.zeroifnull("anchor") - F.zeroifnull("quality_effect"))
     correction = unexplained * F.when(F.count("anchor") > 0, _trust()).otherwise(1.0)
     corrections = join_dimension(anchored, qualities, ["quality"]).groupBy("card_id").agg(correction.alias("by"))
     unseen = describe_groups(examples.withColumn("kind", F.lit("unseen_card")), ["kind"], "log_ask", {"median": 0.5})
@@ -102,19 +111,14 @@ def _quality() -> Column:
     return F.coalesce(grade_label(F.col("grade_value")), "condition_label")
 
 
-def _median(value: Column) -> Column:
-    """To the nearest 1% of price, which bounds the distinct logarithms that a group must hold."""
-    return F.median(F.rint(value * 100)) / 100
-
-
 def _trust() -> Column:
     return F.count("*") / (F.count("*") + SHRINKAGE_ASKS)
 
 
-def _catalog_levels(quotes: DataFrame) -> DataFrame:
-    """Each card's ``anchor``: the median log price of its last few pulls."""
+def _catalog_levels(quotes: DataFrame, pulls: int) -> DataFrame:
+    """Each card's ``anchor``: the median log price of its last ``pulls`` pulls."""
     prices = card_prices(quotes.where(F.col("market_price") > 0))
-    recent = top_k_per_group(prices, ["card_id"], [F.desc("price_date")], ANCHOR_PULLS)
+    recent = top_k_per_group(prices, ["card_id"], [F.desc("price_date")], pulls)
     return recent.groupBy("card_id").agg(F.median(F.log("max_market_price")).alias("anchor"))
 
 

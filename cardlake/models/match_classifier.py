@@ -6,6 +6,7 @@ findings, a few finer ones, and the title's remaining words picks those up.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -42,9 +43,12 @@ class Quality:
 
 
 def train_classifier(
-    lake: Lake, reviews: DataFrame, listings: DataFrame, cards: DataFrame
+    lake: Lake, reviews: DataFrame, listings: DataFrame, cards: DataFrame, max_iterations: int = 200
 ) -> tuple[PipelineModel, Quality]:
-    """Fit and store the model. Only decided reviews of titles found in ``listings`` count."""
+    """Fit and store the model. Only decided reviews of titles found in ``listings`` count.
+
+    The fit runs until it converges, and warns if ``max_iterations`` stops it first.
+    """
     held_out = F.col("review_id") % HOLD_OUT_EVERY == 0
     verdicts = (
         reviews.where(F.isnotnull("is_match"))
@@ -61,8 +65,12 @@ def train_classifier(
     examples = materialize(clued.union(prior).hint("rebalance").sortWithinPartitions(*clued.columns))
 
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-    regression = LogisticRegression(weightCol="weight", regParam=0.0005, standardization=False, maxIter=25)
+    regression = LogisticRegression(
+        weightCol="weight", regParam=0.0005, standardization=False, maxIter=max_iterations, tol=1e-4
+    )
     model = Pipeline(stages=[hashing, regression]).fit(examples.where(~F.col("held_out")))
+    if model.stages[-1].summary.totalIterations >= max_iterations:
+        warnings.warn(f"the classifier has not converged in {max_iterations} iterations", RuntimeWarning, stacklevel=2)
     quality, _ = run_together(
         lake.spark,
         lambda: _measure(model, examples.where("held_out")),
@@ -122,7 +130,7 @@ def _clues() -> Column:
 def _save(lake: Lake, model: PipelineModel) -> None:
     folder = folders.next_version(lake.spark, f"{lake.root}/{MODEL_FOLDER}")
     model.save(folder)
-    folders.mark_complete(lake.spark, folder)
+    folders.publish_version(lake.spark, folder)
 
 
 def _measure(model: PipelineModel, held_out: DataFrame) -> Quality:

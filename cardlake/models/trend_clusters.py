@@ -6,6 +6,8 @@ Spark's DataFrame k-means offers, often merge two shapes and end with a far high
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,6 @@ from cardlake.sources.scratch import materialize
 
 # Log prices are clipped to this distance from the card's median, so one spike can't define a shape.
 CLIP = 0.5
-MAX_ITERATIONS = 20
 SETTLED_SHIFT = 1e-3
 
 
@@ -48,19 +49,26 @@ def price_paths(quotes: DataFrame) -> DataFrame:
     return cards.select("card_id", "observed_count", F.flatten(F.transform("points", held_until_next)).alias("path"))
 
 
-def cluster_trends(quotes: DataFrame, k: int = 4) -> DataFrame:
-    """Each card's ``cluster_id`` below ``k``, and its squared distance to that cluster's mean path."""
+def cluster_trends(quotes: DataFrame, k: int = 4, max_passes: int = 200) -> DataFrame:
+    """Each card's ``cluster_id`` below ``k``, and its squared distance to that cluster's mean path.
+
+    It runs until the means have settled, and warns if ``max_passes`` stops it first.
+    """
     paths = materialize(price_paths(quotes))
     slope = _total(F.transform("path", lambda value, index: value * (index - (F.size("path") - 1) / 2)))
     cuts = paths.select(F.percentile_approx(slope, [band / k for band in range(1, k)])).first()[0] or []
 
     cluster = sum(((slope > cut).cast("int") for cut in cuts), F.lit(0))
     centres = _mean_paths(paths, cluster)
-    for _ in range(MAX_ITERATIONS if centres else 0):
+    for _ in range(max_passes):
+        if not centres:
+            break
         cluster, earlier = _nearest(centres), centres
         centres = _mean_paths(paths, cluster)
         if all(np.allclose(centre, earlier[label], rtol=0, atol=SETTLED_SHIFT) for label, centre in centres.items()):
             break
+    else:
+        warnings.warn(f"the clusters have not settled in {max_passes} passes", RuntimeWarning, stacklevel=2)
 
     own_centre = F.get(F.array(*(F.lit(centres.get(label)).cast("array<double>") for label in range(k))), "cluster_id")
     return paths.withColumn("cluster_id", cluster).select(
