@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.operators.execution import run_together
-from cardlake.plans.catalog.dimensions import publish_card_master, publish_variant_master
-from cardlake.plans.catalog.history import rebuild_history
-from cardlake.plans.catalog.leaderboard import LEADERBOARD_SIZE, publish_leaderboard
-from cardlake.plans.catalog.staging import stage_catalog
-from cardlake.sources.lake import Lake
-from cardlake.tables import FILES_LOAD, PRICE_HISTORY, STAGED_CARDS, STAGED_PRICES
+from cardlake.plans.catalog.dimensions import Keep, merge_landed_cards, publish_card_master, publish_variant_master
+from cardlake.plans.catalog.history import correct_history
+from cardlake.plans.catalog.leaderboard import LEADERBOARD_SIZE, correct_leaderboard
+from cardlake.plans.catalog.staging import LANDED_LOADS, stage_catalog
+from cardlake.sources.lake import Lake, Partition
+from cardlake.tables import CARD_MASTER, PRICE_HISTORY, STAGED_CARDS, STAGED_PRICES, WEEKLY_TOP_CARDS
 
 IMPORTED_LOAD = "imported"
 
+# Where a card's row comes from: its earliest or latest staged pull, or new pulls merged into the stored dimension.
+CardSource = Keep | Literal["merged"]
+
 
 def import_staged_pulls(lake: Lake, staged_cards: DataFrame, staged_prices: DataFrame) -> None:
     """Start a lake from pulls that were staged elsewhere."""
@@ -27,32 +32,47 @@ def import_staged_pulls(lake: Lake, staged_cards: DataFrame, staged_prices: Data
     )
 
 
-def run_catalog_chain(
-    lake: Lake, files: DataFrame, ingestion_date: dt.date | None = None, size: int = LEADERBOARD_SIZE
-) -> DataFrame:
-    """Stage the files of one date or all, refresh the dimensions, extend the history and rank the new dates.
+def publish_pulls(lake: Lake, days: Sequence[dt.date], size: int = LEADERBOARD_SIZE, keep: CardSource = "earliest") -> None:
+    """Bring dimensions, history and leaderboard in line with the staging tables, after ``days`` were staged."""
 
-    Returns the new leaderboards with each card's name, set, number and count of history rows.
-    Every stage is safe to repeat, so a stopped run is simply started again.
-    """
-    staged = {(day,) for day in stage_catalog(lake, files, ingestion_date=ingestion_date).dates}
-    new_pulls = staged.intersection(lake.partitions(STAGED_PRICES, FILES_LOAD))
-    # Older pulls are appended too until one run has seen that through, as after an import.
-    settled = set(lake.partitions(PRICE_HISTORY)) if lake.has_completed_append(PRICE_HISTORY) else set()
-    pending = new_pulls | (set(lake.partitions(STAGED_PRICES)) - settled)
+    def publish_cards() -> DataFrame:
+        if keep == "merged":
+            return merge_landed_cards(lake, min(days, default=None))
+        return publish_card_master(lake, lake.read(STAGED_CARDS), keep)
 
-    cards, variants, history = run_together(
+    history, variants, cards = run_together(
         lake.spark,
-        lambda: publish_card_master(lake, lake.read(STAGED_CARDS)),
+        lambda: correct_history(lake, [(day,) for day in days]),
         lambda: publish_variant_master(lake, lake.read(STAGED_PRICES)),
-        lambda: rebuild_history(lake, lake.read(STAGED_PRICES, pending)),
+        publish_cards,
     )
-    is_new = F.col("price_date").isin([day for (day,) in new_pulls])
-    ranked = publish_leaderboard(lake, history.where(is_new), variants, cards, size=size).where(is_new)
+    correct_leaderboard(lake, history, variants, cards, size)
+
+
+def landed_price_dates(lake: Lake) -> set[Partition]:
+    """The pulls that have prices staged from files."""
+    return {partition for partition, load in lake.loads(STAGED_PRICES) if load in LANDED_LOADS}
 
-    history_rows = history.groupBy("card_id").agg(F.count("*").alias("history_rows"))
+
+def run_catalog_chain(
+    lake: Lake,
+    files: DataFrame,
+    ingestion_date: dt.date | None = None,
+    size: int = LEADERBOARD_SIZE,
+    keep: CardSource = "earliest",
+) -> DataFrame:
+    """Stage the files of one date or all, and publish what follows from them.
+
+    Returns the new leaderboards with each card's name, set, number and count of history rows.
+    Every stage is safe to repeat, so a stopped run is simply started again, and the lake ends
+    the same in whatever order pulls and backfills arrive.
+    """
+    days = stage_catalog(lake, files, ingestion_date=ingestion_date).dates
+    publish_pulls(lake, days, size, keep)
+    ranked = lake.read(WEEKLY_TOP_CARDS, landed_price_dates(lake).intersection(zip(days)))
+    history_rows = lake.read(PRICE_HISTORY).groupBy("card_id").agg(F.count("*").alias("history_rows"))
     return (
-        ranked.join(cards, "card_id")
+        ranked.join(lake.read(CARD_MASTER), "card_id")
         .join(history_rows, "card_id")
         .select(
             "price_date",

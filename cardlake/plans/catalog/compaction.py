@@ -2,30 +2,34 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.sources.lake import Lake
+from cardlake.plans.catalog.chain import IMPORTED_LOAD
+from cardlake.sources.lake import LOAD, Lake
 from cardlake.tables import Table
 
 
-def compacted(table: Table) -> Table:
-    """Where the compacted copy of a staging table is kept."""
-    return replace(table, zone="compacted", by_load=False)
-
-
 def compact(lake: Lake, table: Table, rows: DataFrame) -> DataFrame:
-    """Store each distinct row of a staging table once, in few files per date, and report on it.
+    """Import a staging table from elsewhere with each distinct row once, in few files per date, and report on it.
 
-    The copy lies apart from the original, which is only read, so a stopped run loses nothing.
+    ``rows`` are only read, so a stopped run loses nothing.
     """
-    lake.replace_partitions(compacted(table), rows.distinct())
+    lake.replace_partitions(table, rows.distinct(), IMPORTED_LOAD)
     before = rows.groupBy("ingestion_date").agg(F.count("*").alias("rows_before"))
     after = (
-        lake.read(compacted(table))
+        lake.read(table, load=IMPORTED_LOAD)
         .groupBy("ingestion_date")
         .agg(F.count("*").alias("rows_after"), F.count_distinct("card_id").alias("card_count"))
     )
     return before.join(after, "ingestion_date").select(F.lit(table.name).alias("table_name"), "*")
+
+
+def compact_in_place(lake: Lake, table: Table) -> None:
+    """Rewrite one of the lake's staging tables without the repeats within each load.
+
+    A row that two loads hold stays in both, so that either can still be replaced alone. After a
+    stop, run this again before anything else writes to the table.
+    """
+    with lake.saved_first(table, "compaction", lake.read(table, with_load=True).distinct()) as rows:
+        lake.replace_partitions(table, rows, F.col(LOAD))

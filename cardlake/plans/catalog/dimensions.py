@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from typing import Literal
 
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.keys import card_number, variant_id
 from cardlake.operators.ranking import first_per_key
-from cardlake.plans.catalog.staging import CARDS, stage_catalog
+from cardlake.plans.catalog.staging import CARDS, LANDED_LOADS, stage_catalog
 from cardlake.sources.lake import Lake
-from cardlake.tables import CARD_MASTER, FILES_LOAD, STAGED_CARDS, VARIANT_MASTER, Table
+from cardlake.tables import CARD_MASTER, STAGED_CARDS, VARIANT_MASTER, Table
 
 Keep = Literal["earliest", "latest"]
 
@@ -82,17 +83,21 @@ def with_variant_id(prices: DataFrame) -> DataFrame:
 
 
 def upsert_card_master(lake: Lake, files: DataFrame) -> DataFrame:
-    """Stage landed files and merge them into the dimension; return it with each ``change_type``.
+    """Stage landed files and merge them into the dimension; return it with each ``change_type``."""
+    before = lake.read(CARD_MASTER)
+    return label_changes(before, merge_landed_cards(lake, min(stage_catalog(lake, files, [CARDS]).dates, default=None)))
+
 
-    A card's latest landed row replaces its whole row, and no card is deleted. Newer pulls that
-    are already staged take part again, so an old pull that arrives late displaces none of them.
+def merge_landed_cards(lake: Lake, since: dt.date | None) -> DataFrame:
+    """Merge the cards staged from files, from the pull ``since`` on, into the stored dimension.
+
+    A card's latest landed row replaces its whole row, and no card is deleted. Newer pulls take
+    part again, so an old pull that arrives late displaces none of them.
     """
-    before = lake.read(CARD_MASTER)
-    earliest = min(stage_catalog(lake, files, [CARDS]).dates, default=None)
-    landed = lake.read(STAGED_CARDS, load=FILES_LOAD).where(F.col("ingestion_date") >= earliest)
+    landed = lake.read(STAGED_CARDS, load=LANDED_LOADS).where(F.col("ingestion_date") >= since)
     incoming = build_card_master(landed, keep="latest")
-    untouched = before.join(incoming, "card_id", "left_anti")
-    return label_changes(before, lake.replace(CARD_MASTER, incoming.unionByName(untouched)))
+    untouched = lake.read_or_empty(CARD_MASTER).join(incoming, "card_id", "left_anti")
+    return lake.replace(CARD_MASTER, incoming.unionByName(untouched))
 
 
 def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
-"""The append-only history of variant prices."""
+"""The history of variant prices. Runs only append to it; a date changes only when its pull is staged again."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from cardlake.functions.dates import utc_today
 from cardlake.operators.ranking import first_per_key
 from cardlake.plans.catalog.dimensions import Keep, pull_order, with_variant_id
-from cardlake.sources.lake import Lake
-from cardlake.tables import PRICE_HISTORY
+from cardlake.sources.lake import Lake, Partition
+from cardlake.tables import PRICE_HISTORY, STAGED_PRICES
 
 VARIANT = ("card_id", "price_type")
 
@@ -39,6 +40,16 @@ def rebuild_history(lake: Lake, staged_prices: DataFrame) -> DataFrame:
     return lake.read(PRICE_HISTORY)
 
 
+def correct_history(lake: Lake, restaged: Collection[Partition]) -> DataFrame:
+    """Build the history anew for pulls that were just staged, add any older ones that it lacks, and return it."""
+    # Older pulls are appended until one run has seen that through, as after an import.
+    settled = lake.partitions(PRICE_HISTORY) if lake.has_completed_append(PRICE_HISTORY) else ()
+    if lacking := set(lake.partitions(STAGED_PRICES)).difference(settled, restaged):
+        rebuild_history(lake, lake.read(STAGED_PRICES, lacking))
+    lake.replace_partitions(PRICE_HISTORY, history_from_pulls(lake.read(STAGED_PRICES, restaged)), covering=restaged)
+    return lake.read(PRICE_HISTORY)
+
+
 def prices_of_run(
     staged_prices: DataFrame, variants: DataFrame, price_date: dt.date, keep: Keep = "earliest"
 ) -> DataFrame:
@@ -70,8 +81,8 @@ def variant_prices(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy(*VARIANT, "price_date").agg(F.max("market_price").alias("market_price"))
 
 
-def card_prices(quotes: DataFrame) -> DataFrame:
-    """Each card's highest price per price date over all its variants, as ``max_market_price``."""
+def card_prices(quotes: DataFrame, *more: Column) -> DataFrame:
+    """Each card's highest price per price date over all variants, as ``max_market_price``, and ``more`` aggregates."""
     # Spark orders NaN above every number.
     priced = quotes.where(F.isnotnull("market_price") & ~F.isnan("market_price"))
-    return priced.groupBy("card_id", "price_date").agg(F.max("market_price").alias("max_market_price"))
+    return priced.groupBy("card_id", "price_date").agg(F.max("market_price").alias("max_market_price"), *more)

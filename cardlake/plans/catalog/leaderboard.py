@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.operators.calendar import latest_date, with_calendar
+from cardlake.operators.execution import cached
 from cardlake.operators.joins import join_dimension
 from cardlake.operators.ranking import top_k_per_group
 from cardlake.operators.validation import assert_unique
 from cardlake.plans.catalog.history import card_prices
-from cardlake.sources.lake import Lake
+from cardlake.sources.lake import Lake, partitions_of
 from cardlake.tables import WEEKLY_TOP_CARDS
 
 LEADERBOARD_SIZE = 200
@@ -28,11 +29,14 @@ def of_known_cards(rows: DataFrame, cards: DataFrame) -> DataFrame:
     return join_dimension(rows, cards.select("card_id").distinct(), ["card_id"], "left_semi")
 
 
-def rank_cards(quotes: DataFrame, cards: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
-    """The ``size`` dearest known cards of each price date. Equal prices get different ranks."""
-    priced = of_known_cards(card_prices(quotes), cards)
-    ranked = top_k_per_group(priced, ["price_date"], dearest_first(), size)
-    return ranked.select("price_date", "card_id", "max_market_price", "rank")
+def rank_cards(quotes: DataFrame, cards: DataFrame, size: int = LEADERBOARD_SIZE, *more: Column) -> DataFrame:
+    """The ``size`` dearest known cards of each price date. Equal prices get different ranks.
+
+    ``more`` are further aggregates over a card's quotes of that date.
+    """
+    ranked = top_k_per_group(of_known_cards(card_prices(quotes, *more), cards), ["price_date"], dearest_first(), size)
+    leading = ["price_date", "card_id", "max_market_price", "rank"]
+    return ranked.select(*leading, *ranked.drop(*leading).columns)
 
 
 def publish_leaderboard(
@@ -45,20 +49,38 @@ def publish_leaderboard(
 ) -> DataFrame:
     """Rank one price date or all, from the prices of known variants; return the whole table.
 
-    Each date is stamped with the earliest pull that its prices came from. A rerun replaces its
-    dates and keeps the others.
+    A rerun replaces its dates and keeps the others.
     """
-    key = ["card_price_variant_id"]
-    assert_unique(variants, key, "variant dimension")
     if price_date is not None:
         history = history.where(F.col("price_date") == price_date)
-    known = join_dimension(history, variants.select(*key), key, "left_semi")
-    pulls = history.groupBy("price_date").agg(F.min("ingestion_date").alias("ingestion_date"))
-    ranked = rank_cards(known, cards, size).join(pulls, "price_date")
+    ranked = _stamped_ranks(history, variants, cards, size)
     lake.replace_partitions(WEEKLY_TOP_CARDS, ranked, covering=[(price_date,)] if price_date else [])
     return lake.read(WEEKLY_TOP_CARDS)
 
 
+def correct_leaderboard(
+    lake: Lake, history: DataFrame, variants: DataFrame, cards: DataFrame, size: int = LEADERBOARD_SIZE
+) -> None:
+    """Rank the whole history, and write only the dates whose stored leaderboard is missing or differs.
+
+    A new pull can change an old date too, by bringing a card that had prices but was unknown.
+    """
+    with cached(_stamped_ranks(history, variants, cards, size)) as ranked:
+        counted = ranked.unionByName(lake.read_or_empty(WEEKLY_TOP_CARDS)).groupBy(*ranked.columns).count()
+        stale = partitions_of(counted.where(F.col("count") == 1), WEEKLY_TOP_CARDS)
+        corrected = ranked.where(F.col("price_date").isin([day for (day,) in stale]))
+        lake.replace_partitions(WEEKLY_TOP_CARDS, corrected, covering=stale)
+
+
+def _stamped_ranks(history: DataFrame, variants: DataFrame, cards: DataFrame, size: int) -> DataFrame:
+    """The ranks of each date, stamped with the earliest pull that their prices came from."""
+    key = ["card_price_variant_id"]
+    assert_unique(variants, key, "variant dimension")
+    known = join_dimension(history, variants.select(*key), key, "left_semi")
+    ranked = rank_cards(known, cards, size, F.min("ingestion_date").alias("ingestion_date"))
+    return ranked.withColumn("ingestion_date", F.min("ingestion_date").over(Window.partitionBy("price_date")))
+
+
 def latest_price_date(lake: Lake) -> dt.date | None:
     """The stored leaderboard's latest price date; none if it has no rows."""
     latest = lake.latest_partition(WEEKLY_TOP_CARDS)

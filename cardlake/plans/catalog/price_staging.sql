@@ -1,2 +1,2 @@
 -- needs: flattened_prices
-SELECT * FROM flattened_prices WHERE card_id IS NOT NULL AND tcg_update_date IS NOT NULL
+SELECT * EXCLUDE (file_path) FROM flattened_prices WHERE card_id IS NOT NULL AND tcg_update_date IS NOT NULL

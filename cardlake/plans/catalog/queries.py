@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.operators.execution import run_together, spread
-from cardlake.plans.catalog import chain, compaction, dimensions, history, leaderboard, staging
+from cardlake.plans.catalog import backfill, chain, compaction, dimensions, history, leaderboard, staging
 from cardlake.sources.inputs import read_input
 from cardlake.sources.lake import Lake
 from cardlake.tables import CATALOG_FILES, STAGED_CARDS, STAGED_PRICES, WEEKLY_TOP_CARDS
@@ -42,6 +42,11 @@ def store_leaderboard(lake: Lake, data_dir: str) -> None:
     lake.replace_partitions(WEEKLY_TOP_CARDS, ranked.withColumn("ingestion_date", F.col("price_date")))
 
 
+def store_staged_pulls(lake: Lake, data_dir: str) -> None:
+    """Put both staging tables of the earlier pulls into ``lake``."""
+    chain.import_staged_pulls(lake, *(read_input(lake.spark, data_dir, table) for table in (STAGED_CARDS, STAGED_PRICES)))
+
+
 def card_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat, validated cards of all landed catalogue files."""
     lake = Lake.scratch(spark)
@@ -109,11 +114,11 @@ def price_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_top_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 dearest cards of every price date."""
-    prices = read_input(spark, data_dir, STAGED_PRICES)
+    lake = Lake.scratch(spark)
     return leaderboard.publish_leaderboard(
-        Lake.scratch(spark),
-        history=history.history_from_pulls(prices),
-        variants=dimensions.build_variant_master(prices),
+        lake,
+        history=dimensions.with_variant_id(input_quotes(spark, data_dir)),
+        variants=dimensions.publish_variant_master(lake, read_input(spark, data_dir, STAGED_PRICES)),
         cards=read_input(spark, data_dir, STAGED_CARDS),
     )
 
@@ -138,7 +143,13 @@ def leaderboard_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboards of the landed pulls, run through a lake that holds the earlier ones."""
     lake = Lake.scratch(spark)
-    chain.import_staged_pulls(
-        lake, read_input(spark, data_dir, STAGED_CARDS), read_input(spark, data_dir, STAGED_PRICES)
-    )
+    store_staged_pulls(lake, data_dir)
     return chain.run_catalog_chain(lake, input_catalog_files(spark, data_dir))
+
+
+def backfill_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices and ranks that change when the landed backfills follow their already published pulls."""
+    lake, files = Lake.scratch(spark), input_catalog_files(spark, data_dir)
+    store_staged_pulls(lake, data_dir)
+    backfill.load_full_pulls(lake, files)
+    return backfill.apply_backfills(lake, files)

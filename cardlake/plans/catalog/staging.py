@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from cardlake.errors import MissingDataError
 from cardlake.functions.logic import any_of, labels_that_apply
-from cardlake.functions.paths import first_date_segment
 from cardlake.operators.execution import cached, run_together
 from cardlake.operators.validation import assert_none, null_rules
-from cardlake.plans.catalog.files import flatten_cards, flatten_prices, parse_files
-from cardlake.sources.lake import Lake
-from cardlake.tables import FILES_LOAD, STAGED_CARDS, STAGED_PRICES, Table
+from cardlake.plans.catalog.files import files_of_pull, flatten_cards, flatten_prices, load_of_file, parse_files
+from cardlake.sources.lake import LOAD, Lake
+from cardlake.tables import BACKFILL_LOAD, FILES_LOAD, STAGED_CARDS, STAGED_PRICES, Table
 
 log = logging.getLogger(__name__)
 
+LANDED_LOADS = (FILES_LOAD, BACKFILL_LOAD)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -37,8 +38,9 @@ class Feed:
         return Table("quarantine", self.table.name, ddl, partition_by=("ingestion_date",), by_load=True)
 
     def accepted(self, parsed: DataFrame) -> DataFrame:
-        """The rows of the parsed files that have every required value."""
-        return self.flatten(parsed).where(~any_of(null_rules(self.table).values())).drop("file_path")
+        """The rows of the parsed files that have every required value, each with its ``load``."""
+        complete = self.flatten(parsed).where(~any_of(null_rules(self.table).values()))
+        return complete.withColumn(LOAD, load_of_file()).drop("file_path")
 
     def refused(self, parsed: DataFrame) -> DataFrame:
         """The unloadable files and incomplete rows, each with its reason."""
@@ -75,28 +77,28 @@ def stage_catalog(
     """Stage the files of one ingestion date, or of all; fails if there are none.
 
     Each file is parsed once for all ``feeds``. Faults go to the feed's quarantine table; with
-    ``strict`` they stop the job before it writes. A rerun replaces its dates and keeps the others.
+    ``strict`` they stop the job before it writes. A rerun replaces the full pulls and backfills that
+    it has files of, and keeps all others.
     """
-    if ingestion_date is not None:
-        files = files.where(first_date_segment(F.col("file_path")) == ingestion_date)
-    with cached(parse_files(files)) as parsed:
-        days = parsed.where(F.col("status") != "ignored").select("ingestion_date").distinct()
-        partitions = [tuple(day) for day in days.collect()]
+    with cached(parse_files(files_of_pull(files, ingestion_date))) as parsed:
+        pulls = parsed.where(F.col("status") != "ignored").select("ingestion_date", load_of_file()).distinct()
+        loads = [((day,), load) for day, load in pulls.collect()]
+        partitions = {partition for partition, _ in loads}
         if not partitions:
             raise MissingDataError(f"no catalogue files for {ingestion_date or 'any date'}")
 
         outputs = {}
         for feed in feeds:
             outputs[feed.table] = feed.accepted(parsed)
-            outputs[feed.quarantine] = feed.refused(parsed)
+            outputs[feed.quarantine] = feed.refused(parsed).withColumn(LOAD, load_of_file())
             if strict:
                 assert_none(outputs[feed.quarantine], f"{feed.table.name}: faulty files or rows")
-        write = partial(lake.replace_partitions, load=FILES_LOAD, covering=partitions)
+        write = partial(lake.replace_partitions, load=F.col(LOAD), superseding=loads)
         run_together(lake.spark, *(partial(write, table, rows) for table, rows in outputs.items()))
 
     priced_cards = None
     if PRICES in feeds:
-        priced_cards = lake.read(STAGED_PRICES, partitions, FILES_LOAD).select("card_id").distinct().count()
+        priced_cards = lake.read(STAGED_PRICES, partitions, LANDED_LOADS).select("card_id").distinct().count()
     report = StagingReport(sorted(day for (day,) in partitions if day is not None), priced_cards)
     log.info("%s", report)
     return report

@@ -1,12 +1,12 @@
 -- needs: flattened_cards, flattened_prices
 WITH cells AS (
     SELECT 'cards' AS table_name, * FROM (
-        UNPIVOT (SELECT ingestion_date, COLUMNS(* EXCLUDE ingestion_date) IS NULL FROM flattened_cards)
+        UNPIVOT (SELECT ingestion_date, COLUMNS(* EXCLUDE (ingestion_date, file_path)) IS NULL FROM flattened_cards)
         ON COLUMNS(* EXCLUDE ingestion_date) INTO NAME column_name VALUE is_null
     )
     UNION ALL
     SELECT 'card_prices', * FROM (
-        UNPIVOT (SELECT ingestion_date, COLUMNS(* EXCLUDE ingestion_date) IS NULL FROM flattened_prices)
+        UNPIVOT (SELECT ingestion_date, COLUMNS(* EXCLUDE (ingestion_date, file_path)) IS NULL FROM flattened_prices)
         ON COLUMNS(* EXCLUDE ingestion_date) INTO NAME column_name VALUE is_null
     )
 )

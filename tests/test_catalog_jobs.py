@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
 
 from cardlake.errors import DataQualityError, MissingDataError
 from cardlake.functions.dates import utc_today
-from cardlake.plans.catalog import chain, compaction, dimensions, history, leaderboard, staging
-from cardlake.tables import CATALOG_FILES, PRICE_HISTORY, STAGED_CARDS, STAGED_PRICES, WEEKLY_TOP_CARDS
+from cardlake.plans.catalog import backfill, chain, compaction, dimensions, history, leaderboard, queries, staging
+from cardlake.tables import CARD_MASTER, CATALOG_FILES, PRICE_HISTORY, STAGED_CARDS, STAGED_PRICES, WEEKLY_TOP_CARDS
 from tests.building import card, catalog_file, day, frame, json_card, landed, price
 from tests.comparing import assert_rows
+from tests.planning import plan_of, watching_writes
 from tests.stopping import stopped_after_writing
 
 
@@ -102,10 +104,63 @@ def test_chain_resumes_after_stops_and_goes_on_next_week(spark, lake, files):
 
     next_week = chain.run_catalog_chain(lake, files(catalog_file(14, [json_card("b", 4)])))
     assert_rows(next_week.select(*columns), [("b", 1, 4.0, 2)])
-    assert [lake.read(table).count() for table in (STAGED_CARDS, STAGED_PRICES, WEEKLY_TOP_CARDS)] == [4, 5, 3]
+    assert [lake.read(table).count() for table in (STAGED_CARDS, STAGED_PRICES, WEEKLY_TOP_CARDS)] == [4, 5, 4]
 
 
 def test_compaction_leaves_one_file_per_small_date(spark, lake):
     rows = frame(spark, STAGED_PRICES, [price("a", 1), price("a", 1), price("a", 2), price("b", 2)]).repartition(4)
     assert_rows(compaction.compact(lake, STAGED_PRICES, rows), [("staged_prices", day(0), 4, 3, 2)])
-    assert len(lake.read(compaction.compacted(STAGED_PRICES)).inputFiles()) == 1
+    assert len(lake.read(STAGED_PRICES).inputFiles()) == 1
+
+
+def test_compaction_in_place_survives_losing_a_partition(spark, lake):
+    for load in ("one", "two"):
+        lake.replace_partitions(STAGED_PRICES, frame(spark, STAGED_PRICES, [price("a", 1)] * 2), load)
+    with stopped_after_writing(STAGED_PRICES):
+        compaction.compact_in_place(lake, STAGED_PRICES)
+    lake.replace_partitions(STAGED_PRICES, frame(spark, STAGED_PRICES, []), "one", covering=[(day(0),)])
+    compaction.compact_in_place(lake, STAGED_PRICES)
+    assert_rows(lake.read(STAGED_PRICES, with_load=True).select("card_id", "load"), [("a", "one"), ("a", "two")])
+    assert not list(Path(lake.root, "pending").rglob("part-*"))
+
+
+@pytest.mark.parametrize("runs", [["pull", "pull late"], ["pull", "late"], ["late", "pull"]])
+def test_pull_and_backfill_end_the_same_in_any_order(lake, files, runs):
+    named = {
+        "pull": catalog_file(0, [json_card("a", 5), json_card("b", 7)]),
+        "late": catalog_file(0, [json_card("a", 9)], "a_backfill.json"),
+    }
+    for run in runs:
+        chain.run_catalog_chain(lake, files(*map(named.get, run.split())))
+    assert_rows(lake.read(PRICE_HISTORY).select("card_id", "market_price"), [("a", 9.0), ("b", 7.0)])
+    assert_rows(lake.read(WEEKLY_TOP_CARDS).select("card_id", "rank"), [("a", 1), ("b", 2)])
+
+
+def test_backfill_corrects_only_the_dates_that_it_affects(spark, lake, files):
+    def first_week_files():
+        return [lake.read(table, [(day(0),)]).inputFiles() for table in (PRICE_HISTORY, WEEKLY_TOP_CARDS)]
+
+    prices = frame(spark, STAGED_PRICES, [price("a", 1), price("a", 1, 7), price("unknown so far", 2, 7)])
+    chain.import_staged_pulls(lake, frame(spark, STAGED_CARDS, [card("a")]), prices)
+    pull = files(catalog_file(14, [json_card("a")]), catalog_file(14, [json_card("unknown so far")], "a_backfill.json"))
+    backfill.load_full_pulls(lake, pull)
+    untouched = first_week_files()
+    with stopped_after_writing(STAGED_CARDS):
+        backfill.apply_backfills(lake, pull)
+    assert_rows(backfill.apply_backfills(lake, pull).select("card_id", "new_rank"), [("unknown so far", 2)])
+    assert_rows(lake.read(WEEKLY_TOP_CARDS, [(day(7),)]).select("card_id", "rank"), [("unknown so far", 1), ("a", 2)])
+    assert backfill.apply_backfills(lake, pull).isEmpty() and first_week_files() == untouched
+
+
+@pytest.mark.parametrize(("keep", "rarity"), [("earliest", None), ("latest", "Rare"), ("merged", "Rare")])
+def test_chain_takes_cards_from_the_chosen_pull(lake, files, keep, rarity):
+    pulls = files(catalog_file(0, [json_card("a")]), catalog_file(7, [json_card("a", rarity="Rare")]))
+    chain.run_catalog_chain(lake, pulls, keep=keep)
+    assert_rows(lake.read(CARD_MASTER).select("rarity"), [(rarity,)])
+
+
+def test_leaderboard_scans_the_prices_twice(spark, tiny_tables):
+    plans = []
+    with watching_writes(lambda rows: plans.append(plan_of(rows))):
+        queries.weekly_top_cards(spark, tiny_tables)
+    assert len(re.findall(r"FileScan parquet \[card_id#\d+,price_type", "".join(plans))) == 2
