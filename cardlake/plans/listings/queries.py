@@ -38,6 +38,12 @@ def input_snapshots(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
     return snapshots.published_listings(_stored_listings(spark, data_dir, columns))
 
 
+def input_latest_snapshot(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The rows of the latest snapshot of the past crawls, with their card, day and the named columns."""
+    raw, cards = read_input(spark, data_dir, RAW_LISTINGS), input_match_cards(spark, data_dir)
+    return snapshots.stage_latest_snapshot(raw, cards, ["card_id", "ingestion_date", *columns])
+
+
 def input_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, LISTING_FILES))
 
@@ -48,17 +54,18 @@ def store_snapshots(lake: Lake, data_dir: str) -> DataFrame:
     return snapshots.publish_snapshot_history(lake, staged)
 
 
+def store_listings(lake: Lake, data_dir: str) -> DataFrame:
+    """Put the staged listings of all past crawls into ``lake``."""
+    raw = spread(read_input(lake.spark, data_dir, RAW_LISTINGS))
+    return staging.restage_listings(lake, raw, input_match_cards(lake.spark, data_dir))
+
+
 def _stored_listings(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """Snapshots go over the staged listings twice. Storing them matches the titles only once."""
     needed = dict.fromkeys(["card_id", "listing_id", "title_match_confidence", *snapshots.CRAWL, *columns])
     return materialize(input_listings(spark, data_dir).select(*needed))
 
 
-def _restage(lake: Lake, data_dir: str) -> DataFrame:
-    raw = spread(read_input(lake.spark, data_dir, RAW_LISTINGS))
-    return staging.restage_listings(lake, raw, input_match_cards(lake.spark, data_dir))
-
-
 def title_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct title, normalized, with the card number and grade that it states."""
     return titles.parse_titles(read_input(spark, data_dir, RAW_LISTINGS))
@@ -91,13 +98,13 @@ def listing_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_restage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged listings of all past crawls, rebuilt from their raw rows."""
-    return _restage(Lake.scratch(spark), data_dir)
+    return store_listings(Lake.scratch(spark), data_dir)
 
 
 def market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-matched listings of the latest crawl under the latest price date."""
     lake = Lake.scratch(spark)
-    _restage(lake, data_dir)
+    store_listings(lake, data_dir)
     return snapshots.publish_snapshot(lake)
 
 
@@ -124,7 +131,7 @@ def listing_files_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     run_together(
         spark,
-        lambda: _restage(lake, data_dir),
+        lambda: store_listings(lake, data_dir),
         lambda: publish_card_master(lake, read_input(spark, data_dir, STAGED_CARDS)),
         lambda: store_leaderboard(lake, data_dir),
     )
@@ -133,5 +140,5 @@ def listing_files_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card summary of the latest snapshot alone, in which earlier days' asks don't count."""
-    history = input_snapshots(spark, data_dir, "price_value", "currency", "is_graded")
-    return summary.summarize_market(snapshots.latest_snapshot(history), input_latest_price_date(spark, data_dir))
+    latest = input_latest_snapshot(spark, data_dir, "price_value", "currency", "is_graded")
+    return summary.summarize_market(latest, input_latest_price_date(spark, data_dir))

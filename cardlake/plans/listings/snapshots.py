@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.titles import TRUSTED_CONFIDENCES
 from cardlake.operators.calendar import latest_date
+from cardlake.operators.execution import spread
+from cardlake.plans.listings.staging import build_staged_listings
 from cardlake.sources.lake import Lake, partitions_of
+from cardlake.sources.scratch import materialize
 from cardlake.tables import MARKET_SNAPSHOT, STAGED_LISTINGS
 
 CRAWL = ("price_date", "ingestion_date")
@@ -66,3 +72,23 @@ def publish_snapshot_history(lake: Lake, staged: DataFrame, all_staged: DataFram
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     """The rows of the latest day that has any."""
     return snapshots.where(F.col("ingestion_date") == latest_date(snapshots, "ingestion_date"))
+
+
+def stage_latest_snapshot(raw_listings: DataFrame, cards: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` of the latest snapshot that has rows, without staging the crawls before it.
+
+    Crawls are tried from the newest back, for as long as one is overtaken or has no well-matched listing.
+    """
+
+    def staged(priced: dt.date, day: dt.date) -> DataFrame:
+        crawl = raw_listings.where((F.col("price_date") == priced) & (F.col("ingestion_date") == day))
+        return build_staged_listings(spread(crawl), cards)
+
+    crawls = partitions_of(raw_listings, STAGED_LISTINGS)
+    for priced, day in sorted(crawls, key=lambda crawl: crawl[::-1], reverse=True):
+        overtaking = [other for other in crawls if other[0] > priced and other[1] <= day]
+        if all(staged(*other).isEmpty() for other in overtaking):
+            rows = materialize(staged(priced, day).where(is_well_matched()).select(*columns))
+            if not rows.isEmpty():
+                return rows
+    return build_staged_listings(raw_listings.limit(0), cards).select(*columns)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +14,10 @@ from pyspark.sql import functions as F
 from cardlake.errors import MissingDataError
 from cardlake.functions.parsing import parse_code, parse_price
 from cardlake.operators.execution import cached, run_together
-from cardlake.plans.listings.files import UNREADABLE, files_of_crawl, parse_files, unpack_listings
+from cardlake.plans.listings.files import UNREADABLE, files_of_crawl, parse_files, unpack_listings, with_place
 from cardlake.plans.listings.titles import rate_titles
 from cardlake.sources.lake import Lake, Partition, partitions_of
-from cardlake.tables import FILES_LOAD, STAGED_LISTINGS, Table
+from cardlake.tables import FILES_LOAD, STAGED_LISTINGS, STREAM_LOADS, Table
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +31,15 @@ UNREADABLE_LISTING_FILES = Table(
     by_load=True,
 )
 
+# The files that batch staging has dealt with, which a stream over the same folder must leave out.
+STAGED_LISTING_FILES = Table(
+    "staging",
+    "listing_files",
+    "file_path string not null, price_date date, ingestion_date date",
+    partition_by=("price_date", "ingestion_date"),
+    by_load=True,
+)
+
 
 @dataclass(frozen=True)
 class StagingReport:
@@ -55,11 +66,14 @@ def build_staged_listings(raw_listings: DataFrame, cards: DataFrame) -> DataFram
 
 
 def restage_listings(lake: Lake, raw_listings: DataFrame, cards: DataFrame) -> DataFrame:
-    """Rebuild past crawls from their raw rows, as after a change of rules; return them as stored."""
+    """Rebuild past crawls from their raw rows, as after a change of rules; return the staging table.
+
+    The new rows replace all that those crawls held, however it was staged.
+    """
     crawls = partitions_of(raw_listings, STAGED_LISTINGS) if lake.exists(STAGED_LISTINGS) else ()
     staged = build_staged_listings(raw_listings, cards)
-    lake.replace_partitions(STAGED_LISTINGS, staged, RESTAGED_LOAD, covering=crawls)
-    return lake.read(STAGED_LISTINGS, load=RESTAGED_LOAD)
+    lake.replace_partitions(STAGED_LISTINGS, staged, RESTAGED_LOAD, superseding=[(crawl, "*") for crawl in crawls])
+    return lake.read(STAGED_LISTINGS)
 
 
 def stage_listing_files(
@@ -71,16 +85,26 @@ def stage_listing_files(
 ) -> StagingReport:
     """Stage the files of one crawl, or of all; fails if there are none.
 
-    A rerun replaces its crawls and keeps the others.
+    It replaces what an earlier run or a stream has staged from the files of its crawls.
     """
-    report = load_listing_files(lake, files_of_crawl(files, price_date, ingestion_date), cards, FILES_LOAD)
+    report = _load_files(lake, files_of_crawl(files, price_date, ingestion_date), cards, FILES_LOAD, [STREAM_LOADS])
     if report is None:
         folder = f"price_date={price_date or '*'}/ingestion_date={ingestion_date or '*'}"
         raise MissingDataError(f"no marketplace files under {folder}")
     return report
 
 
-def load_listing_files(lake: Lake, files: DataFrame, cards: DataFrame, load: str) -> StagingReport | None:
+def add_listing_files(lake: Lake, files: DataFrame, cards: DataFrame, load: str) -> None:
+    """Add the listings of some more files to their crawls, unless batch staging has taken those files."""
+    if lake.exists(STAGED_LISTING_FILES):
+        taken = lake.read(STAGED_LISTING_FILES, partitions_of(with_place(files), STAGED_LISTING_FILES))
+        files = files.join(taken.select("file_path"), "file_path", "left_anti")
+    _load_files(lake, files, cards, load)
+
+
+def _load_files(
+    lake: Lake, files: DataFrame, cards: DataFrame, load: str, retired_loads: Sequence[str] = ()
+) -> StagingReport | None:
     """Write the listings of ``files`` as one load, and quarantine the unreadable files.
 
     Files of unknown cards and files without listings are skipped. Without any file, nothing is
@@ -96,15 +120,14 @@ def load_listing_files(lake: Lake, files: DataFrame, cards: DataFrame, load: str
         if not tally:
             return None
         crawls = {(crawl.price_date, crawl.ingestion_date) for crawl in tally}
-        staged = build_staged_listings(unpack_listings(parsed), cards)
-        unreadable = parsed.where(is_unreadable).select(
-            "file_path", F.col("status").alias("reason"), "price_date", "ingestion_date"
-        )
-        run_together(
-            lake.spark,
-            lambda: lake.replace_partitions(STAGED_LISTINGS, staged, load, covering=crawls),
-            lambda: lake.replace_partitions(UNREADABLE_LISTING_FILES, unreadable, load, covering=crawls),
-        )
+        outputs = {
+            STAGED_LISTINGS: build_staged_listings(unpack_listings(parsed), cards),
+            UNREADABLE_LISTING_FILES: parsed.where(is_unreadable).withColumnRenamed("status", "reason"),
+            **({STAGED_LISTING_FILES: parsed} if load == FILES_LOAD else {}),
+        }
+        replaced = [(crawl, each) for crawl in crawls for each in (load, *retired_loads)]
+        write = partial(lake.replace_partitions, load=load, superseding=replaced)
+        run_together(lake.spark, *(partial(write, table, rows.select(*table.columns)) for table, rows in outputs.items()))
     accepted = lake.read(STAGED_LISTINGS, crawls, load).count()
     report = StagingReport(
         crawls={crawl for crawl in crawls if None not in crawl},

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions import text, titles
@@ -15,13 +15,14 @@ MATCH_ATTRIBUTES = ("card_name", "set_name", "card_number")
 OUTCOMES = ("unknown_card", "non_card", *titles.CONFIDENCES)
 
 
-def match_keys(cards: DataFrame) -> DataFrame:
-    """Per card, the texts that titles are compared with. Worked out once, not per listing."""
+def match_keys(cards: DataFrame, *more: Column) -> DataFrame:
+    """Per card, the texts that titles are compared with, and any ``more``. Worked out once, not per listing."""
     return cards.select(
         "card_id",
         text.base_name(F.col("card_name")).alias("base_name"),
         text.normalize_text(F.col("set_name")).alias("set_key"),
         "card_number",
+        *more,
     )
 
 
@@ -47,8 +48,12 @@ def rate_titles(rows: DataFrame, cards: DataFrame, how: str = "inner") -> DataFr
 
     Rows of unknown cards are dropped; with ``how="left"`` they stay, with a null ``base_name``.
     """
+    return rate_against_keys(rows, match_keys(cards), how)
+
+
+def rate_against_keys(rows: DataFrame, keys: DataFrame, how: str = "inner") -> DataFrame:
     normalized, number = F.col("title_normalized"), F.col("title_number")
-    keyed = join_dimension(rows, match_keys(cards), ["card_id"], how)
+    keyed = join_dimension(rows, keys, ["card_id"], how)
     compared = with_title_facts(keyed).withColumns(
         {
             "name_match": normalized.contains(F.col("base_name")),

@@ -44,6 +44,7 @@ def enforce_listing_types(lake: Lake, staged: DataFrame) -> DataFrame:
     """Publish the listings that fit the checked table, with its decimal types; quarantine the rest.
 
     Returns the quarantine table. A rerun replaces the crawls in ``staged`` in both tables.
+    ``staged`` is read once for each of them, so it should be a stored table.
     """
     staged, rules = check_columns(staged, STAGED_LISTINGS), seller_rules()
     passing = cast_to(staged.where(~any_of(rules.values())), CHECKED_LISTINGS)

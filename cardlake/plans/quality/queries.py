@@ -64,7 +64,7 @@ def match_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged listings that lack a required value or don't fit a declared type."""
-    refused = listings.enforce_listing_types(Lake.scratch(spark), input_listings(spark, data_dir))
+    refused = listings.enforce_listing_types(Lake.scratch(spark), materialize(input_listings(spark, data_dir)))
     return refused.select(
         "listing_id", "card_id", "price_date", "ingestion_date", "price_value", "currency", "violations"
     )

@@ -23,6 +23,7 @@ from cardlake.tables import (
 )
 from tests.building import card, day, frame, json_item, landed, listing, listing_file
 from tests.comparing import assert_rows
+from tests.planning import watching_writes
 from tests.stopping import stopped_after_writing
 
 
@@ -73,6 +74,28 @@ def test_restaging_drops_a_crawl_that_no_longer_has_rows(restage):
     assert_rows(restage(listing("b", 3, title="proxy")).select("listing_id"), [("a",)])
 
 
+def test_each_listing_is_staged_once_however_it_came(spark, lake, cards, restage):
+    def staged():
+        return sorted(row.listing_id for row in lake.read(STAGED_LISTINGS).collect())
+
+    first, second = (listing_file(card_id, 0, [json_item(name)]) for card_id, name in [("c1", "a"), ("c2", "b")])
+    staging.add_listing_files(lake, frame(spark, LISTING_FILES, [first]), cards, "stream-0")
+    staging.stage_listing_files(lake, frame(spark, LISTING_FILES, [first]), cards)
+    assert staged() == ["a"]
+    staging.add_listing_files(lake, frame(spark, LISTING_FILES, [first, second]), cards, "stream-1")
+    assert staged() == ["a", "b"]
+    restage(listing("a"), listing("b", card_id="c2"))
+    assert staged() == ["a", "b"]
+
+
+def test_latest_snapshot_stages_no_earlier_crawl(spark, cards):
+    rows = [listing("old", 0), listing("current", 7), listing("overtaken", 9, price_date=day(0)), listing(None, 14)]
+    written = []
+    with watching_writes(lambda stored: written.extend(stored.collect())):
+        latest = snapshots.stage_latest_snapshot(frame(spark, RAW_LISTINGS, rows), cards, ["listing_id"])
+    assert latest.collect() == written == [("current",)]
+
+
 def test_chain_resumes_after_stops_and_goes_on_next_week(spark, lake, cards, restage):
     restage(listing("a", 0, "1"), listing("b", 7, "2"), listing("overtaken", 15, "50", price_date=day(7)))
     lake.replace(CARD_MASTER, cards)
