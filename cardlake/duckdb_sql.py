@@ -2,6 +2,7 @@
 
 Each ``NAME.sql`` file lies beside the code of the query NAME and selects from the input tables.
 A line ``-- needs: a, b`` lets it select from the results of other such files too.
+A line ``-- like: a with b for c`` stands for the statement of ``a``, reading ``b`` where that reads ``c``.
 """
 
 from __future__ import annotations
@@ -11,11 +12,17 @@ from functools import cache
 from pathlib import Path
 
 _NEEDS = re.compile(r"^-- needs: (.+)$", re.MULTILINE)
+_LIKE = re.compile(r"^-- like: (\w+) with (\w+) for (\w+)$", re.MULTILINE)
 
 
 @cache
 def _statements() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
+
+    def borrowed(line: re.Match) -> str:
+        return re.sub(rf"\b{line[3]}\b", line[2], texts[line[1]])
+
+    return {name: _LIKE.sub(borrowed, text) for name, text in texts.items()}
 
 
 def has_sql(name: str) -> bool:

@@ -10,7 +10,7 @@ from cardlake.operators.ranking import first_per_key
 from cardlake.plans.ingestion.pulls import succeeded
 from cardlake.plans.ingestion.requests import Paging
 from cardlake.sources.lake import Lake, partitions_of
-from cardlake.tables import Table
+from cardlake.tables import RAW_LISTINGS, Table
 
 SEARCH = ("card_id", "price_date", "ingestion_date")
 
@@ -105,13 +105,12 @@ def payload_entries(payloads: DataFrame) -> DataFrame:
     )
 
 
-def payloads_as_files(payloads: DataFrame) -> DataFrame:
-    """Stored payloads as landed files, which listing staging takes."""
-    dates = (F.col(name).cast("string") for name in ("price_date", "ingestion_date"))
-    return payloads.select(
-        F.format_string("price_date=%s/ingestion_date=%s/%s.json", *dates, "card_id").alias("file_path"),
-        F.to_json(F.struct("total_hits", "itemSummaries")).alias("payload"),
-    )
+def payload_listings(payloads: DataFrame) -> DataFrame:
+    """The items of stored payloads in the shape of the raw listings table. What pages don't carry is null."""
+    items = payloads.select(*SEARCH, F.explode("itemSummaries").alias("item"))
+    carried = items.select(*SEARCH, F.col("item.itemId").alias("listing_id"), "item.title", "item.price")
+    absent = (field for field in RAW_LISTINGS.schema if field.name not in carried.columns)
+    return carried.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
 
 
 def report_searches(pages: DataFrame, paging: Paging = Paging()) -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.plans.catalog.queries import input_cards, store_leaderboard
-from cardlake.plans.ingestion import archive, pages, pulls, requests
+from cardlake.plans.catalog.queries import input_cards, input_catalog_files, store_leaderboard
+from cardlake.plans.ingestion import archive, crawl, export, pages, pulls, requests
+from cardlake.plans.listings.queries import input_match_cards
 from cardlake.sources.inputs import read_input
 from cardlake.sources.lake import Lake
-from cardlake.tables import CATALOG_FETCHES, CATALOG_FILES, SEARCH_PAGES
+from cardlake.sources.scratch import materialize
+from cardlake.tables import CATALOG_FETCHES, CATALOG_FILES, SEARCH_PAGES, STAGED_LISTINGS
 
 _SEARCH_ATTRIBUTES = ("card_name", "set_name", "card_number")
 
@@ -38,6 +40,13 @@ def raw_zone_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.archive_inventory(lake)
 
 
+def catalog_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every card of each landed pull and backfill, with all its fields, as read back from JSON lines."""
+    lake = Lake.scratch(spark)
+    export.export_cards(lake, input_catalog_files(spark, data_dir))
+    return export.read_exported_cards(lake)
+
+
 def search_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The searches for the ten dearest cards of the latest leaderboard."""
     lake = Lake.scratch(spark)
@@ -64,3 +73,10 @@ def search_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many searches passed and failed in each crawl."""
     return pages.report_totals(search_run_report(spark, data_dir))
+
+
+def search_pages_to_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged listings of all searches, from their result pages by way of landed payloads."""
+    lake, cards = Lake.scratch(spark), materialize(input_match_cards(spark, data_dir))
+    crawl.run_crawl_chain(lake, read_input(spark, data_dir, SEARCH_PAGES), cards)
+    return lake.read(STAGED_LISTINGS)

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import json
 import random
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from cardlake.errors import DataQualityError
-from cardlake.plans.ingestion import archive, pages, pulls, requests
-from cardlake.plans.listings.files import audit_files
-from cardlake.tables import CARD_MASTER, CATALOG_FETCHES, CATALOG_FILES, SEARCH_PAGES, WEEKLY_TOP_CARDS
+from cardlake.plans.ingestion import archive, crawl, export, pages, pulls, queries, requests
+from cardlake.tables import CARD_MASTER, CATALOG_FETCHES, CATALOG_FILES, SEARCH_PAGES, STAGED_LISTINGS, WEEKLY_TOP_CARDS
 from tests.building import card, catalog_file, day, fetch, frame, page
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
+from tests.stopping import stopped_after_writing
 
 
 def test_manifests_are_written_followed_up_and_retired(spark, lake):
@@ -82,13 +83,53 @@ def test_page_merge_agrees_with_walking_the_pages(spark, paging):
     assert_rows(merged.select("card_id", "passed", "items.listing_id", "total_hits"), expected)
 
 
-def test_landed_payloads_can_be_staged_and_reported(spark, lake):
-    responses = frame(spark, SEARCH_PAGES, [page(1, "a", 0, 3), page(2, "b", 0, None), page(3, "c", 0, 1, 500)])
-    pages.land_payloads(lake, responses)
-    files = pages.payloads_as_files(pages.land_payloads(lake, responses))
-    audited = audit_files(files, frame(spark, CARD_MASTER, map(card, "abc")))
-    assert_rows(audited.select("card_id", "status", "item_count"), [("a", "ok", 3), ("b", "no_items", 0)])
+def test_crawl_runs_from_pages_to_listings(spark, lake):
+    odd_id = "a/b %.json"
+    cards = frame(spark, CARD_MASTER, map(card, [odd_id, "b", "c"]))
+    first = [page(1, odd_id, 0, 3), page(2, "b", 0, None), page(3, "c", 0, 1, 500), page(4, "unknown", 0, 2)]
+    first[0]["summaries"][1:] = [{"title": "Emberwing proxy"}, None]
+    responses = frame(spark, SEARCH_PAGES, [*first, {**page(5, "b", 0, 1), "ingestion_date": day(2)}])
+    with stopped_after_writing(pages.SEARCH_PAYLOADS):
+        crawl.run_crawl_chain(lake, responses, cards)
+    assert crawl.run_crawl_chain(lake, responses, cards) == crawl.CrawlReport(4, 1, accepted=3, non_card=1)
+    assert_rows(lake.read(STAGED_LISTINGS).select("card_id", "listing_id"), [(odd_id, "1-0"), (odd_id, None), ("b", "5-0")])
+
+    all_failed = responses.withColumn("http_status", responses.http_status + 1)
+    assert crawl.run_crawl_chain(lake, all_failed, cards, ingestion_date=day(1)) == crawl.CrawlReport(0, 4, 0, 0)
+    assert_rows(lake.read(STAGED_LISTINGS).select("listing_id"), [("5-0",)])
+
+
+def test_export_keeps_every_field_and_replaces_its_own_pulls(spark, lake):
+    # The cards and the cut-off payload are made up for the test.
+    cards = [
+        '{"id": "é😀\\n\\"",\r\n "z": null, "A": {"deep": [1, 2.50, 1e2, {"gone": null}]}}',
+        '{"id": null, "big": 12345678901234567890123, "small": 0.1}',
+        "{}",
+    ]
+    files = [
+        catalog_file(0, f"[{cards[2]}]", "b_full.json"),
+        catalog_file(0, f"[\n{cards[0]},\n{cards[1]}]", "Z_full.json"),
+        catalog_file(0, "[{", "a_full.json"),
+        catalog_file(0, [{"id": "late"}], "a_backfill.json"),
+    ]
+    export.export_cards(lake, frame(spark, CATALOG_FILES, files))
+    full = export.read_exported_cards(lake).where("pull_kind = 'full'").orderBy("seq_no").collect()
+    assert [json.loads(row.card_json, parse_float=Decimal) for row in full] == [
+        json.loads(text, parse_float=Decimal) for text in cards
+    ]
+    assert [(row.seq_no, row.field_names) for row in full] == [(1, ["A", "id", "z"]), (2, ["big", "id", "small"]), (3, [])]
+
+    export.export_cards(lake, frame(spark, CATALOG_FILES, [catalog_file(0, []), catalog_file(7, [{}])]), day(0))
+    assert_rows(export.read_exported_cards(lake).select("pull_kind", "seq_no", "card_id"), [("backfill", 1, "late")])
 
+
+def test_export_numbers_the_generated_cards(spark, small_tables):
+    exported = queries.catalog_json_export(spark, small_tables)
+    assert_matches_sql(exported.drop("card_json"), "exported_card_fields", small_tables)
+
+
+def test_searches_are_reported(spark):
+    responses = frame(spark, SEARCH_PAGES, [page(1, "a", 0, 3), page(2, "b", 0, None), page(3, "c", 0, 1, 500)])
     report = pages.report_searches(responses)
     lines = ["Listings: 3 | min: $0.50 | max: $2.50", "Listings: 0 | no valid prices"]
     assert_rows(pages.report_lines(report).select("line"), zip(lines))
