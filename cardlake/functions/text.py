@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,11 +22,12 @@ def normalize_text(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), f"[^{WORD_CHARACTERS}]+", " "))
 
 
-def base_name(card_name: Column) -> Column:
+def base_name(card_name: Column, descriptors: Sequence[str] = NAME_DESCRIPTORS) -> Column:
     """A normalized card name without its descriptors: 'Othofang-GX' gives 'othofang'."""
     spaced = F.regexp_replace(F.lower(card_name), f"[^{WORD_CHARACTERS}{WHITE_SPACE}]", " ")
-    descriptor = f"(?<![^{WHITE_SPACE}])(?:{'|'.join(NAME_DESCRIPTORS)})(?![^{WHITE_SPACE}])"
-    bare = F.regexp_replace(spaced, f"{descriptor}|{NAME_SYMBOL}", "")
+    longest_first = "|".join(map(re.escape, sorted(descriptors, key=len, reverse=True)))
+    descriptor = f"(?<![^{WHITE_SPACE}])(?:{longest_first})(?![^{WHITE_SPACE}])"
+    bare = F.regexp_replace(spaced, f"{NAME_SYMBOL}|{descriptor}", "")
     return F.trim(F.regexp_replace(bare, f"{WHITE_SPACE}+", " "))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections import defaultdict
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column
@@ -97,12 +98,12 @@ def has_coloured_foil(normalized: Column) -> Column:
     return normalized.contains("foil") & _after_space(normalized).rlike(_COLOURED_FOIL)
 
 
-def is_non_card(normalized: Column) -> Column:
+def is_non_card(normalized: Column, keywords: Sequence[str] = NON_CARD_KEYWORDS) -> Column:
     """Whether a normalized title advertises a fake or merchandise."""
     # Substring tests run on the UTF-8 bytes, several times as fast as one regex of all keywords.
     # Keywords with a common fragment are looked for only in the few titles that hold it.
     families = defaultdict(list)
-    for keyword in NON_CARD_KEYWORDS:
+    for keyword in keywords:
         families[next((part for part in _COMMON_FRAGMENTS if part in keyword), keyword)].append(keyword)
     found = (normalized.contains(part) & any_of(map(normalized.contains, family)) for part, family in families.items())
     return any_of(found) | has_coloured_foil(normalized)

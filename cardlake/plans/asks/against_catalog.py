@@ -10,16 +10,20 @@ from cardlake.operators.quantiles import describe_groups
 from cardlake.plans.asks.fact import ungraded_asks
 from cardlake.plans.catalog.history import card_prices
 
+UNDERPRICED_RATIO = 0.8
 
-def underpriced(asks: DataFrame, quotes: DataFrame, max_ratio: float = 0.8) -> DataFrame:
-    """Asks below ``max_ratio`` times the card's latest catalogue price known on their day."""
+
+def with_market_price(asks: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The ungraded asks whose card had a catalogue price by their day, with the latest one and their ratio to it."""
     known = card_prices(quotes.where(F.col("market_price") > 0)).toDF("card_id", "market_date", "market_price")
     offers = ungraded_asks(asks).select("card_id", "listing_id", "ingestion_date", "ask")
-    return (
-        join_as_of(offers, known, ["card_id"], "ingestion_date", "market_date")
-        .withColumn("price_ratio", F.col("ask") / F.col("market_price"))
-        .where(F.col("price_ratio") < max_ratio)
-    )
+    priced = join_as_of(offers, known, ["card_id"], "ingestion_date", "market_date")
+    return priced.withColumn("price_ratio", F.col("ask") / F.col("market_price"))
+
+
+def underpriced(asks: DataFrame, quotes: DataFrame, max_ratio: float = UNDERPRICED_RATIO) -> DataFrame:
+    """Asks below ``max_ratio`` times the card's latest catalogue price known on their day."""
+    return with_market_price(asks, quotes).where(F.col("price_ratio") < max_ratio)
 
 
 def leaderboard_spread(leaderboard: DataFrame, asks: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.plans.asks import against_catalog, distributions, fact, sketches, supply
+from cardlake.plans.asks import against_catalog, best_value, distributions, fact, sketches, supply
 from cardlake.plans.catalog.queries import input_cards, input_leaderboard, input_quotes
 from cardlake.plans.listings.queries import input_listings, input_snapshots
 from cardlake.sources.inputs import read_input
@@ -54,6 +54,17 @@ def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.churn(read_input(spark, data_dir, RAW_LISTINGS))
 
 
+def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of underpriced listings, and of the others, that is still on the market after each number of days."""
+    raw = read_input(spark, data_dir, RAW_LISTINGS)
+    return supply.survival(daily_asks(spark, data_dir), input_quotes(spark, data_dir), raw)
+
+
+def best_value_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's listings that no other offer of the day beats on price and grade together."""
+    return best_value.unbeaten_listings(materialize(daily_asks(spark, data_dir).select(*best_value.OFFER)))
+
+
 def approx_market_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated low, middle and high USD price per card, per set and overall."""
     prices = input_snapshots(spark, data_dir, "price_value", "currency")

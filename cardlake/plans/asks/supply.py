@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlake.operators.joins import join_dimension
+from cardlake.operators.ranking import first_per_key
+from cardlake.plans.asks.against_catalog import UNDERPRICED_RATIO, with_market_price
+
 
 def churn(raw_listings: DataFrame) -> DataFrame:
     """Per card and crawl: the listings that are kept, new, back or gone since its previous crawl.
@@ -34,3 +38,30 @@ def churn(raw_listings: DataFrame) -> DataFrame:
     )
     listed_before = F.lag("listing_count", default=0).over(of_card.orderBy("ingestion_date"))
     return crawls.withColumn("gone_count", listed_before - F.col("kept_count"))
+
+
+def survival(
+    asks: DataFrame, quotes: DataFrame, raw_listings: DataFrame, max_ratio: float = UNDERPRICED_RATIO
+) -> DataFrame:
+    """Kaplan-Meier curves of how long listings stay on the market, for underpriced ones and the others.
+
+    A listing counts from its first ask, if that is ungraded and has a catalogue price. It left on
+    its card's first crawl after its last sighting. Without such a crawl its stay is still open,
+    and it is at risk only until that sighting.
+    """
+    listing = ["card_id", "listing_id"]
+    debuts = with_market_price(first_per_key(asks, listing, ["ingestion_date"]), quotes)
+    last_sightings = raw_listings.groupBy(*listing).agg(F.max("ingestion_date").alias("last_seen"))
+    crawls = raw_listings.select("card_id", F.col("ingestion_date").alias("last_seen")).distinct()
+    crawls = crawls.withColumn("left_on", F.lead("last_seen").over(Window.partitionBy("card_id").orderBy("last_seen")))
+    stays = join_dimension(join_dimension(debuts, last_sightings, listing), crawls, ["card_id", "last_seen"])
+
+    durations = stays.groupBy(
+        (F.col("price_ratio") < max_ratio).alias("is_underpriced"),
+        F.datediff(F.coalesce("left_on", "last_seen"), "ingestion_date").alias("duration_days"),
+    ).agg(F.count("left_on").alias("left_count"), F.count_if(F.isnull("left_on")).alias("open_count"))
+    curve = Window.partitionBy("is_underpriced")
+    at_risk = F.sum(F.col("left_count") + F.col("open_count")).over(curve.orderBy(F.desc("duration_days")))
+    staying = F.product(1 - F.col("left_count") / F.col("at_risk_count")).over(curve.orderBy("duration_days"))
+    counted = durations.select("is_underpriced", "duration_days", at_risk.alias("at_risk_count"), "left_count", "open_count")
+    return counted.withColumn("survival_share", staying)

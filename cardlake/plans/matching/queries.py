@@ -4,11 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardlake.functions.text import NAME_DESCRIPTORS
+from cardlake.functions.titles import NON_CARD_KEYWORDS
 from cardlake.plans.listings.queries import card_match_keys, input_listings, input_match_cards, input_rated_titles
-from cardlake.plans.matching import groups, precision, rejects
+from cardlake.plans.matching import groups, precision, rejects, rule_changes
 from cardlake.sources.inputs import read_input
 from cardlake.tables import MATCH_REVIEWS, RAW_LISTINGS
 
+# The word lists under review: fewer words that catch honest titles, and more kinds of merchandise.
+PROPOSED_KEYWORDS = (
+    *(keyword for keyword in NON_CARD_KEYWORDS if keyword not in ("print", "display")),
+    *("art print", "handmade", "keychain", "magnet", "playmat"),
+)
+PROPOSED_DESCRIPTORS = (*(word for word in NAME_DESCRIPTORS if word not in ("vmax", "vstar")), "jr", "lv x")
+
 
 def catalog_wide_rematch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards, in the whole catalogue, that rejected titles really name."""
@@ -43,3 +52,9 @@ def relisting_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each outcome of the title rules, how often human verdicts found a true match."""
     return precision.rule_precision(read_input(spark, data_dir, MATCH_REVIEWS), input_match_cards(spark, data_dir))
+
+
+def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings whose screening or confidence would change under the proposed word lists."""
+    raw, cards = read_input(spark, data_dir, RAW_LISTINGS), input_match_cards(spark, data_dir)
+    return rule_changes.impact_of_rules(raw, cards, PROPOSED_KEYWORDS, PROPOSED_DESCRIPTORS)
