@@ -2,7 +2,7 @@
 
 Files land late and out of order here, and most of these jobs must count a row however late it
 is. A watermark would drop such rows, and without one a state store would grow for ever. So the
-state lives in date-partitioned lake tables, and each micro-batch rewrites only the partitions it
-touches. Every write can be repeated, which makes the results exactly-once. Only the hourly fetch
-gauge, for which old hours may close, uses a watermark.
+state lives in lake tables. A micro-batch rewrites only the dates that it touches or, where its keys
+could be stored under any date, writes a delta that is merged later. Every write can be repeated,
+which makes the results exactly-once.
 """

@@ -13,7 +13,7 @@ from cardlake.plans.catalog.files import parse_files
 from cardlake.plans.catalog.history import VARIANT, as_quotes, best_quote_first
 from cardlake.plans.catalog.staging import PRICES
 from cardlake.sources.lake import Lake
-from cardlake.streaming.runner import MicroBatch, start
+from cardlake.streaming.runner import MicroBatch, read_merged, start
 from cardlake.tables import PRICE_HISTORY, Table
 
 CURRENT_PRICES = Table(
@@ -52,11 +52,16 @@ def follow_current_prices(lake: Lake, staged_prices: DataFrame, every: str | Non
                 "peak_price": F.col("market_price"),
             }
         )
-        batch.merge(CURRENT_PRICES, quotes.select(*CURRENT_PRICES.columns), combine_current_prices)
+        batch.merge_later(CURRENT_PRICES, quotes.select(*CURRENT_PRICES.columns), combine_current_prices)
 
     return start(staged_prices.drop("tcg_update_date"), lake, "current_prices", handle, every)
 
 
+def read_current_prices(lake: Lake) -> DataFrame:
+    """One current row per variant."""
+    return read_merged(lake, CURRENT_PRICES, combine_current_prices)
+
+
 def combine_current_prices(rows: DataFrame) -> DataFrame:
     """Per variant, the two latest dates that any row knows, at their highest prices, and the peak."""
     previous = F.struct(F.col("previous_date").alias("price_date"), F.col("previous_price").alias("market_price"))

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlake.functions.dates import MICROS_PER_SECOND, epoch_micros
-from cardlake.operators.execution import cached
 from cardlake.operators.joins import join_dimension
 from cardlake.operators.ranking import first_per_key
 from cardlake.operators.sequences import with_preceding_max
@@ -30,6 +30,9 @@ FETCH_LOG = Table(
     by_load=True,
 )
 
+# The hourly counts keep a log of their own, since a table has one writer.
+COUNTED_FETCHES = replace(FETCH_LOG, name="counted_fetches")
+
 FETCH_RECOVERIES = Table(
     "analytics",
     "fetch_recoveries",
@@ -49,47 +52,38 @@ FETCH_HEALTH = Table(
 )
 
 
-def follow_fetch_health(
-    lake: Lake, fetches: DataFrame, every: str | None = None, patience: str = "7 days"
-) -> StreamingQuery:
+def follow_fetch_health(lake: Lake, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
     """Count the requests, failures and throttled requests (status 429) of each hour in UTC.
 
-    This is a live gauge, so it keeps Spark's own state: an hour is closed, and its state freed,
-    once the log has moved on by ``patience``.
+    Each fetch counts once, however late or often it is logged: the log is stored, and the hours
+    that a micro-batch touches are counted again.
     """
-    hours = (
-        fetches.withColumn("requested", F.timestamp_micros(epoch_micros(F.col("requested_at"))))
-        .withWatermark("requested", patience)
-        .dropDuplicates(["fetch_id", "requested"])
-        .groupBy(F.window("requested", "1 hour"))
-        .agg(
-            F.count("*").alias("request_count"),
-            F.count_if(~succeeded()).alias("failed_count"),
-            F.count_if(F.col("http_status") == 429).alias("throttled_count"),
-        )
-        .withColumn("start", F.convert_timezone(None, F.lit("UTC"), F.col("window.start")))
-        .withColumns({"request_date": F.col("start").cast("date"), "request_hour": F.hour("start")})
-        .withColumn("request_month", F.trunc("request_date", "month"))
-    )
+
+    def with_hour(log: DataFrame) -> DataFrame:
+        hours = F.floor(F.col("requested_micros").cast("decimal(19)") / (3600 * MICROS_PER_SECOND)).cast("int")
+        day = F.date_from_unix_date(F.floor(hours / 24).cast("int"))
+        return log.withColumns({"request_date": day, "request_hour": F.pmod(hours, F.lit(24))})
 
     def fullest_count(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, FETCH_HEALTH.key, [F.desc("request_count")])
 
     def handle(batch: MicroBatch) -> None:
-        with cached(batch.rows) as updated:
-            batch.merge(FETCH_HEALTH, updated, fullest_count)
+        batch.add(COUNTED_FETCHES, batch.rows)
+        months = batch.lake.read(COUNTED_FETCHES, batch.lake.partitions(COUNTED_FETCHES, batch.load))
+        touched = with_hour(batch.rows).select(*FETCH_HEALTH.key).distinct()
+        hours = join_dimension(with_hour(months), touched, FETCH_HEALTH.key, "left_semi").distinct()
+        counts = hours.groupBy(*FETCH_HEALTH.key).agg(
+            F.count("*").alias("request_count"),
+            F.count_if(~succeeded()).alias("failed_count"),
+            F.count_if(F.col("http_status") == 429).alias("throttled_count"),
+        )
+        batch.merge(FETCH_HEALTH, counts, fullest_count)
 
-    return start(hours.select(*FETCH_HEALTH.columns), lake, "fetch_health", handle, every)
+    return start(_as_log(fetches), lake, "fetch_health", handle, every)
 
 
 def follow_fetch_recoveries(lake: Lake, fetches: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep one row per failed fetch, with the success that recovered it within an hour, if any."""
-    log = fetches.withColumns(
-        {
-            "requested_micros": epoch_micros(F.col("requested_at")),
-            "request_month": F.trunc(F.col("requested_at").cast("date"), "month"),
-        }
-    ).select(*FETCH_LOG.columns)
 
     def soonest_recovery(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, FETCH_RECOVERIES.key, [F.asc_nulls_last("wait_seconds"), "recovery_fetch_id"])
@@ -102,7 +96,7 @@ def follow_fetch_recoveries(lake: Lake, fetches: DataFrame, every: str | None =
         same_pages = join_dimension(nearby, batch.rows.select(*PAGE).distinct(), PAGE, "left_semi")
         batch.merge(FETCH_RECOVERIES, pair_recoveries(same_pages), soonest_recovery)
 
-    return start(log, lake, "fetch_recoveries", handle, every)
+    return start(_as_log(fetches), lake, "fetch_recoveries", handle, every)
 
 
 def pair_recoveries(log: DataFrame, max_wait_seconds: int = MAX_WAIT_SECONDS) -> DataFrame:
@@ -121,6 +115,12 @@ def pair_recoveries(log: DataFrame, max_wait_seconds: int = MAX_WAIT_SECONDS) ->
     return join_dimension(failures, recoveries, [*PAGE, "moment"], "left").select(*FETCH_RECOVERIES.columns)
 
 
+def _as_log(fetches: DataFrame) -> DataFrame:
+    requested = F.col("requested_at")
+    times = {"requested_micros": epoch_micros(requested), "request_month": F.trunc(requested.cast("date"), "month")}
+    return fetches.withColumns(times).select(*FETCH_LOG.columns)
+
+
 def _months_around(month: dt.date) -> list[dt.date]:
     """The first days of the month before, of ``month`` itself and of the month after."""
     return [(month + dt.timedelta(days)).replace(day=1) for days in (-1, 0, 31)]

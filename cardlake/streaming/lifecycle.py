@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardlake.functions.dates import epoch_micros
 from cardlake.functions.parsing import parse_price
+from cardlake.operators.execution import cached
 from cardlake.operators.joins import join_dimension
 from cardlake.plans.listings.summary import HOME_CURRENCY
-from cardlake.sources.lake import Lake
-from cardlake.streaming.runner import MicroBatch, start
+from cardlake.sources.lake import Lake, partitions_of
+from cardlake.streaming.runner import MicroBatch, read_merged, start
 from cardlake.tables import Table
 
 MAX_SPELL_GAP_DAYS = 7
@@ -43,6 +44,14 @@ LISTING_DAY_PRICES = Table(
     by_load=True,
 )
 
+LAST_PRICES = Table(
+    "processed",
+    "listing_last_prices",
+    "listing_id string not null, seen_on array<date> not null, ingestion_date date not null, price double not null",
+    key=("listing_id",),
+    partition_by=("ingestion_date",),
+)
+
 PRICE_DROPS = Table(
     "analytics",
     "price_drops",
@@ -72,7 +81,7 @@ def follow_listing_state(lake: Lake, raw_listings: DataFrame, every: str | None
     )
 
     def handle(batch: MicroBatch) -> None:
-        batch.merge(LISTING_STATE, batch.rows, combine_listing_state)
+        batch.merge_later(LISTING_STATE, batch.rows, combine_listing_state)
 
     return start(sightings, lake, "listing_state", handle, every)
 
@@ -96,7 +105,7 @@ def combine_listing_state(rows: DataFrame) -> DataFrame:
 
 def read_listing_state(lake: Lake) -> DataFrame:
     """Each listing's state. It is active if it was seen in its card's latest crawl."""
-    state = lake.read_or_empty(LISTING_STATE)
+    state = read_merged(lake, LISTING_STATE, combine_listing_state)
     crawled = state.groupBy("card_id").agg(F.max("last_seen").alias("last_crawled"))
     return join_dimension(state.where(F.isnotnull("listing_id")), crawled, ["card_id"]).select(
         "card_id",
@@ -154,8 +163,9 @@ def read_spells(lake: Lake) -> DataFrame:
 def follow_price_drops(lake: Lake, raw_listings: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep an alert for each fall of a listing's USD price by a tenth or more between sightings.
 
-    A late row can change the alerts from its day on. Those days are worked out again, which
-    corrects or withdraws the alerts that it overturns.
+    A row that comes in order is compared with its listing's last price, which is kept as state. For
+    a late row, the listing's days from the one before it on are read back and worked out again,
+    which corrects or withdraws the alerts that it overturns.
     """
     priced = (
         raw_listings.where(F.isnotnull("listing_id") & (F.col("price.currency") == HOME_CURRENCY))
@@ -165,29 +175,54 @@ def follow_price_drops(lake: Lake, raw_listings: DataFrame, every: str | None =
 
     def handle(batch: MicroBatch) -> None:
         batch.add(LISTING_DAY_PRICES, _lowest_per_day(batch.rows))
-        touched = batch.lake.partitions(LISTING_DAY_PRICES, batch.load)
-        if touched:
-            reopened = [day for day in batch.lake.partitions(PRICE_DROPS) if day >= touched[0]]
-            alerts = price_drops(batch.lake.read(LISTING_DAY_PRICES), F.lit(*touched[0]))
-            batch.lake.replace_partitions(PRICE_DROPS, alerts, covering=reopened)
+        days = batch.lake.partitions(LISTING_DAY_PRICES, batch.load)
+        new = batch.lake.read(LISTING_DAY_PRICES, days, batch.load)
+        if batch.number == 0:
+            batch.lake.replace_partitions(PRICE_DROPS, _price_steps(new).where(_is_drop()))
+        else:
+            _correct_alerts(batch, new)
+        batch.merge_later(LAST_PRICES, new.withColumn("seen_on", F.array("ingestion_date")), _combine_last_prices)
 
     return start(priced, lake, "price_drops", handle, every)
 
 
-def price_drops(prices: DataFrame, since: Column) -> DataFrame:
-    """The drops on the days from ``since`` on, each against the listing's price before, however old."""
-    is_recent = F.col("ingestion_date") >= since
-    recent = prices.where(is_recent)
-    older = join_dimension(prices.where(~is_recent), recent.select("listing_id"), ["listing_id"], "left_semi")
+def _correct_alerts(batch: MicroBatch, new: DataFrame) -> None:
+    """Replace the alerts of the listings with ``new`` prices, each from its earliest new day on."""
+    lake, day, since = batch.lake, F.col("ingestion_date"), F.col("since")
+    changed = new.groupBy("listing_id").agg(F.min(day).alias("since"))
+    state = read_merged(lake, LAST_PRICES, _combine_last_prices, changed.select("listing_id"))
+    with cached(state.join(changed, "listing_id")) as known:
+        late = known.where(since <= day)
+        first_needed = F.coalesce(F.array_max(F.filter("seen_on", lambda seen: seen < since)), since)
+        seen = late.select(first_needed.alias("first_needed"), F.explode("seen_on").alias("ingestion_date"))
+        history = lake.read(LISTING_DAY_PRICES, partitions_of(seen.where(day >= F.col("first_needed")), PRICE_DROPS))
+        before = known.select(*new.columns).union(history.join(late, "listing_id", "left_semi"))
+        steps = _price_steps(new.union(before)).join(changed, "listing_id").where(day >= since).drop("since")
+        touched = partitions_of(steps, PRICE_DROPS)
+        others = lake.read(PRICE_DROPS, touched).join(steps, list(PRICE_DROPS.key), "left_anti")
+        batch.rewrite(PRICE_DROPS, others.unionByName(steps.where(_is_drop())), touched)
+
+
+def _price_steps(prices: DataFrame) -> DataFrame:
+    """Each listing's price of each day against its price before."""
     in_order = Window.partitionBy("listing_id").orderBy("ingestion_date")
     return (
-        _lowest_per_day(recent.unionByName(older))
+        _lowest_per_day(prices)
         .withColumn("previous_date", F.lag("ingestion_date").over(in_order))
         .withColumn("previous_price", F.lag("price").over(in_order))
         .withColumn("price_ratio", F.col("price") / F.col("previous_price"))
-        .where(is_recent & (F.col("price_ratio") <= MAX_DROP_RATIO))
     )
 
 
+def _is_drop() -> Column:
+    return F.col("price_ratio") <= MAX_DROP_RATIO
+
+
+def _combine_last_prices(rows: DataFrame) -> DataFrame:
+    last = F.min(F.struct(-F.unix_date("ingestion_date"), "price", "ingestion_date")).alias("last")
+    merged = rows.groupBy("listing_id").agg(_all_days_seen().alias("seen_on"), last)
+    return merged.select("listing_id", "seen_on", "last.ingestion_date", "last.price")
+
+
 def _lowest_per_day(prices: DataFrame) -> DataFrame:
     return prices.groupBy("listing_id", "ingestion_date").agg(F.min("price").alias("price"))

@@ -42,7 +42,7 @@ def stream_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variant's current, previous and highest price."""
     lake = Lake.scratch(spark)
     catalog.follow_current_prices(lake, stream_input(spark, data_dir, STAGED_PRICES)).awaitTermination()
-    return lake.read_or_empty(catalog.CURRENT_PRICES)
+    return catalog.read_current_prices(lake)
 
 
 def stream_listing_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def stream_listing_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weekly_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's weekly count and price range of well-matched USD listings."""
     lake, raw = Lake.scratch(spark), stream_input(spark, data_dir, RAW_LISTINGS)
-    listings.follow_weekly_market(lake, raw, input_match_cards(spark, data_dir)).awaitTermination()
+    listings.follow_weekly_market(lake, raw, materialize(input_match_cards(spark, data_dir))).awaitTermination()
     log.info("%d rows came too late for the weekly figures", listings.count_late_market_rows(lake))
     return lake.read_or_empty(listings.WEEKLY_MARKET)
 

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlake.operators.joins import join_dimension
-from cardlake.sources import folders
-from cardlake.sources.lake import Lake, partitions_of
-from cardlake.tables import Table
+from cardlake.sources.lake import LOAD, Lake, Partition, partitions_of
+from cardlake.tables import STREAM_LOADS, Table
+
+# Deltas are merged, and the small loads of past micro-batches united, in one of so many micro-batches.
+COMPACT_EVERY = 8
+
+_UNITED_LOAD = "stream"
+
+Combine = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -21,7 +29,7 @@ class MicroBatch:
     rows: DataFrame
     number: int
     lake: Lake
-    checkpoint: str
+    job: str
 
     @property
     def load(self) -> str:
@@ -30,13 +38,27 @@ class MicroBatch:
 
     def add(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to a table that is written by load, exactly once."""
+        if self.number > 0 and self.number % COMPACT_EVERY == 0:
+            self._unite_earlier_loads(table)
         self.lake.replace_partitions(table, rows, self.load)
 
+    def merge_later(self, table: Table, changes: DataFrame, combine: Combine) -> None:
+        """Like ``merge``, for a table in which a key may lie in any partition, so that merging scans it all.
+
+        Most micro-batches only store their combined changes as a delta, in one of a few slots. The
+        first one, and every ``COMPACT_EVERY``-th after it, merges the slots. Use ``read_merged``
+        for the current rows. A slot needs no clearing, since folding it in again changes nothing.
+        """
+        if slot := self.number % COMPACT_EVERY:
+            self.lake.replace_partitions(deltas_of(table), combine(changes), f"slot-{slot}")
+        else:
+            self.merge(table, changes.unionByName(self.lake.read_or_empty(deltas_of(table))), combine)
+
     def merge(
         self,
         table: Table,
         changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
+        combine: Combine,
         on: Sequence[str] | None = None,
         reach: Column | None = None,
     ) -> None:
@@ -46,9 +68,7 @@ class MicroBatch:
         key). Folding a row in twice must change nothing, and each result must stay in the
         partition of one of its inputs. ``reach`` rules out stored rows that can't be affected.
         """
-        spark, saved = self.lake.spark, f"{self.checkpoint}/merged/{table.name}/{self.number}"
-        is_repeat = folders.is_complete(spark, saved)
-        if not is_repeat and not self.lake.partitions(table):
+        if not self.lake.exists(table):
             self.lake.replace_partitions(table, combine(changes))
             return
         on = on or table.key
@@ -57,16 +77,34 @@ class MicroBatch:
             stored = self.lake.read(table) if reach is None else self.lake.read(table).where(reach)
             affected = join_dimension(stored, changes.select(*on).distinct(), on, "left_semi")
             touched |= partitions_of(affected, table)
-        merged = combine(self.lake.read(table, touched).unionByName(changes))
+        self.rewrite(table, combine(self.lake.read(table, touched).unionByName(changes)), touched)
+
+    def rewrite(self, table: Table, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        """Replace ``partitions`` by ``rows``, which may derive from them. A stop loses no stored row."""
+        with self.lake.saved_first(table, f"{self.job}-{self.number}", rows) as saved:
+            self.lake.replace_partitions(table, saved, covering=partitions)
+
+    def _unite_earlier_loads(self, table: Table) -> None:
+        """Make one load of those that finished micro-batches have added to the same partition."""
+        earlier = [(partition, load) for partition, load in self.lake.loads(table, STREAM_LOADS) if load != self.load]
+        scattered = [partition for partition, count in Counter(partition for partition, _ in earlier).items() if count > 1]
+        names = {load for _, load in earlier}
+        with self.lake.saved_first(table, f"{self.job}-{self.number}", self.lake.read(table, scattered, names)) as saved:
+            united = partitions_of(saved, table)
+            replaced = [(partition, load) for partition, load in earlier if partition in united]
+            self.lake.replace_partitions(table, saved, _UNITED_LOAD, superseding=replaced)
+
+
+def read_merged(lake: Lake, table: Table, combine: Combine, keys: DataFrame | None = None) -> DataFrame:
+    """The current rows of a table that is kept by ``merge_later``: all, or those with one of ``keys``."""
+    rows = lake.read_or_empty(table).unionByName(lake.read_or_empty(deltas_of(table)))
+    if keys is not None:
+        rows = join_dimension(rows, keys, table.key, "left_semi")
+    return combine(rows) if lake.exists(deltas_of(table)) else rows
+
 
-        # The merged rows are saved before any partition is replaced. If the job stops halfway
-        # through replacing, the repeat finishes from the saved rows and no stored row is lost.
-        if not is_repeat:
-            merged.write.options(**folders.WRITE_SUCCESS_MARKER).parquet(saved, mode="overwrite")
-        self.lake.replace_partitions(table, spark.read.schema(table.schema).parquet(saved), covering=touched)
-        if not is_repeat:
-            system, location = folders.locate(spark, saved)
-            system.delete(location, True)
+def deltas_of(table: Table) -> Table:
+    return replace(table, name=f"{table.name}_deltas", partition_by=(), by_load=True)
 
 
 def start(
@@ -77,11 +115,10 @@ def start(
     With ``every`` (such as '5 minutes') it runs until stopped; otherwise it ends once it has
     consumed all that is there.
     """
-    checkpoint = f"{lake.root}/checkpoints/{name}"
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        handle(MicroBatch(rows, number, Lake(rows.sparkSession, lake.root), checkpoint))
+        handle(MicroBatch(rows, number, Lake(rows.sparkSession, lake.root), name))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    return writer.outputMode("update").trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{lake.root}/checkpoints/{name}")
+    return writer.trigger(**trigger).start()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from pathlib import Path
 
@@ -14,9 +15,9 @@ from cardlake.plans.catalog.staging import PRICES
 from cardlake.plans.listings.staging import UNREADABLE_LISTING_FILES
 from cardlake.sources.inputs import read_input, stream_input
 from cardlake.sources.landed import stream_landing_folder
-from cardlake.streaming import catalog, fetches, lifecycle, listings
+from cardlake.streaming import catalog, fetches, lifecycle, listings, runner
 from tests import awkward_rows
-from tests.building import catalog_file, day, fetch, frame, json_card, land, listing, moment, write_rows
+from tests.building import catalog_file, day, fetch, frame, json_card, land, listing, moment, price, write_rows
 from tests.comparing import assert_matches_sql, assert_rows, connect
 from tests.stopping import stopped_after_writing
 
@@ -62,13 +63,19 @@ def feeder(lake, tmp_path, tiny_tables):
     return Feeder(lake, tmp_path / "input", tiny_tables)
 
 
+@pytest.fixture
+def compact_every(monkeypatch):
+    return lambda count: monkeypatch.setattr(runner, "COMPACT_EVERY", count)
+
+
 @pytest.fixture
 def cards(spark, lake, feeder):
     feeder.deliver(tables.STAGED_CARDS, feeder.all_rows(tables.STAGED_CARDS))
     return publish_card_master(lake, read_input(spark, feeder.folder, tables.STAGED_CARDS))
 
 
-def test_listing_files_are_staged_once(lake, feeder, cards):
+def test_listing_files_are_staged_once(lake, feeder, cards, compact_every):
+    compact_every(2)
     feeder.run_with_a_stop(listings.follow_listing_files, tables.LISTING_FILES, tables.STAGED_LISTINGS, cards)
     assert_matches_sql(lake.read(tables.STAGED_LISTINGS), "stream_listing_staging", feeder.folder)
     quarantined = lake.read(UNREADABLE_LISTING_FILES)
@@ -80,9 +87,10 @@ def test_price_history_is_upserted(lake, feeder):
     assert_matches_sql(lake.read(tables.PRICE_HISTORY), "stream_price_history", feeder.folder)
 
 
-def test_current_prices(lake, feeder):
+def test_current_prices(lake, feeder, compact_every):
+    compact_every(1)
     feeder.run_with_a_stop(catalog.follow_current_prices, tables.STAGED_PRICES, catalog.CURRENT_PRICES)
-    assert_matches_sql(lake.read(catalog.CURRENT_PRICES), "stream_current_prices", feeder.folder)
+    assert_matches_sql(catalog.read_current_prices(lake), "stream_current_prices", feeder.folder)
 
 
 def test_sightings_are_emitted_once(lake, feeder):
@@ -99,7 +107,7 @@ def test_weekly_market_counts_no_row_twice(lake, feeder, cards):
 
 
 def test_listing_state(lake, feeder):
-    feeder.run_with_a_stop(lifecycle.follow_listing_state, tables.RAW_LISTINGS, lifecycle.LISTING_STATE)
+    feeder.run_with_a_stop(lifecycle.follow_listing_state, tables.RAW_LISTINGS, runner.deltas_of(lifecycle.LISTING_STATE))
     assert_matches_sql(lifecycle.read_listing_state(lake), "listing_state_merge", feeder.folder)
 
 
@@ -129,6 +137,59 @@ def test_fetch_health_keeps_its_counts_across_batches(lake, feeder):
     assert_rows(lake.read(fetches.FETCH_HEALTH).drop("request_month"), [(day(0), 0, 2, 2, 1), (day(0), 1, 1, 0, 0)])
 
 
+def test_fetch_health_counts_rows_in_any_order(lake, feeder):
+    rows = feeder.all_rows(tables.CATALOG_FETCHES)
+    for share in range(4):
+        feeder.deliver(tables.CATALOG_FETCHES, rows[share::4])
+    feeder.run(fetches.follow_fetch_health, tables.CATALOG_FETCHES)
+    assert_matches_sql(lake.read(fetches.FETCH_HEALTH).drop("request_month"), "stream_fetch_health", feeder.folder)
+
+
+@pytest.mark.parametrize(
+    ("follow", "table", "row_of_day", "history"),
+    [
+        (lifecycle.follow_listing_state, tables.RAW_LISTINGS, lambda on: listing("a", on), [lifecycle.LISTING_STATE]),
+        (catalog.follow_current_prices, tables.STAGED_PRICES, lambda on: price("a", 1, on), [catalog.CURRENT_PRICES]),
+        (
+            lifecycle.follow_price_drops,
+            tables.RAW_LISTINGS,
+            lambda on: listing("a", on, str(8 - on)),
+            [lifecycle.LISTING_DAY_PRICES, lifecycle.PRICE_DROPS],
+        ),
+    ],
+)
+def test_batch_in_order_opens_no_old_partition(lake, feeder, follow, table, row_of_day, history):
+    feeder.deliver(table, [row_of_day(0), row_of_day(3)])
+    feeder.run(follow, table)
+    for stored in history:
+        for file in lake.read(stored).inputFiles():
+            Path(file.removeprefix("file://")).write_text("corrupted on purpose, for the test")
+    feeder.deliver(table, [row_of_day(7)])
+    feeder.run(follow, table)
+
+
+def test_deltas_are_merged_into_the_stored_table(lake, feeder, compact_every):
+    compact_every(2)
+    for on, market in [(0, 1), (21, 9), (14, 3), (28, 4), (7, 2)]:
+        feeder.deliver(tables.STAGED_PRICES, [price("a", market, on)])
+        feeder.run(catalog.follow_current_prices, tables.STAGED_PRICES)
+    for current in (lake.read(catalog.CURRENT_PRICES), catalog.read_current_prices(lake)):
+        assert_rows(current, [("a", "normal", day(28), 4.0, day(21), 9.0, 9.0)])
+
+
+def test_loads_are_united_without_losing_or_doubling_a_row(lake, feeder, compact_every):
+    compact_every(2)
+    for number in range(5):
+        feeder.deliver(tables.CATALOG_FETCHES, [fetch(number, 1, 200)] * 2)
+        if number == 4:
+            with stopped_after_writing(fetches.COUNTED_FETCHES):
+                feeder.run(fetches.follow_fetch_health, tables.CATALOG_FETCHES)
+        feeder.run(fetches.follow_fetch_health, tables.CATALOG_FETCHES)
+    loads = lake.read(fetches.COUNTED_FETCHES, with_load=True).groupBy("load").count()
+    assert_rows(loads, [("stream", 8), ("stream-4", 2)])
+    assert not list(Path(lake.root, "pending").rglob("part-*"))
+
+
 def test_late_row_withdraws_the_only_alert_of_a_day(lake, feeder):
     for rows, alerts in [([listing("a", 0, "100"), listing("a", 7, "89")], 1), ([listing("a", 3, "95")], 0)]:
         feeder.deliver(tables.RAW_LISTINGS, rows)
@@ -156,10 +217,13 @@ def test_merge_survives_losing_a_partition_while_replacing_it(spark, lake, feede
     assert_rows(lifecycle.read_spells(lake), [("a", day(0), day(14), 3, 14), ("bystander", day(14), day(14), 1, 0)])
 
 
-def test_real_files_are_streamed_from_a_landing_folder(spark, lake, tmp_path):
+def test_real_files_are_streamed_from_a_landing_folder(lake, tmp_path):
     # The cut-off payload is made up for the test.
-    for name, content in {"a.json": [json_card("c1", 5)], "b.json": "[", "c.json": [json_card("c1", 6)]}.items():
+    files = {"a.json": [json_card("c1", 5)], "b.json": "[", "void.json": "", "_c.json": [json_card("c1", 6)]}
+    for weeks_old, (name, content) in enumerate(files.items()):
         root = land(tmp_path / "landing", [catalog_file(0, content, name)])
-        catalog.follow_price_history(lake, stream_landing_folder(spark, root)).awaitTermination()
+        os.utime(f"{root}/cards/{day(0)}/{name}", (0, 1e9 - weeks_old * 1e6))
+        catalog.follow_price_history(lake, stream_landing_folder(lake, root)).awaitTermination()
     assert_rows(lake.read(tables.PRICE_HISTORY).select("card_id", "market_price"), [("c1", 6.0)])
-    assert_rows(lake.read(PRICES.quarantine).select("file_path", "reason"), [(f"cards/{day(0)}/b.json", "bad_json")])
+    refused = [(f"cards/{day(0)}/{name}", "bad_json") for name in ("b.json", "void.json")]
+    assert_rows(lake.read(PRICES.quarantine).select("file_path", "reason"), refused)
