@@ -10,71 +10,154 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cardlake.errors import MissingDataError
+from cardlake.operators.validation import validate
+from cardlake.plans.catalog import backfill, compaction, dimensions, history, leaderboard
 from cardlake.plans.catalog import chain as catalog_chain
-from cardlake.plans.catalog import dimensions, history, leaderboard
 from cardlake.plans.catalog import staging as catalog_staging
-from cardlake.plans.ingestion import archive, requests
+from cardlake.plans.ingestion import archive, crawl, export, pages, pulls, requests
 from cardlake.plans.listings import chain as listing_chain
 from cardlake.plans.listings import snapshots, summary
 from cardlake.plans.listings import staging as listing_staging
-from cardlake.plans.listings.files import files_of_crawl
-from cardlake.plans.serving import detail, listings, search, views
+from cardlake.plans.serving import detail, listings, refresh, search, views
 from cardlake.plans.serving.limits import DEFAULT_LIMIT
 from cardlake.session import build_session
+from cardlake.sources.inputs import read_input
 from cardlake.sources.lake import Lake
-from cardlake.sources.landed import read_landing_folder, stream_landing_folder
+from cardlake.sources.landed import read_landing_folder, relay_unseen_files, stream_landing_folder
 from cardlake.streaming.catalog import follow_price_history
 from cardlake.streaming.listings import follow_listing_files
 from cardlake.tables import (
     CARD_MASTER,
+    CATALOG_FETCHES,
     MARKET_SNAPSHOT,
     MARKET_SUMMARY,
     PRICE_HISTORY,
+    RAW_LISTINGS,
+    SEARCH_PAGES,
     STAGED_CARDS,
     STAGED_PRICES,
     VARIANT_MASTER,
 )
 
+_RELAY_SECONDS = 300
+
+
+def _catalog_files(lake: Lake, landing: str, ingestion_date: dt.date | None = None) -> DataFrame:
+    return read_landing_folder(lake.spark, landing, [str(ingestion_date)] if ingestion_date else [])
+
+
+def _listing_files(lake: Lake, landing: str, price_date: dt.date | None, ingestion_date: dt.date | None) -> DataFrame:
+    dated = [f"price_date={price_date or '*'}", f"ingestion_date={ingestion_date or '*'}"]
+    return read_landing_folder(lake.spark, landing, dated if price_date or ingestion_date else [])
+
+
+def _follow(lake: Lake, landing: str, query: StreamingQuery) -> None:
+    while not query.awaitTermination(_RELAY_SECONDS):
+        relay_unseen_files(lake, landing)
+
 
 def run_catalog(
-    lake: Lake, landing: str, ingestion_date: dt.date | None = None, size: int = leaderboard.LEADERBOARD_SIZE
+    lake: Lake,
+    landing: str,
+    ingestion_date: dt.date | None = None,
+    size: int = leaderboard.LEADERBOARD_SIZE,
+    cards_from: catalog_chain.CardSource = "earliest",
 ) -> None:
     """Run all catalogue stages, from landed files to the leaderboard."""
-    catalog_chain.run_catalog_chain(lake, read_landing_folder(lake.spark, landing), ingestion_date, size)
+    files = _catalog_files(lake, landing, ingestion_date)
+    catalog_chain.run_catalog_chain(lake, files, ingestion_date, size, cards_from)
 
 
 def run_listings(
     lake: Lake, landing: str, price_date: dt.date | None = None, ingestion_date: dt.date | None = None
 ) -> None:
     """Run all marketplace stages, from landed files to the card summary."""
-    files = files_of_crawl(read_landing_folder(lake.spark, landing), price_date, ingestion_date)
-    listing_chain.run_listing_chain(lake, files)
+    listing_chain.run_listing_chain(lake, _listing_files(lake, landing, price_date, ingestion_date))
+
+
+def run_crawl(lake: Lake, inputs: str, price_date: dt.date | None = None, ingestion_date: dt.date | None = None) -> None:
+    """Merge the crawler's result pages, land their payloads and stage their listings."""
+    responses = read_input(lake.spark, inputs, SEARCH_PAGES)
+    crawl.run_crawl_chain(lake, responses, lake.read(CARD_MASTER), price_date, ingestion_date)
+
+
+def run_refresh(lake: Lake, catalog_landing: str, listing_landing: str) -> None:
+    """Run the whole weekly refresh: the catalogue, with new cards merged in, then the marketplace."""
+    refresh.refresh_lake(lake, *(read_landing_folder(lake.spark, root) for root in (catalog_landing, listing_landing)))
+
+
+def load_pull(
+    lake: Lake, landing: str, ingestion_date: dt.date | None = None, cards_from: catalog_chain.CardSource = "earliest"
+) -> None:
+    """Stage and publish the full pulls, without their backfills."""
+    backfill.load_full_pulls(lake, _catalog_files(lake, landing, ingestion_date), keep=cards_from)
+
+
+def apply_backfill(
+    lake: Lake, landing: str, ingestion_date: dt.date | None = None, cards_from: catalog_chain.CardSource = "earliest"
+) -> DataFrame:
+    """Add the backfills to published pulls, and print how many prices and ranks changed."""
+    changes = backfill.apply_backfills(lake, _catalog_files(lake, landing, ingestion_date), keep=cards_from)
+    return changes.groupBy("price_date", "change_type").count().orderBy("price_date", "change_type")
 
 
 def follow_catalog(lake: Lake, landing: str, every: str | None = None) -> None:
     """Upsert the prices of catalogue files not seen before into the history."""
-    follow_price_history(lake, stream_landing_folder(lake.spark, landing), every).awaitTermination()
+    _follow(lake, landing, follow_price_history(lake, stream_landing_folder(lake, landing), every))
 
 
 def follow_listings(lake: Lake, landing: str, every: str | None = None) -> None:
     """Stage the marketplace files not seen before."""
-    files = stream_landing_folder(lake.spark, landing)
-    follow_listing_files(lake, files, lake.read(CARD_MASTER), every).awaitTermination()
+    files = stream_landing_folder(lake, landing)
+    _follow(lake, landing, follow_listing_files(lake, files, lake.read(CARD_MASTER), every))
 
 
-def archive_catalog(lake: Lake, landing: str) -> None:
+def write_manifests(lake: Lake, inputs: str) -> None:
+    """Record the pages that failed in each full pull."""
+    pulls.write_manifests(lake, read_input(lake.spark, inputs, CATALOG_FETCHES))
+
+
+def settle_manifests(lake: Lake, inputs: str) -> None:
+    """Keep open only the manifests with pages that their backfill didn't recover."""
+    pulls.settle_backfills(lake, read_input(lake.spark, inputs, CATALOG_FETCHES))
+
+
+def merge_pages(lake: Lake, inputs: str) -> None:
+    """Land one JSON payload for each search whose result pages are complete."""
+    pages.land_payloads(lake, read_input(lake.spark, inputs, SEARCH_PAGES))
+
+
+def archive_catalog(lake: Lake, landing: str, ingestion_date: dt.date | None = None) -> None:
     """Copy landed catalogue files into the raw zone."""
-    archive.archive_files(lake, read_landing_folder(lake.spark, landing))
+    archive.archive_files(lake, _catalog_files(lake, landing, ingestion_date))
+
+
+def export_catalog(lake: Lake, landing: str, ingestion_date: dt.date | None = None) -> None:
+    """Gather the cards of each pull into JSON lines in the raw zone."""
+    export.export_cards(lake, _catalog_files(lake, landing, ingestion_date), ingestion_date)
 
 
 def stage_catalog(lake: Lake, landing: str, ingestion_date: dt.date | None = None, strict: bool = False) -> None:
     """Stage landed catalogue files as cards and prices."""
-    files = read_landing_folder(lake.spark, landing)
+    files = _catalog_files(lake, landing, ingestion_date)
     catalog_staging.stage_catalog(lake, files, ingestion_date=ingestion_date, strict=strict)
 
 
+def compact_staging(lake: Lake) -> None:
+    """Rewrite the staged cards and prices without exact repeats, in few files."""
+    for table in (STAGED_CARDS, STAGED_PRICES):
+        compaction.compact_in_place(lake, table)
+
+
+def upsert_cards(lake: Lake, landing: str, ingestion_date: dt.date | None = None) -> DataFrame:
+    """Merge landed pulls into the card dimension, and print how many cards were inserted and updated."""
+    changes = dimensions.upsert_card_master(lake, _catalog_files(lake, landing, ingestion_date))
+    return changes.groupBy("change_type").count().orderBy("change_type")
+
+
 def publish_dimensions(lake: Lake, keep: dimensions.Keep = "earliest") -> None:
     """Rebuild the card and variant dimensions from the staging tables."""
     dimensions.publish_card_master(lake, lake.read(STAGED_CARDS), keep)
@@ -98,10 +181,15 @@ def stage_listings(
     lake: Lake, landing: str, price_date: dt.date | None = None, ingestion_date: dt.date | None = None
 ) -> None:
     """Stage landed marketplace files as rated listings."""
-    files = read_landing_folder(lake.spark, landing)
+    files = _listing_files(lake, landing, price_date, ingestion_date)
     listing_staging.stage_listing_files(lake, files, lake.read(CARD_MASTER), price_date, ingestion_date)
 
 
+def restage_listings(lake: Lake, inputs: str) -> None:
+    """Rebuild the staged listings of past crawls from their raw rows."""
+    listing_staging.restage_listings(lake, read_input(lake.spark, inputs, RAW_LISTINGS), lake.read(CARD_MASTER))
+
+
 def publish_snapshot(lake: Lake) -> None:
     """Publish the latest crawl as the market snapshot of its day."""
     snapshots.publish_snapshot(lake)
@@ -146,17 +234,34 @@ def describe(lake: Lake) -> DataFrame:
     return views.describe_views(lake.spark)
 
 
+def check_tables(lake: Lake) -> None:
+    """Fail if a published table lacks a required value."""
+    for table in views.PUBLISHED_TABLES:
+        validate(lake.read(table), table)
+
+
 COMMANDS = (
     run_catalog,
     run_listings,
+    run_crawl,
+    run_refresh,
+    load_pull,
+    apply_backfill,
     follow_catalog,
     follow_listings,
+    write_manifests,
+    settle_manifests,
+    merge_pages,
     archive_catalog,
+    export_catalog,
     stage_catalog,
+    compact_staging,
+    upsert_cards,
     publish_dimensions,
     append_prices,
     publish_leaderboard,
     stage_listings,
+    restage_listings,
     publish_snapshot,
     publish_summary,
     top_cards,
@@ -165,11 +270,16 @@ COMMANDS = (
     card_detail,
     card_listings,
     describe,
+    check_tables,
 )
 
 # How the commands' parameters are read. One with a default becomes an option.
 PARAMETERS = {
     "landing": {"help": "folder above the dated folders of landed files"},
+    "catalog_landing": {"help": "folder above the dated folders of catalogue files"},
+    "listing_landing": {"help": "folder above the dated folders of marketplace files"},
+    "inputs": {"help": "folder of input tables, each as NAME.parquet"},
+    "cards_from": {"choices": ("earliest", "latest", "merged"), "help": "which pull a card's row is taken from"},
     "term": {"help": "text to look for"},
     "card_id": {"help": "the card's id in the catalogue"},
     "price_date": {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"},

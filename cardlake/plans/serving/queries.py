@@ -2,36 +2,81 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardlake.operators.execution import run_together
 from cardlake.plans.catalog.dimensions import publish_card_master
 from cardlake.plans.catalog.history import rebuild_history, variant_prices
-from cardlake.plans.catalog.queries import input_cards, input_latest_price_date, input_quotes, store_leaderboard
-from cardlake.plans.listings.queries import input_snapshots, store_snapshots
+from cardlake.plans.catalog.queries import (
+    input_cards,
+    input_catalog_files,
+    input_latest_price_date,
+    input_quotes,
+    store_leaderboard,
+    store_staged_pulls,
+)
+from cardlake.plans.listings.queries import (
+    input_latest_snapshot,
+    input_listing_files,
+    input_snapshots,
+    store_listings,
+    store_snapshots,
+)
+from cardlake.plans.listings.snapshots import publish_snapshot_history
 from cardlake.plans.listings.summary import summarize_market
-from cardlake.plans.serving import demand, detail, listings, search, views
+from cardlake.plans.serving import demand, detail, listings, refresh, search, views
 from cardlake.sources.inputs import read_input
 from cardlake.sources.lake import Lake
+from cardlake.sources.scratch import materialize
 from cardlake.tables import LOOKUP_REQUESTS, RAW_LISTINGS, STAGED_CARDS, STAGED_PRICES
 
 
 def _offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return input_snapshots(spark, data_dir, "title", "price_value", "currency", "listing_url")
+    return input_latest_snapshot(spark, data_dir, "listing_id", "title", "price_value", "currency", "listing_url")
+
+
+def _catalog_publishers(lake: Lake, data_dir: str) -> list[Callable[[], object]]:
+    return [
+        lambda: publish_card_master(lake, read_input(lake.spark, data_dir, STAGED_CARDS)),
+        lambda: rebuild_history(lake, read_input(lake.spark, data_dir, STAGED_PRICES)),
+        lambda: store_leaderboard(lake, data_dir),
+    ]
 
 
 def lake_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row, card and date counts of the four published tables, as their SQL views show them."""
     lake = Lake.scratch(spark)
+    run_together(spark, *_catalog_publishers(lake, data_dir), lambda: store_snapshots(lake, data_dir))
+    views.register_views(lake)
+    return views.describe_views(spark)
+
+
+def live_lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card as views registered at the start show it after each stage of a weekly refresh, and of its rerun."""
+    lake, prefix, stages = Lake.scratch(spark), f"lake_{uuid.uuid4().hex}_", []
+
+    def look(stage: str) -> None:
+        stages.append(materialize(views.card_overview(spark, prefix).select(F.lit(stage).alias("stage"), "*")))
+
     run_together(
         spark,
-        lambda: publish_card_master(lake, read_input(spark, data_dir, STAGED_CARDS)),
-        lambda: rebuild_history(lake, read_input(spark, data_dir, STAGED_PRICES)),
-        lambda: store_leaderboard(lake, data_dir),
-        lambda: store_snapshots(lake, data_dir),
+        *_catalog_publishers(lake, data_dir),
+        lambda: store_staged_pulls(lake, data_dir),
+        lambda: publish_snapshot_history(lake, store_listings(lake, data_dir)),
     )
-    views.register_views(lake)
-    return views.describe_views(spark)
+    views.register_views(lake, prefix)
+    look("start")
+    files = input_catalog_files(spark, data_dir), input_listing_files(spark, data_dir)
+    refresh.refresh_lake(lake, *files, after_stage=look)
+    refresh.refresh_lake(lake, *files)
+    look("rerun")
+    views.drop_views(spark, prefix)
+    return reduce(DataFrame.union, stages)
 
 
 def card_search(spark: SparkSession, data_dir: str) -> DataFrame:

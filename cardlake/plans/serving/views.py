@@ -1,27 +1,74 @@
-"""SQL views over the published tables."""
+"""SQL views over the published tables.
+
+They are defined by SQL text over the tables' folders, which Spark resolves anew for each query. So
+a view shows what is published at that moment, even if another application has published it.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
+import datetime as dt
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.errors import MissingDataError
+from cardlake.operators.calendar import latest_date
+from cardlake.operators.execution import run_together
+from cardlake.sources import folders
 from cardlake.sources.lake import Lake
 from cardlake.tables import CARD_MASTER, MARKET_SNAPSHOT, PRICE_HISTORY, WEEKLY_TOP_CARDS, Table
 
 PUBLISHED_TABLES = (CARD_MASTER, PRICE_HISTORY, WEEKLY_TOP_CARDS, MARKET_SNAPSHOT)
 
 
-def register_views(lake: Lake) -> None:
-    """Create or replace a view, under the table's name, of each published table as it is now."""
+def register_views(lake: Lake, prefix: str = "") -> None:
+    """Create or replace a view of each published table, under ``prefix`` and its name; fails if one is missing."""
+    run_together(lake.spark, *(partial(_register, lake, table, prefix) for table in PUBLISHED_TABLES))
+
+
+def drop_views(spark: SparkSession, prefix: str = "") -> None:
     for table in PUBLISHED_TABLES:
-        lake.read(table).createOrReplaceTempView(table.name)
+        spark.catalog.dropTempView(prefix + table.name)
 
 
 def describe_views(spark: SparkSession) -> DataFrame:
     """The size and freshness of each registered view."""
-    return reduce(DataFrame.union, (_describe(spark, table) for table in PUBLISHED_TABLES))
+    return reduce(DataFrame.union, run_together(spark, *(partial(_describe, spark, table) for table in PUBLISHED_TABLES)))
+
+
+def card_overview(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """Each card with its numbers of history and snapshot rows, latest price and current rank, through the views."""
+    cards, history, ranks, snapshots = (spark.table(prefix + table.name) for table in PUBLISHED_TABLES)
+    latest_price = F.max(F.struct("price_date", "market_price"))["market_price"].alias("latest_market_price")
+    prices = history.groupBy("card_id").agg(F.count("*").alias("history_rows"), latest_price)
+    offers = snapshots.groupBy("card_id").agg(F.count("*").alias("snapshot_rows"))
+    current = ranks.where(F.col("price_date") == latest_date(ranks, "price_date"))
+    joined = reduce(lambda rows, more: rows.join(more, "card_id", "left"), (prices, offers, current), cards)
+    counts = (F.zeroifnull(name).alias(name) for name in ("history_rows", "snapshot_rows"))
+    return joined.select("card_id", "card_name", "card_number", *counts, "latest_market_price", "rank")
+
+
+def _register(lake: Lake, table: Table, prefix: str) -> None:
+    if not lake.exists(table):
+        raise MissingDataError(f"table {table.name} is missing at {lake.path(table)}")
+    path = lake.path(table).replace("`", "``")
+    source = f"parquet.`{path}`"
+    if table.partition_by:
+        _keep_schema_on_file(lake, table)
+    else:
+        newest = f"SELECT max(int(value)) FROM text.`{folders.version_records(path)}`"
+        source += f" WHERE int({folders.VERSION}) = ({newest})"
+    columns = ", ".join(f"date({name}) AS {name}" if name in table.partition_by else name for name in table.columns)
+    lake.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {prefix}{table.name} AS SELECT {columns} FROM {source}")
+
+
+def _keep_schema_on_file(lake: Lake, table: Table) -> None:
+    """SQL takes a folder's columns from its files, so a table without rows gets a file without rows."""
+    folder = lake.folder_of(table, [dt.date(1970, 1, 1)])
+    if not lake.partitions(table) and not folders.exists(lake.spark, folder):
+        lake.no_rows(table).drop(*table.partition_by).write.parquet(folder)
+        folders.rename(lake.spark, folders.data_file(lake.spark, folder), f"{folder}/schema.parquet")
 
 
 def _describe(spark: SparkSession, table: Table) -> DataFrame:

@@ -6,10 +6,25 @@ import json
 
 import pytest
 
-from cardlake import cli
-from cardlake.plans.serving import detail, listings, search
+from cardlake import Lake, cli, tables
+from cardlake.plans.ingestion import export, pages, pulls
+from cardlake.plans.serving import detail, listings, search, views
 from cardlake.tables import CARD_MASTER, MARKET_SNAPSHOT, MARKET_SUMMARY, PRICE_HISTORY, STAGED_LISTINGS
-from tests.building import card, catalog_file, day, frame, json_card, json_item, land, listing_file
+from tests.building import (
+    card,
+    catalog_file,
+    day,
+    fetch,
+    frame,
+    json_card,
+    json_item,
+    land,
+    listing,
+    listing_file,
+    page,
+    write_tables,
+)
+from tests.comparing import assert_rows
 
 
 def test_single_search(spark):
@@ -55,6 +70,29 @@ def test_detail_of_a_card_without_prices_or_listings(spark):
     assert record == {"latest_price": None, "price_history": [], "market": None}
 
 
+def test_views_show_what_another_session_publishes_later(spark, lake):
+    writer = Lake(spark.newSession(), lake.root)
+
+    def publish_price(on, market):
+        row = {"card_id": "a", "price_date": day(on), "market_price": market}
+        writer.replace_partitions(PRICE_HISTORY, frame(writer.spark, PRICE_HISTORY, [row]))
+
+    lake.replace(CARD_MASTER, frame(spark, CARD_MASTER, [card("a")]))
+    for table in views.PUBLISHED_TABLES[1:]:
+        lake.replace_partitions(table, lake.no_rows(table))
+    views.register_views(lake)
+    assert spark.table("price_history").isEmpty() and lake.latest_partition(PRICE_HISTORY) is None
+
+    shown = {}
+    for on, market in [(0, 1.0), (7, 2.0), (0, 3.0)]:
+        publish_price(on, market)
+        shown[day(on)] = market
+        assert_rows(spark.sql("SELECT price_date, market_price FROM price_history"), shown.items())
+    writer.replace(CARD_MASTER, frame(writer.spark, CARD_MASTER, [card("b")]))
+    frame(spark, CARD_MASTER, [card("never published")]).write.parquet(f"{lake.path(CARD_MASTER)}/version=00000009")
+    assert_rows(spark.sql("SELECT card_id FROM card_master"), [("b",)])
+
+
 def test_command_line_from_landed_files_to_answers(lake, tmp_path, capsys):
     def run(*arguments):
         cli.main(["--lake", lake.root, *arguments])
@@ -99,3 +137,35 @@ def test_command_line_follows_landing_folders(spark, lake, tmp_path):
     for command, landing in 2 * list(landings.items()):
         cli.main(["--lake", lake.root, command, landing])
     assert [lake.read(table).count() for table in (PRICE_HISTORY, STAGED_LISTINGS)] == [1, 1]
+
+
+def test_command_line_for_ingestion_and_upkeep(lake, tmp_path, capsys):
+    def run(*arguments):
+        cli.main(["--lake", lake.root, *arguments])
+        return [tuple(json.loads(line).values()) for line in capsys.readouterr().out.splitlines()]
+
+    content = {
+        tables.CATALOG_FETCHES: [fetch(1, 1, 500), fetch(2, 2, 500), fetch(3, 1, 200, phase="backfill")],
+        tables.SEARCH_PAGES: [page(1, "c1", 0, 2)],
+        tables.RAW_LISTINGS: [listing("restaged", 1)],
+    }
+    inputs = write_tables(tmp_path / "inputs", content)
+    pull = [catalog_file(0, [json_card("c1")] * 2), catalog_file(0, [json_card("c1", 8)], "a_backfill.json")]
+    landing = land(tmp_path / "catalog", [*pull, catalog_file(7, [json_card("c2")])])
+
+    run("write-manifests", inputs)
+    run("settle-manifests", inputs)
+    run("export-catalog", landing, "--ingestion-date", str(day(0)))
+    run("load-pull", landing, "--ingestion-date", str(day(0)))
+    assert run("apply-backfill", landing) == [(str(day(0)), "repriced", 1)]
+    run("compact-staging")
+    assert run("upsert-cards", landing, "--ingestion-date", str(day(7))) == [("inserted", 1), ("unchanged", 1)]
+    run("merge-pages", inputs)
+    run("run-crawl", inputs)
+    written = (pulls.OPEN_MANIFESTS, export.CARD_LINES, tables.STAGED_PRICES, pages.SEARCH_PAYLOADS, STAGED_LISTINGS)
+    assert [lake.read(table).count() for table in written] == [1, 3, 2, 1, 2]
+
+    run("restage-listings", inputs)
+    run("run-refresh", landing, land(tmp_path / "market", [listing_file("c2", 7, [json_item("new")])]))
+    run("check-tables")
+    assert_rows(lake.read(MARKET_SNAPSHOT).select("listing_id"), [("restaged",), ("new",)])
