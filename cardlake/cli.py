@@ -78,7 +78,9 @@ def run_listings(
     listing_chain.run_listing_chain(lake, _listing_files(lake, landing, price_date, ingestion_date))
 
 
-def run_crawl(lake: Lake, inputs: str, price_date: dt.date | None = None, ingestion_date: dt.date | None = None) -> None:
+def run_crawl(
+    lake: Lake, inputs: str, price_date: dt.date | None = None, ingestion_date: dt.date | None = None
+) -> None:
     """Merge the crawler's result pages, land their payloads and stage their listings."""
     responses = read_input(lake.spark, inputs, SEARCH_PAGES)
     crawl.run_crawl_chain(lake, responses, lake.read(CARD_MASTER), price_date, ingestion_date)

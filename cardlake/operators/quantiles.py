@@ -53,7 +53,8 @@ def describe_groups(
         parts = join_dimension(histogram.drop(*tallies), bands, [*keys, "_band"])
         parts = parts.groupBy(*keys, *statistics, "_band_start", fine_band.alias("_band"))
         parts = parts.agg(F.sum(F.when(F.isnotnull("_value"), F.col("_copies")).otherwise(0)).alias("_band_size"))
-        before = F.sum("_band_size").over(Window.partitionBy(*keys, "_band_start").orderBy("_band")) - F.col("_band_size")
+        in_coarse_band = Window.partitionBy(*keys, "_band_start").orderBy("_band")
+        before = F.sum("_band_size").over(in_coarse_band) - F.col("_band_size")
         bands = _holding_targets(parts.withColumn("_band_start", F.col("_band_start") + before), quantiles.values())
         histogram = histogram.withColumn("_band", fine_band)
 

@@ -63,5 +63,7 @@ def survival(
     curve = Window.partitionBy("is_underpriced")
     at_risk = F.sum(F.col("left_count") + F.col("open_count")).over(curve.orderBy(F.desc("duration_days")))
     staying = F.product(1 - F.col("left_count") / F.col("at_risk_count")).over(curve.orderBy("duration_days"))
-    counted = durations.select("is_underpriced", "duration_days", at_risk.alias("at_risk_count"), "left_count", "open_count")
+    counted = durations.select(
+        "is_underpriced", "duration_days", at_risk.alias("at_risk_count"), "left_count", "open_count"
+    )
     return counted.withColumn("survival_share", staying)

@@ -52,7 +52,8 @@ def apply_backfills(
         .when(~F.col("old_rank").eqNullSafe(F.col("new_rank")), "reranked")
     )
     changes = before.join(_standings(lake, compared, "new"), _STANDING, "full").where(change_type.isNotNull())
-    return changes.select(*_STANDING, "old_price", "new_price", "old_rank", "new_rank", change_type.alias("change_type"))
+    reported = changes.select(*_STANDING, "old_price", "new_price", "old_rank", "new_rank")
+    return reported.withColumn("change_type", change_type)
 
 
 def _standings(lake: Lake, dates: Collection[Partition], label: str) -> DataFrame:

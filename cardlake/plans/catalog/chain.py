@@ -32,7 +32,9 @@ def import_staged_pulls(lake: Lake, staged_cards: DataFrame, staged_prices: Data
     )
 
 
-def publish_pulls(lake: Lake, days: Sequence[dt.date], size: int = LEADERBOARD_SIZE, keep: CardSource = "earliest") -> None:
+def publish_pulls(
+    lake: Lake, days: Sequence[dt.date], size: int = LEADERBOARD_SIZE, keep: CardSource = "earliest"
+) -> None:
     """Bring dimensions, history and leaderboard in line with the staging tables, after ``days`` were staged."""
 
     def publish_cards() -> DataFrame:

@@ -44,7 +44,8 @@ def store_leaderboard(lake: Lake, data_dir: str) -> None:
 
 def store_staged_pulls(lake: Lake, data_dir: str) -> None:
     """Put both staging tables of the earlier pulls into ``lake``."""
-    chain.import_staged_pulls(lake, *(read_input(lake.spark, data_dir, table) for table in (STAGED_CARDS, STAGED_PRICES)))
+    cards, prices = (read_input(lake.spark, data_dir, table) for table in (STAGED_CARDS, STAGED_PRICES))
+    chain.import_staged_pulls(lake, cards, prices)
 
 
 def card_staging(spark: SparkSession, data_dir: str) -> DataFrame:

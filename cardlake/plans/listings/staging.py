@@ -127,7 +127,8 @@ def _load_files(
         }
         replaced = [(crawl, each) for crawl in crawls for each in (load, *retired_loads)]
         write = partial(lake.replace_partitions, load=load, superseding=replaced)
-        run_together(lake.spark, *(partial(write, table, rows.select(*table.columns)) for table, rows in outputs.items()))
+        writes = (partial(write, table, rows.select(*table.columns)) for table, rows in outputs.items())
+        run_together(lake.spark, *writes)
     accepted = lake.read(STAGED_LISTINGS, crawls, load).count()
     report = StagingReport(
         crawls={crawl for crawl in crawls if None not in crawl},

@@ -26,7 +26,8 @@ def impact_of_rules(
     """
     listing = ["card_id", "listing_id", "title"]
     sightings = {"row_count": F.count("*"), "first_seen": F.min("ingestion_date"), "last_seen": F.max("ingestion_date")}
-    seen = raw_listings.fillna({"title": ""}).groupBy(*listing).agg(*(how.alias(name) for name, how in sightings.items()))
+    titled = raw_listings.fillna({"title": ""})
+    seen = titled.groupBy(*listing).agg(*(how.alias(name) for name, how in sightings.items()))
     keys = match_keys(cards, base_name(F.col("card_name"), descriptors).alias("proposed_name"))
 
     normalized = F.col("title_normalized")

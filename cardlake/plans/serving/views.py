@@ -34,7 +34,8 @@ def drop_views(spark: SparkSession, prefix: str = "") -> None:
 
 def describe_views(spark: SparkSession) -> DataFrame:
     """The size and freshness of each registered view."""
-    return reduce(DataFrame.union, run_together(spark, *(partial(_describe, spark, table) for table in PUBLISHED_TABLES)))
+    described = run_together(spark, *(partial(_describe, spark, table) for table in PUBLISHED_TABLES))
+    return reduce(DataFrame.union, described)
 
 
 def card_overview(spark: SparkSession, prefix: str = "") -> DataFrame:

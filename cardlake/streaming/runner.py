@@ -7,11 +7,10 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlake.operators.joins import join_dimension
-from cardlake.sources.lake import LOAD, Lake, Partition, partitions_of
+from cardlake.sources.lake import Lake, Partition, partitions_of
 from cardlake.tables import STREAM_LOADS, Table
 
 # Deltas are merged, and the small loads of past micro-batches united, in one of so many micro-batches.
@@ -87,9 +86,10 @@ class MicroBatch:
     def _unite_earlier_loads(self, table: Table) -> None:
         """Make one load of those that finished micro-batches have added to the same partition."""
         earlier = [(partition, load) for partition, load in self.lake.loads(table, STREAM_LOADS) if load != self.load]
-        scattered = [partition for partition, count in Counter(partition for partition, _ in earlier).items() if count > 1]
-        names = {load for _, load in earlier}
-        with self.lake.saved_first(table, f"{self.job}-{self.number}", self.lake.read(table, scattered, names)) as saved:
+        load_counts = Counter(partition for partition, _ in earlier)
+        scattered = [partition for partition, count in load_counts.items() if count > 1]
+        rows = self.lake.read(table, scattered, {load for _, load in earlier})
+        with self.lake.saved_first(table, f"{self.job}-{self.number}", rows) as saved:
             united = partitions_of(saved, table)
             replaced = [(partition, load) for partition, load in earlier if partition in united]
             self.lake.replace_partitions(table, saved, _UNITED_LOAD, superseding=replaced)

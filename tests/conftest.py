@@ -36,7 +36,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def generated_tables() -> str:
-    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+    folder = os.environ.get("TEST_DATA_DIR")
+    return folder or pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
 
 
 @pytest.fixture(scope="session")

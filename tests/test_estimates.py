@@ -151,6 +151,11 @@ def test_trend_clusters_are_tight_and_their_distances_true(spark, data_dir, sele
     assert found.squared_distance.sum() <= 0.3 * ((paths - paths.mean()) ** 2).to_numpy().sum()
 
 
+def test_clustering_warns_when_it_is_stopped_early(spark, small_tables):
+    with pytest.warns(RuntimeWarning, match="not settled"):
+        trend_clusters.cluster_trends(as_quotes(read_input(spark, small_tables, STAGED_PRICES)), max_passes=1)
+
+
 def test_equal_shapes_at_different_levels_form_one_cluster(spark):
     rows = [price(f"c{level}", level * step, on) for level in (1, 4, 64) for on, step in enumerate([1, 1, 8])]
     found = trend_clusters.cluster_trends(as_quotes(frame(spark, STAGED_PRICES, rows)))

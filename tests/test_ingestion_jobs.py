@@ -92,7 +92,8 @@ def test_crawl_runs_from_pages_to_listings(spark, lake):
     with stopped_after_writing(pages.SEARCH_PAYLOADS):
         crawl.run_crawl_chain(lake, responses, cards)
     assert crawl.run_crawl_chain(lake, responses, cards) == crawl.CrawlReport(4, 1, accepted=3, non_card=1)
-    assert_rows(lake.read(STAGED_LISTINGS).select("card_id", "listing_id"), [(odd_id, "1-0"), (odd_id, None), ("b", "5-0")])
+    staged = lake.read(STAGED_LISTINGS).select("card_id", "listing_id")
+    assert_rows(staged, [(odd_id, "1-0"), (odd_id, None), ("b", "5-0")])
 
     all_failed = responses.withColumn("http_status", responses.http_status + 1)
     assert crawl.run_crawl_chain(lake, all_failed, cards, ingestion_date=day(1)) == crawl.CrawlReport(0, 4, 0, 0)
@@ -117,7 +118,8 @@ def test_export_keeps_every_field_and_replaces_its_own_pulls(spark, lake):
     assert [json.loads(row.card_json, parse_float=Decimal) for row in full] == [
         json.loads(text, parse_float=Decimal) for text in cards
     ]
-    assert [(row.seq_no, row.field_names) for row in full] == [(1, ["A", "id", "z"]), (2, ["big", "id", "small"]), (3, [])]
+    assert [row.seq_no for row in full] == [1, 2, 3]
+    assert [row.field_names for row in full] == [["A", "id", "z"], ["big", "id", "small"], []]
 
     export.export_cards(lake, frame(spark, CATALOG_FILES, [catalog_file(0, []), catalog_file(7, [{}])]), day(0))
     assert_rows(export.read_exported_cards(lake).select("pull_kind", "seq_no", "card_id"), [("backfill", 1, "late")])

@@ -81,7 +81,8 @@ def test_many_wildcards_cost_no_more_than_a_few(spark):
 def test_preceding_sum_carries_over_blocks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(key, f"{n:03d}", n) for key, count in [("hot", 300), (None, 3)] for n in range(count)]
-    found = with_preceding_sum(rows_of(spark, "key string, name string, n int", rows[::-1]), ["key"], "name", "n", "sum")
+    frame = rows_of(spark, "key string, name string, n int", rows[::-1])
+    found = with_preceding_sum(frame, ["key"], "name", "n", "sum")
     assert_rows(found, [(key, name, n, n * (n - 1) // 2) for key, name, n in rows])
 
 

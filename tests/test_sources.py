@@ -111,8 +111,9 @@ def test_landing_folder_gives_every_file_unchanged(spark, tmp_path):
 
 
 def test_one_date_lists_only_its_own_folders(spark, tmp_path, monkeypatch):
-    wanted = [f"raw/price_date={day(on)}/ingestion_date={day(8)}/{name}" for on, name in [(0, "a.json"), (7, "_b.json")]]
-    root = land(tmp_path, [landed(path, "{}") for path in [*wanted, f"raw/price_date={day(0)}/ingestion_date={day(1)}/c.json"]])
+    places = [(0, 8, "a.json"), (7, 8, "_b.json"), (0, 1, "c.json")]
+    *wanted, other = (f"raw/price_date={day(priced)}/ingestion_date={day(on)}/{name}" for priced, on, name in places)
+    root = land(tmp_path, [landed(path, "{}") for path in [*wanted, other]])
     listed, entries = [], folders.entries
     monkeypatch.setattr(folders, "entries", lambda session, folder: listed.append(folder) or entries(session, folder))
     files = read_landing_folder(spark, root, ["price_date=*", f"ingestion_date={day(8)}"])

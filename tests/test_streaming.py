@@ -107,7 +107,8 @@ def test_weekly_market_counts_no_row_twice(lake, feeder, cards):
 
 
 def test_listing_state(lake, feeder):
-    feeder.run_with_a_stop(lifecycle.follow_listing_state, tables.RAW_LISTINGS, runner.deltas_of(lifecycle.LISTING_STATE))
+    deltas = runner.deltas_of(lifecycle.LISTING_STATE)
+    feeder.run_with_a_stop(lifecycle.follow_listing_state, tables.RAW_LISTINGS, deltas)
     assert_matches_sql(lifecycle.read_listing_state(lake), "listing_state_merge", feeder.folder)
 
 
