@@ -116,7 +116,8 @@ class ChatTemplate:
 
         def advance(so_far: Column, turn: Column) -> Column:
             end = so_far["end"] + F.length(turn["written"])
-            span = F.struct((so_far["end"] + turn["head_length"]).alias("start"), (end - len(self.turn_end)).alias("stop"))
+            start, stop = so_far["end"] + turn["head_length"], end - len(self.turn_end)
+            span = F.struct(start.alias("start"), stop.alias("stop"))
             spans = F.when(turn["is_learned"], F.array_append(so_far["spans"], span)).otherwise(so_far["spans"])
             return F.struct(end.alias("end"), spans.alias("spans"))
 

@@ -33,7 +33,7 @@ _FOLDED_BYTES = bytes(byte if re.match(WORD, chr(byte)) else ord(" ") for byte i
 _SPAN_FIELDS = ("first_word", "stop_word", "start", "stop")
 _SPANS = pa.list_(pa.struct(dict.fromkeys(_SPAN_FIELDS, pa.int64())))
 _SPANS_DDL = f"spans array<struct<{', '.join(f'{name} bigint' for name in _SPAN_FIELDS)}>>"
-_FINDINGS = ("n_words", "spans", "item_ids")
+_LISTS = ("spans", "item_ids")
 
 Span = tuple[int, ...]
 
@@ -161,12 +161,12 @@ def _scan_in_turns(docs: DataFrame, windows: DataFrame, turns: int) -> DataFrame
             scanner = _share(windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(turns)) == turn))
             hits.append(store(_scan(keyed, scanner).where(F.size("spans") > 0).drop("text"), folder))
             scanner.destroy()
-        gathered = (F.array_sort(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in _FINDINGS[1:])
+        gathered = (F.array_sort(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in _LISTS)
         united = reduce(DataFrame.union, hits).groupBy("key").agg(*gathered)
         united = store(annotate(united, "spans", merge, _SPANS_DDL))
-    rows = docs.drop(*_FINDINGS).select(document_key().alias("key"), F.struct("*").alias("row"))
+    rows = docs.drop("n_words", *_LISTS).select(document_key().alias("key"), F.struct("*").alias("row"))
     return join_dimension(rows, united, ["key"], "left").select(
         "row.*",
         F.zeroifnull(F.regexp_count("row.text", F.lit(WORD))).cast("bigint").alias("n_words"),
-        *(F.coalesce(name, F.array()).alias(name) for name in _FINDINGS[1:]),
+        *(F.coalesce(name, F.array()).alias(name) for name in _LISTS),
     )

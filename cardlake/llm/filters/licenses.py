@@ -72,7 +72,8 @@ class LicenseScanner:
         A null or empty text has no findings. Columns of these names are replaced; others pass through.
         """
         confirmed = F.filter("findings", lambda finding: finding["confirmed"])
-        best = F.array_max(F.transform(confirmed, lambda each: F.struct(each["probability"], each["family"].alias("name"))))
+        ranked = F.transform(confirmed, lambda each: F.struct(each["probability"], each["family"].alias("name")))
+        best = F.array_max(ranked)
         found = docs.withColumn("findings", F.array_compact(F.transform(_paragraphs(), self._finding)))
         return found.withColumns(
             {
@@ -85,11 +86,12 @@ class LicenseScanner:
         def describe(grams: Column, scores: Column) -> Column:
             top = F.array_max(scores)
             family = F.element_at(F.lit(self.model.classes), F.array_position(scores, top).cast("int"))
+            odds_of_all = F.aggregate(scores, F.lit(0.0), lambda total, each: total + F.exp(each - top))
             match = self._template_match(grams, family)
             finding = F.struct(
                 number.alias("paragraph"),
                 family.alias("family"),
-                (1 / F.aggregate(scores, F.lit(0.0), lambda total, each: total + F.exp(each - top))).alias("probability"),
+                (1 / odds_of_all).alias("probability"),
                 match.alias("template_match"),
                 (match >= self.min_match).alias("confirmed"),
             )

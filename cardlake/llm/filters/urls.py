@@ -50,7 +50,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     with working_folder(pages.sparkSession) as folder:
         addresses = store(parsed.select("host", "path").distinct(), folder)
         decided = store(_winning_rules(addresses, store(_canonical(rules), folder), folder))
-    joined = join_dimension(parsed.select("host", "path", F.struct("*").alias("row")), decided, ["host", "path"], "left")
+    keyed = parsed.select("host", "path", F.struct("*").alias("row"))
+    joined = join_dimension(keyed, decided, ["host", "path"], "left")
     return joined.select("row.*", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
 
 

@@ -32,7 +32,8 @@ def library_encoder(ranks):
 @pytest.fixture(scope="module", params=[BYTE_RANKS, "byte_bpe_multi_50k.tiktoken"])
 def both(request):
     path = tokenizer_path(request.param)
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
+    lines = map(bytes.split, Path(path).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return Vocabulary.load(path), library_encoder(ranks)
 
 

@@ -26,7 +26,7 @@ def test_folding_agrees_with_replaying(spark, chance):
     events, state = [], {}
     for seq in range(3000):
         message = chance.choice([1, 2, None]), chance.choice([None, *range(0, 400, 9)]), chance.randrange(2)
-        kind, role, text = chance.choice(kinds), chance.choice([None] * 9 + ["user", "bot"]), chance.choice([*"abé", None])
+        kind, role, text = map(chance.choice, (kinds, [None] * 9 + ["user", "bot"], [*"abé", None]))
         events.append((*message, seq, kind, role, text))
         if kind not in ("typing", None):
             old_role, old_text, is_deleted = state.get(message, ("", "", False))

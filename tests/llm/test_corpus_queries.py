@@ -36,7 +36,9 @@ def ids_by(name, texts):
     return [encoding.ids for encoding in encodings]
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_components", "url_verdicts", "benchmark_contamination", "deduplicated_lines"])
+@pytest.mark.parametrize(
+    "name", ["near_duplicate_components", "url_verdicts", "benchmark_contamination", "deduplicated_lines"]
+)
 def test_query_agrees_with_its_sql(spark, small_tables, name):
     assert_matches_sql(getattr(queries, name)(spark, small_tables), name, small_tables)
 

@@ -54,7 +54,8 @@ def test_hits_items_and_offsets(spark, chance, automaton_bytes):
 
 
 def test_questions_and_answers_are_separate_and_words_are_whole(spark):
-    benchmark = rows_of(spark, "item_id string, question string, answer string", [("q1", "Is it blue or not?", "A cat")])
+    item = "q1", "Is it blue or not?", "A cat"
+    benchmark = rows_of(spark, "item_id string, question string, answer string", [item])
     texts = ["😀 so: IS-IT   blue! Yes.", "or not a", "a cats", "sofa cat", "(a cat)"]
     found = find_contamination(documents(spark, texts), benchmark, 3, ["question", "answer"]).where("contaminated")
     quotes = {row.doc_id: [row.text[span.start : span.stop] for span in row.spans] for row in found.collect()}

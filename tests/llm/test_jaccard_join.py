@@ -101,7 +101,8 @@ def test_private_counts_are_exact_or_lower(spark):
     tags = list(map(owner_tag, shingle_sets(pa.array(texts), 1)))
     exact = {tags[0]: 3, tags[2]: 1, tags[3]: 1}
     assert_rows(count_private_shingles(documents(spark, texts), 1, 1.0, 13), exact.items())
-    assert all(count <= exact[tag] for tag, count in count_private_shingles(documents(spark, texts), 1, 0.5, 13).collect())
+    halved = count_private_shingles(documents(spark, texts), 1, 0.5, 13)
+    assert all(count <= exact[tag] for tag, count in halved.collect())
 
 
 def test_large_family_is_split_and_boilerplate_pairs_nothing(spark, tmp_path):
@@ -109,7 +110,8 @@ def test_large_family_is_split_and_boilerplate_pairs_nothing(spark, tmp_path):
     family = [[*range(1000, 1100), 5000 + n] for n in range(200)]
     couples = [[*boilerplate, *range(10_000 + n // 2 * 40, 10_040 + n // 2 * 40), -n - 1] for n in range(100)]
     sets = [(node, 1, tokens) for node, tokens in enumerate(family + couples)]
-    groups = build_groups(rows_of(spark, "node bigint, copies bigint, tokens array<bigint>", sets), 80, 50, str(tmp_path))
+    sets = rows_of(spark, "node bigint, copies bigint, tokens array<bigint>", sets)
+    groups = build_groups(sets, percent=80, group_size=50, folder=str(tmp_path))
     assert groups.agg(F.max(F.size("nodes")) < 75, F.count("*")).first() == (True, 4 + 50)
     assert candidate_group_pairs(groups).count() == 10 + 50
 

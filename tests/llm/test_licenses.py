@@ -50,7 +50,8 @@ def test_unseen_notices_and_look_alikes(spark, scanner):
 
 
 def test_every_paragraph_of_a_long_text_counts(spark, scanner):
-    text = "All rights reserved.\n" + "Nothing of note is in the text.\r\n\r\n" * 20_000 + "Released under the MIT License."
+    filler = "Nothing of note is in the text.\r\n\r\n" * 20_000
+    text = f"All rights reserved.\n{filler}Released under the MIT License."
     (row,) = scanner.scan(documents(spark, [text])).drop("text").collect()
     assert row.licenses == ["mit", "proprietary"]
     assert [(each.paragraph, each.family, each.template_match) for each in row.findings] == [

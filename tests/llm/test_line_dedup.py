@@ -40,7 +40,8 @@ def test_overlapping_windows_merge_into_ranges(spark):
 
 def test_repeated_rows_missing_ids_and_other_columns(spark):
     passage = "a\nb\nc"
-    docs = numbered(spark, [(3, passage), (3, passage), (None, passage + "\nown"), (4, passage + "\n"), (5, None), (6, "")])
+    rows = [(3, passage), (3, passage), (None, passage + "\nown"), (4, passage + "\n"), (5, None), (6, "")]
+    docs = numbered(spark, rows)
     kept = numbered(spark, [(3, passage), (3, passage), (None, "own"), (5, None), (6, "")])
     assert_rows(strip_repeated_lines(with_clashing_columns(docs)), with_clashing_columns(kept))
     counts = remove_repeated_lines(with_clashing_columns(docs)).select("n_removed", "key")

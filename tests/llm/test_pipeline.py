@@ -49,7 +49,8 @@ def folder(spark, tmp_path_factory):
 def test_only_clean_first_occurrences_are_tokenized(spark, folder):
     result = corpus_pipeline.run(spark, folder)
     kept = [{"doc_id": n, "text": text} for n, text in {1000: CASES[1000], 1001: OWN, 1003: ESSAY}.items()]
-    assert_rows(result.where("doc_id >= 1000"), corpus_pipeline.tokenize(spark, frame(spark, tables.DOCUMENTS, kept), folder))
+    expected = corpus_pipeline.tokenize(spark, frame(spark, tables.DOCUMENTS, kept), folder)
+    assert_rows(result.where("doc_id >= 1000"), expected)
     assert_rows(result.where("doc_id < 1000 AND round_trips").select("doc_id"), zip(range(1, 220, 2)))
 
 

@@ -41,7 +41,8 @@ def test_longest_fitting_rule_wins(spark, chance):
 
 
 def test_odd_urls_and_rules(spark):
-    rules = [("block", "NET", "/"), ("allow", "example.net", "/en/"), ("allow", "tie.org", None), ("block", "tie.org", "")]
+    rules = [("block", "NET", "/"), ("allow", "example.net", "/en/")]
+    rules += [("allow", "tie.org", None), ("block", "tie.org", "")]
     verdicts = [
         ("HTTP://WWW.Example.NET/en/x?q=/#y", "www.example.net", "/en/x", "example.net/en/", "allow"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
