@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.support.columns import document_key, indexes, let
-from cardlake.llm.support.steps import keep_rows, store
+from cardlake.llm.support.steps import broadcast_if_small, keep_rows, store
 from cardlake.operators.execution import with_columns_once
 from cardlake.operators.joins import join_dimension
 from cardlake.sources.scratch import working_folder
@@ -32,7 +32,7 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     with working_folder(docs.sparkSession) as folder:
         # The key is made first, or Spark would hash the text again for each of its windows.
         windows = docs.select(document_key().alias("key"), "text").select("key", F.inline(_windows(width)))
-        later = store(_later_windows(store(windows, folder)))
+        later = broadcast_if_small(store(_later_windows(store(windows, folder))), 128 + 32 * F.size("later"))
 
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     ranges = F.coalesce(_merged(F.col("later")), F.array())

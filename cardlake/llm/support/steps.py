@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.sources.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared scratch space and have Spark release the shuffles behind them.
@@ -27,6 +29,15 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def broadcast_if_small(stored: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """A stored table about documents, marked for broadcast if its rows add up to ``MAX_BROADCAST_BYTES`` at most.
+
+    That spares a join with the corpus from shuffling all texts. A larger table is joined by shuffle.
+    """
+    size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored.hint("merge")
+
+
 def keep_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows and texts that ``choose`` leaves, in the columns of ``docs``, even if it adds some of the same names."""
     kept = choose(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
