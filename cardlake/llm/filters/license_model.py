@@ -1,7 +1,8 @@
 """Fit the licence classifier: multinomial logistic regression over sparse word n-grams.
 
-Its examples are made from the templates, by adding typical openings, closings and ordinary text
-and by leaving words out. Look-alikes, scraps of templates and ordinary text are the ``unknown`` class.
+Its examples are made from excerpts of the templates, by adding typical openings, closings and
+ordinary text and by leaving words out. Look-alikes, stray words of templates and ordinary text are
+the ``unknown`` class.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ WORD_BREAK = r"[^a-z0-9ß-ɏ]+"
 _EXAMPLES_PER_FAMILY = 160
 _UNKNOWN_EXAMPLES = 1200
 _WORD_LOSS = 0.04
+_SHORTEST_EXCERPT = 11
 _PENALTY = 3e-5
 
 
@@ -124,11 +126,17 @@ def _draw_examples(
         opening, closing = (draw.choice(choices) if draw.random() < 0.6 else "" for choices in (OPENINGS, CLOSINGS))
         return words_of(f"{opening} {core} {closing}")
 
+    def excerpt(wording: str) -> str:
+        words = words_of(wording)
+        length = draw.randint(min(len(words), _SHORTEST_EXCERPT), len(words))
+        return " ".join(words[draw.randint(0, len(words) - length) :][:length])
+
     for family, wordings in templates.items():
-        yield from ((family, disturbed(framed(draw.choice(wordings)))) for _ in range(_EXAMPLES_PER_FAMILY))
-    all_words = words_of(" ".join(chain(*templates.values())))
+        for _ in range(_EXAMPLES_PER_FAMILY):
+            yield family, disturbed(framed(excerpt(draw.choice(wordings))))
+    all_wordings = list(chain(*templates.values()))
     for _ in range(_UNKNOWN_EXAMPLES // 3):
         yield UNKNOWN, disturbed(words_of(draw.choice(LOOK_ALIKES)))
         yield UNKNOWN, disturbed(framed(draw.choice(["", "under the", "under the terms of the"])))
-        yield UNKNOWN, disturbed([]) | set(draw.choices(all_words, k=draw.randrange(6)))
+        yield UNKNOWN, disturbed([]) | set(draw.choices(words_of(draw.choice(all_wordings)), k=draw.randrange(8)))
     yield from ((UNKNOWN, grams) for grams in background)

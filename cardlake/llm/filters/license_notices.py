@@ -18,7 +18,8 @@ _NAMES = {
     "public-domain": ["CC0 1.0", "the Unlicense"],
 }
 
-# Their SPDX identifiers.
+# The header fields that name a licence, and the families' SPDX identifiers.
+_FIELDS = ("SPDX-License-Identifier", "License")
 _IDENTIFIERS = {
     "agpl": ["AGPL-3.0"],
     "apache": ["Apache-2.0"],
@@ -97,7 +98,7 @@ def templates() -> dict[str, list[str]]:
     return {
         family: [
             *(f"{verb} {name}" for name in _NAMES.get(family, ()) for verb in ("under", "the terms of")),
-            *(f"SPDX-License-Identifier: {identifier}" for identifier in _IDENTIFIERS.get(family, ())),
+            *(f"{field}: {identifier}" for identifier in _IDENTIFIERS.get(family, ()) for field in _FIELDS),
             *_SENTENCES.get(family, ()),
         ]
         for family in sorted({*_NAMES, *_SENTENCES})

@@ -24,7 +24,7 @@ _BYTE_KINDS = {
     "beyond_ascii": bytes(range(128, 256)),
 }
 _KINDS = list(_BYTE_KINDS)
-_KIND_OF_BYTE = np.array([max(n * (byte in _BYTE_KINDS[kind]) for n, kind in enumerate(_KINDS)) for byte in range(256)])
+_KIND_OF_BYTE = np.uint8([max(n * (byte in _BYTE_KINDS[kind]) for n, kind in enumerate(_KINDS)) for byte in range(256)])
 
 N_FEATURES = len(_KINDS) + 8
 
