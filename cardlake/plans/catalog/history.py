@@ -41,12 +41,15 @@ def rebuild_history(lake: Lake, staged_prices: DataFrame) -> DataFrame:
 
 
 def correct_history(lake: Lake, restaged: Collection[Partition]) -> DataFrame:
-    """Build the history anew for pulls that were just staged, add any older ones that it lacks, and return it."""
-    # Older pulls are appended until one run has seen that through, as after an import.
-    settled = lake.partitions(PRICE_HISTORY) if lake.has_completed_append(PRICE_HISTORY) else ()
-    if lacking := set(lake.partitions(STAGED_PRICES)).difference(settled, restaged):
-        rebuild_history(lake, lake.read(STAGED_PRICES, lacking))
-    lake.replace_partitions(PRICE_HISTORY, history_from_pulls(lake.read(STAGED_PRICES, restaged)), covering=restaged)
+    """Append the staged pulls that the history lacks, replace its dates that were staged again, and return it."""
+    stored = set(lake.partitions(PRICE_HISTORY))
+    outdated = stored.intersection(restaged)
+    # A stored date may be incomplete until one append has run to its end, as after an import.
+    settled = stored if lake.has_completed_append(PRICE_HISTORY) else outdated
+    rebuild_history(lake, lake.read(STAGED_PRICES, set(lake.partitions(STAGED_PRICES)) - settled))
+    if outdated:
+        corrected = history_from_pulls(lake.read(STAGED_PRICES, outdated))
+        lake.replace_partitions(PRICE_HISTORY, corrected, covering=outdated)
     return lake.read(PRICE_HISTORY)
 
 

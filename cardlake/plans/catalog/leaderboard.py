@@ -65,6 +65,9 @@ def correct_leaderboard(
 
     A new pull can change an old date too, by bringing a card that had prices but was unknown.
     """
+    if not lake.exists(WEEKLY_TOP_CARDS):
+        publish_leaderboard(lake, history, variants, cards, size=size)
+        return
     with cached(_stamped_ranks(history, variants, cards, size)) as ranked:
         counted = ranked.unionByName(lake.read_or_empty(WEEKLY_TOP_CARDS)).groupBy(*ranked.columns).count()
         stale = partitions_of(counted.where(F.col("count") == 1), WEEKLY_TOP_CARDS)

@@ -10,12 +10,12 @@ from cardlake.functions.dates import week_start
 from cardlake.functions.parsing import parse_price
 from cardlake.operators.execution import run_together, spread
 from cardlake.plans.listings.snapshots import is_well_matched
-from cardlake.plans.listings.staging import add_listing_files
+from cardlake.plans.listings.staging import UNREADABLE_LISTING_FILES, add_listing_files
 from cardlake.plans.listings.summary import HOME_CURRENCY
 from cardlake.plans.listings.titles import rate_titles
 from cardlake.sources.lake import Lake
 from cardlake.streaming.runner import MicroBatch, start
-from cardlake.tables import RAW_LISTINGS, Table
+from cardlake.tables import RAW_LISTINGS, STAGED_LISTINGS, Table
 
 MAX_DELAY_DAYS = 7
 
@@ -62,6 +62,8 @@ def follow_listing_files(
     """Stage each file of a stream of marketplace files once; quarantine the unreadable ones."""
 
     def handle(batch: MicroBatch) -> None:
+        for table in (STAGED_LISTINGS, UNREADABLE_LISTING_FILES):
+            batch.compact_loads(table)
         add_listing_files(batch.lake, spread(batch.rows), cards, batch.load)
 
     return start(files.select("file_path", "payload"), lake, "listing_files", handle, every)

@@ -37,8 +37,7 @@ class MicroBatch:
 
     def add(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to a table that is written by load, exactly once."""
-        if self.number > 0 and self.number % COMPACT_EVERY == 0:
-            self._unite_earlier_loads(table)
+        self.compact_loads(table)
         self.lake.replace_partitions(table, rows, self.load)
 
     def merge_later(self, table: Table, changes: DataFrame, combine: Combine) -> None:
@@ -83,8 +82,10 @@ class MicroBatch:
         with self.lake.saved_first(table, f"{self.job}-{self.number}", rows) as saved:
             self.lake.replace_partitions(table, saved, covering=partitions)
 
-    def _unite_earlier_loads(self, table: Table) -> None:
-        """Make one load of those that finished micro-batches have added to the same partition."""
+    def compact_loads(self, table: Table) -> None:
+        """Now and then, make one load of those that finished micro-batches have added to the same partition."""
+        if self.number == 0 or self.number % COMPACT_EVERY or not self.lake.exists(table):
+            return
         earlier = [(partition, load) for partition, load in self.lake.loads(table, STREAM_LOADS) if load != self.load]
         load_counts = Counter(partition for partition, _ in earlier)
         scattered = [partition for partition, count in load_counts.items() if count > 1]

@@ -78,6 +78,7 @@ def test_listing_files_are_staged_once(lake, feeder, cards, compact_every):
     compact_every(2)
     feeder.run_with_a_stop(listings.follow_listing_files, tables.LISTING_FILES, tables.STAGED_LISTINGS, cards)
     assert_matches_sql(lake.read(tables.STAGED_LISTINGS), "stream_listing_staging", feeder.folder)
+    assert {load for _, load in lake.loads(tables.STAGED_LISTINGS)} >= {"stream", "stream-2"}
     quarantined = lake.read(UNREADABLE_LISTING_FILES)
     assert 0 < quarantined.count() == quarantined.distinct().count()
 
