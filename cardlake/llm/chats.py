@@ -12,7 +12,8 @@ order it in its conversation; ``seq``, which orders the events; ``kind``; ``role
 =============  ========================================================================
 
 A conversation is handled in parts of a fixed range of turns, so one of any length is spread over
-many tasks. Folding and rendering share one shuffle.
+many tasks. Only the events that make up a message's final text are ever held together. Folding and
+rendering share one shuffle.
 """
 
 from __future__ import annotations

@@ -23,7 +23,7 @@ UNKNOWN = "unknown"
 # Words are runs of digits and Latin letters. Python and Java read this pattern alike.
 WORD_BREAK = r"[^a-z0-9ß-ɏ]+"
 
-_EXAMPLES_PER_FAMILY = 160
+_EXAMPLES_PER_WORD = 2
 _UNKNOWN_EXAMPLES = 1200
 _WORD_LOSS = 0.04
 _SHORTEST_EXCERPT = 11
@@ -132,8 +132,9 @@ def _draw_examples(
         return " ".join(words[draw.randint(0, len(words) - length) :][:length])
 
     for family, wordings in templates.items():
-        for _ in range(_EXAMPLES_PER_FAMILY):
-            yield family, disturbed(framed(excerpt(draw.choice(wordings))))
+        for wording in wordings:
+            for _ in range(_EXAMPLES_PER_WORD * max(len(words_of(wording)), _SHORTEST_EXCERPT)):
+                yield family, disturbed(framed(excerpt(wording)))
     all_wordings = list(chain(*templates.values()))
     for _ in range(_UNKNOWN_EXAMPLES // 3):
         yield UNKNOWN, disturbed(words_of(draw.choice(LOOK_ALIKES)))

@@ -81,7 +81,7 @@ LOOK_ALIKES = [
     "The library is open to the general public.",
     "All seats in the front row are reserved.",
     "All people have equal rights under the law.",
-    "The driver is licensed under the terms of the road traffic act.",
+    "The cab is licensed under the terms of the road traffic act.",
     "The prisoner was released under the new amnesty.",
     "The GNU compiler runs on BSD and on Linux.",
     "Mozilla released a public preview of version 4.0.",

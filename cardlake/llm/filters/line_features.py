@@ -26,6 +26,9 @@ _BYTE_KINDS = {
 _KINDS = list(_BYTE_KINDS)
 _KIND_OF_BYTE = np.uint8([max(n * (byte in _BYTE_KINDS[kind]) for n, kind in enumerate(_KINDS)) for byte in range(256)])
 
+# Repeats are counted as if a line had so many more words, since one slip in a short line says little.
+_PRIOR_WORDS = 8
+
 N_FEATURES = len(_KINDS) + 8
 
 
@@ -64,7 +67,8 @@ def _features(lines: pa.Array) -> np.ndarray:
     is_tiny = (pc.binary_length(words.dictionary).to_numpy() == 1)[words.indices.to_numpy()]
 
     def share_like_previous(ordered: np.ndarray) -> np.ndarray:
-        return np.bincount(line_of_word[1:][ordered[1:] == ordered[:-1]], minlength=n_lines) / n_words
+        repeats = np.bincount(line_of_word[1:][ordered[1:] == ordered[:-1]], minlength=n_lines)
+        return repeats / (n_words + _PRIOR_WORDS)
 
     return np.column_stack(
         [
