@@ -6,7 +6,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -22,13 +22,23 @@ from cardlake.sources import folders, scratch
 # Small enough for the arrays derived from a slice of text to stay in the processor's cache.
 SLICE_SIZE = 2**20
 
+# A batch is held several times over, in the JVM and in Python, so Spark's default of 64 MB costs much memory.
+BATCH_SIZE = 4 * 2**20
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterator[pa.RecordBatch]
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for a function of this library, which need not be installed on the executors."""
-    _ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    """``mapInArrow`` for a function of this library, which need not be installed on the executors.
+
+    Unless the session has its own limit for Arrow batches, it gets ``BATCH_SIZE``.
+    """
+    spark = rows.sparkSession
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, BATCH_SIZE)
+    return rows.mapInArrow(partial(_returning_memory, function), schema)
 
 
 def annotate(
@@ -110,6 +120,13 @@ def as_arrays(lists: pa.ListArray) -> list[np.ndarray]:
     return [values[first:stop] for first, stop in pairwise(lists.offsets.to_numpy().tolist())]
 
 
+def _returning_memory(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Lets Arrow and NumPy reuse each other's freed memory, and hands it back before the worker goes idle."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield from function(batches)
+    pa.system_memory_pool().release_unused()
+
+
 @lru_cache(maxsize=1)
 def _ship_library(spark: SparkSession) -> None:
     """Put this library on the executors' import path, unless it came as an archive already."""

@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from cardlake.llm.support.batches import annotate, binaries_of, bytes_of, lists_of
-from cardlake.llm.tokens.pieces import TOKENIZER_SLICE_SIZE, PiecewiseEncoder, encode_distinct
+from cardlake.llm.support.batches import SLICE_SIZE, annotate, binaries_of, bytes_of, lists_of
+from cardlake.llm.tokens.pieces import PiecewiseEncoder, encode_distinct
 from cardlake.llm.tokens.rank_queue import RankQueue
 
 # The pre-token pattern of GPT-2: contractions, letters, digits, other signs and white space.
@@ -177,7 +177,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool
         return [ids, shared.value.decode(ids)] if decode_again else [ids]
 
     added = "ids array<int>, decoded binary" if decode_again else "ids array<int>"
-    return annotate(docs, "text", encode, added, keep_source=False, slice_size=TOKENIZER_SLICE_SIZE)
+    return annotate(docs, "text", encode, added, keep_source=False, slice_size=2 * SLICE_SIZE)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -10,11 +10,8 @@ import pyarrow.compute as pc
 
 from cardlake.llm.support.batches import binaries_of, bytes_of, lists_of
 
-# The more text is tokenized together, the smaller the share of distinct words in it.
-TOKENIZER_SLICE_SIZE = 6 * 2**20
-
 # The bytes of recently used pieces whose ids a worker remembers: about a million words.
-_REMEMBERED_BYTES = 10 * 2**20
+_REMEMBERED_BYTES = 8 * 2**20
 
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]

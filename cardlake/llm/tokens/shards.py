@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardlake.llm.support.batches import (
+    BATCH_SIZE,
     SLICE_SIZE,
     Batches,
     binaries_of,
@@ -35,7 +36,7 @@ from cardlake.llm.support.batches import (
     slices,
 )
 from cardlake.llm.support.steps import shuffle_partitions
-from cardlake.llm.tokens.pieces import TOKENIZER_SLICE_SIZE, PiecewiseEncoder
+from cardlake.llm.tokens.pieces import PiecewiseEncoder
 from cardlake.llm.tokens.shard_file import ShardReader, ShardWriter
 from cardlake.sources import folders
 
@@ -77,7 +78,7 @@ class DocumentEncoder:
 
     @property
     def slice_size(self) -> int:
-        return TOKENIZER_SLICE_SIZE if self.splits_at_spaces else SLICE_SIZE
+        return BATCH_SIZE if self.splits_at_spaces else SLICE_SIZE
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without the tokenizer's special tokens and with the end id."""
