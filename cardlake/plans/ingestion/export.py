@@ -49,7 +49,8 @@ def export_cards(lake: Lake, files: DataFrame, ingestion_date: dt.date | None =
 def read_exported_cards(lake: Lake) -> DataFrame:
     """Each exported card with its pull, number, source file, id, sorted field names and JSON text."""
     line = F.from_json("value", "seq_no bigint, file_path string, card string", STRICT_JSON)
-    return lake.read(CARD_LINES, with_load=True).select("*", F.inline(F.array(line))).select(
+    lines = lake.read(CARD_LINES, lake.partitions(CARD_LINES), with_load=True)
+    return lines.select("*", F.inline(F.array(line))).select(
         "ingestion_date",
         F.col(LOAD).alias("pull_kind"),
         "seq_no",

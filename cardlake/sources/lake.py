@@ -51,7 +51,7 @@ class Lake:
 
     def no_rows(self, table: Table) -> DataFrame:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema)
-        return self.spark.range(0).select(*nulls)
+        return self.spark.range(0).select(*nulls).limit(0)
 
     def exists(self, table: Table) -> bool:
         return self._current_folder(table) is not None
