@@ -129,7 +129,7 @@ class JaccardJoin:
 
     def _linkable(self, docs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
         """The sets that may have a link, each with a short ``node`` number."""
-        total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+        total = sets.agg(F.sum(F.col("n_shingles") * F.col("copies"))).first()[0] or 0
         share = min(1.0, _SCREEN_MARGIN * (101 - self.percent) / 100)
         counted = sets.join(count_private_shingles(docs, self.words, share, total), "owner", "left")
         # Summing over a tag keeps the bound true even if two sets have the same one.

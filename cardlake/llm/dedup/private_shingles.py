@@ -3,27 +3,25 @@
 Such a shingle can add to no overlap, so a set with too many of them has no near duplicate and
 need not enter the join. In most corpora that settles nearly all documents.
 
-Hashes travel in packed blocks. A shingle that several sets of a batch hold is sent once, without
-an owner, so even one that is in every document costs a single entry per batch.
+Hashes and counts travel in packed blocks. A shingle that several sets of a batch hold is sent once,
+without an owner, so even one that is in every document costs a single entry per batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardlake.llm.dedup.shingles import is_run_start, shingle_sets
-from cardlake.llm.support.batches import Batches, lists_of, map_batches, slices
+from cardlake.llm.support.batches import BATCH_SIZE, Batches, lists_of, map_batches, slices
 from cardlake.llm.support.steps import shuffle_partitions
 
-_SHINGLES_PER_BUCKET = 2**20
-_BUCKETS_PER_PARTITION = 3
+_SHINGLES_PER_BUCKET = 2**22
+_BLOCK_DDL = "bucket int, keys array<bigint>, values array<bigint>"
 _SHARED = 0
 
 
@@ -37,48 +35,56 @@ def count_private_shingles(docs: DataFrame, width: int, share: float, n_shingles
 
     All occurrences of the shingles in a fixed ``share`` of the hash range are counted, and the
     others are taken to be shared. A smaller share shuffles less and proves less, but never
-    anything false. ``n_shingles``, the total size of all sets, decides the number of buckets.
+    anything false. ``n_shingles``, the size of all rows' sets together, decides the number of buckets.
     """
-    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
-    buckets = max(buckets, int(share * n_shingles / _SHINGLES_PER_BUCKET))
-    pack = partial(_pack_blocks, width, int(share * 2**64) - 2**63 - 1, buckets)
-    blocks = map_batches(docs.select("text"), pack, "bucket bigint, shingles array<bigint>, owners array<bigint>")
-    counts = blocks.groupBy("bucket").applyInArrow(_count_bucket, "owner bigint, n_private bigint")
-    return counts.groupBy("owner").agg(F.sum("n_private").alias("n_private"))
+    buckets = max(shuffle_partitions(docs.sparkSession), int(share * n_shingles / _SHINGLES_PER_BUCKET))
+    send = partial(_send_shingles, width, int(share * 2**64) - 2**63 - 1, buckets)
+    shingles = map_batches(docs.select("text"), send, _BLOCK_DDL).repartitionById(buckets, "bucket")
+    counts = map_batches(shingles, partial(_count_private, buckets), _BLOCK_DDL).repartitionById(buckets, "bucket")
+    return map_batches(counts, _add_counts, "owner bigint, n_private bigint")
 
 
-def _pack_blocks(width: int, highest: int, buckets: int, batches: Batches) -> Batches:
-    for batch in batches:
+def _send_shingles(width: int, highest: int, buckets: int, batches: Batches) -> Batches:
+    for batch in slices(batches, "text", BATCH_SIZE):
         tags, counted = [], []
         for part in slices([batch], "text"):
             for shingles in shingle_sets(part["text"], width):
                 tags.append(owner_tag(shingles))
                 counted.append(shingles[shingles <= highest])
-        shingles, owners = _sole_owners([(np.concatenate(counted), np.repeat(tags, list(map(len, counted))))])
-        bucket = shingles % buckets
-        # With each owner's shingles together, the tags compress well.
-        order = np.lexsort((owners, bucket))
-        firsts = np.flatnonzero(is_run_start(bucket[order]))
-        blocks = (lists_of(column[order], np.append(firsts, len(order))) for column in (shingles, owners))
-        yield pa.record_batch([bucket[order[firsts]], *blocks], ["bucket", "shingles", "owners"])
-
-
-def _count_bucket(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    merged: list[tuple[np.ndarray, np.ndarray]] = []
-    for batch in blocks:
-        merged.append((batch["shingles"].flatten().to_numpy(), batch["owners"].flatten().to_numpy()))
-        if sum(len(shingles) for shingles, _ in merged[1:]) > _SHINGLES_PER_BUCKET:
-            merged = [_sole_owners(merged)]
-    _, owners = _sole_owners(merged)
-    yield pa.record_batch(list(np.unique(owners[owners != _SHARED], return_counts=True)), ["owner", "n_private"])
-
-
-def _sole_owners(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Each shingle of these lists of shingles and owners once: with its owner, or ``_SHARED`` if they differ."""
-    shingles, owners = map(np.concatenate, zip(*parts))
+        yield _blocks(*_sole_owners(np.concatenate(counted), np.repeat(tags, list(map(len, counted)))), buckets)
+
+
+def _count_private(buckets: int, blocks: Batches) -> Batches:
+    _, owners = _sole_owners(*_unpacked(blocks))
+    yield _blocks(*np.unique(owners[owners != _SHARED], return_counts=True), buckets)
+
+
+def _add_counts(blocks: Batches) -> Batches:
+    owners, counts = _unpacked(blocks)
+    distinct, places = np.unique(owners, return_inverse=True)
+    yield pa.record_batch([distinct, np.bincount(places, counts).astype(np.int64)], ["owner", "n_private"])
+
+
+def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each shingle once: with its owner, or with ``_SHARED`` if its owners differ."""
     order = shingles.argsort()
     shingles, owners = shingles[order], owners[order]
     is_first = is_run_start(shingles)
     sole = owners[is_first]
     sole[np.cumsum(is_first)[is_run_start(owners) & ~is_first] - 1] = _SHARED
     return shingles[is_first], sole
+
+
+def _blocks(keys: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A row for each bucket that any key falls into. Equal values lie together, so that they compress well."""
+    bucket = (keys % buckets).astype(np.int32)
+    order = np.lexsort((values, bucket))
+    firsts = np.flatnonzero(is_run_start(bucket[order]))
+    packed = (lists_of(column[order], np.append(firsts, len(order))) for column in (keys, values))
+    return pa.record_batch([bucket[order[firsts]], *packed], ["bucket", "keys", "values"])
+
+
+def _unpacked(blocks: Batches) -> np.ndarray:
+    """The keys and the values of all blocks of a bucket, as two rows."""
+    parts = [[batch[name].flatten().to_numpy() for name in ("keys", "values")] for batch in blocks]
+    return np.concatenate([np.empty((2, 0), np.int64), *parts], axis=1)
