@@ -27,7 +27,7 @@ from cardlake.llm.dedup.shingles import shingle_sets
 from cardlake.llm.dedup.token_groups import OpenedPair, build_groups, candidate_group_pairs, open_qualifying
 from cardlake.llm.support.batches import Batches, annotate, as_lists, map_batches
 from cardlake.llm.support.columns import document_key
-from cardlake.llm.support.steps import store
+from cardlake.llm.support.steps import broadcast_if_small, store
 from cardlake.operators.components import connected_components
 from cardlake.operators.joins import join_dimension
 from cardlake.operators.ranking import first_per_key
@@ -37,6 +37,7 @@ from cardlake.sources.scratch import working_folder
 # settles the sets of which about 40% or more is private.
 _SCREEN_MARGIN = 2.5
 _FORESTS_PER_BATCH = 1000
+_KEYED_ROW_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -68,10 +69,14 @@ class JaccardJoin:
 
     def keep_one_per_component(self, docs: DataFrame) -> DataFrame:
         """The first document of each component, with all its columns. Of its repeated rows one stays."""
-        firsts = self._classified(docs).where("key = first").select("key")
+        rows = self._classified(docs).groupBy("key", (F.col("key") == F.col("first")).alias("stays")).count()
+        surplus = store(rows.where("NOT stays OR count > 1"))
         keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-        once = first_per_key(keyed, ["key"], [F.col("row").dropFields("text").cast("string")])
-        return once.join(firsts, "key", "left_semi").select("row.*")
+        kept = join_dimension(keyed, broadcast_if_small(surplus, _KEYED_ROW_BYTES), ["key"], "left_anti")
+        if not surplus.where("stays").isEmpty():
+            repeated = join_dimension(keyed, surplus.where("stays"), ["key"], "left_semi")
+            kept = kept.union(first_per_key(repeated, ["key"], [F.col("row").dropFields("text").cast("string")]))
+        return kept.select("row.*")
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The links between different sets, and each row's membership.
@@ -142,7 +147,7 @@ class JaccardJoin:
         def tokens(texts: pa.Array) -> list[pa.Array]:
             return [as_lists(shingle_sets(texts, self.words))]
 
-        wanted = nodes.select(F.col("first").alias("key"), "node", "copies")
+        wanted = broadcast_if_small(nodes.select(F.col("first").alias("key"), "node", "copies"), _KEYED_ROW_BYTES)
         texts = join_dimension(_keyed_texts(docs), wanted, ["key"]).drop("key").dropDuplicates(["node"])
         sets = store(annotate(texts, "text", tokens, "tokens array<bigint>", keep_source=False), folder)
         return candidate_group_pairs(build_groups(sets, self.percent, self.group_size, folder))

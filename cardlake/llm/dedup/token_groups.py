@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cardlake.llm.dedup.shingles import sorted_distinct
 from cardlake.llm.support.batches import Batches, annotate, as_arrays, as_lists, lists_of
-from cardlake.llm.support.steps import store
+from cardlake.llm.support.steps import broadcast_if_small, store
 from cardlake.operators.joins import join_dimension
 
 # Besides its number of members, this bounds a group, unless a single set is larger.
@@ -43,7 +43,7 @@ def build_groups(sets: DataFrame, percent: int, group_size: int, folder: str) ->
     part = F.pmod(F.xxhash64("node"), "parts").alias("part")
     placed = join_dimension(queries, families, ["band", "anchor"]).select("node", "band", "anchor", "probes", part)
     groups = (
-        sets.join(placed, "node")
+        sets.join(broadcast_if_small(store(placed, folder), 96 + 8 * F.size("probes")), "node")
         .groupBy("band", "anchor", "part")
         .agg(
             F.min("node").alias("group"),
@@ -59,21 +59,21 @@ def _queries(sets: DataFrame, percent: int) -> DataFrame:
     """Each set that shares enough tokens to have a link, with its probes and the key of its family.
 
     The probes are its rarest shared tokens, so many that a partner of at least its size must hold
-    one. Near copies mostly agree in the ``anchor``, a min-hash over the tokens of typical frequency,
-    which leaves out both a copy's own edits and boilerplate. Partners are at most one ``band`` of
-    sizes apart.
+    one. Near copies mostly agree in the ``anchor``, a min-hash over the tokens whose frequency is
+    near the lower quartile, which leaves out both a copy's own edits and boilerplate. Partners are at
+    most one ``band`` of sizes apart.
     """
     postings = sets.select("node", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     frequencies = postings.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1")
     ranked = (
-        join_dimension(postings, frequencies.hint("shuffle_hash"), ["token"])
+        join_dimension(postings, frequencies, ["token"])
         .groupBy("node", "size")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "token"))).alias("shared"))
     )
     shared, size = F.col("shared"), F.col("size").cast("bigint")
     n_shared = F.size(shared).cast("bigint")
     may_miss = F.floor((n_shared * (100 + percent) - 2 * percent * size) / (100 + percent))
-    typical = shared[(n_shared / 2).cast("int")]["frequency"]
+    typical = shared[(n_shared / 4).cast("int")]["frequency"]
     core = F.filter(shared, lambda each: each["frequency"].between(typical / 2, typical * 2))
     return ranked.where(100 * n_shared >= percent * size).select(
         "node",

@@ -32,7 +32,7 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
 def broadcast_if_small(stored: DataFrame, row_bytes: Column | int) -> DataFrame:
     """A stored table about documents, marked for broadcast if its rows add up to ``MAX_BROADCAST_BYTES`` at most.
 
-    That spares a join with the corpus from shuffling all texts. A larger table is joined by shuffle.
+    That spares a join from shuffling their content. A larger table is joined by shuffle.
     """
     size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored.hint("merge")
