@@ -21,7 +21,12 @@ from cardlake.sources.scratch import new_folder
 
 END_ID = 1
 
-URL_RULES = [(BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/")]
+URL_RULES = [
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+]
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +36,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_shard_checksums(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's place, length and checksum in binary token shards, as read back from them."""
-    encoder = DocumentEncoder.load(tokenizer_path(WORD_TOKENIZER, tokenizer_dir), END_ID, splits_at_spaces=True)
+    encoder = DocumentEncoder.load(tokenizer_path(WORD_TOKENIZER, tokenizer_dir), END_ID, splits_words=True)
     folder = new_folder(spark)
     write_token_shards(_texts(spark, data_dir), folder, encoder)
     stored = read_token_shards(spark, folder, packed=True)

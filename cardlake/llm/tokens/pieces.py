@@ -10,22 +10,23 @@ import pyarrow.compute as pc
 
 from cardlake.llm.support.batches import binaries_of, bytes_of, lists_of
 
-# The bytes of recently used pieces whose ids a worker remembers: about a million words.
-_REMEMBERED_BYTES = 8 * 2**20
-
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
+# Brackets, bars and the like are left out, because the names of special tokens hold them.
+_IS_COMMON_SIGN = np.isin(np.arange(256), list(b'.,;:!?()"#$%&*+='))
+
 
 class PiecewiseEncoder:
     """Puts the ids of a text together from those that ``encode`` gives its pieces.
 
-    A piece ends where a space or line break follows a character that is not white space. The
-    result is exact for any tokenizer that splits there itself.
+    A piece ends where a space or line break follows a character that is not white space, and
+    where a common sign follows a letter from A to Z. The result is exact for any tokenizer that
+    splits there itself. The ids of the most recently used ``remembered_bytes`` of pieces are kept.
     """
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray]) -> None:
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray], remembered_bytes: int) -> None:
+        self._encode, self._remembered_bytes = encode, remembered_bytes
         self._known = pa.array([], pa.binary())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
 
@@ -33,7 +34,7 @@ class PiecewiseEncoder:
         """The ids of each text. Null counts as empty."""
         data, offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[_word_ends(data)] = is_cut[offsets] = True
+        is_cut[_spaces_after_words(data)] = is_cut[_signs_after_letters(data)] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return encode_distinct(lists_of(binaries_of(data, cuts), np.searchsorted(cuts, offsets)), self._ids_of)
 
@@ -47,7 +48,7 @@ class PiecewiseEncoder:
         ids = ids.take(np.argsort(np.concatenate([used_at, new_at])))
 
         known = pa.concat_arrays([pieces, self._known.filter(places.is_null())])
-        kept = int(np.searchsorted(np.cumsum(pc.binary_length(known)), _REMEMBERED_BYTES))
+        kept = int(np.searchsorted(np.cumsum(pc.binary_length(known)), self._remembered_bytes))
         self._known = known[:kept]
         self._known_ids = pa.concat_arrays([ids, self._known_ids.filter(places.is_null())])[:kept]
         return ids
@@ -60,8 +61,14 @@ def encode_distinct(parts: pa.ListArray, encode: Callable[[pa.Array], pa.ListArr
     return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
+def _spaces_after_words(data: np.ndarray) -> np.ndarray:
     spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     last = data[spaces - 1]
     may_be_space = (last <= ord(" ")) | (last >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
     return spaces[~may_be_space]
+
+
+def _signs_after_letters(data: np.ndarray) -> np.ndarray:
+    signs = np.flatnonzero(_IS_COMMON_SIGN[data[1:]]) + 1
+    lowered = data[signs - 1] | 0x20
+    return signs[(lowered >= ord("a")) & (lowered <= ord("z"))]

@@ -54,22 +54,22 @@ _MANIFEST_DDL = "part int, number int, file string, n_documents bigint, n_tokens
 class DocumentEncoder:
     """A tokenizer of the ``tokenizers`` library, and the id that ends each document.
 
-    Set ``splits_at_spaces`` for a tokenizer that treats each word alike wherever it stands, as
-    those of GPT-2 and CLIP do. The ids of known words are then reused, which gives the same result
-    several times faster.
+    Set ``splits_words`` for a tokenizer that splits words from the spaces and punctuation after
+    them and adds no prefix to a text, as those of GPT-2 and CLIP. The ids of known words are then
+    reused, which gives the same result several times faster.
     """
 
     definition: str
     end_id: int
-    splits_at_spaces: bool = False
+    splits_words: bool = False
 
     @classmethod
-    def load(cls, path: str, end_id: int, splits_at_spaces: bool = False) -> DocumentEncoder:
+    def load(cls, path: str, end_id: int, splits_words: bool = False) -> DocumentEncoder:
         if Path(path).stat().st_size > MAX_TOKENIZER_BYTES:
             raise ValueError(f"{path} is too large for a tokenizer")
         if not 0 <= end_id < 2**31:
             raise ValueError(f"{end_id} is no token id")
-        return cls(Path(path).read_text(encoding="utf-8"), end_id, splits_at_spaces)
+        return cls(Path(path).read_text(encoding="utf-8"), end_id, splits_words)
 
     @cached_property
     def id_width(self) -> int:
@@ -78,11 +78,11 @@ class DocumentEncoder:
 
     @property
     def slice_size(self) -> int:
-        return BATCH_SIZE if self.splits_at_spaces else SLICE_SIZE
+        return BATCH_SIZE if self.splits_words else SLICE_SIZE
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without the tokenizer's special tokens and with the end id."""
-        ids = self._piecewise(texts) if self.splits_at_spaces else self._encode_each(texts.fill_null("").to_pylist())
+        ids = self._piecewise(texts) if self.splits_words else self._encode_each(texts.fill_null("").to_pylist())
         offsets = ids.offsets.to_numpy()
         return lists_of(np.insert(ids.values.to_numpy(), offsets[1:], self.end_id), offsets + np.arange(len(offsets)))
 
@@ -94,7 +94,7 @@ class DocumentEncoder:
 
     @cached_property
     def _piecewise(self) -> PiecewiseEncoder:
-        return PiecewiseEncoder(self._encode_each)
+        return PiecewiseEncoder(self._encode_each, remembered_bytes=10 * 2**20)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -14,9 +14,9 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cardlake.llm.tokens import pieces
 from cardlake.llm.tokens.byte_bpe import SPLIT_PATTERN, Vocabulary, decode_documents, encode_documents
 from cardlake.llm.tokens.files import BYTE_RANKS, tokenizer_path
+from cardlake.llm.tokens.pieces import PiecewiseEncoder
 from cardlake.llm.tokens.rank_queue import RankQueue
 from tests.building import rows_of
 from tests.comparing import assert_rows
@@ -77,12 +77,12 @@ def test_ranks_in_any_order(seed):
     assert Vocabulary(ranks).encode(pa.array(texts)).to_pylist() == list(map(library_encoder(ranks), texts))
 
 
-def test_forgetting_pieces_changes_nothing(both, chance, monkeypatch):
-    monkeypatch.setattr(pieces, "_REMEMBERED_BYTES", 40)
-    vocabulary, expected = both
+def test_forgetting_pieces_changes_nothing(both, chance):
+    _, expected = both
+    encode = PiecewiseEncoder(lambda pieces: pa.array(map(expected, pieces), pa.list_(pa.int32())), remembered_bytes=40)
     for _ in range(20):
         text = "".join(chance.choices("abc  ", k=100))
-        assert vocabulary.encode(pa.array([text])).to_pylist() == [expected(text)]
+        assert encode(pa.array([text])).to_pylist() == [expected(text)]
 
 
 def test_documents_round_trip(spark, both):

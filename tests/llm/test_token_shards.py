@@ -26,12 +26,12 @@ repeatable = settings(max_examples=150, deadline=None, database=None, derandomiz
 @pytest.fixture(scope="module", params=[WORD_TOKENIZER, "byte_bpe_50k.json"])
 def both(request):
     path = tokenizer_path(request.param)
-    return DocumentEncoder.load(path, 1, splits_at_spaces=True), Tokenizer.from_file(path)
+    return DocumentEncoder.load(path, 1, splits_words=True), Tokenizer.from_file(path)
 
 
 @pytest.fixture
 def encoder():
-    return DocumentEncoder.load(tokenizer_path(WORD_TOKENIZER), 1, splits_at_spaces=True)
+    return DocumentEncoder.load(tokenizer_path(WORD_TOKENIZER), 1, splits_words=True)
 
 
 @repeatable
