@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from cardlake.functions.text import has_phrase, words
 from cardlake.operators.execution import with_columns_once
 from cardlake.operators.joins import join_dimension
-from cardlake.operators.ranking import top_k_per_group
+from cardlake.operators.ranking import first_per_key, top_k_per_group
 
 # Longer grams would hardly narrow the candidates, and each length adds a gram per character of text.
 MAX_GRAM_LENGTH = 10
 
+# A gram this short may be in most texts, so it is chosen by its frequency and not by its length.
+_SHORT_GRAM_LENGTH = 2
+
 _WILDCARD = "[%_]"
 
 
@@ -34,14 +37,16 @@ def first_matches(
     """For each distinct pattern, the first ``k`` rows of ``texts`` by ``order`` that contain it.
 
     A text can contain a pattern only if it contains the pattern's literal parts. So texts are
-    indexed by their grams, each pattern looks up the rarest gram that its literal parts start with,
+    indexed by their grams, each pattern looks up one gram of its most telling literal part,
     and the whole pattern is then tested on the whole of each text found. A pattern of wildcards
     alone asks only for a minimum length, so the first ``k`` texts of each length hold its answer.
     """
     by_length = top_k_per_group(texts.withColumn("_length", F.length(text)), ["_length"], order, k)
-    by_gram = texts.withColumn("_gram", F.explode(_grams(F.col(text))))
-    index = by_gram.unionByName(by_length.select(*texts.columns, F.lit("").alias("_gram")))
-    probes = _rarest_grams(patterns.select(pattern).distinct(), pattern, by_gram)
+    index = texts.withColumn("_gram", F.explode(_grams(F.col(text), MAX_GRAM_LENGTH))).unionByName(
+        by_length.select(*texts.columns, F.lit("").alias("_gram"))
+    )
+    short_grams = texts.select(F.explode(_grams(F.col(text), _SHORT_GRAM_LENGTH)).alias("_gram"))
+    probes = _probes(patterns.select(pattern).distinct(), pattern, short_grams.groupBy("_gram").count())
     found = _look_up(index, probes, ["_gram"], contains_pattern(F.col(text), F.col(pattern)))
     return top_k_per_group(found, [pattern], order, k).select(pattern, *texts.columns)
 
@@ -59,16 +64,13 @@ def join_on_phrase(
     return _look_up(text_words, anchored, [*keys, "_word"], holds_phrase).drop("_word")
 
 
-def _rarest_grams(patterns: DataFrame, pattern: str, index: DataFrame) -> DataFrame:
-    """Each pattern with the ``_gram`` of its literal parts that the fewest texts hold; empty without any."""
-    literals = F.array_remove(F.split(pattern, _WILDCARD), "")
-    grams = F.array_distinct(F.transform(literals, lambda part: F.left(part, F.lit(MAX_GRAM_LENGTH))))
-    without_choice = patterns.where(F.size(grams) <= 1).withColumn("_gram", F.array_join(grams, ""))
-    choices = patterns.where(F.size(grams) > 1).withColumn("_gram", F.explode(grams))
-    asked_for = join_dimension(index.select("_gram"), choices.select("_gram").distinct(), ["_gram"], "left_semi")
-    counted = join_dimension(choices, asked_for.groupBy("_gram").agg(F.count("*").alias("_texts")), ["_gram"], "left")
-    rarest = counted.groupBy(pattern).agg(F.min(F.struct("_texts", "_gram"))["_gram"].alias("_gram"))
-    return without_choice.union(rarest)
+def _probes(patterns: DataFrame, pattern: str, short_gram_counts: DataFrame) -> DataFrame:
+    """Each pattern with a ``_gram`` of its longest literal or, if all are short, the rarest; empty without any."""
+    literals = F.explode_outer(F.array_remove(F.split(pattern, _WILDCARD), "")).alias("_literal")
+    gram = F.left(F.coalesce("_literal", F.lit("")), F.lit(MAX_GRAM_LENGTH)).alias("_gram")
+    grams = patterns.select(pattern, literals).select(pattern, gram)
+    choices = join_dimension(grams, short_gram_counts, ["_gram"], "left")
+    return first_per_key(choices, [pattern], [F.asc_nulls_first("count"), -F.length("_gram"), "_gram"]).drop("count")
 
 
 def _look_up(index: DataFrame, probes: DataFrame, keys: Sequence[str], where: Column) -> DataFrame:
@@ -86,9 +88,9 @@ def _longest(parts: Column) -> Column:
     return F.array_max(measured)["part"]
 
 
-def _grams(text: Column) -> Column:
-    """The distinct non-empty substrings of ``text`` up to the greatest gram length."""
-    lengths = F.sequence(F.lit(1), F.lit(MAX_GRAM_LENGTH))
+def _grams(text: Column, max_length: int) -> Column:
+    """The distinct non-empty substrings of ``text`` up to ``max_length``."""
+    lengths = F.sequence(F.lit(1), F.lit(max_length))
     starts = F.when(text != "", F.sequence(F.lit(1), F.length(text)))
     grams = F.transform(starts, lambda start: F.transform(lengths, lambda length: text.substr(start, length)))
     return F.array_distinct(F.flatten(grams))
