@@ -77,7 +77,7 @@ class Vocabulary:
 
     @cached_property
     def _piecewise(self) -> PiecewiseEncoder:
-        return PiecewiseEncoder(self._encode_pieces, remembered_bytes=2 * 2**20)
+        return PiecewiseEncoder(self._encode_pieces, remembered_bytes=8 * 2**20)
 
     def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
         split = regex.compile(SPLIT_PATTERN).findall

@@ -22,7 +22,7 @@ class PiecewiseEncoder:
 
     A piece ends where a space or line break follows a character that is not white space, and
     where a common sign follows a letter from A to Z. The result is exact for any tokenizer that
-    splits there itself. The ids of the most recently used ``remembered_bytes`` of pieces are kept.
+    splits there itself. Up to ``remembered_bytes`` of pieces and their ids are kept between calls.
     """
 
     def __init__(self, encode: Callable[[list[str]], pa.ListArray], remembered_bytes: int) -> None:
@@ -39,18 +39,18 @@ class PiecewiseEncoder:
         return encode_distinct(lists_of(binaries_of(data, cuts), np.searchsorted(cuts, offsets)), self._ids_of)
 
     def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
-        """The ids of distinct pieces. They then go to the front of the memory, and its tail is forgotten."""
-        places = pc.index_in(self._known, pieces)
-        is_used, used_at = places.is_valid(), places.drop_null().to_numpy()
-        new_at = np.delete(np.arange(len(pieces)), used_at)
-        new = [piece.decode(errors="replace") for piece in pieces.take(new_at).to_numpy(zero_copy_only=False)]
-        ids = pa.concat_arrays([self._known_ids.filter(is_used), self._encode(new)])
-        ids = ids.take(np.argsort(np.concatenate([used_at, new_at])))
-
-        known = pa.concat_arrays([pieces, self._known.filter(places.is_null())])
-        kept = int(np.searchsorted(np.cumsum(pc.binary_length(known)), self._remembered_bytes))
-        self._known = known[:kept]
-        self._known_ids = pa.concat_arrays([ids, self._known_ids.filter(places.is_null())])[:kept]
+        """The ids of distinct pieces. New ones join the memory, which starts anew from ``pieces`` when it is full."""
+        places = pc.index_in(self._known, pieces).fill_null(-1).to_numpy()
+        known_at = np.full(len(pieces), -1)
+        known_at[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = pieces.filter(known_at < 0)
+        known_at[known_at < 0] = len(self._known) + np.arange(len(new))
+        new_ids = self._encode([piece.decode(errors="replace") for piece in new.to_numpy(zero_copy_only=False)])
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        ids = self._known_ids.take(known_at)
+        if self._known.nbytes + self._known_ids.nbytes > self._remembered_bytes:
+            self._known, self._known_ids = pieces, ids
         return ids
 
 

@@ -94,7 +94,7 @@ class DocumentEncoder:
 
     @cached_property
     def _piecewise(self) -> PiecewiseEncoder:
-        return PiecewiseEncoder(self._encode_each, remembered_bytes=10 * 2**20)
+        return PiecewiseEncoder(self._encode_each, remembered_bytes=64 * 2**20)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

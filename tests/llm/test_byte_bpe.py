@@ -79,7 +79,7 @@ def test_ranks_in_any_order(seed):
 
 def test_forgetting_pieces_changes_nothing(both, chance):
     _, expected = both
-    encode = PiecewiseEncoder(lambda pieces: pa.array(map(expected, pieces), pa.list_(pa.int32())), remembered_bytes=40)
+    encode = PiecewiseEncoder(lambda new: pa.array(map(expected, new), pa.list_(pa.int32())), remembered_bytes=1500)
     for _ in range(20):
         text = "".join(chance.choices("abc  ", k=100))
         assert encode(pa.array([text])).to_pylist() == [expected(text)]
