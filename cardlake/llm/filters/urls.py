@@ -51,7 +51,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         addresses = store(parsed.select("host", "path").distinct(), folder)
         decided = store(_winning_rules(addresses, store(_canonical(rules), folder), folder))
     keyed = parsed.select("host", "path", F.struct("*").alias("row"))
-    joined = join_dimension(keyed, decided, ["host", "path"], "left")
+    # URLs compress so well that Spark would take many of them for a table small enough to broadcast.
+    joined = join_dimension(keyed, decided.hint("merge"), ["host", "path"], "left")
     return joined.select("row.*", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
 
 
