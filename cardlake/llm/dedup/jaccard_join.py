@@ -2,12 +2,14 @@
 
 1. Documents with equal sets become one set with a number of copies.
 2. Sets with too many shingles of their own are ruled out (``private_shingles``).
-3. The rest are joined through a token-group matrix (``token_groups``).
+3. The rest are joined through a token-group matrix (``token_groups``). Groups stay closed if a union
+   shows that they can't link, or a common core that all their members do (``cliques``).
 4. Each opened pair of groups gives link counts and a spanning forest, not its pairs, and the
    forests are merged into connected components.
 
 No step loses a link, short of a collision of 64-bit shingle hashes. A task holds two groups at a
-time, so a huge family of near copies is compared in many small matrix products all over the cluster.
+time. A huge family of close copies takes linear work, and its looser members are compared in many
+small matrix products all over the cluster.
 """
 
 from __future__ import annotations
@@ -22,9 +24,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlake.llm.dedup.cliques import clique_forests, find_cliques, no_cliques
 from cardlake.llm.dedup.private_shingles import count_private_shingles, owner_tag
 from cardlake.llm.dedup.shingles import shingle_sets
-from cardlake.llm.dedup.token_groups import OpenedPair, build_groups, candidate_group_pairs, open_qualifying
+from cardlake.llm.dedup.token_groups import (
+    OpenedPair,
+    build_groups,
+    candidate_group_pairs,
+    open_qualifying,
+    set_queries,
+)
 from cardlake.llm.support.batches import Batches, annotate, as_lists, map_batches
 from cardlake.llm.support.columns import document_key
 from cardlake.llm.support.steps import broadcast_if_small, store
@@ -88,8 +97,10 @@ class JaccardJoin:
         members, sets = self._sets(docs)
         with working_folder(docs.sparkSession) as folder:
             nodes = self._linkable(docs, sets, folder)
+            tokens, queries = self._tokens_and_queries(docs, nodes, folder)
+            groups = build_groups(tokens, queries, no_cliques(tokens), self.group_size, folder)
             ddl = "a bigint, b bigint, similarity double"
-            links = map_batches(self._group_pairs(docs, nodes, folder), partial(_links, self.percent), ddl)
+            links = map_batches(candidate_group_pairs(groups), partial(_links, self.percent), ddl)
             for end in "ab":
                 links = join_dimension(links, nodes.select("node", "first.doc_id").toDF(end, f"{end}_id"), [end])
             ends = F.sort_array(F.array("a_id", "b_id"))
@@ -102,9 +113,12 @@ class JaccardJoin:
         members, sets = self._sets(docs)
         with working_folder(docs.sparkSession) as folder:
             nodes = self._linkable(docs, sets, folder)
+            tokens, queries = self._tokens_and_queries(docs, nodes, folder)
+            cliques = find_cliques(tokens, queries, self.percent, self.group_size, folder)
+            groups = build_groups(tokens, queries, cliques, self.group_size, folder)
             ddl = "node bigint, root bigint, n_links bigint"
-            forests = map_batches(self._group_pairs(docs, nodes, folder), partial(_forests, self.percent), ddl)
-            forests = store(forests, folder)
+            opened = map_batches(candidate_group_pairs(groups), partial(_forests, self.percent), ddl)
+            forests = store(opened.union(clique_forests(cliques)), folder)
             linked = (
                 connected_components(forests.select("node", "root").toDF("a", "b"))
                 .join(forests.groupBy("node").agg(F.sum("n_links").alias("far_links")), "node")
@@ -143,14 +157,16 @@ class JaccardJoin:
         numbered = possible.where("possible").withColumn("node", F.monotonically_increasing_id())
         return store(numbered.select("node", "set_id", "copies", "first"), folder)
 
-    def _group_pairs(self, docs: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
+    def _tokens_and_queries(self, docs: DataFrame, nodes: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+        """Each node's set of ``tokens``, and how it queries the matrix, both stored."""
+
         def tokens(texts: pa.Array) -> list[pa.Array]:
             return [as_lists(shingle_sets(texts, self.words))]
 
         wanted = broadcast_if_small(nodes.select(F.col("first").alias("key"), "node", "copies"), _KEYED_ROW_BYTES)
         texts = join_dimension(_keyed_texts(docs), wanted, ["key"]).drop("key").dropDuplicates(["node"])
         sets = store(annotate(texts, "text", tokens, "tokens array<bigint>", keep_source=False), folder)
-        return candidate_group_pairs(build_groups(sets, self.percent, self.group_size, folder))
+        return sets, store(set_queries(sets, self.percent), folder)
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.dedup.shingles import sorted_distinct
@@ -31,20 +31,26 @@ _TOKENS_PER_GROUP = 2**17
 _COLUMNS_PER_PRODUCT = 2**13
 
 
-def build_groups(sets: DataFrame, percent: int, group_size: int, folder: str) -> DataFrame:
+def groups_needed(group_size: int) -> Column:
+    """An aggregate: over how many groups sets of these ``size`` values have to be dealt."""
+    return F.ceil(F.greatest(F.count("*") / group_size, F.sum("size") / _TOKENS_PER_GROUP))
+
+
+def build_groups(sets: DataFrame, queries: DataFrame, cliques: DataFrame, group_size: int, folder: str) -> DataFrame:
     """Group the stored ``sets`` (``node``, ``copies``, ``tokens``) and store a row per group in ``folder``.
 
     A group's row has the ``union`` of its members' tokens, a compressed bit matrix that says which
     member holds which of them, and the ``probes`` with which its members query the matrix.
+    Either all members are in the group's ``clique``, or that is null and none is in any.
     """
-    queries = store(_queries(sets, percent), folder)
-    load = F.greatest(F.count("*") / group_size, F.sum("size") / _TOKENS_PER_GROUP)
-    families = queries.groupBy("band", "anchor").agg(F.ceil(load).alias("parts"))
+    family = ["band", "anchor", "clique"]
+    queries = queries.join(cliques.select("node", "clique"), "node", "left")
+    families = queries.groupBy(*family).agg(groups_needed(group_size).alias("parts"))
     part = F.pmod(F.xxhash64("node"), "parts").alias("part")
-    placed = join_dimension(queries, families, ["band", "anchor"]).select("node", "band", "anchor", "probes", part)
+    placed = join_dimension(queries, families, family).select("node", *family, "probes", part)
     groups = (
         sets.join(broadcast_if_small(store(placed, folder), 96 + 8 * F.size("probes")), "node")
-        .groupBy("band", "anchor", "part")
+        .groupBy(*family, "part")
         .agg(
             F.min("node").alias("group"),
             F.array_distinct(F.flatten(F.collect_list("probes"))).alias("probes"),
@@ -55,7 +61,7 @@ def build_groups(sets: DataFrame, percent: int, group_size: int, folder: str) ->
     return store(annotate(groups.drop("anchor", "part"), "members", _pack, packed, keep_source=False), folder)
 
 
-def _queries(sets: DataFrame, percent: int) -> DataFrame:
+def set_queries(sets: DataFrame, percent: int) -> DataFrame:
     """Each set that shares enough tokens to have a link, with its probes and the key of its family.
 
     The probes are its rarest shared tokens, so many that a partner of at least its size must hold
@@ -103,13 +109,18 @@ def candidate_group_pairs(groups: DataFrame) -> DataFrame:
     """Each pair of groups, ``left`` and ``right``, in which a probe of one hits the union of the other.
 
     A pair comes once, and a group may be paired with itself. Frequent tokens are seldom probes,
-    so a passage that many documents quote brings no pairs of its own.
+    so a passage that many documents quote brings no pairs of its own. A probe is aimed at the
+    groups without a clique and at each other clique that holds its token, so groups of one clique,
+    whose links are known, never meet.
     """
-    matrix = groups.select(F.col("group").alias("target"), "band", F.explode("union").alias("token"))
-    bands = F.explode(F.array("band", F.col("band") + 1))
-    probes = groups.select("group", "band", F.explode("probes").alias("token")).withColumn("band", bands)
+    matrix = groups.select(F.col("group").alias("target"), "clique", "band", F.explode("union").alias("token"))
+    probes = groups.select("group", F.col("clique").alias("own"), "band", F.explode("probes").alias("token"))
+    probes = probes.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
+    held = matrix.where(F.isnotnull("clique")).drop("target").distinct()
+    at_cliques = join_dimension(probes, held, ["token", "band"], where=~F.col("clique").eqNullSafe(F.col("own")))
+    aimed = at_cliques.unionByName(probes, allowMissingColumns=True)
     ends = F.least("group", "target").alias("left_id"), F.greatest("group", "target").alias("right_id")
-    pairs = join_dimension(matrix, probes, ["token", "band"]).select(*ends).distinct()
+    pairs = join_dimension(matrix, aimed, ["token", "band", "clique"]).select(*ends).distinct()
     content = F.struct("nodes", "copies", "sizes", "union", "bits")
     for side in ("left", "right"):
         pairs = join_dimension(pairs, groups.select("group", content).toDF(f"{side}_id", side), [f"{side}_id"])

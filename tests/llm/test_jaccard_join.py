@@ -10,10 +10,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cardlake.llm.dedup.cliques import find_cliques, no_cliques
 from cardlake.llm.dedup.jaccard_join import JaccardJoin
 from cardlake.llm.dedup.private_shingles import count_private_shingles, owner_tag
 from cardlake.llm.dedup.shingles import shingle_sets
-from cardlake.llm.dedup.token_groups import build_groups, candidate_group_pairs
+from cardlake.llm.dedup.token_groups import build_groups, candidate_group_pairs, set_queries
+from cardlake.llm.support.steps import store
 from tests.building import rows_of
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, numbered, with_clashing_columns, words
@@ -40,6 +42,11 @@ def expected_components(texts, join):
     return [(n, len(sets[n]), component[n], sum(n in link for link in links)) for n in range(len(texts))]
 
 
+def token_sets(spark, sets):
+    rows = [(node, 1, list(tokens)) for node, tokens in enumerate(sets)]
+    return rows_of(spark, "node bigint, copies bigint, tokens array<bigint>", rows)
+
+
 @pytest.fixture(scope="module")
 def texts():
     """Families around the threshold, a drifting chain, shared boilerplate, copies, odd texts and two long ones."""
@@ -109,13 +116,35 @@ def test_large_family_is_split_and_boilerplate_pairs_nothing(spark, tmp_path):
     boilerplate = list(range(60))
     family = [[*range(1000, 1100), 5000 + n] for n in range(200)]
     couples = [[*boilerplate, *range(10_000 + n // 2 * 40, 10_040 + n // 2 * 40), -n - 1] for n in range(100)]
-    sets = [(node, 1, tokens) for node, tokens in enumerate(family + couples)]
-    sets = rows_of(spark, "node bigint, copies bigint, tokens array<bigint>", sets)
-    groups = build_groups(sets, percent=80, group_size=50, folder=str(tmp_path))
+    sets = token_sets(spark, family + couples)
+    groups = build_groups(sets, set_queries(sets, percent=80), no_cliques(sets), group_size=50, folder=str(tmp_path))
     assert groups.agg(F.max(F.size("nodes")) < 75, F.count("*")).first() == (True, 4 + 50)
     assert candidate_group_pairs(groups).count() == 10 + 50
 
 
+def test_groups_of_close_copies_meet_only_the_outsider(spark, tmp_path):
+    """At 80%, a core of 90 allows five swapped tokens. The copies swap five, also the anchor; the outsider six."""
+
+    def swapped(node, count):
+        return [-100 * node - token - 1 if (token - node) % 90 < count else token for token in range(90)]
+
+    sets, folder = token_sets(spark, [*(swapped(node, 5) for node in range(900)), swapped(900, 6)]), str(tmp_path)
+    queries = store(set_queries(sets, percent=80), folder)
+    cliques = find_cliques(sets, queries, percent=80, group_size=20, folder=folder)
+    assert_rows(cliques, [(node, 1, 0) for node in range(900)])
+    groups = build_groups(sets, queries, cliques, group_size=20, folder=folder)
+    pairs = candidate_group_pairs(groups).select(F.concat("left.nodes", "right.nodes")).collect()
+    assert pairs and all(900 in nodes for (nodes,) in pairs)
+
+
+def test_links_within_and_between_cliques_are_counted_once(spark, chance):
+    original = words(chance, 200)
+    variant = original[:186] + words(chance, 14)
+    copies = [edited(chance, base, edits) for base in (original, variant) for edits in (0, 1, 1, 2, 4) * 20]
+    texts, join = [" ".join(copy) for copy in copies + copies[::7]], JaccardJoin(group_size=8)
+    assert_rows(join.components(documents(spark, texts)), expected_components(texts, join))
+
+
 @pytest.mark.parametrize("settings", [(0, 80), (5, 0), (5, 101), (5, 80, 0)])
 def test_senseless_settings_are_refused(settings):
     with pytest.raises(ValueError):
