@@ -12,10 +12,10 @@ from cardlake.llm.filters.decontamination import find_contamination
 from cardlake.llm.filters.licenses import LicenseScanner
 from cardlake.llm.filters.quality import QualityModel, is_held_out
 from cardlake.llm.filters.urls import ALLOW, BLOCK, judge_urls, url_rules
+from cardlake.llm.support.steps import spread_rows
 from cardlake.llm.tokens.byte_bpe import Vocabulary, encode_documents
 from cardlake.llm.tokens.files import BYTE_RANKS, WORD_TOKENIZER, tokenizer_path
 from cardlake.llm.tokens.shards import DocumentEncoder, read_token_shards, write_token_shards
-from cardlake.operators.execution import spread
 from cardlake.sources.inputs import read_input
 from cardlake.sources.scratch import new_folder
 
@@ -68,7 +68,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence families that each document states, with the paragraphs that do so."""
     docs = _texts(spark, data_dir)
-    return LicenseScanner.fit(docs).scan(spread(docs)).select("doc_id", "license", "licenses", "findings")
+    return LicenseScanner.fit(docs).scan(spread_rows(docs)).select("doc_id", "license", "licenses", "findings")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level BPE tokens, with digests of the ids and of what they decode to."""
     vocabulary = Vocabulary.load(tokenizer_path(BYTE_RANKS, tokenizer_dir))
-    encoded = encode_documents(spread(_texts(spark, data_dir)), vocabulary, decode_again=True)
+    encoded = encode_documents(spread_rows(_texts(spark, data_dir)), vocabulary, decode_again=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),

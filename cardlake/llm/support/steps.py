@@ -44,5 +44,12 @@ def keep_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> Data
     return kept.select(*("text" if name == "text" else F.col("rest")[name].alias(name) for name in docs.columns))
 
 
+def spread_rows(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan whose rows lie in too few splits. Counting those reads no column."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    filled = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if 2 * filled <= cores else scan
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -44,7 +44,8 @@ def test_query_agrees_with_its_sql(spark, small_tables, name):
 
 
 @pytest.mark.parametrize("query", [queries.url_verdicts, queries.license_findings, queries.deduplicated_lines])
-def test_query_runs_no_python_on_the_executors(spark, tiny_tables, query):
+def test_query_runs_no_python_on_the_executors(spark, tiny_tables, monkeypatch, query):
+    monkeypatch.setattr(type(spark.range(0)), "rdd", property(lambda _: pytest.fail("the query asks for an RDD")))
     with forbidden_in_plans(PYTHON_OPERATORS) as check:
         check(query(spark, tiny_tables))
 
