@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.sources import folders
 from cardlake.sources.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -29,6 +30,18 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def store_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that an earlier run finished storing in ``folder``, or else those of ``compute``, stored there now.
+
+    Each attempt writes a subfolder of its own. One that was cut short is neither read nor removed.
+    """
+    system, location = folders.locate(spark, folder)
+    system.mkdirs(location)
+    attempts = (status.getPath() for status in system.listStatus(location))
+    finished = [attempt.toString() for attempt in attempts if system.exists(attempt.suffix("/_SUCCESS"))]
+    return spark.read.parquet(min(finished)) if finished else store(compute(), folder)
+
+
 def broadcast_if_small(stored: DataFrame, row_bytes: Column | int) -> DataFrame:
     """A stored table about documents, marked for broadcast if its rows add up to ``MAX_BROADCAST_BYTES`` at most.
 
