@@ -2,10 +2,15 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return rows with the columns that they were given.
+
+As a job: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +19,10 @@ from cardlake.llm.dedup.jaccard_join import JaccardJoin
 from cardlake.llm.dedup.lines import strip_repeated_lines
 from cardlake.llm.filters.decontamination import drop_contaminated
 from cardlake.llm.filters.quality import QualityModel, is_held_out
-from cardlake.llm.support.steps import store
+from cardlake.llm.support.steps import store, store_once
 from cardlake.llm.tokens.byte_bpe import Vocabulary, encode_documents
 from cardlake.llm.tokens.files import BYTE_RANKS, tokenizer_path
+from cardlake.session import build_session
 from cardlake.sources.inputs import read_input
 from cardlake.sources.scratch import working_folder
 
@@ -67,3 +73,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in filters:
             docs = store(stage(spark, docs, sf_dir), folder)
         return store(last(spark, docs, sf_dir))
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep every stage's result under ``output`` and return them by name.
+
+    A stage that an earlier run finished there is not repeated, so a stopped job goes on where it
+    was. Changed inputs therefore need a new ``output``.
+    """
+    docs, results = read_input(spark, sf_dir, tables.DOCUMENTS), {}
+    for name, stage in STAGES:
+        docs = results[name] = store_once(spark, f"{output}/{name}", partial(stage, spark, docs, sf_dir))
+    return results
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and tokenize a corpus; resume if stopped.")
+    parser.add_argument("tables", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for each stage's result")
+    arguments = parser.parse_args()
+    for name, rows in run_resumable(build_session(), arguments.tables, arguments.output).items():
+        print(f"{name}: {rows.count()} documents")
+
+
+if __name__ == "__main__":
+    main()
