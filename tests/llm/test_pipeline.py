@@ -54,6 +54,21 @@ def test_only_clean_first_occurrences_are_tokenized(spark, folder):
     assert_rows(result.where("doc_id < 1000 AND round_trips").select("doc_id"), zip(range(1, 220, 2)))
 
 
+def test_stopped_run_resumes_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    def cases_only(spark, docs, sf_dir):
+        return docs.where("doc_id >= 1000")
+
+    def stop_while_writing(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id < 1008) IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("chosen", cases_only), ("ids", stop_while_writing)])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run_resumable(spark, folder, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("chosen", stop_while_writing), ("ids", corpus_pipeline.tokenize)])
+    results = corpus_pipeline.run_resumable(spark, folder, str(tmp_path))
+    assert_rows(results["ids"].select("doc_id"), zip(CASES))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
     rows = [{"doc_id": doc_id, "text": text} for text in [*ODD_TEXTS, prose(5000)] for doc_id in (None, 2000, 2000)]
