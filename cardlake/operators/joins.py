@@ -31,6 +31,15 @@ def join_dimension(
     return facts.join(dimension.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def look_up(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``join_dimension``, for wide facts and a narrow dimension with one row per key.
+
+    A merge join sorts all facts of a hot key in one task, and Spark splits that task only once its
+    compressed input is large. Here a task holds its share of the dimension, and the facts stream past.
+    """
+    return join_dimension(facts, dimension.hint("shuffle_hash"), keys, how)
+
+
 def join_as_of(
     facts: DataFrame,
     series: DataFrame,

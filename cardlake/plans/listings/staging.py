@@ -59,10 +59,10 @@ def build_staged_listings(raw_listings: DataFrame, cards: DataFrame) -> DataFram
         "price_value": parse_price(F.col("price.value")),
         "currency": F.col("price.currency"),
         "condition_id": parse_code(F.col("condition_id")),
-        "card_number_match": F.col("number_match").eqNullSafe(True),
     }
-    genuine = rate_titles(raw_listings, cards).where(~F.col("is_non_card"))
-    return genuine.withColumns(cleaned).select(*STAGED_LISTINGS.columns)
+    genuine = rate_titles(raw_listings.withColumns(cleaned), cards).where(~F.col("is_non_card"))
+    staged = genuine.withColumn("card_number_match", F.col("number_match").eqNullSafe(True))
+    return staged.select(*STAGED_LISTINGS.columns)
 
 
 def restage_listings(lake: Lake, raw_listings: DataFrame, cards: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions import text, titles
 from cardlake.operators.execution import with_columns_once
-from cardlake.operators.joins import join_dimension
+from cardlake.operators.joins import look_up
 
 # The card dimension's columns that matching needs.
 MATCH_ATTRIBUTES = ("card_name", "set_name", "card_number")
@@ -53,8 +53,8 @@ def rate_titles(rows: DataFrame, cards: DataFrame, how: str = "inner") -> DataFr
 
 def rate_against_keys(rows: DataFrame, keys: DataFrame, how: str = "inner") -> DataFrame:
     normalized, number = F.col("title_normalized"), F.col("title_number")
-    keyed = join_dimension(rows, keys, ["card_id"], how)
-    compared = with_title_facts(keyed).withColumns(
+    # Titles are read before the join, while the rows of a much-listed card are still spread over all tasks.
+    compared = look_up(with_title_facts(rows), keys, ["card_id"], how).withColumns(
         {
             "name_match": normalized.contains(F.col("base_name")),
             "number_match": F.when(number.isNotNull(), number.eqNullSafe(F.col("card_number"))),

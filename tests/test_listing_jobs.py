@@ -7,9 +7,10 @@ from decimal import Decimal
 import pytest
 
 from cardlake.errors import DataQualityError, MissingDataError
-from cardlake.plans.listings import chain, snapshots, staging, summary
+from cardlake.plans.listings import chain, queries, snapshots, staging, summary
 from cardlake.plans.quality.keys import audit_duplicate_keys
 from cardlake.plans.quality.listings import enforce_listing_types
+from cardlake.plans.quality.queries import listing_contract_check
 from cardlake.tables import (
     CARD_MASTER,
     CHECKED_LISTINGS,
@@ -21,9 +22,9 @@ from cardlake.tables import (
     STAGED_PRICES,
     WEEKLY_TOP_CARDS,
 )
-from tests.building import card, day, frame, json_item, landed, listing, listing_file
+from tests.building import card, day, frame, json_item, landed, listing, listing_file, write_tables
 from tests.comparing import assert_rows
-from tests.planning import watching_writes
+from tests.planning import forbidden_in_plans, watching_writes
 from tests.stopping import stopped_after_writing
 
 
@@ -37,6 +38,15 @@ def restage(spark, lake, cards):
     return lambda *rows: staging.restage_listings(lake, frame(spark, RAW_LISTINGS, rows), cards)
 
 
+@pytest.fixture
+def much_listed_card(tmp_path, configure):
+    """Input tables in which one card has nearly all listings, and a session that broadcasts nothing unasked."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    listings = [listing(f"hot{n}") for n in range(200)]
+    listings += [listing("unpriced", 3, None), listing("rare", 3, card_id="c2"), listing("lost", 3, card_id="ghost")]
+    return write_tables(tmp_path / "in", {RAW_LISTINGS: listings, STAGED_CARDS: map(card, ["c1", "c2", "unsearched"])})
+
+
 def test_staging_reports_quarantines_and_replaces(spark, lake, cards):
     # The cut-off payloads are made up for the test.
     files = [
@@ -123,3 +133,10 @@ def test_strict_key_audit_fails_on_a_repeat(spark):
     audit_duplicate_keys(cards, prices, frame(spark, RAW_LISTINGS, [listing(None)] * 2), strict=True)
     with pytest.raises(DataQualityError, match="raw_listings"):
         audit_duplicate_keys(cards, prices, frame(spark, RAW_LISTINGS, [listing("a")] * 2), strict=True)
+
+
+def test_type_check_does_not_sort_listings_by_card(spark, much_listed_card):
+    with forbidden_in_plans(["SortMergeJoin"]):
+        refused = listing_contract_check(spark, much_listed_card)
+    assert_rows(refused.select("listing_id", "violations"), [("unpriced", ["price_value_null"])])
+    assert queries.input_listings(spark, much_listed_card).count() == 202
