@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.logic import all_of
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 def join_dimension(
     facts: DataFrame,
@@ -31,13 +33,22 @@ def join_dimension(
     return facts.join(dimension.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def look_up(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", broadcast: bool = False
+) -> DataFrame:
     """Like ``join_dimension``, for wide facts and a narrow dimension with one row per key.
 
     A merge join sorts all facts of a hot key in one task, and Spark splits that task only once its
     compressed input is large. Here a task holds its share of the dimension, and the facts stream past.
+    Set ``broadcast`` for a dimension that ``fits_broadcast``; the facts are then not shuffled at all.
     """
-    return join_dimension(facts, dimension.hint("shuffle_hash"), keys, how)
+    return join_dimension(facts, dimension.hint("broadcast" if broadcast else "shuffle_hash"), keys, how)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows``, measured as JSON, are few enough to send to every executor. Starts a Spark job."""
+    size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def join_as_of(

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from cardlake.errors import MissingDataError
 from cardlake.functions.parsing import parse_code, parse_price
 from cardlake.operators.execution import cached, run_together
+from cardlake.operators.joins import fits_broadcast
 from cardlake.plans.listings.files import UNREADABLE, files_of_crawl, parse_files, unpack_listings, with_place
-from cardlake.plans.listings.titles import rate_titles
+from cardlake.plans.listings.titles import rate_titles, searched_cards
 from cardlake.sources.lake import Lake, Partition, partitions_of
 from cardlake.tables import FILES_LOAD, STAGED_LISTINGS, STREAM_LOADS, Table
 
@@ -51,7 +52,7 @@ class StagingReport:
     unreadable_files: int
 
 
-def build_staged_listings(raw_listings: DataFrame, cards: DataFrame) -> DataFrame:
+def build_staged_listings(raw_listings: DataFrame, cards: DataFrame, broadcast: bool = False) -> DataFrame:
     """The staged form of every raw listing of a known card, except non-cards. Poor matches stay."""
     cleaned = {
         "image_url": F.col("image.image_url"),
@@ -60,7 +61,7 @@ def build_staged_listings(raw_listings: DataFrame, cards: DataFrame) -> DataFram
         "currency": F.col("price.currency"),
         "condition_id": parse_code(F.col("condition_id")),
     }
-    genuine = rate_titles(raw_listings.withColumns(cleaned), cards).where(~F.col("is_non_card"))
+    genuine = rate_titles(raw_listings.withColumns(cleaned), cards, broadcast=broadcast).where(~F.col("is_non_card"))
     staged = genuine.withColumn("card_number_match", F.col("number_match").eqNullSafe(True))
     return staged.select(*STAGED_LISTINGS.columns)
 
@@ -71,8 +72,9 @@ def restage_listings(lake: Lake, raw_listings: DataFrame, cards: DataFrame) -> D
     The new rows replace all that those crawls held, however it was staged.
     """
     crawls = partitions_of(raw_listings, STAGED_LISTINGS) if lake.exists(STAGED_LISTINGS) else ()
-    staged = build_staged_listings(raw_listings, cards)
-    lake.replace_partitions(STAGED_LISTINGS, staged, RESTAGED_LOAD, superseding=[(crawl, "*") for crawl in crawls])
+    with cached(searched_cards(cards, raw_listings)) as searched:
+        staged = build_staged_listings(raw_listings, searched, fits_broadcast(searched))
+        lake.replace_partitions(STAGED_LISTINGS, staged, RESTAGED_LOAD, superseding=[(crawl, "*") for crawl in crawls])
     return lake.read(STAGED_LISTINGS)
 
 

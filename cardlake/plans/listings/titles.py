@@ -43,18 +43,24 @@ def with_title_facts(rows: DataFrame) -> DataFrame:
     )
 
 
-def rate_titles(rows: DataFrame, cards: DataFrame, how: str = "inner") -> DataFrame:
+def searched_cards(cards: DataFrame, listings: DataFrame) -> DataFrame:
+    """The part of the card dimension that the titles of ``listings`` are matched against."""
+    return look_up(cards.select("card_id", *MATCH_ATTRIBUTES), listings.select("card_id").distinct(), ["card_id"])
+
+
+def rate_titles(rows: DataFrame, cards: DataFrame, how: str = "inner", broadcast: bool = False) -> DataFrame:
     """Add the title facts, the card's match keys, and how well the two agree.
 
     Rows of unknown cards are dropped; with ``how="left"`` they stay, with a null ``base_name``.
+    ``broadcast`` sends the cards to the rows instead of shuffling both.
     """
-    return rate_against_keys(rows, match_keys(cards), how)
+    return rate_against_keys(rows, match_keys(cards), how, broadcast)
 
 
-def rate_against_keys(rows: DataFrame, keys: DataFrame, how: str = "inner") -> DataFrame:
+def rate_against_keys(rows: DataFrame, keys: DataFrame, how: str = "inner", broadcast: bool = False) -> DataFrame:
     normalized, number = F.col("title_normalized"), F.col("title_number")
     # Titles are read before the join, while the rows of a much-listed card are still spread over all tasks.
-    compared = look_up(with_title_facts(rows), keys, ["card_id"], how).withColumns(
+    compared = look_up(with_title_facts(rows), keys, ["card_id"], how, broadcast).withColumns(
         {
             "name_match": normalized.contains(F.col("base_name")),
             "number_match": F.when(number.isNotNull(), number.eqNullSafe(F.col("card_number"))),

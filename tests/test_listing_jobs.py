@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from cardlake.errors import DataQualityError, MissingDataError
+from cardlake.operators import joins
 from cardlake.plans.listings import chain, queries, snapshots, staging, summary
 from cardlake.plans.quality.keys import audit_duplicate_keys
 from cardlake.plans.quality.listings import enforce_listing_types
@@ -24,7 +25,7 @@ from cardlake.tables import (
 )
 from tests.building import card, day, frame, json_item, landed, listing, listing_file, write_tables
 from tests.comparing import assert_rows
-from tests.planning import forbidden_in_plans, watching_writes
+from tests.planning import forbidden_in_plans, plan_of, watching_writes
 from tests.stopping import stopped_after_writing
 
 
@@ -140,3 +141,15 @@ def test_type_check_does_not_sort_listings_by_card(spark, much_listed_card):
         refused = listing_contract_check(spark, much_listed_card)
     assert_rows(refused.select("listing_id", "violations"), [("unpriced", ["price_value_null"])])
     assert queries.input_listings(spark, much_listed_card).count() == 202
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(200, True), (100, False)])
+def test_restage_broadcasts_the_searched_cards_if_they_fit(spark, much_listed_card, monkeypatch, limit, is_broadcast):
+    # A card takes 87 bytes, so the two searched ones fit into 200, and all three would not.
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    plans = []
+    with watching_writes(lambda rows: plans.append(plan_of(rows))):
+        staged = queries.listing_restage(spark, much_listed_card)
+    (plan,) = plans
+    assert ("BroadcastHashJoin" in plan) == is_broadcast and "SortMergeJoin" not in plan
+    assert_rows(staged.groupBy("card_id").count(), [("c1", 201), ("c2", 1)])
