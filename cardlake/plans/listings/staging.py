@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -24,6 +25,9 @@ log = logging.getLogger(__name__)
 
 RESTAGED_LOAD = "restaged"
 
+# A restaged crawl is written in parts of about this many listings, or 100 MB of a task's memory.
+LISTINGS_PER_PART = 200_000
+
 UNREADABLE_LISTING_FILES = Table(
     "quarantine",
     "listing_files",
@@ -71,10 +75,13 @@ def restage_listings(lake: Lake, raw_listings: DataFrame, cards: DataFrame) -> D
 
     The new rows replace all that those crawls held, however it was staged.
     """
-    crawls = partitions_of(raw_listings, STAGED_LISTINGS) if lake.exists(STAGED_LISTINGS) else ()
+    counts = raw_listings.groupBy(*STAGED_LISTINGS.partition_by).count().collect()
+    sizes = {(priced, day): size for priced, day, size in counts}
+    replaced = [(crawl, "*") for crawl in sizes] if lake.exists(STAGED_LISTINGS) else ()
+    parts = math.ceil(max(sizes.values(), default=1) / LISTINGS_PER_PART)
     with cached(searched_cards(cards, raw_listings)) as searched:
         staged = build_staged_listings(raw_listings, searched, fits_broadcast(searched))
-        lake.replace_partitions(STAGED_LISTINGS, staged, RESTAGED_LOAD, superseding=[(crawl, "*") for crawl in crawls])
+        lake.replace_partitions(STAGED_LISTINGS, staged, RESTAGED_LOAD, superseding=replaced, parts=parts)
     return lake.read(STAGED_LISTINGS)
 
 

@@ -123,6 +123,7 @@ class Lake:
         load: str | Column | None = None,
         covering: Iterable[Partition] = (),
         superseding: Iterable[tuple[Partition, str]] = (),
+        parts: int = 1,
     ) -> None:
         """Replace the partitions that ``rows`` fall into, and keep all others.
 
@@ -131,10 +132,13 @@ class Lake:
 
         ``covering`` names partitions that are to be replaced even if no row falls into them.
         ``superseding`` does the same for pairs of a partition and a glob of loads.
+
+        Spark can't split what one task sends to one partition. If ``rows`` come ordered by date, that is
+        most of a partition, so large ones should be dealt into several ``parts``.
         """
         places = {*((partition, load) for partition in covering), *superseding}
         earlier = {folder: file for place in places for folder, file in self._filled(table, *place).items()}
-        writer = self._partition_writer(table, rows, load).option("partitionOverwriteMode", "dynamic")
+        writer = self._partition_writer(table, rows, load, parts).option("partitionOverwriteMode", "dynamic")
         writer.save(self.path(table), mode="overwrite")
         # A folder that still has its old file got no new rows.
         for folder in (folder for folder, file in earlier.items() if folders.exists(self.spark, file)):
@@ -170,14 +174,17 @@ class Lake:
         """Whether any append to the table has run to its end."""
         return folders.is_complete(self.spark, self.path(table))
 
-    def _partition_writer(self, table: Table, rows: DataFrame, load: str | Column | None) -> DataFrameWriter:
+    def _partition_writer(
+        self, table: Table, rows: DataFrame, load: str | Column | None, parts: int = 1
+    ) -> DataFrameWriter:
         if table.by_load != (load is not None):
             raise ValueError(f"{table.name} is {'' if table.by_load else 'not '}written by load")
         arranged, levels = check_columns(rows.drop(LOAD), table), list(table.partition_by)
         if table.by_load:
             arranged, levels = rows.select(*table.columns, F.lit(load).alias(LOAD)), [*levels, LOAD]
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        arranged = arranged.hint("rebalance", *table.partition_by)
+        part = {"_part": F.pmod(F.xxhash64(*table.columns), F.lit(parts))} if parts > 1 else {}
+        arranged = arranged.withColumns(part).hint("rebalance", *table.partition_by, *part).drop(*part)
         if table.sort_by:
             arranged = arranged.sortWithinPartitions(*levels, *table.sort_by)
         return arranged.write.format(table.format).partitionBy(*levels)

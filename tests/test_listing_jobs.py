@@ -153,3 +153,12 @@ def test_restage_broadcasts_the_searched_cards_if_they_fit(spark, much_listed_ca
     (plan,) = plans
     assert ("BroadcastHashJoin" in plan) == is_broadcast and "SortMergeJoin" not in plan
     assert_rows(staged.groupBy("card_id").count(), [("c1", 201), ("c2", 1)])
+
+
+def test_large_crawl_from_one_task_is_written_by_several(spark, lake, cards, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    monkeypatch.setattr(staging, "LISTINGS_PER_PART", 20)
+    staging.restage_listings(lake, frame(spark, RAW_LISTINGS, [listing(str(n)) for n in range(400)]).coalesce(1), cards)
+    files = spark.read.parquet(lake.path(STAGED_LISTINGS)).groupBy("_metadata.file_path").count()
+    assert max(size for _, size in files.collect()) < 200
+    assert_rows(snapshots.publish_snapshot(lake).select("listing_id"), [(str(n),) for n in range(400)])
