@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.paths import first_date_segment, is_json_file
 from cardlake.operators.execution import with_columns_once
-from cardlake.sources.landed import STRICT_JSON, is_one_json_value, opens_with
+from cardlake.sources.landed import STRICT_JSON, is_one_json_value, opens_with, with_clean_value
 from cardlake.tables import BACKFILL_LOAD, FILES_LOAD
 
 # The top-level fields of a card in the catalogue's JSON, and their types. A price entry is
@@ -48,16 +48,9 @@ def inspect_files(files: DataFrame) -> DataFrame:
 
     The status is ``ignored`` (no .json file), ``no_date``, ``bad_json``, ``not_array`` or ``ok``.
     """
-    path, payload = F.col("file_path"), F.col("payload")
-    status = (
-        F.when(~is_json_file(path), "ignored")
-        .when(F.isnull("ingestion_date"), "no_date")
-        .when(~is_one_json_value(payload), "bad_json")
-        .when(~opens_with(payload, "["), "not_array")
-        .otherwise("ok")
-    )
-    inspected = with_columns_once(files.withColumn("ingestion_date", first_date_segment(path)), status=status)
-    return inspected.select(path, "ingestion_date", "status", F.when(F.col("status") == "ok", payload).alias("payload"))
+    payload = F.when(F.col("status") == "ok", F.col("payload")).alias("payload")
+    inspected = _with_status(files, is_one_json_value(F.col("payload")))
+    return inspected.select("file_path", "ingestion_date", "status", payload)
 
 
 def audit_files(files: DataFrame) -> DataFrame:
@@ -67,7 +60,10 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per landed file, with its ``cards`` read by the declared schema; null unless ok."""
-    return with_columns_once(inspect_files(files), cards=F.from_json("payload", _FILE_DDL, STRICT_JSON)).drop("payload")
+    read = with_clean_value(files, _FILE_DDL, '[{"id":"%s"}]')
+    inspected = _with_status(read, F.isnotnull("clean") | is_one_json_value(F.col("payload")))
+    cards = F.when(F.col("status") == "ok", F.coalesce("clean", F.from_json("payload", _FILE_DDL, STRICT_JSON)))
+    return with_columns_once(inspected, cards=cards).select("file_path", "ingestion_date", "status", "cards")
 
 
 def flatten_cards(parsed: DataFrame) -> DataFrame:
@@ -108,5 +104,17 @@ def flatten_prices(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _with_status(files: DataFrame, is_json: Column) -> DataFrame:
+    path, payload = F.col("file_path"), F.col("payload")
+    status = (
+        F.when(~is_json_file(path), "ignored")
+        .when(F.isnull("ingestion_date"), "no_date")
+        .when(~is_json, "bad_json")
+        .when(~opens_with(payload, "["), "not_array")
+        .otherwise("ok")
+    )
+    return with_columns_once(files.withColumn("ingestion_date", first_date_segment(path)), status=status)
+
+
 def _each_card(parsed: DataFrame) -> DataFrame:
     return parsed.select("file_path", "ingestion_date", F.explode("cards").alias("card"))

@@ -19,6 +19,8 @@ from cardlake.tables import WEEKLY_TOP_CARDS
 LEADERBOARD_SIZE = 200
 PLANNED_LEADERBOARD_SIZE = 3000
 
+_VARIANT_ID = "card_price_variant_id"
+
 
 def dearest_first() -> list[Column]:
     return [F.desc("max_market_price"), F.asc("card_id")]
@@ -68,18 +70,40 @@ def correct_leaderboard(
     if not lake.exists(WEEKLY_TOP_CARDS):
         publish_leaderboard(lake, history, variants, cards, size=size)
         return
-    with cached(_stamped_ranks(history, variants, cards, size)) as ranked:
-        counted = ranked.unionByName(lake.read_or_empty(WEEKLY_TOP_CARDS)).groupBy(*ranked.columns).count()
+    stored = lake.read(WEEKLY_TOP_CARDS)
+    contending = contending_quotes(history, variants, cards, stored, size)
+    with cached(_stamped_ranks(contending, variants, cards, size)) as ranked:
+        counted = ranked.unionByName(stored).groupBy(*ranked.columns).count()
         stale = partitions_of(counted.where(F.col("count") == 1), WEEKLY_TOP_CARDS)
         corrected = ranked.where(F.col("price_date").isin([day for (day,) in stale]))
         lake.replace_partitions(WEEKLY_TOP_CARDS, corrected, covering=stale)
 
 
+def contending_quotes(
+    history: DataFrame, variants: DataFrame, cards: DataFrame, stored: DataFrame, size: int
+) -> DataFrame:
+    """The part of ``history`` that gives the same leaderboards as the whole, however outdated ``stored`` is.
+
+    If the cards of a stored leaderboard still fill it at their present prices, no price below the last
+    of them can rank. Quotes of a date's older pulls stay all the same, as they may decide its stamp.
+    """
+    entry = ["price_date", "card_id"]
+    incumbents = _of_known_variants(history.join(F.broadcast(stored.select(*entry)), entry, "left_semi"), variants)
+    last = rank_cards(incumbents, cards, size).where(F.col("rank") == size)
+    newest = history.groupBy("price_date").agg(F.max("ingestion_date").alias("newest"))
+    bars = last.select("price_date", F.col("max_market_price").alias("bar")).join(F.broadcast(newest), "price_date")
+    is_out = (F.col("market_price") < F.col("bar")) & (F.col("ingestion_date") == F.col("newest"))
+    return history.join(F.broadcast(bars), "price_date", "left").where(~is_out.eqNullSafe(True)).select(history.columns)
+
+
+def _of_known_variants(history: DataFrame, variants: DataFrame) -> DataFrame:
+    return join_dimension(history, variants.select(_VARIANT_ID), [_VARIANT_ID], "left_semi")
+
+
 def _stamped_ranks(history: DataFrame, variants: DataFrame, cards: DataFrame, size: int) -> DataFrame:
     """The ranks of each date, stamped with the earliest pull that their prices came from."""
-    key = ["card_price_variant_id"]
-    assert_unique(variants, key, "variant dimension")
-    known = join_dimension(history, variants.select(*key), key, "left_semi")
+    assert_unique(variants, [_VARIANT_ID], "variant dimension")
+    known = _of_known_variants(history, variants)
     ranked = rank_cards(known, cards, size, F.min("ingestion_date").alias("ingestion_date"))
     return ranked.withColumn("ingestion_date", F.min("ingestion_date").over(Window.partitionBy("price_date")))
 

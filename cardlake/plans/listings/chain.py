@@ -12,12 +12,13 @@ from cardlake.sources.lake import Lake
 from cardlake.tables import CARD_MASTER, FILES_LOAD, MARKET_SUMMARY, STAGED_LISTINGS
 
 
-def run_listing_chain(lake: Lake, files: DataFrame) -> DataFrame:
+def run_listing_chain(lake: Lake, files: DataFrame, snapshots_current: bool = False) -> DataFrame:
     """Stage ``files``, bring the snapshots up to date and replace the summary.
 
     The lake must hold the card dimension and the leaderboard. Returns the summary, with how many
     of each card's listings came from ``files``. Every stage is safe to repeat, so a stopped run
-    is simply started again.
+    is simply started again. ``snapshots_current`` says that all crawls staged so far have their snapshots,
+    which spares a lake without a summary from writing them again.
     """
     crawls = stage_listing_files(lake, files, lake.read(CARD_MASTER)).crawls
 
@@ -25,7 +26,7 @@ def run_listing_chain(lake: Lake, files: DataFrame) -> DataFrame:
     # that an earlier run got past them, which the summary shows.
     staged = lake.read(STAGED_LISTINGS)
     affected = staged
-    if crawls and lake.exists(MARKET_SUMMARY):
+    if crawls and (snapshots_current or lake.exists(MARKET_SUMMARY)):
         affected = staged.where(F.col("ingestion_date") >= min(day for _, day in crawls))
     publish_snapshot_history(lake, affected, staged)
     summary = publish_summary(lake)

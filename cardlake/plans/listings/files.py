@@ -11,7 +11,7 @@ from cardlake.functions import paths
 from cardlake.functions.logic import all_of
 from cardlake.operators.execution import with_columns_once
 from cardlake.operators.joins import join_dimension
-from cardlake.sources.landed import STRICT_JSON, is_one_json_value, opens_with
+from cardlake.sources.landed import STRICT_JSON, is_one_json_value, opens_with, with_clean_value
 
 # The fields of a search result in the marketplace's JSON.
 RESULT_DDL = """itemSummaries array<struct<itemId string, title string,
@@ -52,11 +52,13 @@ def parse_files(files: DataFrame, cards: DataFrame) -> DataFrame:
     payload = F.col("payload")
     fault = (
         F.when(F.isnull("card_id"), "bad_path")
-        .when(~is_one_json_value(payload), "bad_json")
+        .when(F.isnull("clean") & ~is_one_json_value(payload), "bad_json")
         .when(~opens_with(payload, "{"), "not_object")
     )
-    items = F.when(F.isnull("fault"), F.from_json(payload, RESULT_DDL, STRICT_JSON)["itemSummaries"])
-    content = with_columns_once(with_columns_once(with_place(files), fault=fault), items=items)
+    result = F.coalesce("clean", F.from_json(payload, RESULT_DDL, STRICT_JSON))
+    items = F.when(F.isnull("fault"), result["itemSummaries"])
+    read = with_clean_value(with_place(files), f"struct<{RESULT_DDL}>", '{"itemSummaries":[{"itemId":"%s"}]}')
+    content = with_columns_once(with_columns_once(read, fault=fault), items=items)
     content = content.withColumn("item_count", F.zeroifnull(F.array_size("items")).cast("bigint"))
     known = cards.select("card_id").distinct().withColumn("is_known", F.lit(True))
     status = (

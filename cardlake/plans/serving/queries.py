@@ -72,7 +72,7 @@ def live_lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     views.register_views(lake, prefix)
     look("start")
     files = input_catalog_files(spark, data_dir), input_listing_files(spark, data_dir)
-    refresh.refresh_lake(lake, *files, after_stage=look)
+    refresh.refresh_lake(lake, *files, after_stage=look, snapshots_current=True)
     refresh.refresh_lake(lake, *files)
     look("rerun")
     views.drop_views(spark, prefix)

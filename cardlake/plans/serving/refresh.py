@@ -18,16 +18,18 @@ def refresh_lake(
     catalog_files: DataFrame,
     listing_files: DataFrame,
     after_stage: Callable[[str], None] = lambda stage: None,
+    snapshots_current: bool = False,
 ) -> None:
     """Load both kinds of landed files, either of which may be lacking, and publish all that follows.
 
     New cards are merged into the dimension first, so their listings can be matched. ``after_stage``
     is called with ``catalog`` and ``market`` as each is published. A rerun changes nothing.
+    ``snapshots_current`` is as in ``run_listing_chain``.
     """
     publish_pulls(lake, stage_if_any(lake, catalog_files), keep="merged")
     after_stage("catalog")
     if listing_files.isEmpty():
         publish_summary(lake)
     else:
-        run_listing_chain(lake, listing_files)
+        run_listing_chain(lake, listing_files, snapshots_current)
     after_stage("market")

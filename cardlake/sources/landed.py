@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cardlake.errors import MissingDataError
 from cardlake.functions.paths import JSON_SUFFIX
+from cardlake.operators.execution import with_columns_once
 from cardlake.sources import folders, scratch
 from cardlake.sources.inputs import FILES_PER_BATCH, stream_options
 from cardlake.sources.lake import Lake
@@ -89,6 +90,21 @@ def is_one_json_value(payload: Column) -> Column:
     return F.get(F.from_json(sealed, "array<string>", STRICT_JSON), 1).eqNullSafe(seal)
 
 
+def with_clean_value(files: DataFrame, kind: str, seal_format: str) -> DataFrame:
+    """Add ``clean``: the payload read as ``kind`` if it is exactly one strict JSON value that fits, else null.
+
+    This checks and reads a faultless file in one parse. As in ``is_one_json_value``, the text is sealed
+    with its hash, here on both sides. ``seal_format`` is JSON of type ``kind`` with a ``%s`` for the hash.
+    """
+    digest, values = F.xxhash64("payload").cast("string"), F.col("_read.sealed")
+    seal = F.format_string(seal_format, digest)
+    sealed = F.concat(F.lit('{"sealed":['), seal, F.lit(","), F.col("payload"), F.lit(","), seal, F.lit("]}"))
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"}
+    read = with_columns_once(files, _read=F.from_json(sealed, f"sealed array<{kind}>, corrupt string", options))
+    before, after = (F.to_json(F.get(values, place)).contains(digest) for place in (0, 2))
+    return read.select(*files.columns, F.when(F.isnull("_read.corrupt") & before & after, values[1]).alias("clean"))
+
+
 def opens_with(payload: Column, bracket: str) -> Column:
     """Whether the root of a JSON text is an array (``[``) or an object (``{``)."""
     return payload.rlike(rf"\A\s*\{bracket}")
